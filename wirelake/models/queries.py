@@ -1,6 +1,7 @@
-"""The models, each learned from a folder of input tables. Every function takes `(spark, data_dir)`."""
+"""The models, learned from a folder of input tables. Every function takes `(spark, data_dir)`."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from wirelake.functions.stories import story_text
 from wirelake.lake.scratch import materialize, scratch_path
 from wirelake.models import categories, segments, topics, volume
 from wirelake.operators.dedup import distinct_stories
+from wirelake.session import run_together
 from wirelake.sources.inputs import read_input
 
 
@@ -56,6 +58,8 @@ def daily_volume_forecast(
 
 def story_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each story with its topic, and the running event that it is part of, if any."""
-    archive = read_input(spark, data_dir, "story_archive")
-    stories = materialize(distinct_stories(archive, "keywords", story_text()))
-    return topics.assign_topics(stories).join(topics.assign_events(stories), "uuid", "left")
+    mentions = topics.find_mentions(read_input(spark, data_dir, "story_archive"))
+    assigned, events = run_together(
+        spark, partial(topics.assign_topics, mentions), partial(topics.assign_events, mentions)
+    )
+    return assigned.join(events, "uuid", "left")

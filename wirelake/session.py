@@ -1,10 +1,11 @@
 """Starting a Spark session, and sharing one between independent steps."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -49,3 +50,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,14 +1,14 @@
-"""Requests to the remote feed service. This is the only code that runs in Python on executors."""
+"""Requests to the remote feed service, as an executor makes them."""
 
 import json
 import os
-import sys
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import requests
-from pyspark import cloudpickle
+
+from wirelake.session import ship_with_tasks
 
 # Each endpoint's path under the service's base address.
 ENDPOINT_PATHS = {"top_stories": "/news/top", "sources": "/news/sources"}
@@ -87,5 +87,4 @@ def _records(status: int | None, body: str | None) -> list | None:
     return data if isinstance(data, list) else None
 
 
-# Sent along with each task, so that executors need `requests` but not this library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
