@@ -26,9 +26,14 @@ _CODE_POINT = r"(?i)\A\\(?!u0*d[89a-f]..\z)[xu](?:0*|0010(?=.{4}\z))\p{XDigit}{2
 _SHORT_ESCAPES = {r"\n": "\n", r"\r": "\r", r"\t": "\t", r"\'": "'", r"\"": '"', "\\\\": "\\"}
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it has dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it has dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def json_text(nested: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Small files beside the tables, on whatever file system Spark is set up for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -52,3 +54,13 @@ class Files:
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
         return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a uniquely named folder that is removed when the block ends."""
+        path = self.make_temporary_folder(parent, prefix)
+        try:
+            yield path
+        finally:
+            self._system.delete(self._path(path), True)
+            self._system.cancelDeleteOnExit(self._path(path))

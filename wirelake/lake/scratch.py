@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -51,3 +53,12 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def materialized_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for applications that run for ever: the copy lasts only for the block."""
+    shared = shared_folder(spark)
+    with Files(spark, shared).temporary_folder(shared, "wirelake") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

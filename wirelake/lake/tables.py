@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from wirelake.errors import TableStateError
 from wirelake.lake.audit import WriteRecord
 from wirelake.lake.evolution import widen
-from wirelake.operators.frames import empty_frame, in_days, select_named
+from wirelake.operators.frames import arranged_for_writing, empty_frame, in_days, select_named
 from wirelake.schemas import TEXT, columns
 
 if TYPE_CHECKING:
@@ -108,8 +108,7 @@ class _StoredTable:
     ) -> int:
         """Write rows and return their number, counted on the way out."""
         if partition_by:
-            # Few, well-sized files per partition; a hot partition is split over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
+            rows = arranged_for_writing(rows, partition_by)
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.save(
             folder,

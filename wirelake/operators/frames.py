@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from wirelake.errors import SchemaError
-from wirelake.functions.text import as_text, column_named, json_text
+from wirelake.functions.text import as_text, column_named, json_text, quoted
 
 # For rows of a few fixed-width columns, this keeps a broadcast under about 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_SMALL_INPUT_BYTES = 8 * 2**20
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimiser knows to be empty."""
@@ -23,7 +25,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def select_named(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Exactly the columns `names`, in that order, whatever characters they contain."""
-    return rows if rows.columns == list(names) else rows.select(*map(column_named, names))
+    return rows if rows.columns == list(names) else rows.selectExpr(*map(quoted, names))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
@@ -49,6 +51,19 @@ def in_days(column: str, days: Collection[date | None]) -> Column:
     return dated | F.isnull(column) if None in days else dated
 
 
+def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows shuffled so that each folder gets few, well-sized files.
+
+    A rebalance splits a hot folder over many tasks. But it gives a small input to a single task,
+    which then creates every folder in turn, so such an input is spread over all cores instead.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size()))
+    if input_bytes <= _SMALL_INPUT_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return rows.hint("rebalance", *partition_by)
+
+
 def lists_as_json(rows: DataFrame, *names: str) -> DataFrame:
     """The frame with the named list columns as compact JSON text."""
     return rows.withColumns({name: json_text(name) for name in names})

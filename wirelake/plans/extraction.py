@@ -1,6 +1,7 @@
 """Landing: asking the live feed once, and keeping its answers exactly as they came."""
 
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,37 +10,33 @@ from wirelake.lake import AppendTable, Lake
 from wirelake.lake.tables import BATCH
 from wirelake.schemas import SOURCES_ENDPOINT, STORIES_ENDPOINT, STORY_RESPONSE
 from wirelake.settings import DEFAULT_STORY_LIMIT
-from wirelake.sources.live import Paging, fetch_responses
+from wirelake.sources.live import STANDARD_PAGING, Paging, fetch_responses
 from wirelake.sources.service import FeedService
 
 
-def extraction_name(extracted_at: datetime) -> str:
-    """The name of an extraction's batch in the landing tables."""
-    return extracted_at.astimezone(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
-
-
 def extract_feed(
     lake: Lake,
     editions: DataFrame,
     service: FeedService,
-    extracted_at: datetime,
-    paging: Paging | None = None,
+    batch: str | None = None,
+    paging: Paging = STANDARD_PAGING,
     *,
     limited: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Land each edition's top stories and whole catalogue; return the responses of both.
 
     Stories are fetched up to the page that reaches the edition's `story_limit`, or to their end if
-    `limited` is off. `extracted_at` identifies the extraction: repeating it asks only for an
-    endpoint that has not landed yet. A task that is retried asks again, but one attempt is kept.
+    `limited` is off. Repeating a named `batch` asks only for an endpoint that has not landed yet. A
+    task that is retried asks again, but only one attempt's answers are kept.
     """
-    batch = extraction_name(extracted_at)
+    batch = batch or uuid4().hex
+    extracted_at = datetime.now(UTC)
 
     def land(table: AppendTable, endpoint: str, record_limit: Column) -> DataFrame:
         table.declare(STORY_RESPONSE)
         (last_id,) = table.read().select(F.max("response_id")).first()
         wanted = editions.withColumn("record_limit", record_limit)
-        responses = fetch_responses(wanted, service, endpoint, paging or Paging(), (last_id or 0) + 1)
+        responses = fetch_responses(wanted, service, endpoint, paging, (last_id or 0) + 1)
         stamped = responses.withColumn("extracted_at", F.lit(extracted_at))
         table.append(stamped, batch, probe=editions)
         return table.read_batches([batch]).drop(BATCH)

@@ -317,7 +317,8 @@ def schema_merge_append(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~name.isin(archive.columns), "added")
         .otherwise("both")
     )
-    counts = fill_counts(table.read())
+    # A partner feed without rows does not widen the table, but its columns are still reported.
+    counts = fill_counts(union_all([table.read(), partner.limit(0)]))
     return counts.select(name, origin.alias("origin"), "filled_rows", "null_rows")
 
 

@@ -89,7 +89,8 @@ def heavy_domains(deliveries: DataFrame, min_share: float = 0.01) -> DataFrame:
             F.count("source_domain").alias("rows"),
         )
     )
-    merged = parts.agg(
+    # Grouped by a constant, since combining no sketches at all is an error.
+    merged = parts.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

@@ -14,8 +14,8 @@ cells AS (
         CASE WHEN is_number AND cell NOT LIKE '%nan' THEN CAST(cell AS DOUBLE) END AS number
     FROM as_text UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
-SELECT column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+SELECT column_name, count(is_number) AS row_count, count(is_number) - count(cell) AS null_count,
     count(DISTINCT cell) AS distinct_count, min(text) AS min_text, max(text) AS max_text,
     min(number) AS min_number, max(number) AS max_number
-FROM cells
+FROM (SELECT column_name FROM (DESCRIBE story_archive)) LEFT JOIN cells USING (column_name)
 GROUP BY ALL

@@ -23,6 +23,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A run is many short jobs, so what each costs to build and compile matters.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -42,6 +45,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone."""
+    for_one_machine = {
+        "spark.sql.shuffle.partitions": str(cores),
+        # Listing local folders is quicker than starting a job to list them.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # With one user there is nothing to isolate, and generated code loads much sooner.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(master=f"local[{cores}]", settings={**for_one_machine, **(settings or {})})
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that a small write does not leave the cluster idle.
 

@@ -38,6 +38,9 @@ class Paging:
     max_requests: int = 8
 
 
+STANDARD_PAGING = Paging()
+
+
 def fetch_responses(
     editions: DataFrame, service: FeedService, endpoint: str, paging: Paging, first_id: int = 1
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from wirelake.functions.stories import source_domain
 from wirelake.lake import AppendTable, Lake, VersionedTable
 from wirelake.lake.layout import BY_PUBLICATION_DAY
+from wirelake.lake.scratch import materialized_briefly
 from wirelake.operators.counts import domain_counts_to_sources
 from wirelake.operators.dedup import new_firsts
 from wirelake.operators.enrich import clean_stories, domain_listings, with_publication_day
@@ -72,12 +73,9 @@ class NewStories(StreamJob):
         return stories.drop("_salt")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        # The state is saved only if the whole batch is computed, also when its rows are not needed.
-        rows.persist().count()
-        try:
-            self.table.append(self._enrich(rows), batch, probe=rows)
-        finally:
-            rows.unpersist()
+        # Computed exactly once and in full: that saves the state, and fixes which delivery it chose.
+        with materialized_briefly(self.lake.spark, rows) as stories:
+            self.table.append(self._enrich(stories), batch, probe=stories)
 
     def _enrich(self, stories: DataFrame) -> DataFrame:
         return look_up(clean_stories(with_publication_day(stories)), self._listed, "source_domain")
