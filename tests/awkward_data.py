@@ -15,6 +15,7 @@ from wirelake.sources.inputs import INPUT_SCHEMAS
 EDITIONS = [("us", "en"), ("us", "en"), ("us", "es"), ("gb", "en"), ("ie", "en")]
 DOMAINS = ["a.test"] * 4 + ["A.test", "www.a.test", "u@b.test:80", "b.test", "ñ.test"]
 DOMAINS += [f"site{number}.test" for number in range(12)]
+LISTED_DOMAINS = [*DOMAINS, None, "", " B.test ", "quiet.test", "Fuente Desconocida"]
 SOURCE_IDS = [None, "", "hot", "hot", "hot", "Hot", *(f"s{number}" for number in range(25))]
 TITLES = [None, "", "  ", "Same", "Same", "é" * 49, "😀" * 50, 'A "b"\nc', "x" * 51]
 CATEGORIES = [
@@ -92,7 +93,8 @@ class _Maker:
         rows = []
         for response_id in range(90):
             request = {**self._request(response_id, days), "origin_endpoint": "top_stories"}
-            rows += [{**self._story(), **request, "position": n} for n in range(self.pick([1, 4, 7]))]
+            positions = range(self.pick([1, 4, 7]))
+            rows += [{**self._story(), **request, "position": place} for place in positions]
         return self._with_copies(rows)
 
     def story_responses(self) -> list[dict]:
@@ -211,7 +213,7 @@ class _Maker:
     def _source(self) -> dict:
         return {
             "source_id": self.pick(SOURCE_IDS),
-            "domain": self.pick([*DOMAINS, None, "", " B.test ", "quiet.test", "Fuente Desconocida"]),
+            "domain": self.pick(LISTED_DOMAINS),
             "language": self.pick([None, "en", "en"]),
             "locale": self.pick([None, "us", "us"]),
             "categories": self.pick(CATEGORIES),

@@ -10,10 +10,12 @@ from wirelake.session import local_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # A zone far from UTC, with daylight saving and a 45-minute offset: no result may depend on it.
-    return local_session(
-        8, {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.driver.memory": "4g"}
-    )
+    settings = {
+        # Far from UTC, with daylight saving and a 45-minute offset: no result may depend on it.
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.driver.memory": "4g",
+    }
+    return local_session(8, settings)
 
 
 @pytest.fixture

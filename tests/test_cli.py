@@ -20,7 +20,7 @@ def landed(tmp_path) -> str:
     return str(folder)
 
 
-def test_refresh_takes_its_settings_from_arguments_and_environment(lake, landed, monkeypatch, capsys):
+def test_refresh_reads_arguments_and_environment(lake, landed, monkeypatch, capsys):
     monkeypatch.setenv("DATA_LAKE_BASE", lake.root)
     monkeypatch.setenv("DEFAULT_LIMIT", "1")
     main(["refresh", "--landed", landed, "--locale", "us", "--language", "en"])

@@ -95,6 +95,7 @@ def test_influence_is_the_page_rank_of_taken_over_headlines(spark, data_dir):
     base = np.full(len(number), 0.15 / len(number))
     influence = np.linalg.solve(np.eye(len(number)) - 0.85 * shares.T, base)
 
-    found = sorted(queries.source_influence_rank(spark, data_dir).collect(), key=lambda r: number[r[0]])
+    found = queries.source_influence_rank(spark, data_dir).collect()
+    found.sort(key=lambda row: number[row.source])
     assert [row.times_copied for row in found] == weights.sum(axis=0).tolist()
     assert [row.influence for row in found] == pytest.approx(influence, rel=1e-7)

@@ -88,7 +88,8 @@ def editions(spark, **story_limits):
 
 
 def test_stories_stop_at_the_limit_and_the_catalogue_at_its_end(spark, lake, service):
-    stories, sources = extract_feed(lake, editions(spark, us=2), service, paging=Paging(page_size=1))
+    one_by_one = Paging(page_size=1)
+    stories, sources = extract_feed(lake, editions(spark, us=2), service, paging=one_by_one)
     assert_same_rows(stories.select("page", "query_limit"), [(1, 1), (2, 1)])
     assert_same_rows(sources.select("page"), [(1,), (2,), (3,), (4,), (5,)])
     assert run_full_refresh(lake, stories, sources) == RunSummary(2, 3, 2, 2)

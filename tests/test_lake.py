@@ -2,7 +2,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import audit_trail, configured, data_files, deliveries, failing_on, story
 from tests.comparison import assert_same_rows

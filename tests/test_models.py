@@ -1,5 +1,6 @@
 """Models, judged on stories that they did not learn from or by labels that they did not see."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -82,15 +83,15 @@ def test_fewer_points_give_fewer_segments(spark):
 
 @pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_last_week(spark, sample):
-    daily = "SELECT query_locale, query_language, extracted_date, count(*) FROM stories GROUP BY ALL"
-    counts = {row[:3]: row[3] for row in select(sample_dir(sample), daily)}
+    arrivals = "SELECT query_locale, query_language, extracted_date FROM stories"
+    counts = Counter(select(sample_dir(sample), arrivals))
     error = naive_error = 0
     for *edition, day, actual, forecast in plain_rows(
         queries.daily_volume_forecast(spark, sample_dir(sample))
     ):
-        assert actual == counts.get((*edition, day), 0)
+        assert actual == counts[*edition, day]
         error += abs(actual - forecast)
-        naive_error += abs(actual - counts.get((*edition, day - timedelta(7)), 0))
+        naive_error += abs(actual - counts[*edition, day - timedelta(7)])
     assert 0 < error <= naive_error
 
 
@@ -104,6 +105,14 @@ def test_later_stories_never_affect_a_forecast(spark, awkward_dir, first_day):
     assert all(0 <= row[-1] < float("inf") for row in forecasts)
 
 
+def test_a_stray_old_story_does_not_drag_a_forecast_down(spark):
+    steady = [story(str(day), extracted_at=at(f"2025-03-{day}")) for day in range(10, 31)]
+    stray = story("old", extracted_at=at("1970-01-01"), query_locale="gb")
+    daily = volume.new_stories_per_day(deliveries(spark, *steady, stray))
+    forecasts = volume.forecast_volume(daily, date(2025, 3, 31)).select("query_locale", "forecast")
+    assert_same_rows(forecasts, [("us", 1.0), ("gb", 0.0)] * 7)
+
+
 def test_topics_follow_categories_rather_than_languages(spark):
     data_dir = sample_dir("sf0.1")
     known = "SELECT uuid, lower(categories[1]), coalesce(lower(language), '') FROM stories"

@@ -77,7 +77,8 @@ def test_stories_are_deduplicated_before_they_are_cleaned(spark, four_deliveries
     ],
 )
 def test_counts_follow_the_catalogue(spark, four_deliveries, domains, match_by, expected):
-    listed = [{"source_id": "one", "domain": domains[0]}, {"source_id": "two", "domain": domains[1]}]
+    first, second = domains
+    listed = [{"source_id": "one", "domain": first}, {"source_id": "two", "domain": second}]
     rules = Enrichment(match_by=match_by)
     silver = enrich_stories(keep_first(four_deliveries), catalogue(spark, *listed), rules)
     assert dict(count_by_source(silver).collect()) == expected
@@ -106,8 +107,9 @@ def test_chunked_windows_equal_plain_ones(spark, chunk_width):
     rows = table(spark, "key time", [(key, time) for key in times for time in times[key]])
     sequence = {"keys": ["key"], "order": ["time"], "chunk": F.floor(F.col("time") / chunk_width)}
 
+    with_earlier = with_preceding(rows, "earlier", ["time"], 3, **sequence)
     assert_same_rows(
-        with_preceding(rows, "earlier", ["time"], 3, **sequence).select("key", "time", "earlier.time"),
+        with_earlier.select("key", "time", "earlier.time"),
         [(key, t, ts[max(0, n - 3) : n]) for key, ts in times.items() for n, t in enumerate(ts)],
     )
     assert_same_rows(
@@ -146,11 +148,11 @@ def test_connected_groups_equal_a_plain_search(spark):
         united = set().union(*(group[member] for member in members))
         group.update(dict.fromkeys(united, united))
 
-    found = connected_groups(table(spark, "member link", memberships), "member", "link", "group")
-    assert_same_rows(found, [(member, min(members)) for member, members in group.items()])
+    found = connected_groups(table(spark, "member link", memberships), "member", "link")
+    assert_same_rows(found, [(member, min(whole), len(whole)) for member, whole in group.items()])
 
 
-def test_page_rank_solves_its_equations(spark):
+def test_page_rank_solves_its_equations_with_salted_links(spark):
     # A closed cycle, which converges most slowly, a dead end, and a node without any link.
     links = [(0, 1, 1), (1, 0, 2), (2, 0, 1), (2, 3, 3), (4, 2, 1), (4, 3, 1)]
     passes_to = np.zeros((6, 6))
@@ -160,7 +162,8 @@ def test_page_rank_solves_its_equations(spark):
     passes_to /= passes_to.sum(axis=1, keepdims=True)
     expected = np.linalg.solve(np.eye(6) - 0.85 * passes_to.T, np.full(6, 0.15 / 6))
 
-    scores = page_rank(spark.range(6).toDF("node"), table(spark, "node target weight", links))
+    nodes = spark.range(6).toDF("node")
+    scores = page_rank(nodes, table(spark, "node target weight", links), links_per_task=1)
     assert dict(scores.collect()) == pytest.approx(dict(enumerate(expected)), abs=1e-9)
 
 

@@ -46,7 +46,7 @@ def two_stories(spark):
 
 @pytest.fixture
 def two_sources(spark):
-    listed = [{"source_id": "1", "domain": "example.com"}, {"source_id": "2", "domain": "example.org"}]
+    listed = [{"source_id": name, "domain": f"example.{name}"} for name in ("com", "org")]
     return responses(spark, answer(*listed))
 
 
@@ -175,7 +175,8 @@ def test_loading_the_same_responses_again_appends_nothing(spark, lake):
 
 
 def test_a_date_range_opens_no_files_of_other_days(spark, lake):
-    bronze.import_stories(lake, deliveries(spark, *[story(str(d), day=d) for d in (9, 10, 12, None)]))
+    stories = [story(str(day), day=day) for day in (9, 10, 12, None)]
+    bronze.import_stories(lake, deliveries(spark, *stories))
     spoil_files(lake.bronze_stories.location, except_in="2025-03-1")
     found = bronze.stories_published(lake, march(10), march(12))
     assert_same_rows(found.select("uuid"), [("10",), ("12",)])
@@ -233,7 +234,8 @@ def test_only_a_later_extraction_replaces_a_story(spark, lake):
     assert merge(*batch).isEmpty()
     assert data_files(table.location) == stored
     assert sum("03-02" in name for name in stored) == 1
-    assert_same_rows(table.read().select("uuid", "title"), [("a", None), ("b", "old"), ("c", "new")])
+    titles = table.read().select("uuid", "title")
+    assert_same_rows(titles, [("a", None), ("b", "old"), ("c", "new")])
 
 
 def test_merging_a_reload_again_changes_no_source(spark, lake):

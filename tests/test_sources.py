@@ -4,8 +4,10 @@ import pytest
 
 from tests.builders import answer, at, executed_plan, responses, story
 from tests.comparison import assert_same_rows, plain_rows, sample_dir
+from wirelake.errors import SchemaError
 from wirelake.schemas import INT, STORY, TEXT, columns
 from wirelake.settings import NO_LIMIT, FeedSettings
+from wirelake.sources.discovery import discover_record
 from wirelake.sources.feed import scan_edition, source_records, story_records
 from wirelake.sources.inputs import read_input
 from wirelake.sources.responses import read_response_files, record_count, triage
@@ -78,12 +80,29 @@ def test_a_wrongly_typed_value_costs_nothing_else(spark):
 
 def test_the_story_schema_can_be_widened_or_narrowed(spark):
     landed = responses(spark, answer({"words": 5, "geo": {"place": "x"}}, {"words": "6", "geo": 1}))
-    wider = story_records(landed, record=columns(STORY, words=INT, geo=columns(place=TEXT)))
+    record = columns(STORY, words=INT, geo=columns(place=TEXT))
+    wider = story_records(landed, FeedSettings(story_record=record))
     assert_same_rows(wider.select("words", "geo.place"), [(5, "x"), (6, None)])
-    undated = story_records(landed, record=columns(uuid=TEXT))
+    undated = story_records(landed, FeedSettings(story_record=columns(uuid=TEXT)))
     assert_same_rows(undated.select("published_date"), [(None,), (None,)])
 
 
+def test_undeclared_keys_get_a_type_that_loses_nothing(spark):
+    first = {"uuid": 1, "a.count": 5, "flag": True, "geo": {"x": [1]}, "mixed": 5, "ratio": 1}
+    second = {"a.count": None, "mixed": "six", "ratio": 0.5, "unset": None}
+    clashing = {"UUID": "x", "page": 9, "source_name": "x", "": 1, "Unset": None}
+    landed = responses(spark, answer(first, second, clashing))
+    record = discover_record(landed, columns(uuid=TEXT))
+    assert record.simpleString() == (
+        "struct<uuid:string,Unset:string,a.count:bigint,flag:boolean,geo:string,mixed:string,"
+        "ratio:double>"
+    )
+    rows = plain_rows(story_records(landed, FeedSettings(story_record=record)))
+    assert rows[0][:7] == ("1", None, 5, True, '{"x":[1]}', "5", 1.0)
+    with pytest.raises(SchemaError, match="more than 3"):
+        discover_record(landed, STORY, max_keys=3)
+
+
 def test_a_plain_string_is_a_list_of_one_category(spark):
     sent = ["arts", '["arts"]', "", ["a", None], [], None]
     sources = source_records(responses(spark, answer(*[{"categories": value} for value in sent])))
@@ -117,7 +136,8 @@ def test_saved_bodies_can_stand_in_for_landed_responses(spark, tmp_path):
     (tmp_path / "one.json").write_text('{\n"data": [{"uuid": "a"},\n{"uuid": "b"}]\n}')
     (tmp_path / "two.json").write_text('{"error": "none"}')
     landed = read_response_files(spark, str(tmp_path), at("2025-03-01"), "ar", "es")
-    assert_same_rows(story_records(landed).select("uuid", "query_locale"), [("a", "ar"), ("b", "ar")])
+    stories = story_records(landed).select("uuid", "query_locale")
+    assert_same_rows(stories, [("a", "ar"), ("b", "ar")])
 
 
 def test_settings_come_from_argument_then_environment_then_default(monkeypatch):

@@ -15,7 +15,7 @@ STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def comparisons(request, spark, awkward_dir, empty_dir) -> Iterator[dict[str, Future]]:
-    """The selected queries' comparisons on one data folder. They are small, so several run at once."""
+    """The selected queries' comparisons on one data folder. Several run at once."""
     folders = {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
     selected = {
         test.callspec.params["name"]

@@ -35,9 +35,10 @@ def landing(spark, awkward_dir, tmp_path):
 
     def stream(name: str):
         rows = pq.read_table(Path(awkward_dir, f"{name}.parquet")).to_pylist()
+        folder, schema = tmp_path / name, INPUT_SCHEMAS[name]
         for part in range(BATCHES):
-            write_rows(tmp_path / name / f"{part}.parquet", INPUT_SCHEMAS[name], rows[part::BATCHES])
-        return watch_folder(spark, str(tmp_path / name), INPUT_SCHEMAS[name], files_per_batch=1)
+            write_rows(folder / f"{part}.parquet", schema, rows[part::BATCHES])
+        return watch_folder(spark, str(folder), schema, files_per_batch=1)
 
     return stream
 
@@ -99,8 +100,8 @@ def test_each_story_is_emitted_once_from_one_of_its_rows(spark, lake, landing, a
 def test_a_horizon_lets_the_state_forget_old_stories(spark, lake, awkward_dir, tmp_path):
     sources = read_input(spark, awkward_dir, "source_catalogue")
     job = NewStories(lake, sources, horizon="2 days")
-    for part, arrivals in enumerate([{"a": 1}, {"a": 2, "b": 20}, {"a": 21}]):
-        rows = [story(uuid, extracted_at=at(f"2025-03-{day:02d}")) for uuid, day in arrivals.items()]
+    for part, days in enumerate([{"a": 1}, {"a": 2, "b": 20}, {"a": 21}]):
+        rows = [story(uuid, extracted_at=at(f"2025-03-{day:02d}")) for uuid, day in days.items()]
         write_rows(tmp_path / "landing" / f"{part}.parquet", DELIVERED_STORY, delivery_rows(*rows))
         job.catch_up(watch_folder(spark, str(tmp_path / "landing"), DELIVERED_STORY))
     assert_same_rows(

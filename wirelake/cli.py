@@ -6,7 +6,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from wirelake.registry import named_queries
 from wirelake.schemas import STORY_RESPONSE
 from wirelake.session import build_session
 from wirelake.settings import WHOLE_FEED, FeedSettings
+from wirelake.sources.discovery import discover_record
 from wirelake.sources.feed import edition_of
 from wirelake.sources.inputs import read_input
 from wirelake.sources.service import FeedService
@@ -39,15 +40,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def refresh(options: argparse.Namespace) -> None:
     """Replace bronze from the feed, rebuild silver and gold, and print the four row counts."""
-    lake, settings = _lake(options), _settings(options)
-    summary = run_full_refresh(lake, *_responses(lake, settings, options), settings)
+    lake = _lake(options)
+    summary = run_full_refresh(lake, *_feed(lake, options))
     print(json.dumps({"lake": lake.root, "run_id": lake.audit.run_id, **asdict(summary)}))
 
 
 def daily(options: argparse.Namespace) -> None:
     """Reload the catalogue, append a batch of stories, and update silver and gold. Restartable."""
-    lake, settings = _lake(options), _settings(options)
-    stories, sources = _responses(lake, settings, options, options.batch)
+    lake = _lake(options)
+    stories, sources, settings = _feed(lake, options, options.batch)
     reload_sources(lake, sources, settings)
     run_daily_load(lake, stories, options.batch, settings, stop_after=options.stop_after)
 
@@ -101,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--language", help="default: $DEFAULT_LANGUAGE, else en")
     feed.add_argument("--limit", type=int, help="0 for none (default: $DEFAULT_LIMIT, else 3)")
     feed.add_argument("--whole-feed", action="store_true", help="take every landed record")
+    feed.add_argument("--all-keys", action="store_true", help="also keep undeclared keys")
 
     parser = argparse.ArgumentParser(prog="wirelake", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -144,19 +146,27 @@ def _lake(options: argparse.Namespace) -> Lake:
     return Lake(_session(), options.lake)
 
 
-def _settings(options: argparse.Namespace) -> FeedSettings:
-    if options.whole_feed:
-        return WHOLE_FEED
-    return FeedSettings.resolve(options.locale, options.language, options.limit)
-
+def _feed(
+    lake: Lake, options: argparse.Namespace, batch: str | None = None
+) -> tuple[DataFrame, DataFrame, FeedSettings]:
+    """The story responses, source responses and settings that the options ask for."""
+    settings = WHOLE_FEED
+    if not options.whole_feed:
+        settings = FeedSettings.resolve(options.locale, options.language, options.limit)
 
-def _responses(
-    lake: Lake, settings: FeedSettings, options: argparse.Namespace, batch: str | None = None
-) -> tuple[DataFrame, DataFrame]:
     if options.landed:
         stories = read_input(lake.spark, options.landed, "story_responses")
-        return stories, read_input(lake.spark, options.landed, "source_responses")
-    if not options.base_url or options.whole_feed:
+        sources = read_input(lake.spark, options.landed, "source_responses")
+    elif options.base_url and not options.whole_feed:
+        service = FeedService(options.base_url, token_parameter=options.token_parameter)
+        stories, sources = extract_feed(lake, edition_of(lake.spark, settings), service, batch)
+    else:
         raise SystemExit("give --landed, or --base-url and one edition")
-    service = FeedService(options.base_url, token_parameter=options.token_parameter)
-    return extract_feed(lake, edition_of(lake.spark, settings), service, batch)
+
+    if options.all_keys:
+        settings = replace(
+            settings,
+            story_record=discover_record(stories, settings.story_record),
+            source_record=discover_record(sources, settings.source_record),
+        )
+    return stories, sources, settings

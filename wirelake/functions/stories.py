@@ -36,7 +36,7 @@ def extracted_date() -> Column:
 
 def source_domain() -> Column:
     """The domain that matches a story to the catalogue."""
-    return url_domain("url").alias("source_domain")
+    return url_domain(F.col("url")).alias("source_domain")
 
 
 def is_short_title(max_length: int = SHORT_TITLE_LENGTH) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = 3600
+MINUTE = 60
+HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 PLAIN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"

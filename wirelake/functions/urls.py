@@ -3,19 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TABS_AND_LINE_BREAKS = r"[\t\r\n]"
 _AUTHORITY = r"\A[\x00-\x20]*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
 _PORT_OR_WWW = r":[0-9]+\z|\Awww\."
 
 
-def url_domain(url: Column | str) -> Column:
+def url_domain(url: Column) -> Column:
     """A url's authority as written: case, user, port and `www.` stay.
 
     Leading blanks, tabs and line breaks are ignored, as browsers do. The result is empty if the
     url has no authority, and null for a null url. `parse_url` is no substitute: it rejects the
     whole address for a space in the path.
     """
-    return F.regexp_extract(F.regexp_replace(url, _TABS_AND_LINE_BREAKS, ""), _AUTHORITY, 1)
+    # Looking for them costs far less than the replacement, which few urls need.
+    has_breaks = url.contains("\t") | url.contains("\n") | url.contains("\r")
+    unbroken = F.when(has_breaks, F.regexp_replace(url, "[\t\n\r]", "")).otherwise(url)
+    return F.regexp_extract(unbroken, _AUTHORITY, 1)
 
 
 def plain_domain(domain: Column | str) -> Column:

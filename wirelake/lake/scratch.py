@@ -4,15 +4,13 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wirelake.errors import WirelakeError
 from wirelake.lake.files import Files
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_working_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,12 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own working folder, which lasts until it ends."""
-    context = spark.sparkContext
-    if context not in _application_folders:
-        shared = shared_folder(spark)
-        folder = Files(spark, shared).make_temporary_folder(shared, "wirelake")
-        _application_folders[context] = folder
-    return f"{_application_folders[context]}/{purpose}-{uuid4().hex}"
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _working_folders:
+        _working_folders[key] = Files(spark, shared).make_temporary_folder(shared, "wirelake")
+    return f"{_working_folders[key]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def fit_mixture(texts: DataFrame, frequencies: list[int], topics: int, passes: i
 
 
 def likeliest_topics(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Each text's `uuid`, with its likeliest `topic` and that topic's probability `topic_weight`."""
+    """Each text's `uuid`, with its likeliest `topic` and its probability, `topic_weight`."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

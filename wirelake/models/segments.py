@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,7 @@ def segment_sources(habits: DataFrame, segments: int = 4, attempts: int = 3) ->
             partial(KMeans(k=segments, weightCol="count", seed=seed).fit, weighted)
             for seed in range(attempts)
         ]
-        best = min(
-            run_together(habits.sparkSession, *fits),
-            key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost),
-        )
+        best = max(run_together(habits.sparkSession, *fits), key=_quality)
         centres = sorted(tuple(centre.tolist()) for centre in best.clusterCenters())
     distances = [
         sum((F.col(name) - value) ** 2 for name, value in zip(HABITS, centre, strict=True))
@@ -56,3 +53,8 @@ def segment_sources(habits: DataFrame, segments: int = 4, attempts: int = 3) ->
     to_centres = F.array(*distances).cast("array<double>")
     nearest = F.array_position(to_centres, F.array_min(to_centres)) - 1
     return habits.withColumn("segment", nearest.cast("int"))
+
+
+def _quality(model: KMeansModel) -> tuple[int, float]:
+    """First the number of segments that have a point, then how tight they are."""
+    return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost

@@ -29,7 +29,7 @@ MIN_FLARE_EVIDENCE = 8
 
 @dataclass(frozen=True)
 class Mentions:
-    """The names that stories mention. `stories` has `uuid`, `day` and `terms`: places in `names`."""
+    """The names in the stories. `stories` has `uuid`, `day` and `terms`: places in `names`."""
 
     names: list[str]
     frequencies: list[int]

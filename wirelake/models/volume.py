@@ -16,6 +16,8 @@ from wirelake.lake.scratch import materialize
 from wirelake.operators.dedup import distinct_stories
 from wirelake.schemas import EDITION_KEY
 
+# The feed's size changes over the months, so days further back say nothing about next week.
+HISTORY_DAYS = 56
 # A day this long ago counts half as much as the latest one.
 MEMORY_DAYS = 28
 
@@ -35,15 +37,16 @@ def forecast_volume(daily: DataFrame, first_day: date, days: int = 7) -> DataFra
     daily = materialize(daily)
     is_past = F.col("day") < first_day
     past = daily.where(is_past)
-    calendar = (
-        past.select(*EDITION_KEY, past.select(F.min("day")).scalar().alias("since"))
+    recent = past.where(F.col("day") >= first_day - timedelta(HISTORY_DAYS))
+    since = F.coalesce(recent.select(F.min("day")).scalar(), F.lit(first_day))
+    calendar = materialize(
+        past.select(*EDITION_KEY, since.alias("since"))
         .distinct()
         .withColumn("day", F.explode(F.sequence("since", F.lit(first_day + timedelta(days - 1)))))
         .join(daily, [*EDITION_KEY, "day"], "left")
         .fillna(0, "stories")
         .withColumn("weekday", F.weekday("day"))
     )
-    calendar = materialize(calendar)
     history = calendar.where(is_past)
 
     def recent_mean(value: Column) -> Column:
@@ -61,7 +64,7 @@ def forecast_volume(daily: DataFrame, first_day: date, days: int = 7) -> DataFra
     )
     return (
         calendar.where(~is_past)
-        .join(levels, list(EDITION_KEY))
+        .join(levels, list(EDITION_KEY), "left")
         .join(rhythm, "weekday", "left")
         .select(
             *EDITION_KEY,
@@ -69,4 +72,5 @@ def forecast_volume(daily: DataFrame, first_day: date, days: int = 7) -> DataFra
             F.col("stories").alias("actual_count"),
             (F.col("level") * F.coalesce("factor", "usual_factor")).alias("forecast"),
         )
+        .fillna(0, "forecast")
     )

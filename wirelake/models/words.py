@@ -5,4 +5,4 @@ from pyspark.ml.feature import RegexTokenizer
 
 def word_splitter(text: str, words: str) -> RegexTokenizer:
     """Splits the column `text` into its lower-cased runs of letters and digits, in any script."""
-    return RegexTokenizer(inputCol=text, outputCol=words, pattern=r"[\p{L}\p{M}\p{N}]+", gaps=False)
+    return RegexTokenizer(inputCol=text, outputCol=words, pattern=r"(?U)\w+", gaps=False)

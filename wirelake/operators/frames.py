@@ -83,7 +83,9 @@ def as_plain_columns(rows: DataFrame) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> tuple[int, int]:
     """Row count and a sum of row hashes: equal for frames with the same rows in any order."""
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    row_hash = F.xxhash64(F.to_json(F.struct("*"), options)).cast("decimal(20, 0)")
-    row_count, hash_sum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    # The hash passes over nulls, so their places are hashed too, and nested values as JSON.
+    values = [as_text(column_named(field.name), field.dataType) for field in rows.schema]
+    nulls = [column_named(name).isNull() for name in rows.columns]
+    row_hash = F.xxhash64(*values, *nulls).cast("decimal(38, 0)")
+    row_count, hash_sum = rows.agg(F.count("*"), F.sum(row_hash)).first()
     return row_count, int(hash_sum or 0)

@@ -11,14 +11,15 @@ from wirelake.lake.scratch import materialize, materialize_measured
 from wirelake.operators.joins import look_up
 
 _STEPS_PER_PASS = 12
+_LINKS_PER_TASK = 1_000_000
 
 
-def connected_groups(rows: DataFrame, member: str, link: str, group: str) -> DataFrame:
-    """Each distinct `member` with its `group`: the least member it is connected to.
+def connected_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
+    """Each distinct `member` with its `group`, the least member connected to it, and `group_size`.
 
     Members are connected if they share a `link` value, or through any chain of such; a null link
     connects nothing. The members of a link are tied to its least one, never to each other, so a
-    link shared by n members gives n - 1 edges.
+    link shared by n members gives n - 1 edges. Members without an edge take no part in the passes.
     """
     memberships = materialize(rows.select(F.col(member).alias("node"), link).distinct())
     linked = memberships.where(F.isnotnull(link))
@@ -29,9 +30,20 @@ def connected_groups(rows: DataFrame, member: str, link: str, group: str) -> Dat
     )
     edges = look_up(linked, shared, link, "inner").where(F.col("node") != F.col("parent"))
     stars = _contract_to_stars(materialize(edges.select("node", "parent")))
-    alone = memberships.select("node", F.col("node").alias("parent"))
-    by_member = alone.unionByName(stars).groupBy(F.col("node").alias(member))
-    return by_member.agg(F.min("parent").alias(group))
+
+    sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("size"))
+    roots = sizes.withColumn("node", F.col("parent"))
+    grouped = look_up(stars, sizes, "parent").unionByName(roots)
+    return (
+        memberships.select("node")
+        .distinct()
+        .join(grouped, "node", "left")
+        .select(
+            F.col("node").alias(member),
+            F.coalesce("parent", "node").alias("group"),
+            F.coalesce("size", F.lit(1)).alias("group_size"),
+        )
+    )
 
 
 def _contract_to_stars(edges: DataFrame) -> DataFrame:
@@ -42,28 +54,40 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
     the length of a chain.
     """
     while True:
-        above = edges.groupBy(F.col("node").alias("_key")).agg(F.min("parent").alias("above"))
-        lifted = look_up(edges, above.withColumnRenamed("_key", "parent"), "parent").select(
-            "node", F.coalesce("above", "parent").alias("parent"), F.isnotnull("above").alias("moved")
-        )
-        least = lifted.groupBy("node").agg(F.min("parent").alias("least"))
-        is_least = F.col("parent") == F.col("least")
-        gathered = look_up(lifted, least, "node").select(
-            F.when(is_least, F.col("node")).otherwise(F.col("parent")).alias("node"),
-            F.col("least").alias("parent"),
-            (F.col("moved") | ~is_least).alias("moved"),
-        )
+        rewired = _small_star(_large_star(edges)).groupBy("node", "parent")
         edges, found = materialize_measured(
-            gathered.groupBy("node", "parent").agg(F.max("moved").alias("moved")),
-            moved=F.count_if("moved"),
+            rewired.agg(F.max("moved").alias("moved")), moved=F.count_if("moved")
         )
         edges = edges.drop("moved")
         if not found["moved"]:
             return edges
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each edge at its parent's least parent."""
+    above = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "above")
+    return look_up(edges, above, "parent").select(
+        "node", F.coalesce("above", "parent").alias("parent"), F.isnotnull("above").alias("moved")
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Leave each node only its least parent, and hang its other parents under that one."""
+    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+    is_least = F.col("parent") == F.col("least")
+    return look_up(edges, least, "node").select(
+        F.when(is_least, F.col("node")).otherwise(F.col("parent")).alias("node"),
+        F.col("least").alias("parent"),
+        (F.col("moved") | ~is_least).alias("moved"),
+    )
+
+
 def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame,
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    links_per_task: int = _LINKS_PER_TASK,
 ) -> DataFrame:
     """The weighted PageRank `score` of each `node`, from `links` (`node`, `target`, `weight`).
 
@@ -71,24 +95,46 @@ def page_rank(
     x = 1 + damping * P'x, so this system is iterated and the scores are normalised once at the end.
     They are off by about `tolerance` in total at most. Both inputs are read more than once.
     """
-    totals = links.groupBy("node").agg(F.sum("weight").alias("total"))
-    shares = look_up(links, totals, "node").select(
-        "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-    # A loop without a share keeps every node in the result of each step.
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    shares = materialize(shares.unionByName(loops))
-
-    scores = nodes.select("node", F.lit(1.0).alias("score"))
+    shares = materialize(_salted_shares(nodes, links, damping, links_per_task))
+    scores = shares.where(F.isnotnull("salts")).select("node", F.lit(1.0).alias("score"), "salts")
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    next_score = 1 + F.sum(F.col("score") * F.col("share"))
     decay = damping**_STEPS_PER_PASS
     total = 0.0
     while True:
         for _ in range(_STEPS_PER_PASS):
-            received = F.sum(F.col("score") * F.col("share"))
-            scores = scores.join(shares, "node").groupBy("target").agg(1 + received)
-            scores = scores.toDF("node", "score")
-        scores, found = materialize_measured(scores, total=F.sum("score"))
+            passed_on = scores.select("node", "score", each_salt).join(shares, ["node", "salt"])
+            scores = passed_on.groupBy("target").agg(next_score, F.max("salts"))
+            scores = scores.toDF("node", "score", "salts")
+        scores, found = materialize_measured(scores, total=F.zeroifnull(F.sum("score")))
+        growth, total = found["total"] - total, found["total"]
         # Scores only grow, and each pass adds at most `decay` times what the last one added.
-        growth, total = (found["total"] or 0.0) - total, found["total"] or 0.0
         if growth * decay / (1 - decay) <= tolerance * total:
-            return scores.withColumn("score", F.try_divide("score", F.lit(total)))
+            return scores.select("node", F.try_divide("score", F.lit(total)).alias("score"))
+
+
+def _salted_shares(
+    nodes: DataFrame, links: DataFrame, damping: float, links_per_task: int
+) -> DataFrame:
+    """The `share` of a node's score that each link carries, with a hot node's links salted apart.
+
+    Every node also gets a loop without a share. It keeps the node in the result of each step, and
+    tells it its number of `salts`.
+    """
+    outgoing = links.groupBy("node").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / links_per_task).alias("salts")
+    )
+    shares = look_up(links, outgoing, "node").select(
+        "node",
+        "target",
+        (damping * F.col("weight") / F.col("total")).alias("share"),
+        F.pmod(F.xxhash64("target"), "salts").alias("salt"),
+    )
+    loops = nodes.join(outgoing, "node", "left").select(
+        "node",
+        F.col("node").alias("target"),
+        F.lit(0.0).alias("share"),
+        F.lit(0).alias("salt"),
+        F.coalesce("salts", F.lit(1)).alias("salts"),
+    )
+    return shares.unionByName(loops, allowMissingColumns=True)

@@ -24,8 +24,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its rows, nulls, exact distinct values and extremes.
 
     Numbers have `min_number` and `max_number`, ignoring NaN. Other plain values have `min_text` and
-    `max_text`; nested values have neither. Cells are counted by column and value first, so the
-    distinct values of a column are spread over all tasks and a hot value shrinks before the shuffle.
+    `max_text`; nested values have neither. Cells are counted by column and value first, so a
+    column's distinct values are spread over all tasks and a hot value shrinks before the shuffle.
     """
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
@@ -33,7 +33,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     text = F.when(name.isin(plain) & ~name.isin(numeric), value)
     number = F.when(name.isin(numeric) & (value != "NaN"), value.try_cast("double"))
 
-    cells = rows.select(*map(_comparable_text, rows.schema)).unpivot([], None, "column_name", "value")
+    as_texts = rows.select(*map(_comparable_text, rows.schema))
+    cells = as_texts.unpivot([], None, "column_name", "value")
     frequencies = cells.groupBy(name, value).agg(F.count("*").alias("frequency"))
     # A table without rows still has columns to report.
     every_column = rows.sparkSession.range(1, numPartitions=1).select(

@@ -2,7 +2,7 @@
 
 A plain window sorts all rows of a key in one task. These functions cut each key's sequence into
 chunks, work within the chunks in parallel, and then carry only a few rows per chunk across the
-cuts. `chunk` is any expression that never decreases along `order`, such as the hour of the time
+cuts. `chunk` is any expression that never decreases along `order`, such as the minute of the time
 that leads the order. Results do not depend on it.
 """
 

@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wirelake.functions.stories import extracted_date
 from wirelake.functions.times import within_days
@@ -18,7 +17,6 @@ from wirelake.operators.frames import distinct_days
 from wirelake.operators.joins import join_nulls_equal, narrow_to_keys
 from wirelake.plans.catalogue import store_catalogue
 from wirelake.plans.quarantine import quarantine
-from wirelake.schemas import SOURCE, STORY
 from wirelake.session import Result, run_together
 from wirelake.settings import WHOLE_FEED, FeedSettings
 from wirelake.sources.feed import source_records, story_records
@@ -38,41 +36,27 @@ def import_bronze(lake: Lake, deliveries: DataFrame, sources: DataFrame) -> None
     )
 
 
-def reload_stories(
-    lake: Lake,
-    responses: DataFrame,
-    settings: FeedSettings = WHOLE_FEED,
-    record: StructType = STORY,
-) -> int:
+def reload_stories(lake: Lake, responses: DataFrame, settings: FeedSettings = WHOLE_FEED) -> int:
     """Replace bronze stories by the responses' records. If there are none, stored stories stay."""
-    stories = story_records(responses, settings, record)
+    stories = story_records(responses, settings)
     return _beside_quarantine(
         lake.rejected_stories, responses, partial(lake.bronze_stories.overwrite, stories)
     )
 
 
-def reload_sources(
-    lake: Lake,
-    responses: DataFrame,
-    settings: FeedSettings = WHOLE_FEED,
-    record: StructType = SOURCE,
-) -> int:
+def reload_sources(lake: Lake, responses: DataFrame, settings: FeedSettings = WHOLE_FEED) -> int:
     """Replace the catalogue by the responses' records. If there are none, the stored one stays."""
-    sources = source_records(responses, settings, record)
+    sources = source_records(responses, settings)
     return _beside_quarantine(
         lake.rejected_sources, responses, partial(store_catalogue, lake, sources)
     )
 
 
 def append_stories(
-    lake: Lake,
-    responses: DataFrame,
-    batch: str,
-    settings: FeedSettings = WHOLE_FEED,
-    record: StructType = STORY,
+    lake: Lake, responses: DataFrame, batch: str, settings: FeedSettings = WHOLE_FEED
 ) -> int:
     """Append all the responses' records as the named batch. Doing so again adds nothing."""
-    stories = story_records(responses, settings, record)
+    stories = story_records(responses, settings)
     return _beside_quarantine(
         lake.rejected_stories, responses, partial(lake.bronze_stories.append, stories, batch), batch
     )

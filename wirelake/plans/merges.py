@@ -12,7 +12,7 @@ from wirelake.lake.layout import BY_PUBLICATION_DAY
 from wirelake.lake.scratch import materialize
 from wirelake.operators.dedup import keep_last
 from wirelake.operators.frames import distinct_days, in_days, union_all
-from wirelake.operators.joins import narrow_to_keys
+from wirelake.operators.joins import look_up, narrow_to_keys
 from wirelake.plans.quarantine import quarantine, set_aside
 from wirelake.schemas import DELIVERY_KEY
 from wirelake.session import run_together
@@ -86,7 +86,7 @@ def upsert_sources(lake: Lake, responses: DataFrame) -> DataFrame:
 
 def with_actions(merged: DataFrame, actions: DataFrame, key: str) -> DataFrame:
     """A merged table with the `action` of a merge for each row, `kept` if it left the row alone."""
-    return merged.join(actions, key, "left").fillna({"action": "kept"})
+    return look_up(merged, actions, key).fillna({"action": "kept"})
 
 
 def _action(was_stored: Column) -> Column:

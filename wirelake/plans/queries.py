@@ -18,7 +18,7 @@ from wirelake.lake.scratch import materialize
 from wirelake.operators.counts import compare_counts
 from wirelake.operators.dedup import keep_first
 from wirelake.operators.enrich import Enrichment, MatchBy, enrich_stories, with_publication_day
-from wirelake.operators.frames import in_days, lists_as_json, union_all
+from wirelake.operators.frames import in_days, lists_as_json, select_named, union_all
 from wirelake.operators.profile import fill_counts
 from wirelake.operators.snapshots import earliest_snapshot
 from wirelake.plans import bronze, catalogue, exports, gold, merges, runs, silver
@@ -36,6 +36,7 @@ from wirelake.schemas import (
 )
 from wirelake.session import run_together
 from wirelake.settings import FeedSettings
+from wirelake.sources.discovery import discover_record
 from wirelake.sources.feed import scan_editions, story_records
 from wirelake.sources.inputs import read_input
 from wirelake.sources.responses import record_count, triage
@@ -73,7 +74,10 @@ def repeated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     runs.run_full_refresh(lake, *responses)
     with runs.leaving_rows_unchanged(lake):
         runs.run_full_refresh(lake.next_run(), *responses)
-    return _rows_per_day(bronze_rows=lake.bronze_stories.read(), silver_rows=lake.silver.read())
+    return _side_by_side(
+        _rows_per_day(lake.bronze_stories.read(), "bronze_rows"),
+        _rows_per_day(lake.silver.read(), "silver_rows"),
+    )
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +114,16 @@ def bronze_stories_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def discovered_keys_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load bronze with a column for every key that the feed sends; return how full each one is."""
+    lake = Lake.scratch(spark)
+    responses = read_input(spark, data_dir, "story_responses")
+    record = discover_record(responses, STORY)
+    bronze.reload_stories(lake, responses, FeedSettings(story_record=record))
+    counts = fill_counts(select_named(lake.bronze_stories.read(), record.names))
+    return counts.withColumn("is_discovered", ~F.col("column_name").isin(STORY.names))
+
+
 def bronze_sources_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored catalogue by the landed reload; return the table."""
     lake = Lake.scratch(spark)
@@ -227,14 +241,13 @@ def silver_day_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.rebuild_silver(lake, sources)
     before, _ = run_together(
         spark,
-        lambda: materialize(lake.silver.read().select("published_date")),
+        lambda: materialize(_rows_per_day(lake.silver.read(), "rows_before")),
         lambda: bronze.append_stories(lake, responses, "landed"),
     )
     days = silver.refresh_silver(lake, sources)
     changed = F.lit(True) if days is None else in_days("published_date", days)
-    return _rows_per_day(rows_before=before, rows_after=lake.silver.read()).withColumn(
-        "changed", F.coalesce(changed, F.lit(False))
-    )
+    after = _rows_per_day(lake.silver.read(), "rows_after")
+    return _side_by_side(before, after).withColumn("changed", F.coalesce(changed, F.lit(False)))
 
 
 def silver_backfill(
@@ -425,9 +438,12 @@ def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _rows_per_day(**tables: DataFrame) -> DataFrame:
-    """Per publication day, one column for each table with its number of rows."""
-    labelled = union_all(
-        rows.select("published_date", F.lit(1).alias(name)) for name, rows in tables.items()
-    )
-    return labelled.groupBy("published_date").agg(*[F.count(name).alias(name) for name in tables])
+def _rows_per_day(stories: DataFrame, name: str) -> DataFrame:
+    return stories.groupBy("published_date").agg(F.count("*").alias(name))
+
+
+def _side_by_side(*daily_counts: DataFrame) -> DataFrame:
+    """Several results of `_rows_per_day` as one, with 0 where one lacks a day."""
+    stacked = union_all(daily_counts).fillna(0)
+    totals = [F.sum(name).alias(name) for name in stacked.drop("published_date").columns]
+    return stacked.groupBy("published_date").agg(*totals)

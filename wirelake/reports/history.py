@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wirelake.functions.stories import extracted_date, published_text, source_domain
 from wirelake.functions.text import names_that_hold
-from wirelake.functions.times import DAY, period_number
+from wirelake.functions.times import MINUTE, period_number
 from wirelake.lake.scratch import materialize
 from wirelake.operators.counts import compare_counts, count_by_domain, domain_counts_to_sources
 from wirelake.operators.dedup import distinct_stories
@@ -114,7 +114,8 @@ def sources_at_arrival(deliveries: DataFrame, snapshots: DataFrame) -> DataFrame
 def revisions(deliveries: DataFrame) -> DataFrame:
     """Every delivery that differs from the story's previous one, with the fields that changed."""
     fields = ["title", "description", "url", "published"]
-    sequence = {"keys": ["uuid"], "order": ARRIVAL_ORDER, "chunk": period_number("extracted_at", DAY)}
+    minute = period_number("extracted_at", MINUTE)
+    sequence = {"keys": ["uuid"], "order": ARRIVAL_ORDER, "chunk": minute}
     versions = deliveries.where(F.isnotnull("uuid")).select(
         "uuid",
         *ARRIVAL_ORDER,

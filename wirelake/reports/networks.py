@@ -17,25 +17,22 @@ def article_groups(*feeds: DataFrame) -> DataFrame:
     addresses = union_all(
         feed.where(F.col("uuid") != "").select("uuid", _unless_empty("url")) for feed in feeds
     )
-    groups = connected_groups(addresses, "uuid", "url", "group_uuid")
-    sizes = groups.groupBy("group_uuid").agg(F.count("*").alias("group_size"))
-    return look_up(groups, sizes, "group_uuid").select("uuid", "group_uuid", "group_size")
+    return connected_groups(addresses, "uuid", "url").withColumnRenamed("group", "group_uuid")
 
 
 def source_families(listings: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each source id with its family: all ids connected through domains they were listed with."""
     domains = listings.where(F.isnotnull("source_id")).select("source_id", _unless_empty("domain"))
-    families = connected_groups(domains, "source_id", "domain", "family_id")
-    stories = (
-        distinct_stories(deliveries, "source").groupBy(F.col("source").alias("source_id")).count()
-    )
+    groups = connected_groups(domains, "source_id", "domain")
+    families = materialize(groups.toDF("source_id", "family_id", "family_size"))
+    stories = distinct_stories(deliveries, F.col("source").alias("source_id"))
     totals = (
-        families.join(stories, "source_id", "left")
+        families.join(stories.groupBy("source_id").count(), "source_id")
         .groupBy("family_id")
-        .agg(F.count("*").alias("family_size"), F.sum("count").alias("family_stories"))
-        .fillna(0)
+        .agg(F.sum("count").alias("family_stories"))
     )
-    return look_up(families, totals, "family_id").select("source_id", *totals.columns)
+    with_totals = look_up(families, totals, "family_id").fillna(0)
+    return with_totals.select(*families.columns, "family_stories")
 
 
 def headline_influence(deliveries: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirelake.functions.times import HOUR, period_number, utc_date, within_days
+from wirelake.functions.times import MINUTE, period_number, utc_date, within_days
 from wirelake.lake.layout import BRONZE_SOURCES, BRONZE_STORIES, GOLD, SILVER
 from wirelake.operators.sequences import exact_median, with_preceding
 from wirelake.schemas import EDITION_KEY
@@ -68,7 +68,7 @@ def sudden_drops(
         history,
         keys=["path"],
         order=order,
-        chunk=period_number("written_at", HOUR),
+        chunk=period_number("written_at", MINUTE),
     )
     sizes = F.col("earlier.row_count")
     total = F.aggregate(sizes, F.lit(0.0), lambda so_far, size: so_far + size)
@@ -105,3 +105,23 @@ def days_without_stories(
         .select("edition", "missed_date", "request_count", reason.alias("reason"))
         .fillna(0)
     )
+
+
+def pages_to_refetch(responses: DataFrame) -> DataFrame:
+    """The pages of an extraction that no attempt delivered, with how the last attempt ended.
+
+    Such a page leaves a hole even on a day when its edition did get other stories.
+    """
+    last = F.max_by(F.struct("http_status", "outcome"), "response_id")
+    return (
+        triage(responses)
+        .groupBy(*EDITION_KEY, "extracted_at", "page")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count("records").alias("good"),
+            last["http_status"].alias("last_status"),
+            last["outcome"].alias("last_outcome"),
+        )
+        .where(F.col("good") == 0)
+        .drop("good")
+    )

@@ -1,8 +1,8 @@
 """What the feed sends, and what happens to it between the layers."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from wirelake.functions.stories import extracted_date, published_date, source_domain
 from wirelake.functions.urls import plain_domain
@@ -10,17 +10,8 @@ from wirelake.operators.counts import count_by_domain
 from wirelake.operators.dedup import distinct_stories, first_deliveries
 from wirelake.operators.enrich import domain_listings, with_listings
 from wirelake.operators.joins import join_nulls_equal, look_up
-from wirelake.schemas import DELIVERY_KEY, EDITION_KEY, STORY, TEXT
-from wirelake.sources.responses import triage
-
-# How Spark's name for the type of a JSON value starts. Anything else is a number.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "ARRAY": "array",
-    "OBJECT": "object",
-    "VOID": "null",
-}
+from wirelake.schemas import DELIVERY_KEY, EDITION_KEY, STORY
+from wirelake.sources.discovery import sent_values
 
 
 def record_fields(responses: DataFrame, declared: StructType = STORY) -> DataFrame:
@@ -29,11 +20,8 @@ def record_fields(responses: DataFrame, declared: StructType = STORY) -> DataFra
     `is_new` marks keys outside the `declared` schema. `has_conflict` marks keys that come with more
     than one type other than null.
     """
-    records = triage(responses, MapType(TEXT, VariantType())).select(
-        "extracted_at", F.explode("records").alias("record")
-    )
-    fields = records.select("extracted_at", F.explode("record").alias("field_name", "value"))
-    seen = fields.groupBy("field_name", _json_type(F.col("value")).alias("json_type")).agg(
+    by_key_and_type = sent_values(responses).groupBy("field_name", "json_type")
+    seen = by_key_and_type.agg(
         F.count("*").alias("record_count"),
         F.min("extracted_at").alias("first_seen"),
         F.max("extracted_at").alias("last_seen"),
@@ -177,9 +165,3 @@ def arrival_delays(deliveries: DataFrame) -> DataFrame:
     dated = F.sum(F.when(F.isnotnull("days_late"), F.col("story_count")))
     covered = dated.over(edition.orderBy(F.asc_nulls_first("days_late"))) / dated.over(edition)
     return counts.withColumn("covered_share", covered)
-
-
-def _json_type(value: Column) -> Column:
-    names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
-    spark_name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, spark_name), F.lit("number"))

@@ -89,6 +89,11 @@ def missed_extractions(
     return operations.days_without_stories(responses, editions, first_day, last_day)
 
 
+def undelivered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested pages that no attempt delivered, so that they can be fetched again."""
+    return operations.pages_to_refetch(read_input(spark, data_dir, "story_responses"))
+
+
 # History
 
 

@@ -1,7 +1,8 @@
 WITH matches AS (
     SELECT source, is_listed AS by_domain,
         EXISTS (FROM source_catalogue WHERE source_id = source) AS by_id,
-        EXISTS (FROM source_catalogue WHERE source_id = source AND domain = source_domain) AS by_both
+        EXISTS (FROM source_catalogue WHERE source_id = source AND domain = source_domain)
+            AS by_both
     FROM stories
 )
 SELECT source,

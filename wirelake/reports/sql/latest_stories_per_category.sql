@@ -10,8 +10,9 @@ WITH candidates AS (
     ) = 1
 )
 SELECT language, category,
-    CAST(row_number() OVER (PARTITION BY language, category ORDER BY published_ts DESC, uuid) AS INT)
-        AS story_rank,
+    CAST(row_number() OVER (
+        PARTITION BY language, category ORDER BY published_ts DESC, uuid
+    ) AS INT) AS story_rank,
     uuid, title, source_domain, published_ts
 FROM candidates
 QUALIFY story_rank <= 5

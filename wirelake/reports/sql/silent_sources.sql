@@ -5,7 +5,8 @@ WITH activity AS (
     GROUP BY ALL
 )
 SELECT * FROM (
-    SELECT *, CAST((SELECT max(extracted_date) FROM archived) - last_story_date AS INT) AS days_silent
+    SELECT *,
+        CAST((SELECT max(extracted_date) FROM archived) - last_story_date AS INT) AS days_silent
     FROM activity
 )
 WHERE story_count = 0 OR days_silent >= 14

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from pyspark.sql.types import StructType
+
+from wirelake.schemas import SOURCE, STORY
 
 # What is asked of the feed when nothing else is configured.
 DEFAULT_LOCALE = "us"
@@ -15,11 +19,16 @@ NO_LIMIT = 0
 
 @dataclass(frozen=True)
 class FeedSettings:
-    """Which part of the feed a job takes. `None` turns a restriction off."""
+    """Which part of the feed a job takes. `None` turns a restriction off.
+
+    The two record schemas say which keys become columns. Widen one to keep keys the feed has added.
+    """
 
     locale: str | None = None
     language: str | None = None
     limit: int | None = None
+    story_record: StructType = field(default_factory=lambda: STORY, repr=False)
+    source_record: StructType = field(default_factory=lambda: SOURCE, repr=False)
 
     def __post_init__(self) -> None:
         if self.limit is not None and self.limit < 1:

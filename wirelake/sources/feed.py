@@ -7,36 +7,33 @@ from pyspark.sql.types import StructType
 from wirelake.lake.scratch import materialize
 from wirelake.operators.enrich import with_publication_day
 from wirelake.operators.sequences import with_running_total
-from wirelake.schemas import EDITION_KEY, SOURCE, SOURCES_ENDPOINT, STORIES_ENDPOINT, STORY
+from wirelake.schemas import EDITION_KEY, SOURCES_ENDPOINT, STORIES_ENDPOINT, STORY
 from wirelake.settings import DEFAULT_STORY_LIMIT, WHOLE_FEED, FeedSettings
 from wirelake.sources.responses import unnest_records
 
 _RESPONSES_PER_CHUNK = 1024
 
 
-def story_records(
-    responses: DataFrame, settings: FeedSettings = WHOLE_FEED, record: StructType = STORY
-) -> DataFrame:
+def story_records(responses: DataFrame, settings: FeedSettings = WHOLE_FEED) -> DataFrame:
     """Bronze stories: one row per record, repeats included, with lineage and publication day.
 
     The settings pick the responses that asked for a locale and language, and the first `limit`
-    records of each. Pass a wider `record` to keep keys that the feed has added.
+    records of each.
     """
     asked_for = responses.where(_is_edition(settings, "query_locale", "query_language"))
-    stories = unnest_records(asked_for, record, "extracted_at", *EDITION_KEY, "response_id", "page")
+    lineage = ["extracted_at", *EDITION_KEY, "response_id", "page"]
+    stories = unnest_records(asked_for, settings.story_record, *lineage)
     if settings.limit is not None:
         stories = stories.where(F.col("position") < settings.limit)
     return with_publication_day(stories.withColumn("origin_endpoint", F.lit(STORIES_ENDPOINT)))
 
 
-def source_records(
-    responses: DataFrame, settings: FeedSettings = WHOLE_FEED, record: StructType = SOURCE
-) -> DataFrame:
+def source_records(responses: DataFrame, settings: FeedSettings = WHOLE_FEED) -> DataFrame:
     """Bronze sources: one row per record, repeats included, with lineage.
 
     The settings pick the sources by their own locale and language. The story limit does not apply.
     """
-    sources = unnest_records(responses, record, "extracted_at", "response_id")
+    sources = unnest_records(responses, settings.source_record, "extracted_at", "response_id")
     wanted = sources.where(_is_edition(settings, "locale", "language"))
     return wanted.withColumn("origin_endpoint", F.lit(SOURCES_ENDPOINT))
 
@@ -70,12 +67,11 @@ def scan_editions(
     return numbered.drop("story_limit")
 
 
-def scan_edition(
-    responses: DataFrame, settings: FeedSettings, record: StructType = STORY
-) -> DataFrame:
+def scan_edition(responses: DataFrame, settings: FeedSettings) -> DataFrame:
     """`scan_editions` for the one edition that the settings name."""
     editions = edition_of(responses.sparkSession, settings)
-    return scan_editions(responses, editions, record, limited=settings.limit is not None)
+    limited = settings.limit is not None
+    return scan_editions(responses, editions, settings.story_record, limited=limited)
 
 
 def edition_of(spark: SparkSession, settings: FeedSettings) -> DataFrame:

@@ -19,8 +19,6 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 from wirelake.functions.text import column_named
 from wirelake.schemas import TEXT, TEXT_LIST, columns
 
-GOOD_OUTCOMES = ("ok", "empty")
-
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

@@ -42,7 +42,7 @@ class FeedService:
     def pages(
         self, endpoint: str, query: dict[str, object], numbers: range
     ) -> Iterator[tuple[int, int | None, str | None]]:
-        """The number, status and body of each page, until one is empty or too many fail in a row."""
+        """Each page's number, status and body, until one is empty or too many fail in a row."""
         failures = 0
         with self.connect() as session:
             for number in numbers:

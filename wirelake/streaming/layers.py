@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wirelake.functions.stories import source_domain
 from wirelake.lake import AppendTable, Lake, VersionedTable
@@ -14,7 +13,8 @@ from wirelake.operators.enrich import clean_stories, domain_listings, with_publi
 from wirelake.operators.frames import empty_frame, union_all
 from wirelake.operators.joins import look_up
 from wirelake.plans.bronze import append_stories
-from wirelake.schemas import ARRIVAL_ORDER, BIGINT, SOURCE_COUNT, STORY, TEXT, columns
+from wirelake.schemas import ARRIVAL_ORDER, BIGINT, SOURCE_COUNT, TEXT, columns
+from wirelake.settings import WHOLE_FEED, FeedSettings
 from wirelake.sources.feed import story_records
 from wirelake.streaming.job import StreamJob
 
@@ -24,24 +24,26 @@ _SALTS = 32
 class BronzeIngest(StreamJob):
     """Appends the records of landed responses to bronze, and quarantines the bad responses."""
 
-    def __init__(self, lake: Lake, record: StructType = STORY, name: str = "bronze_ingest") -> None:
+    def __init__(
+        self, lake: Lake, settings: FeedSettings = WHOLE_FEED, name: str = "bronze_ingest"
+    ) -> None:
         super().__init__(lake, name)
-        self._record = record
+        self._settings = settings
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        self.lake.bronze_stories.declare(story_records(stream, record=self._record).schema)
+        self.lake.bronze_stories.declare(story_records(stream, self._settings).schema)
         return stream
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        append_stories(self.lake, rows, batch, record=self._record)
+        append_stories(self.lake, rows, batch, self._settings)
 
 
 class NewStories(StreamJob):
     """Appends each story to `table` once, cleaned and with its source, as soon as it arrives.
 
     Spark's state holds the uuids seen so far. By default it keeps them for good, so that a story is
-    never emitted twice. A `horizon` such as `"7 days"` bounds the state instead, at a price: a story
-    that returns after that long is emitted again, and a delivery that is that late is dropped.
+    never emitted twice. A `horizon` such as `"7 days"` bounds the state instead, at a price: a
+    story that returns after that long is emitted again, and a delivery that is that late is dropped.
     """
 
     def __init__(
@@ -73,7 +75,7 @@ class NewStories(StreamJob):
         return stories.drop("_salt")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        # Computed exactly once and in full: that saves the state, and fixes which delivery it chose.
+        # Computed once and in full: that saves the state, and fixes which delivery it chose.
         with materialized_briefly(self.lake.spark, rows) as stories:
             self.table.append(self._enrich(stories), batch, probe=stories)
 
@@ -104,7 +106,8 @@ class GoldCounts(StreamJob):
         return deliveries
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        changes = new_firsts(self._firsts.read(before=batch), rows, [*ARRIVAL_ORDER, "source_domain"])
+        earlier = self._firsts.read(before=batch)
+        changes = new_firsts(earlier, rows, [*ARRIVAL_ORDER, "source_domain"])
         if not self._firsts.append(changes.select("uuid", "new.*", "old"), batch, probe=rows):
             return
         logged = self._firsts.read_batches([batch])

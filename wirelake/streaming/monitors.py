@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.functions.stories import is_short_title, lacks_description
-from wirelake.functions.times import HOUR, hour_start, period_number, utc_date
+from wirelake.functions.times import MINUTE, hour_start, period_number, utc_date
 from wirelake.lake import Lake, VersionedTable
 from wirelake.operators.frames import distinct_days, in_days
 from wirelake.operators.sequences import merge_intervals, with_running_total
@@ -81,7 +81,7 @@ class SourceBursts(StreamJob):
         super().__init__(lake, name)
         self.table = VersionedTable(lake, f"gold/{name}", ["ended_date"])
         self._log = ArrivalLog(lake, f"{name}/deliveries", DELIVERY_KEY)
-        self._gap = 60 * gap_minutes
+        self._gap = gap_minutes * MINUTE
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         self.table.declare(BURST)
@@ -128,7 +128,8 @@ class FeedOutages(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         fresh = self._log.admit(rows, batch)
         earliest = fresh.groupBy(*EDITION_KEY).agg(F.min("extracted_at").alias("earliest"))
-        is_affected = F.coalesce(F.col("recovered_at") >= F.col("earliest"), F.isnotnull("earliest"))
+        ended_later = F.col("recovered_at") >= F.col("earliest")
+        is_affected = F.isnotnull("earliest") & (F.isnull("recovered_at") | ended_later)
 
         def with_earliest(outages: DataFrame) -> DataFrame:
             return outages.join(earliest, list(EDITION_KEY), "left")
@@ -158,7 +159,7 @@ def find_outages(responses: DataFrame) -> DataFrame:
         is_good.cast("int"),
         keys=EDITION_KEY,
         order=["extracted_at", "response_id"],
-        chunk=period_number(time, HOUR),
+        chunk=period_number(time, MINUTE),
     )
     first_failure = F.min(F.when(~is_good, F.struct(time, "response_id")))
     return (

@@ -4,11 +4,13 @@ WITH answers AS (
         lead(extracted_at) OVER in_order AS next_at
     FROM responses
     WHERE origin_endpoint = 'top_stories'
-    WINDOW in_order AS (PARTITION BY query_locale, query_language ORDER BY extracted_at, response_id)
+    WINDOW in_order AS
+        (PARTITION BY query_locale, query_language ORDER BY extracted_at, response_id)
 ),
 failed AS (
     SELECT *,
-        number - row_number() OVER (PARTITION BY query_locale, query_language ORDER BY number) AS run
+        number - row_number() OVER (PARTITION BY query_locale, query_language ORDER BY number)
+            AS run
     FROM answers
     WHERE NOT is_good
 )

@@ -9,6 +9,7 @@ numbered AS (
             AS burst
     FROM gaps
 )
-SELECT source, min(extracted_at) AS started_at, max(extracted_at) AS ended_at, count(*) AS deliveries
+SELECT source, min(extracted_at) AS started_at, max(extracted_at) AS ended_at,
+    count(*) AS deliveries
 FROM numbered
 GROUP BY source, burst
