@@ -38,6 +38,8 @@ PUBLISHED = [
     "soon",
     "2025",
     "2025-02-30T09:15:00Z",
+    "0001-01-01T00:00:00",
+    "1582-10-10",
     "1969-12-31T23:59:59.5Z",
     "2025-03-09T23:30:00-03:00",
     "2025-03-10",
@@ -46,7 +48,7 @@ PUBLISHED = [
     "2025-03-17T00:00:00",
     "2025-03-23T23:59:59Z",
     "2025-03-24T00:00:00.000Z",
-    "2031-01-01T00:00:00Z",
+    "9999-12-31T23:59:59Z",
 ]
 BAD_BODIES = [
     None,

@@ -83,7 +83,8 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: l
 def failing_on(rows: DataFrame, uuid: str) -> DataFrame:
     """The same stories, except that computing the title of one of them raises an error."""
     failure = F.when(F.col("uuid") == uuid, F.raise_error("planned failure"))
-    return rows.withColumn("title", failure.otherwise(F.col("title")))
+    # Behind a shuffle, or the optimiser would meet the error before any write has begun.
+    return rows.repartition(2).withColumn("title", failure.otherwise(F.col("title")))
 
 
 def data_files(location: str) -> set[str]:

@@ -2,6 +2,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.builders import audit_trail, configured, data_files, deliveries, failing_on, story
 from tests.comparison import assert_same_rows
@@ -75,6 +76,18 @@ def test_failed_days_must_be_written_again_before_others(lake, dated):
     assert uuids(table.read()) == "ac"
 
 
+def test_a_task_that_dies_halfway_is_neither_stored_nor_counted_twice(spark, lake):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("planned failure")
+
+    rows = spark.range(1000, numPartitions=2)
+    table = AppendTable(lake, "bronze/numbers")
+    assert table.append(rows.mapInArrow(die_on_the_first_attempt, rows.schema), probe=rows) == 1000
+    assert_same_rows(table.read(), [(number,) for number in range(1000)])
+
+
 def test_a_folder_that_the_lake_did_not_write_is_never_replaced(lake, dated):
     foreign = Path(lake.root, "gold", "mine", "notes.txt")
     foreign.parent.mkdir(parents=True)

@@ -131,13 +131,25 @@ def test_a_late_record_moves_its_story_and_can_empty_a_day(spark, lake):
     )
     bronze.append_stories(lake, landed, "late")
 
-    assert silver.refresh_silver(lake, sources) == [None, march(2), march(3), march(4)]
+    assert silver.refresh_silver(lake, sources) == {None, march(2), march(3), march(4)}
     assert_same_rows(
         lake.silver.read().select("uuid", "published_date"),
         [("tie", march(1)), ("moves", march(3)), ("stays", march(3)), (None, None)],
     )
     assert first_day <= data_files(lake.silver.location)
-    assert silver.refresh_silver(lake, sources) == []
+    assert silver.refresh_silver(lake, sources) == set()
+
+
+def test_a_refresh_also_repairs_the_days_of_a_failed_backfill(spark, lake):
+    sources = catalogue(spark, "a.test")
+    bronze.import_stories(lake, deliveries(spark, story("a", day=1)))
+    silver.rebuild_silver(lake, sources)
+    broken = Enrichment(extra_steps=[lambda rows: failing_on(rows, "a")])
+    with pytest.raises(Exception, match="planned failure"):
+        silver.backfill_silver(lake, sources, march(1), march(1), broken)
+    bronze.append_stories(lake, responses(spark, answer(story("b", day=2))), "next-day")
+    assert silver.refresh_silver(lake, sources) == {march(1), march(2)}
+    assert lake.silver.read().count() == 2
 
 
 def test_silver_is_rebuilt_whole_after_bronze_was_replaced(spark, lake):

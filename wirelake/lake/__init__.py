@@ -1,6 +1,16 @@
-"""Where tables live: partitioned folders written by Spark, with an audit record per write."""
+"""Where tables live: partitioned folders written by Spark, with an audit record per write.
 
+Plain files have no transactions, so each kind of table is written in the way that is safe for it:
+
+* `Table` is replaced in place, wholly or by day. It suits what can be rebuilt.
+* `AppendTable` gains one folder per batch and never changes an earlier one.
+* `VersionedTable` gains one folder per merge, which supersedes the days that it holds.
+
+One application at a time may write to a table.
+"""
+
+from wirelake.lake.batches import AppendTable, VersionedTable
 from wirelake.lake.layout import Lake
-from wirelake.lake.tables import AppendTable, Table, VersionedTable
+from wirelake.lake.tables import Table
 
 __all__ = ["AppendTable", "Lake", "Table", "VersionedTable"]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from wirelake.lake.audit import AuditLog
+from wirelake.lake.batches import AppendTable
 from wirelake.lake.files import Files
 from wirelake.lake.scratch import scratch_path
-from wirelake.lake.tables import AppendTable, Table
+from wirelake.lake.tables import Table
 
 # The names of the four main tables, in the order in which a run writes them.
 BRONZE_STORIES = "top_stories"

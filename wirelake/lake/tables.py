@@ -1,136 +1,17 @@
-"""Tables as folders of partitioned files, written with Spark's own save modes.
+"""Tables that are replaced in place, which suits those that can be rebuilt."""
 
-Plain files have no transactions, so each kind of table is written in the way that is safe for it:
-
-* `Table` is replaced in place, wholly or by partition. It suits what can be rebuilt.
-* `AppendTable` gains one folder per batch and never changes an earlier one.
-* `VersionedTable` gains one folder per merge, which supersedes the partitions it holds.
-
-A small note beside each table keeps its schema, so that reads need not open every file and
-partition values keep their types. It also says whether a replacement is under way. One
-application at a time may write to a table.
-"""
-
-from __future__ import annotations
-
-import json
-import re
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Collection
 from datetime import date
-from threading import Lock
-from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from wirelake.errors import TableStateError
-from wirelake.lake.audit import WriteRecord
 from wirelake.lake.evolution import widen
-from wirelake.operators.frames import arranged_for_writing, empty_frame, in_days, select_named
-from wirelake.schemas import TEXT, columns
-
-if TYPE_CHECKING:
-    from wirelake.lake.layout import Lake
-
-# The partition column that names a row's batch. Its values sort in the order of writing.
-BATCH = "lake_batch"
-
-_WHOLE_TABLE = "*"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_RECEIPT = "_receipt.json"
-_SAFE_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
-
-
-@dataclass(frozen=True)
-class _Note:
-    """What is kept beside a table."""
+from wirelake.lake.stored import WHOLE_TABLE, StoredTable, TableNote, day_folder, folder_day
+from wirelake.operators.frames import empty_frame, in_days
 
-    schema: StructType
-    unfinished: Sequence[str] = ()
-    built_from: Sequence[str] = ()
 
-
-class _StoredTable:
-    """What all kinds of table share: a folder, its note, and counted, audited writes."""
-
-    def __init__(self, lake: Lake, path: str, partition_by: Sequence[str] = ()) -> None:
-        if not re.fullmatch(f"{_SAFE_NAME}(/{_SAFE_NAME})*", path):
-            raise ValueError(f"{path!r} is not a plain path inside the lake")
-        self.lake = lake
-        self.path = path
-        self.partition_by = tuple(partition_by)
-        self.location = f"{lake.root}/{path}"
-        parent, _, name = self.location.rpartition("/")
-        self._note_path = f"{parent}/_{name}.json"
-
-    def exists(self) -> bool:
-        """Whether the table has a schema. It has one after any write, even one without rows."""
-        return self.lake.files.exists(self._note_path)
-
-    def _note(self) -> _Note:
-        if not self.exists():
-            raise TableStateError(f"{self.path} has not been written")
-        try:
-            stored = json.loads(self.lake.files.read_text(self._note_path))
-        except json.JSONDecodeError:
-            return _Note(StructType(), unfinished=[_WHOLE_TABLE])
-        return _Note(**{**stored, "schema": StructType.fromJson(stored["schema"])})
-
-    def _keep_note(self, note: _Note) -> None:
-        content = {**vars(note), "schema": note.schema.jsonValue()}
-        self.lake.files.write_text(self._note_path, json.dumps(content))
-
-    def declare(self, schema: StructType) -> None:
-        """Create the table, empty, if it is new. A folder with other files in it is refused."""
-        if self.exists():
-            return
-        if self.lake.files.glob(f"{self.location}/*"):
-            raise TableStateError(f"{self.location} holds files that this lake did not write")
-        self._keep_note(_Note(widen(StructType(), schema)))
-
-    def _complete_schema(self) -> StructType:
-        note = self._note()
-        if note.unfinished:
-            raise TableStateError(f"{self.path} is half-written; run the job that writes it again")
-        return note.schema
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return empty_frame(self.lake.spark, schema)
-        reader = self.lake.spark.read.format(self.lake.file_format).schema(schema)
-        return select_named(reader.load(list(folders), basePath=self.location), schema.names)
-
-    def _save(
-        self, rows: DataFrame, folder: str, partition_by: Sequence[str], replaced: str = "static"
-    ) -> int:
-        """Write rows and return their number, counted on the way out."""
-        if partition_by:
-            rows = arranged_for_writing(rows, partition_by)
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(
-            folder,
-            format=self.lake.file_format,
-            mode="overwrite",
-            partitionBy=list(partition_by),
-            partitionOverwriteMode=replaced,
-        )
-        return written.get["rows"]
-
-    def _describe(self, write_no: int, mode: str, row_count: int) -> WriteRecord:
-        return self.lake.audit.describe(write_no, self.path, mode, self.lake.file_format, row_count)
-
-    @contextmanager
-    def _replacing(self, parts: Sequence[str], after: _Note) -> Iterator[None]:
-        """Mark parts of the table as half-written, and leave the mark if the block fails."""
-        self._keep_note(replace(self._note(), unfinished=parts))
-        yield
-        self._keep_note(after)
-
-
-class Table(_StoredTable):
+class Table(StoredTable):
     """A table that is replaced in place, wholly or day by day."""
 
     def read(self) -> DataFrame:
@@ -143,7 +24,11 @@ class Table(_StoredTable):
         if not self.exists():
             return set()
         note = self._note()
-        return set() if _WHOLE_TABLE in note.unfinished else set(note.built_from)
+        return set() if WHOLE_TABLE in note.unfinished else set(note.built_from)
+
+    def unfinished_days(self) -> set[date | None]:
+        """The days that an interrupted `overwrite_days` may have left half-written."""
+        return {folder_day(part) for part in self._note().unfinished if part != WHOLE_TABLE}
 
     def overwrite(
         self, rows: DataFrame, *, probe: DataFrame | None = None, built_from: Collection[str] = ()
@@ -151,13 +36,14 @@ class Table(_StoredTable):
         """Replace the whole table and return the row count. Without rows, nothing changes.
 
         `probe` is a cheaper frame that is empty exactly when `rows` is, such as their input.
-        `built_from` names the inputs, for a later refresh to tell what is new.
+        `built_from` names the inputs, for a later refresh to tell what is new. The old files go
+        first, so `rows` must not be read from this table: that is what `VersionedTable` is for.
         """
         write_no = self.lake.audit.next_write_no()
         self.declare(rows.schema)
         if (rows if probe is None else probe).isEmpty():
             return 0
-        with self._replacing([_WHOLE_TABLE], _Note(rows.schema, built_from=sorted(built_from))):
+        with self._replacing([WHOLE_TABLE], TableNote(rows.schema, built_from=sorted(built_from))):
             row_count = self._save(rows, self.location, self.partition_by)
             self.lake.audit.store(self._describe(write_no, "overwrite", row_count))
         return row_count
@@ -173,11 +59,11 @@ class Table(_StoredTable):
         write_no = self.lake.audit.next_write_no()
         self.declare(rows.schema)
         note = self._note()
-        folders = sorted(_day_folder(self.partition_by[0], day) for day in days)
+        folders = sorted(day_folder(self.partition_by[0], day) for day in days)
         if not set(note.unfinished) <= set(folders):
             raise TableStateError(f"{self.path} is half-written outside the days to replace")
         inputs = sorted({*note.built_from, *built_from})
-        after = _Note(widen(note.schema, rows.schema), built_from=inputs)
+        after = TableNote(widen(note.schema, rows.schema), built_from=inputs)
         if not days:
             self._keep_note(after)
             return 0
@@ -196,171 +82,3 @@ class Table(_StoredTable):
 
     def _data_files(self, folder: str) -> list[str]:
         return self.lake.files.glob(f"{self.location}/{folder}/part-*")
-
-
-class _BatchedTable(_StoredTable):
-    """A table of numbered batch folders. A batch counts once its receipt is in its folder.
-
-    A batch has a name, and is written at most once under that name. So a job that was stopped
-    can simply be started again, and readers never see a batch that it left half-written.
-    """
-
-    def __init__(self, lake: Lake, path: str, partition_by: Sequence[str] = ()) -> None:
-        super().__init__(lake, path, partition_by)
-        self._lock = Lock()
-
-    def batches(self) -> list[str]:
-        """The names of the completed batches, oldest first."""
-        return list(self._completed())
-
-    def _completed(self) -> dict[str, str]:
-        receipts = self.lake.files.glob(f"{self.location}/{BATCH}=*/{_RECEIPT}")
-        folders = [receipt.split("/")[-2] for receipt in receipts]
-        return {folder.partition("-")[2]: f"{self.location}/{folder}" for folder in folders}
-
-    def _completed_before(self, batch: str | None) -> list[str]:
-        completed = self._completed()
-        end = list(completed).index(batch) if batch in completed else None
-        return list(completed.values())[:end]
-
-    def _write_batch(
-        self,
-        rows: DataFrame,
-        batch: str | None,
-        mode: str,
-        probe: DataFrame | None,
-        subfolders: Collection[str] = (),
-    ) -> int:
-        write_no = self.lake.audit.next_write_no()
-        batch = batch or f"{self.lake.audit.run_id}-{write_no}"
-        if not re.fullmatch(_SAFE_NAME, batch):
-            raise ValueError(f"{batch!r} cannot name a batch: use letters, digits and _ . -")
-        with self._lock:
-            self.declare(rows.schema)
-            widen(self._complete_schema(), rows.schema)
-        completed = self._completed()
-        if batch in completed:
-            return self._confirm(completed[batch])
-        if (rows if probe is None else probe).isEmpty():
-            return 0
-        folder = f"{self.location}/{BATCH}={_batch_label(completed.values(), batch)}"
-        row_count = self._save(rows, folder, self.partition_by)
-        if row_count:
-            for subfolder in subfolders:
-                self.lake.files.make_folder(f"{folder}/{subfolder}")
-            self._widen_schema(rows.schema)
-            self._complete(folder, self._describe(write_no, mode, row_count))
-        return row_count
-
-    def _widen_schema(self, batch_schema: StructType) -> None:
-        with self._lock:
-            stored = self._complete_schema()
-            if (widened := widen(stored, batch_schema)) != stored:
-                self._keep_note(_Note(widened))
-
-    def _complete(self, folder: str, record: WriteRecord) -> None:
-        self.lake.files.publish_text(f"{folder}/{_RECEIPT}", record.to_json())
-        self.lake.audit.store(record)
-
-    def _confirm(self, folder: str) -> int:
-        """A completed batch's row count. Stores its audit record, if a stop prevented that."""
-        record = WriteRecord(**json.loads(self.lake.files.read_text(f"{folder}/{_RECEIPT}")))
-        self.lake.audit.store(record)
-        return record.row_count
-
-
-class AppendTable(_BatchedTable):
-    """A table that grows by batches and never changes a stored row."""
-
-    def read(self, *, before: str | None = None) -> DataFrame:
-        """All rows, or those that the table held `before` a batch."""
-        return self._scan(self._completed_before(before), self._complete_schema())
-
-    def read_batches(self, names: Collection[str]) -> DataFrame:
-        """The rows of the named batches, with the `BATCH` column."""
-        folders = [folder for name, folder in self._completed().items() if name in names]
-        return self._scan(folders, columns(self._complete_schema(), **{BATCH: TEXT}))
-
-    def append(
-        self, rows: DataFrame, batch: str | None = None, *, probe: DataFrame | None = None
-    ) -> int:
-        """Add rows and return their number. Appending a named batch again adds nothing.
-
-        Columns match by name: new ones widen the table, and missing ones read as null. A changed
-        type raises `SchemaError` before anything is written. A batch without rows is skipped;
-        `probe` is a cheaper frame to test for that, such as the input of `rows`.
-        """
-        return self._write_batch(rows, batch, "append", probe)
-
-    def overwrite(self, rows: DataFrame) -> int:
-        """Start the table afresh with `rows` as its only batch. Without rows, nothing changes."""
-        write_no = self.lake.audit.next_write_no()
-        self.declare(rows.schema)
-        if rows.isEmpty():
-            return 0
-        label = _batch_label([], f"{self.lake.audit.run_id}-{write_no}")
-        labelled = rows.withColumn(BATCH, F.lit(label))
-        with self._replacing([_WHOLE_TABLE], _Note(widen(StructType(), rows.schema))):
-            row_count = self._save(labelled, self.location, (BATCH, *self.partition_by))
-            record = self._describe(write_no, "overwrite", row_count)
-            self._complete(f"{self.location}/{BATCH}={label}", record)
-        return row_count
-
-
-class VersionedTable(_BatchedTable):
-    """A table whose rows change. A merge reads the current version and publishes the next.
-
-    Earlier versions are never touched, so a merge that fails leaves the table as it was. If the
-    table is stored by day, a version holds only the days that changed.
-    """
-
-    def read(self, *, before: str | None = None) -> DataFrame:
-        """The current rows, or those that the table held `before` a batch."""
-        return self._scan(self._live_folders(before), self._complete_schema())
-
-    def publish(
-        self,
-        rows: DataFrame,
-        batch: str | None = None,
-        *,
-        days: Collection[date | None] = (),
-        probe: DataFrame | None = None,
-    ) -> int:
-        """Make `rows` the content of the table, or of the days they fall on and of `days`.
-
-        Publishing a named batch again changes nothing, and neither does a batch without rows;
-        `probe` is a cheaper frame to test for that.
-        """
-        superseded = [_day_folder(self.partition_by[0], day) for day in days]
-        return self._write_batch(rows, batch, "merge", probe, superseded)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions need, for a retention policy to expire."""
-        return sorted(set(self._all_folders(None)) - set(self._live_folders(None)))
-
-    def _all_folders(self, before: str | None) -> list[str]:
-        versions = self._completed_before(before)
-        if not self.partition_by:
-            return versions
-        return [
-            f"{version}/{path.split('/')[-1]}"
-            for version in versions
-            for path in self.lake.files.glob(f"{version}/{self.partition_by[0]}=*")
-        ]
-
-    def _live_folders(self, before: str | None) -> list[str]:
-        folders = self._all_folders(before)
-        if not self.partition_by:
-            return folders[-1:]
-        newest = {folder.split("/")[-1]: folder for folder in folders}
-        return list(newest.values())
-
-
-def _day_folder(column: str, day: date | None) -> str:
-    return f"{column}={_NULL_PARTITION if day is None else day.isoformat()}"
-
-
-def _batch_label(earlier_folders: Collection[str], name: str) -> str:
-    """A batch's number and name. The number follows those of all completed batches."""
-    numbers = [int(folder.rpartition("=")[2].partition("-")[0]) for folder in earlier_folders]
-    return f"{max(numbers, default=0) + 1:08d}-{name}"

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType
 
 from wirelake.errors import SchemaError
 from wirelake.functions.text import as_text, column_named, json_text, quoted
@@ -46,9 +46,10 @@ def distinct_days(rows: DataFrame, *days: Column | str) -> list[date | None]:
 
 
 def in_days(column: str, days: Collection[date | None]) -> Column:
-    """Whether a date column is one of `days`, where `None` stands for undated rows."""
-    dated = F.col(column).isin([day for day in days if day is not None])
-    return dated | F.isnull(column) if None in days else dated
+    """Whether a date column is one of `days`, where `None` stands for undated rows. Never null."""
+    # Through text, since Spark mistranslates Python dates before 1583, and feeds do send year 1.
+    dates = [F.lit(day.isoformat()).cast(DateType()) for day in days if day is not None]
+    return F.when(F.isnull(column), None in days).otherwise(F.col(column).isin(dates))
 
 
 def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -98,19 +98,24 @@ def page_rank(
     shares = materialize(_salted_shares(nodes, links, damping, links_per_task))
     scores = shares.where(F.isnotnull("salts")).select("node", F.lit(1.0).alias("score"), "salts")
     each_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-    next_score = 1 + F.sum(F.col("score") * F.col("share"))
-    decay = damping**_STEPS_PER_PASS
-    total = 0.0
+    step = [
+        (1 + F.sum(F.col("score") * F.col("share"))).alias("score"),
+        F.max(F.when(F.isnotnull("salts"), F.col("score"))).alias("previous"),
+        F.max("salts").alias("salts"),
+    ]
     while True:
         for _ in range(_STEPS_PER_PASS):
             passed_on = scores.select("node", "score", each_salt).join(shares, ["node", "salt"])
-            scores = passed_on.groupBy("target").agg(next_score, F.max("salts"))
-            scores = scores.toDF("node", "score", "salts")
-        scores, found = materialize_measured(scores, total=F.zeroifnull(F.sum("score")))
-        growth, total = found["total"] - total, found["total"]
-        # Scores only grow, and each pass adds at most `decay` times what the last one added.
-        if growth * decay / (1 - decay) <= tolerance * total:
-            return scores.select("node", F.try_divide("score", F.lit(total)).alias("score"))
+            scores = passed_on.groupBy(F.col("target").alias("node")).agg(*step)
+        scores, found = materialize_measured(
+            scores,
+            total=F.zeroifnull(F.sum("score")),
+            gain=F.zeroifnull(F.sum(F.col("score") - F.col("previous"))),
+        )
+        # Scores only grow, and each step adds at most `damping` times what the last one added.
+        if found["gain"] * damping / (1 - damping) <= tolerance * found["total"]:
+            total = F.lit(found["total"])
+            return scores.select("node", F.try_divide("score", total).alias("score"))
 
 
 def _salted_shares(

@@ -81,13 +81,13 @@ def with_running_total(
 def exact_median(frequencies: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Each key's median of an integer `value`, from rows that count it in `frequency`.
 
-    The two middle values are averaged. Spark's own `median` holds all distinct values of a key in
-    one task's memory; here no task sees more than about the square root of the largest value.
+    Nulls are ignored and the two middle values are averaged. Spark's own `median` holds all of a
+    key's distinct values in one task; here a task sees about the square root of the largest one.
     """
     ranked = with_running_total(
-        frequencies.where(F.isnotnull(value)),
+        frequencies,
         "_below",
-        F.col("frequency"),
+        F.nvl2(value, "frequency", F.lit(0)),
         keys=keys,
         order=[value],
         chunk=(F.signum(value) * F.sqrt(F.abs(F.col(value).cast("double")))).cast("long"),

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.lake import AppendTable, Lake
-from wirelake.lake.tables import BATCH
 from wirelake.schemas import SOURCES_ENDPOINT, STORIES_ENDPOINT, STORY_RESPONSE
 from wirelake.settings import DEFAULT_STORY_LIMIT
 from wirelake.sources.live import STANDARD_PAGING, Paging, fetch_responses
@@ -39,7 +38,7 @@ def extract_feed(
         responses = fetch_responses(wanted, service, endpoint, paging, (last_id or 0) + 1)
         stamped = responses.withColumn("extracted_at", F.lit(extracted_at))
         table.append(stamped, batch, probe=editions)
-        return table.read_batches([batch]).drop(BATCH)
+        return table.read_batch(batch)
 
     unlimited = F.lit(None).cast("int")
     story_limit = F.coalesce("story_limit", F.lit(DEFAULT_STORY_LIMIT)) if limited else unlimited

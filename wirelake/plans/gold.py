@@ -52,7 +52,7 @@ class RunningCounts:
         for batch in self.counted.batches():
             if batch in merged:
                 continue
-            stories = self.counted.read_batches([batch])
+            stories = self.counted.read_batch(batch)
             added = domain_counts_to_sources(count_by_domain(stories), catalogue)
             totals = (
                 self.counts.read()

@@ -10,7 +10,6 @@ from wirelake.functions.stories import published_time, source_domain
 from wirelake.functions.text import is_blank, names_that_hold
 from wirelake.lake import AppendTable, Lake
 from wirelake.lake.scratch import materialize
-from wirelake.lake.tables import BATCH
 from wirelake.operators.enrich import REQUIRED_STORY_COLUMNS
 from wirelake.operators.frames import require_columns
 from wirelake.session import run_together
@@ -68,4 +67,4 @@ def validate_stories(lake: Lake, stories: DataFrame, batch: str) -> tuple[DataFr
     )
     if passed + failed != received:
         raise VerificationError(f"{received} stories became {passed} valid and {failed} invalid")
-    return valid.read_batches([batch]).drop(BATCH), invalid.read_batches([batch]).drop(BATCH)
+    return valid.read_batch(batch), invalid.read_batch(batch)

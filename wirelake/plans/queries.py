@@ -149,7 +149,7 @@ def incremental_story_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     bronze.import_stories(lake, read_input(spark, data_dir, "story_archive"))
     bronze.append_new_stories(lake, read_input(spark, data_dir, "story_responses"), "landed")
-    return lake.bronze_stories.read_batches(["landed"]).select(
+    return lake.bronze_stories.read_batch("landed").select(
         "uuid", "title", "url", *DELIVERY_KEY, "extracted_at", "published_date"
     )
 
@@ -247,7 +247,7 @@ def silver_day_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     days = silver.refresh_silver(lake, sources)
     changed = F.lit(True) if days is None else in_days("published_date", days)
     after = _rows_per_day(lake.silver.read(), "rows_after")
-    return _side_by_side(before, after).withColumn("changed", F.coalesce(changed, F.lit(False)))
+    return _side_by_side(before, after).withColumn("changed", changed)
 
 
 def silver_backfill(

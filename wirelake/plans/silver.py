@@ -1,6 +1,6 @@
 """Silver: each story's first delivery, cleaned and matched to its source, by publication day."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wirelake.errors import TableStateError
 from wirelake.lake import Lake
-from wirelake.lake.tables import BATCH
+from wirelake.lake.batches import BATCH, in_batches
 from wirelake.operators.dedup import keep_first, new_firsts
 from wirelake.operators.enrich import STANDARD_ENRICHMENT, Enrichment, enrich_stories
 from wirelake.operators.frames import distinct_days, in_days, union_all
@@ -49,7 +49,7 @@ def rebuild_silver(
 
 def refresh_silver(
     lake: Lake, catalogue: DataFrame, rules: Enrichment = STANDARD_ENRICHMENT
-) -> list[date | None] | None:
+) -> set[date | None] | None:
     """Bring silver up to date with bronze by replacing only the days that change; return them.
 
     Silver records which bronze batches it reflects, and the changed days are worked out from bronze
@@ -61,11 +61,11 @@ def refresh_silver(
     if not covered:
         rebuild_silver(lake, catalogue, rules)
         return None
-    days = _changed_days(
-        lake.bronze_stories.read_batches(covered),
-        lake.bronze_stories.read_batches(set(batches) - covered),
-    )
-    rows = _silver_of_days(lake, batches, days, catalogue, rules)
+    bronze = lake.bronze_stories.read_batches(batches)
+    is_covered = in_batches(covered)
+    days = _changed_days(bronze.where(is_covered), bronze.where(~is_covered))
+    days |= lake.silver.unfinished_days()
+    rows = _silver_of_days(bronze, days, catalogue, rules)
     lake.silver.overwrite_days(rows, days, built_from=batches)
     return days
 
@@ -88,7 +88,8 @@ def backfill_silver(
     if not covered:
         raise TableStateError("silver was not built from the stored bronze; rebuild it first")
     days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]
-    return lake.silver.overwrite_days(_silver_of_days(lake, covered, days, catalogue, rules), days)
+    bronze = lake.bronze_stories.read_batches(covered)
+    return lake.silver.overwrite_days(_silver_of_days(bronze, days, catalogue, rules), days)
 
 
 def _reflected_batches(lake: Lake, batches: Collection[str]) -> set[str]:
@@ -97,26 +98,22 @@ def _reflected_batches(lake: Lake, batches: Collection[str]) -> set[str]:
     return covered if covered <= set(batches) else set()
 
 
-def _changed_days(stored: DataFrame, added: DataFrame) -> list[date | None]:
+def _changed_days(stored: DataFrame, added: DataFrame) -> set[date | None]:
     """The days that gain a story's first delivery from `added`, or lose one to it."""
     changed = new_firsts(stored, added, _PLACE)
-    return distinct_days(changed, "new.published_date", F.coalesce("old", "new")["published_date"])
+    left_day = F.coalesce("old", "new")["published_date"]
+    return set(distinct_days(changed, "new.published_date", left_day))
 
 
 def _silver_of_days(
-    lake: Lake,
-    batches: Collection[str],
-    days: Sequence[date | None],
-    catalogue: DataFrame,
-    rules: Enrichment,
+    bronze: DataFrame, days: Collection[date | None], catalogue: DataFrame, rules: Enrichment
 ) -> DataFrame:
     """The silver rows of `days`. Whole stories are read for those days only.
 
     A story may have come earlier under another date, so the other days take part in the choice of
     first deliveries, with their key columns alone.
     """
-    bronze = lake.bronze_stories.read_batches(batches)
-    is_wanted = F.coalesce(in_days("published_date", days), F.lit(False))
+    is_wanted = in_days("published_date", days)
     inside = bronze.where(is_wanted)
     rivals = narrow_to_keys(bronze.where(~is_wanted).select("uuid", *_PLACE), inside, "uuid")
     firsts = keep_first(union_all([inside, rivals]), order=_STORED_ORDER)

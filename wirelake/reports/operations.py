@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wirelake.functions.times import MINUTE, period_number, utc_date, within_days
 from wirelake.lake.layout import BRONZE_SOURCES, BRONZE_STORIES, GOLD, SILVER
+from wirelake.operators.joins import join_nulls_equal
 from wirelake.operators.sequences import exact_median, with_preceding
 from wirelake.schemas import EDITION_KEY
 from wirelake.sources.responses import triage
@@ -24,7 +25,7 @@ def daily_write_metrics(records: DataFrame) -> DataFrame:
         F.max("row_count").alias("largest_write"),
     )
     sizes = writes.groupBy(*keys, "row_count").agg(F.count("*").alias("frequency"))
-    return totals.join(exact_median(sizes, keys, "row_count", "median_write"), keys)
+    return join_nulls_equal(totals, exact_median(sizes, keys, "row_count", "median_write"), keys)
 
 
 def run_statuses(records: DataFrame) -> DataFrame:

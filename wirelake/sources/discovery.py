@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, MapType, StructType, VariantType
 
 from wirelake.errors import SchemaError
+from wirelake.lake.batches import BATCH
+from wirelake.lake.layout import CATEGORY_LIST
 from wirelake.schemas import BIGINT, DELIVERED_STORY, STORY, TEXT, columns
 from wirelake.sources.responses import triage
 
@@ -23,8 +25,8 @@ _JSON_TYPES = {
 # Columns that the lake adds to a record on its way to bronze and silver.
 _RESERVED_NAMES = {
     *DELIVERED_STORY.names[len(STORY) :],
-    "lake_batch",
-    "category_list",
+    BATCH,
+    CATEGORY_LIST,
     "published_ts",
     "published_date",
     "story_source_id",

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from wirelake.functions.stories import extracted_date
 from wirelake.lake import AppendTable, Lake
-from wirelake.lake.tables import BATCH
 from wirelake.operators.frames import distinct_days, in_days
 
 
@@ -80,4 +79,4 @@ class ArrivalLog:
             seen = self.table.read(before=batch).where(touched)
             unseen = unseen.join(seen, self._keys, "left_anti")
         self.table.append(unseen, batch, probe=rows)
-        return self.table.read_batches([batch]).drop(BATCH)
+        return self.table.read_batch(batch)

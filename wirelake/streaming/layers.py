@@ -43,7 +43,7 @@ class NewStories(StreamJob):
 
     Spark's state holds the uuids seen so far. By default it keeps them for good, so that a story is
     never emitted twice. A `horizon` such as `"7 days"` bounds the state instead, at a price: a
-    story that returns after that long is emitted again, and a delivery that is that late is dropped.
+    story that returns after that long is emitted again, and a delivery that late is dropped.
     """
 
     def __init__(
@@ -110,7 +110,7 @@ class GoldCounts(StreamJob):
         changes = new_firsts(earlier, rows, [*ARRIVAL_ORDER, "source_domain"])
         if not self._firsts.append(changes.select("uuid", "new.*", "old"), batch, probe=rows):
             return
-        logged = self._firsts.read_batches([batch])
+        logged = self._firsts.read_batch(batch)
 
         def movements(changed: DataFrame, domain: str, step: int) -> DataFrame:
             return changed.select(
