@@ -13,6 +13,8 @@ def spark() -> SparkSession:
     settings = {
         # Far from UTC, with daylight saving and a 45-minute offset: no result may depend on it.
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        # Nor may a result depend on the JVM's default charset.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         # Each task gets a second attempt, as it would on a cluster.
         "spark.master": "local[8, 2]",
         "spark.driver.memory": "4g",

@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -32,7 +34,7 @@ def test_a_stopped_daily_load_is_finished_by_the_same_command(lake, landed):
     daily = ["daily", "monday", "--lake", lake.root, "--landed", landed, "--whole-feed"]
     with pytest.raises(RunStopped):
         main([*daily, "--stop-after", "bronze"])
-    main(daily)
+    main([*daily, "--all-keys"])
     main(["backfill", "2025-03-01", "2025-03-31", "--lake", lake.root])
     assert plain_rows(read_gold(lake)) == [("a.test", 3)]
 
@@ -50,3 +52,11 @@ def test_a_query_reads_a_table_that_is_a_folder_and_writes_its_result(spark, lan
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "Load story responses into bronze as they land" in capsys.readouterr().out
+
+
+def test_the_readme_example_runs(spark, lake, landed, monkeypatch):
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
+    monkeypatch.setattr("wirelake.session.build_session", lambda: spark)
+    exec(example, {"lake_dir": lake.root, "data_dir": landed})
+    assert "image_url" not in lake.silver.read().columns

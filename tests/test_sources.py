@@ -75,7 +75,7 @@ def test_stories_are_stamped_and_dated(spark):
 def test_a_wrongly_typed_value_costs_nothing_else(spark):
     record = {"relevance_score": "high", "categories": 7, "uuid": 12, "title": "kept"}
     stories = story_records(responses(spark, answer(record)))
-    assert plain_rows(stories.select(*record)) == [(None, None, "12", "kept")]
+    assert plain_rows(stories.select(*record)) == [(None, ("7",), "12", "kept")]
 
 
 def test_the_story_schema_can_be_widened_or_narrowed(spark):
@@ -99,23 +99,24 @@ def test_undeclared_keys_get_a_type_that_loses_nothing(spark):
     )
     rows = plain_rows(story_records(landed, FeedSettings(story_record=record)))
     assert rows[0][:7] == ("1", None, 5, True, '{"x":[1]}', "5", 1.0)
+    assert discover_record(landed, STORY, columns(ratio=TEXT))["ratio"].dataType == TEXT
     with pytest.raises(SchemaError, match="more than 3"):
         discover_record(landed, STORY, max_keys=3)
 
 
 def test_a_plain_string_is_a_list_of_one_category(spark):
-    sent = ["arts", '["arts"]', "", ["a", None], [], None]
+    sent = ["arts", '["arts"]', "", ["é", None], [], None]
     sources = source_records(responses(spark, answer(*[{"categories": value} for value in sent])))
     assert_same_rows(
         sources.select("categories"),
-        [(["arts"],), (['["arts"]'],), ([""],), (["a", None],), ([],), (None,)],
+        [(["arts"],), (['["arts"]'],), ([""],), (["é", None],), ([],), (None,)],
     )
 
 
 def test_a_body_is_parsed_once_even_under_filters(spark):
     landed = read_input(spark, sample_dir("sf0.001"), "story_responses")
     plan = executed_plan(story_records(landed, FeedSettings("us", "en", 3)).where("uuid > ''"))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(values") == 1
     assert "Python" not in plan
 
 

@@ -164,9 +164,11 @@ def _feed(
         raise SystemExit("give --landed, or --base-url and one edition")
 
     if options.all_keys:
+        appending = batch is not None and lake.bronze_stories.exists()
+        stored = lake.bronze_stories.schema() if appending else ()
         settings = replace(
             settings,
-            story_record=discover_record(stories, settings.story_record),
+            story_record=discover_record(stories, settings.story_record, stored),
             source_record=discover_record(sources, settings.source_record),
         )
     return stories, sources, settings

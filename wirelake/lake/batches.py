@@ -66,7 +66,7 @@ class _BatchedTable(StoredTable):
             raise ValueError(f"{batch!r} cannot name a batch: use letters, digits and _ . -")
         with self._lock:
             self.declare(rows.schema)
-            widen(self._complete_schema(), rows.schema)
+            widen(self.schema(), rows.schema)
         completed = self._completed()
         if batch in completed:
             return self._confirm(completed[batch])
@@ -83,7 +83,7 @@ class _BatchedTable(StoredTable):
 
     def _widen_schema(self, batch_schema: StructType) -> None:
         with self._lock:
-            stored = self._complete_schema()
+            stored = self.schema()
             if (widened := widen(stored, batch_schema)) != stored:
                 self._keep_note(TableNote(widened))
 
@@ -103,7 +103,7 @@ class AppendTable(_BatchedTable):
 
     def read(self, *, before: str | None = None) -> DataFrame:
         """All rows, or those that the table held `before` a batch."""
-        return self._scan(self._completed_before(before), self._complete_schema())
+        return self._scan(self._completed_before(before), self.schema())
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows of one batch; none if it had no rows."""
@@ -112,7 +112,7 @@ class AppendTable(_BatchedTable):
     def read_batches(self, names: Collection[str]) -> DataFrame:
         """The rows of the named batches, with the `BATCH` column."""
         folders = [folder for name, folder in self._completed().items() if name in names]
-        return self._scan(folders, columns(self._complete_schema(), **{BATCH: TEXT}))
+        return self._scan(folders, columns(self.schema(), **{BATCH: TEXT}))
 
     def append(
         self, rows: DataFrame, batch: str | None = None, *, probe: DataFrame | None = None
@@ -149,7 +149,7 @@ class VersionedTable(_BatchedTable):
 
     def read(self, *, before: str | None = None) -> DataFrame:
         """The current rows, or those that the table held `before` a batch."""
-        return self._scan(self._live_folders(before), self._complete_schema())
+        return self._scan(self._live_folders(before), self.schema())
 
     def publish(
         self,

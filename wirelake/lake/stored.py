@@ -79,7 +79,8 @@ class StoredTable:
             raise TableStateError(f"{self.location} holds files that this lake did not write")
         self._keep_note(TableNote(widen(StructType(), schema)))
 
-    def _complete_schema(self) -> StructType:
+    def schema(self) -> StructType:
+        """The table's columns. Raises `TableStateError` if it is missing or half-written."""
         note = self._note()
         if note.unfinished:
             raise TableStateError(f"{self.path} is half-written; run the job that writes it again")

@@ -16,7 +16,7 @@ class Table(StoredTable):
 
     def read(self) -> DataFrame:
         """All rows. Raises `TableStateError` if the last write did not finish."""
-        schema = self._complete_schema()
+        schema = self.schema()
         return self._scan([self.location] if self.lake.files.exists(self.location) else [], schema)
 
     def built_from(self) -> set[str]:

@@ -66,7 +66,8 @@ def append_daily_batches(lake: Lake, responses: DataFrame, load: str) -> dict[da
     """Append the responses' records as one batch per UTC extraction day; return rows per day.
 
     Batches are named after `load` and their day, so a stopped load resumes with the days that are
-    missing, while late responses for the same day can come with another load.
+    missing, while late responses for the same day can come with another load. The day filter is
+    pushed down to the scan, so every body is parsed for its own batch only.
     """
 
     def append_day(day: date) -> int:

@@ -51,7 +51,8 @@ def upsert_stories(lake: Lake, deliveries: DataFrame) -> DataFrame:
 
     left_day = F.nvl2("_stored", "_stored.published_date", "published_date")
     days = distinct_days(winners, "published_date", left_day)
-    unchanged = stored.where(in_days("published_date", days)).join(winners, "uuid", "left_anti")
+    replaced = winners.where(F.isnotnull("_stored"))
+    unchanged = stored.where(in_days("published_date", days)).join(replaced, "uuid", "left_anti")
     table.publish(union_all([unchanged, winners.drop("_stored")]), days=days, probe=winners)
     return winners.select("uuid", _action(F.isnotnull("_stored")))
 

@@ -35,7 +35,7 @@ from wirelake.schemas import (
     columns,
 )
 from wirelake.session import run_together
-from wirelake.settings import FeedSettings
+from wirelake.settings import WHOLE_FEED, FeedSettings
 from wirelake.sources.discovery import discover_record
 from wirelake.sources.feed import scan_editions, story_records
 from wirelake.sources.inputs import read_input
@@ -47,9 +47,15 @@ logger = logging.getLogger(__name__)
 # Whole runs
 
 
-def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh_run(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    settings: FeedSettings = WHOLE_FEED,
+) -> DataFrame:
     """Load all landed responses through bronze, silver and gold; return the four row counts."""
-    summary = runs.run_full_refresh(Lake.scratch(spark), *_landed_responses(spark, data_dir))
+    lake = Lake(spark, lake_dir) if lake_dir else Lake.scratch(spark)
+    summary = runs.run_full_refresh(lake, *_landed_responses(spark, data_dir), settings)
     return summary.to_frame(spark)
 
 

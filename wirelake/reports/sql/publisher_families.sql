@@ -9,12 +9,15 @@ spokes AS (
     WHERE domain <> ''
 ),
 links AS (SELECT a, b FROM spokes UNION SELECT b, a FROM spokes),
-reached(source_id, origin) AS (
-    SELECT source_id, source_id FROM listings
-    UNION
-    SELECT b, origin FROM reached JOIN links ON a = source_id AND origin < b
+families(source_id, family_id) USING KEY (source_id) AS (
+    SELECT DISTINCT source_id, source_id FROM listings
+    UNION ALL
+    SELECT b, min(changed.family_id)
+    FROM families changed
+    JOIN links ON a = changed.source_id
+    JOIN recurring.families known ON known.source_id = b AND changed.family_id < known.family_id
+    GROUP BY b
 ),
-families AS (SELECT source_id, min(origin) AS family_id FROM reached GROUP BY ALL),
 counts AS (SELECT source AS source_id, count(*) AS story_count FROM stories GROUP BY ALL)
 SELECT source_id, family_id, count(*) OVER members AS family_size,
     CAST(coalesce(sum(story_count) OVER members, 0) AS BIGINT) AS family_stories

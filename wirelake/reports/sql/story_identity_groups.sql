@@ -4,11 +4,14 @@ WITH RECURSIVE addresses AS (
 ),
 spokes AS (SELECT uuid AS a, min(uuid) OVER (PARTITION BY url) AS b FROM addresses WHERE url <> ''),
 links AS (SELECT a, b FROM spokes UNION SELECT b, a FROM spokes),
-reached(uuid, origin) AS (
-    SELECT uuid, uuid FROM addresses
-    UNION
-    SELECT b, origin FROM reached JOIN links ON a = uuid AND origin < b
+least_reached(uuid, group_uuid) USING KEY (uuid) AS (
+    SELECT DISTINCT uuid, uuid FROM addresses
+    UNION ALL
+    SELECT b, min(changed.group_uuid)
+    FROM least_reached changed
+    JOIN links ON a = changed.uuid
+    JOIN recurring.least_reached known ON known.uuid = b AND changed.group_uuid < known.group_uuid
+    GROUP BY b
 )
-SELECT uuid, min(origin) AS group_uuid, count(*) OVER (PARTITION BY min(origin)) AS group_size
-FROM reached
-GROUP BY uuid
+SELECT *, count(*) OVER (PARTITION BY group_uuid) AS group_size
+FROM least_reached

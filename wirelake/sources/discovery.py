@@ -1,10 +1,19 @@
 """Finding out which keys the feed's records have, without knowing them in advance."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, MapType, StructType, VariantType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    MapType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from wirelake.errors import SchemaError
 from wirelake.lake.batches import BATCH
@@ -50,11 +59,17 @@ def sent_values(responses: DataFrame) -> DataFrame:
     )
 
 
-def discover_record(responses: DataFrame, declared: StructType, max_keys: int = 500) -> StructType:
+def discover_record(
+    responses: DataFrame,
+    declared: StructType,
+    stored: Iterable[StructField] = (),
+    max_keys: int = 500,
+) -> StructType:
     """The `declared` record, widened by every other key that the responses hold.
 
-    A key that only ever has booleans, integers or numbers gets that type. Any other is kept as
-    text, nested values as JSON. A key whose name is taken, in any case, is logged and left out.
+    A key that is a column of the `stored` table keeps that type, so that it can be appended. A new
+    one with only booleans, integers or numbers gets that type, and any other is kept as text, with
+    nested values as JSON. A key whose name is taken, in any case, is logged and left out.
     """
     text = F.col("value").cast("string")
     is_integer = (F.col("json_type") == "number") & text.try_cast("bigint").isNotNull()
@@ -69,13 +84,14 @@ def discover_record(responses: DataFrame, declared: StructType, max_keys: int =
         raise SchemaError(f"the records have more than {max_keys} undeclared keys")
 
     taken = {"", *_RESERVED_NAMES, *map(str.lower, declared.names)}
+    stored_types = {field.name.lower(): field.dataType for field in stored}
     added = {}
     for name, kinds in sorted(keys):
         if name.lower() in taken:
             logger.warning("the key %r cannot become a column, since its name is taken", name)
         else:
             taken.add(name.lower())
-            added[name] = _column_type(set(kinds) - {"null"})
+            added[name] = stored_types.get(name.lower(), _column_type(set(kinds) - {"null"}))
     return columns(declared, **added)
 
 

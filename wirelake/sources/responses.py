@@ -14,10 +14,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
-from wirelake.functions.text import column_named
-from wirelake.schemas import TEXT, TEXT_LIST, columns
+from wirelake.functions.times import parse_iso_time
+from wirelake.schemas import TEXT, TEXT_LIST, TIME, columns
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -34,14 +34,15 @@ def triage(responses: DataFrame, record_type: DataType = _ANY_RECORD) -> DataFra
     """
     answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
     parsed = _parse_sealed(columns(data=ArrayType(record_type), seal=TEXT))
+    with_seal = responses.withColumn("_seal", F.xxhash64("body").cast(TEXT))
     # Through a generator, so that the optimiser cannot copy the parse into each use of its result.
-    with_parse = responses.withColumn("_parsed", F.explode(F.array(F.when(answered, parsed))))
+    with_parse = with_seal.withColumn("_parsed", F.explode(F.array(F.when(answered, parsed))))
 
     values = F.col("_parsed.values")
     data = F.get(values, 0)["data"]
     is_good = (
         F.isnull("_parsed.unreadable")
-        & (F.get(values, 1)["seal"] == _seal())
+        & (F.get(values, 1)["seal"] == F.col("_seal"))
         & F.forall(data, lambda record: record.isNotNull())
     )
     outcome = (
@@ -52,7 +53,7 @@ def triage(responses: DataFrame, record_type: DataType = _ANY_RECORD) -> DataFra
         .otherwise("no_data")
     )
     added = {"outcome": outcome, "records": F.when(is_good, data)}
-    return with_parse.withColumns(added).drop("_parsed")
+    return with_parse.withColumns(added).drop("_seal", "_parsed")
 
 
 def record_count() -> Column:
@@ -69,14 +70,17 @@ def unnest_records(responses: DataFrame, record: StructType, *carried: str) -> D
     """One row per record of a good response: its fields, the `carried` columns and `position`.
 
     Absent keys give null, and undeclared keys are ignored. A value of the wrong type never costs
-    its record: it is converted if it can be, and null otherwise.
+    its record: every value is read as text and then converted, to null if it cannot be. Where a
+    list of text is declared, a single value counts as a list of one.
     """
-    as_sent = columns(**{f.name: TEXT if f.dataType == TEXT else VariantType() for f in record})
-    records = triage(responses, as_sent).select(
-        *carried, F.posexplode("records").alias("position", "_record")
+    lists = [field.name for field in record if field.dataType == TEXT_LIST]
+    records = (
+        triage(responses, columns(**dict.fromkeys(record.names, TEXT)))
+        .withColumn("_as_sent", _lists_as_sent(lists))
+        .select(*carried, "_as_sent", F.posexplode("records").alias("position", "_record"))
     )
-    fields = [_typed(F.col("_record")[f.name], f.dataType).alias(f.name) for f in record]
-    return records.select(*fields, *map(column_named, carried), "position")
+    fields = [_typed_value(field).alias(field.name) for field in record]
+    return records.select(*fields, *carried, "position")
 
 
 def read_response_files(
@@ -95,31 +99,41 @@ def read_response_files(
     )
 
 
-def _seal() -> Column:
-    return F.xxhash64("body").cast("string")
-
-
 def _parse_sealed(value_type: DataType) -> Column:
-    """Parse the body as the first of two `values`, the second being a seal made from its hash.
+    """Parse the body as the first of two `values`, the second being its hash, `_seal`.
 
     Spark stops reading after one JSON value and ignores what follows. The seal comes out in second
     place only if the body was one value and nothing more.
     """
-    sealed = F.concat(F.lit('{"values":['), "body", F.lit(',{"seal":"'), _seal(), F.lit('"}]}'))
+    sealed = F.concat(F.lit('{"values":['), "body", F.lit(',{"seal":"'), "_seal", F.lit('"}]}'))
     return F.from_json(sealed, columns(values=ArrayType(value_type), unreadable=TEXT), _STRICT_JSON)
 
 
 def _is_one_json_value() -> Column:
     parsed = _parse_sealed(TEXT)
-    sealed = parsed["unreadable"].isNull() & F.get(parsed["values"], 1).contains(_seal())
+    sealed = parsed["unreadable"].isNull() & F.get(parsed["values"], 1).contains(F.col("_seal"))
     return F.coalesce(sealed, F.lit(False))
 
 
-def _typed(value: Column, kind: DataType) -> Column:
-    if kind == TEXT:
-        return value
-    converted = value.try_cast(kind)
-    if kind == TEXT_LIST:
-        single = F.when(F.schema_of_variant(value) == "STRING", F.array(value.cast(TEXT)))
-        return F.coalesce(converted, single)
-    return converted
+def _lists_as_sent(names: list[str]) -> Column:
+    """The named fields of all records as variants, to tell a list from text that spells one.
+
+    Only a body with text that starts with a bracket is parsed for this. Variants give no more than
+    the type: Spark decodes their text in the JVM's default charset, which need not be UTF-8.
+    """
+    fields = columns(**dict.fromkeys(names, VariantType()))
+    is_doubtful = F.col("body").contains('"[') | F.col("body").contains(r"\u005")
+    return F.when(is_doubtful, F.from_json("body", columns(data=ArrayType(fields)))["data"])
+
+
+def _typed_value(field: StructField) -> Column:
+    text = F.col("_record")[field.name]
+    if field.dataType == TEXT_LIST:
+        sent_type = F.schema_of_variant(F.get("_as_sent", "position")[field.name])
+        is_list = text.startswith("[") & ~sent_type.eqNullSafe("STRING")
+        return F.when(is_list, F.from_json(text, TEXT_LIST)).when(text.isNotNull(), F.array(text))
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return F.from_json(text, field.dataType)
+    if field.dataType == TIME:
+        return parse_iso_time(text)
+    return text if field.dataType == TEXT else text.try_cast(field.dataType)
