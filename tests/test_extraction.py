@@ -11,6 +11,7 @@ import requests
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows
+from wirelake.cli import main
 from wirelake.plans.extraction import extract_feed
 from wirelake.plans.runs import RunSummary, run_full_refresh
 from wirelake.schemas import EDITION
@@ -23,7 +24,7 @@ TOKEN = "made-up-token"
 
 
 class ScriptedTransport(requests.adapters.BaseAdapter):
-    """Three pages of one record for `us`, an error that quotes the token for `gb`, else silence."""
+    """Three pages for `us`, always the same for `ie`, an error for `gb`, and otherwise silence."""
 
     def __init__(self, request_log: str) -> None:
         self.request_log = request_log
@@ -37,6 +38,8 @@ class ScriptedTransport(requests.adapters.BaseAdapter):
             page = query["page"]
             record = {"uuid": page, "url": f"//ñ{page}.test", "domain": f"ñ{page}.test"}
             response.status_code, body = 200, {"data": [record] if int(page) <= 3 else []}
+        elif query["locale"] == "ie":
+            response.status_code, body = 200, {"data": [{"uuid": "same"}]}
         elif query["locale"] == "gb":
             response.status_code, body = 401, {"error": f"{TOKEN} is not accepted"}
         else:
@@ -125,3 +128,25 @@ def test_only_passing_faults_are_retried(service, locale, requests_per_page):
     pages = list(service.pages("sources", {"locale": locale}, range(1, 100)))
     assert [number for number, _, _ in pages] == [1, 2]
     assert len(service.requests_made()) == 2 * requests_per_page
+
+
+def test_a_service_that_ignores_the_page_is_not_asked_for_ever(service):
+    assert len(list(service.pages("sources", {"locale": "ie"}, range(1, 100)))) == 3
+
+
+def test_the_command_line_asks_for_the_story_limit_in_one_request(lake, service, monkeypatch):
+    monkeypatch.setattr("wirelake.cli.FeedService", lambda *_, **__: service)
+    edition = ["--locale", "us", "--language", "en", "--limit", "250"]
+    main(["refresh", "--lake", lake.root, "--base-url", service.base_url, *edition])
+    (request,) = [line for line in service.requests_made() if "/v1/news/top?" in line]
+    assert "locale=us&language=en&limit=250&page=1" in request
+    assert lake.silver.read().count() == 1
+
+
+def test_the_command_line_fetches_every_configured_edition(lake, service, monkeypatch, tmp_path):
+    monkeypatch.setattr("wirelake.cli.FeedService", lambda *_, **__: service)
+    monkeypatch.setenv("API_BASE_URL", service.base_url)
+    editions(lake.spark, us=3, gb=3).write.parquet(str(tmp_path / "feed_editions.parquet"))
+    main(["daily", "monday", "--lake", lake.root, "--editions", str(tmp_path)])
+    assert_same_rows(lake.bronze_stories.read().select("query_locale"), [("us",)])
+    assert_same_rows(lake.rejected_stories.read().select("query_locale"), [("gb",)])

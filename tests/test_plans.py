@@ -77,7 +77,10 @@ def test_a_failed_feed_keeps_its_stored_table(spark, lake, two_sources):
 
 
 def test_a_first_run_without_a_catalogue_counts_all_stories_as_unknown(spark, lake, two_stories):
-    runs.run_full_refresh(lake, two_stories, responses(spark, OUTAGE))
+    in_english = Enrichment(unknown_source="Unknown")
+    runs.run_full_refresh(lake, two_stories, responses(spark, OUTAGE), rules=in_english)
+    assert plain_rows(read_gold(lake)) == [("Unknown", 2)]
+    rebuild_gold(lake)
     assert plain_rows(read_gold(lake)) == [(UNKNOWN_SOURCE, 2)]
 
 

@@ -1,3 +1,4 @@
+import json
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from wirelake.settings import NO_LIMIT, FeedSettings
 from wirelake.sources.discovery import discover_record
 from wirelake.sources.feed import scan_edition, source_records, story_records
 from wirelake.sources.inputs import read_input
-from wirelake.sources.responses import read_response_files, record_count, triage
+from wirelake.sources.responses import read_response_files, record_count, triage, unnest_records
 
 # The broken bodies are made up for the test.
 OUTCOMES = {
@@ -52,6 +53,34 @@ def test_each_body_gets_its_outcome(spark):
     assert story_records(landed).count() == list(OUTCOMES.values()).count("ok")
 
 
+def outcome_in_python(body: str) -> str:
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(value, dict) or "data" not in value:
+        return "no_data"
+    data = value["data"]
+    if not isinstance(data, list) or not all(isinstance(record, dict) for record in data):
+        return "bad_data"
+    return "ok" if data else "empty"
+
+
+def test_every_small_corruption_is_judged_as_python_judges_it(spark):
+    # Made-up damage to one good body: cut off, or with a character lost or added, at every place.
+    good = '{"m":{"n":1},"data":[{"uuid":"a\\n","categories":["b",null],"x":{"y":-1.5}},{}],"z":[]}'
+    bodies = set()
+    for place in range(len(good) + 1):
+        before, after = good[:place], good[place:]
+        bodies |= {before, after, before + after[1:]}
+        bodies |= {before + extra + after for extra in '{}[]",:\\\n0x\' '}
+    landed = responses(spark, *[{"body": body} for body in bodies])
+    expected = [(body, outcome_in_python(body)) for body in bodies]
+    assert_same_rows(triage(landed).select("body", "outcome"), expected)
+    loaded = unnest_records(landed, STORY, "body").select("body").distinct()
+    assert_same_rows(loaded, [(body,) for body, outcome in expected if outcome == "ok"])
+
+
 def test_a_failed_request_gives_no_records_whatever_its_body(spark):
     landed = responses(spark, *[answer(story("a"), http_status=code) for code in (399, 400, None)])
     assert_same_rows(

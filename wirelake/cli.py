@@ -25,6 +25,7 @@ from wirelake.settings import WHOLE_FEED, FeedSettings
 from wirelake.sources.discovery import discover_record
 from wirelake.sources.feed import edition_of
 from wirelake.sources.inputs import read_input
+from wirelake.sources.live import Paging
 from wirelake.sources.service import FeedService
 from wirelake.streaming.job import watch_folder
 from wirelake.streaming.layers import BronzeIngest
@@ -91,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     feed = argparse.ArgumentParser(add_help=False, parents=[lake])
-    feed.add_argument("--landed", metavar="DATA_DIR", help="read landed responses, not the service")
+    origin = feed.add_mutually_exclusive_group()
+    origin.add_argument("--landed", metavar="DATA_DIR", help="read the responses landed there")
+    origin.add_argument("--editions", metavar="DATA_DIR", help="fetch all its feed_editions")
     feed.add_argument(
         "--base-url",
         default=os.environ.get("API_BASE_URL"),
@@ -151,17 +154,14 @@ def _feed(
 ) -> tuple[DataFrame, DataFrame, FeedSettings]:
     """The story responses, source responses and settings that the options ask for."""
     settings = WHOLE_FEED
-    if not options.whole_feed:
+    if not (options.whole_feed or options.editions):
         settings = FeedSettings.resolve(options.locale, options.language, options.limit)
 
     if options.landed:
         stories = read_input(lake.spark, options.landed, "story_responses")
         sources = read_input(lake.spark, options.landed, "source_responses")
-    elif options.base_url and not options.whole_feed:
-        service = FeedService(options.base_url, token_parameter=options.token_parameter)
-        stories, sources = extract_feed(lake, edition_of(lake.spark, settings), service, batch)
     else:
-        raise SystemExit("give --landed, or --base-url and one edition")
+        stories, sources = _extract(lake, options, settings, batch)
 
     if options.all_keys:
         appending = batch is not None and lake.bronze_stories.exists()
@@ -172,3 +172,19 @@ def _feed(
             source_record=discover_record(sources, settings.source_record),
         )
     return stories, sources, settings
+
+
+def _extract(
+    lake: Lake, options: argparse.Namespace, settings: FeedSettings, batch: str | None
+) -> tuple[DataFrame, DataFrame]:
+    if not options.base_url:
+        raise SystemExit("give the service's --base-url, or --landed responses")
+    if options.whole_feed:
+        raise SystemExit("the service is asked by edition: use --editions, not --whole-feed")
+    service = FeedService(options.base_url, token_parameter=options.token_parameter)
+    if options.editions:
+        editions = read_input(lake.spark, options.editions, "feed_editions")
+        return extract_feed(lake, editions, service, batch)
+    # The limit applies per response, so a limited extraction is asked for as a single page.
+    paging = Paging(page_size=max(settings.limit or 0, Paging.page_size))
+    return extract_feed(lake, edition_of(lake.spark, settings), service, batch, paging)

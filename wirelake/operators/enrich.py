@@ -39,10 +39,14 @@ class MatchBy(Enum):
 
 @dataclass(frozen=True)
 class Enrichment:
-    """How deduplicated stories become silver rows. `extra_steps` are the caller's own, run last."""
+    """How deduplicated stories become silver rows, and what gold calls the unmatched ones.
+
+    `extra_steps` are the caller's own transformations of silver, which run last.
+    """
 
     short_title_length: int = SHORT_TITLE_LENGTH
     missing_description: str = NO_DESCRIPTION
+    unknown_source: str = UNKNOWN_SOURCE
     match_by: MatchBy = MatchBy.DOMAIN
     extra_steps: Sequence[Callable[[DataFrame], DataFrame]] = ()
 
@@ -113,7 +117,7 @@ def with_listings(by_domain: DataFrame, catalogue: DataFrame) -> DataFrame:
     return joined.withColumns(added).drop("listings")
 
 
-def reported_name(unknown: str = UNKNOWN_SOURCE) -> Column:
-    """After `with_listings`, the name to count a domain under: itself if listed, else `unknown`."""
-    name = F.when(F.col("is_listed"), F.col("source_domain")).otherwise(unknown)
+def reported_name() -> Column:
+    """After `with_listings`, the name to count a domain under: itself if listed, else unknown."""
+    name = F.when(F.col("is_listed"), F.col("source_domain")).otherwise(UNKNOWN_SOURCE)
     return name.alias("source_name")

@@ -19,7 +19,7 @@ from wirelake.plans.catalogue import store_catalogue
 from wirelake.plans.quarantine import quarantine
 from wirelake.session import Result, run_together
 from wirelake.settings import WHOLE_FEED, FeedSettings
-from wirelake.sources.feed import source_records, story_records
+from wirelake.sources.feed import responses_of_edition, source_records, story_records
 
 
 def import_stories(lake: Lake, deliveries: DataFrame) -> int:
@@ -38,6 +38,7 @@ def import_bronze(lake: Lake, deliveries: DataFrame, sources: DataFrame) -> None
 
 def reload_stories(lake: Lake, responses: DataFrame, settings: FeedSettings = WHOLE_FEED) -> int:
     """Replace bronze stories by the responses' records. If there are none, stored stories stay."""
+    responses = responses_of_edition(responses, settings)
     stories = story_records(responses, settings)
     return _beside_quarantine(
         lake.rejected_stories, responses, partial(lake.bronze_stories.overwrite, stories)
@@ -56,6 +57,7 @@ def append_stories(
     lake: Lake, responses: DataFrame, batch: str, settings: FeedSettings = WHOLE_FEED
 ) -> int:
     """Append all the responses' records as the named batch. Doing so again adds nothing."""
+    responses = responses_of_edition(responses, settings)
     stories = story_records(responses, settings)
     return _beside_quarantine(
         lake.rejected_stories, responses, partial(lake.bronze_stories.append, stories, batch), batch

@@ -8,14 +8,15 @@ from wirelake.lake import AppendTable, Lake, VersionedTable
 from wirelake.lake.scratch import materialize
 from wirelake.operators.counts import count_by_domain, count_by_source, domain_counts_to_sources
 from wirelake.operators.dedup import distinct_stories
+from wirelake.operators.enrich import UNKNOWN_SOURCE
 from wirelake.operators.joins import narrow_to_keys
 from wirelake.schemas import SOURCE_COUNT
 
 
-def rebuild_gold(lake: Lake) -> int:
+def rebuild_gold(lake: Lake, unknown_source: str = UNKNOWN_SOURCE) -> int:
     """Replace gold from two columns of stored silver. If silver is empty, gold stays as it is."""
     silver = lake.silver.read()
-    return lake.gold.overwrite(count_by_source(silver), probe=silver)
+    return lake.gold.overwrite(count_by_source(silver, unknown_source), probe=silver)
 
 
 def read_gold(lake: Lake) -> DataFrame:

@@ -68,7 +68,7 @@ def run_full_refresh(
     with _stage(lake, Stage.SILVER):
         processed = rebuild_silver(lake, read_catalogue(lake), rules)
     with _stage(lake, Stage.GOLD):
-        aggregated = rebuild_gold(lake)
+        aggregated = rebuild_gold(lake, rules.unknown_source)
     return RunSummary(stories, sources, processed, aggregated)
 
 
@@ -90,7 +90,7 @@ def run_daily_load(
     steps = {
         Stage.BRONZE: lambda: append_stories(lake, story_responses, batch, settings),
         Stage.SILVER: lambda: refresh_silver(lake, read_catalogue(lake), rules),
-        Stage.GOLD: lambda: rebuild_gold(lake),
+        Stage.GOLD: lambda: rebuild_gold(lake, rules.unknown_source),
     }
     for stage, step in steps.items():
         with _stage(lake, stage):

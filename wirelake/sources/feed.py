@@ -14,13 +14,18 @@ from wirelake.sources.responses import unnest_records
 _RESPONSES_PER_CHUNK = 1024
 
 
+def responses_of_edition(responses: DataFrame, settings: FeedSettings) -> DataFrame:
+    """The story responses that asked for the settings' locale and language."""
+    return responses.where(_is_edition(settings, *EDITION_KEY))
+
+
 def story_records(responses: DataFrame, settings: FeedSettings = WHOLE_FEED) -> DataFrame:
     """Bronze stories: one row per record, repeats included, with lineage and publication day.
 
     The settings pick the responses that asked for a locale and language, and the first `limit`
     records of each.
     """
-    asked_for = responses.where(_is_edition(settings, "query_locale", "query_language"))
+    asked_for = responses_of_edition(responses, settings)
     lineage = ["extracted_at", *EDITION_KEY, "response_id", "page"]
     stories = unnest_records(asked_for, settings.story_record, *lineage)
     if settings.limit is not None:

@@ -42,16 +42,21 @@ class FeedService:
     def pages(
         self, endpoint: str, query: dict[str, object], numbers: range
     ) -> Iterator[tuple[int, int | None, str | None]]:
-        """Each page's number, status and body, until one is empty or too many fail in a row."""
-        failures = 0
+        """Each page's number, status and body, until one is empty or too many fail in a row.
+
+        A page that only repeats the one before counts as failed, or a service that ignores the page
+        number would be asked for ever.
+        """
+        failures, previous = 0, None
         with self.connect() as session:
             for number in numbers:
                 status, body = self._get(session, endpoint, {**query, "page": number})
                 yield number, status, body
                 records = _records(status, body)
-                failures = failures + 1 if records is None else 0
+                failures = failures + 1 if records in (None, previous) else 0
                 if records == [] or failures >= self.max_failed_pages:
                     return
+                previous = records or previous
 
     def _get(self, session: requests.Session, endpoint: str, query: dict[str, object]) -> Answer:
         for attempt in range(self.attempts):
