@@ -54,9 +54,8 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert "Load story responses into bronze as they land" in capsys.readouterr().out
 
 
-def test_the_readme_example_runs(spark, lake, landed, monkeypatch):
+def test_the_readme_example_runs(lake, landed):
     readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
     example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
-    monkeypatch.setattr("wirelake.session.build_session", lambda: spark)
     exec(example, {"lake_dir": lake.root, "data_dir": landed})
     assert "image_url" not in lake.silver.read().columns

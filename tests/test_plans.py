@@ -13,6 +13,7 @@ from tests.builders import (
     deliveries,
     failing_on,
     responses,
+    spoil_files,
     story,
 )
 from tests.comparison import assert_same_rows, plain_rows
@@ -31,14 +32,6 @@ def march(day: int) -> date:
     return date(2025, 3, day)
 
 
-def spoil_files(location: str, except_in: str) -> None:
-    """Overwrite data files with made-up bytes, so that any attempt to read them fails."""
-    spoiled = [name for name in data_files(location) if except_in not in name]
-    assert spoiled
-    for name in spoiled:
-        Path(location, name).write_bytes(b"not parquet")
-
-
 @pytest.fixture
 def two_stories(spark):
     return responses(spark, answer(story("1", "example.com"), story("2", "example.org")), OUTAGE)

@@ -14,6 +14,7 @@ from tests.builders import (
     deliveries,
     delivery_rows,
     responses,
+    spoil_files,
     story,
     write_rows,
 )
@@ -138,6 +139,17 @@ def test_monitors_count_late_rows(lake, landing, awkward_dir, make_job, table, q
     assert_result_is(job.table.read().drop(*job.table.partition_by), query, awkward_dir)
 
 
+def test_a_batch_opens_no_stored_files_of_days_it_does_not_touch(spark, lake):
+    def on_day(day):
+        return story("x", response_id=day, extracted_at=at(f"2025-03-{day}"), position=0)
+
+    job = HourlyVolume(lake)
+    fold_in(job, deliveries(spark, on_day(10), on_day(20)))
+    spoil_files(lake.root, except_in="2025-03-20")
+    volume = fold_in(job, deliveries(spark, on_day(20), {**on_day(20), "position": 1}))
+    assert_same_rows(volume.where("extracted_date = '2025-03-20'").select("deliveries"), [(2,)])
+
+
 def test_a_late_delivery_unites_two_bursts_across_midnight(spark, lake):
     start = at("2025-03-10 23:30")
     first, bridge, last = (

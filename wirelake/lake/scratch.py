@@ -34,14 +34,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_working_folders[key]}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to scratch space.
 
     Unlike a cache, the copy survives lost executors. It also has a known size, so Spark can
     choose between a broadcast and a shuffle for it before the other side of a join is read.
+    With `partition_by`, a filter on that column reads only its own part of the copy.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -12,6 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wirelake.lake.scratch import materialize
 from wirelake.models.words import word_splitter
 
 # The model holds one weight per label and word, and is sent to every task. These bound its size.
@@ -60,21 +61,16 @@ def _telling_words(examples: DataFrame, label_sizes: list[int]) -> list[str]:
     share = F.get(F.lit([size / sum(label_sizes) for size in label_sizes]), F.col("label_no"))
     uses = F.col("count")
     chi_squared = F.sum(uses / share * uses) / F.sum(uses) - F.sum(uses)
-    ranked = (
+    scored = materialize(
         examples.withColumn("word", F.explode(F.array_distinct("words")))
         .groupBy("word", F.col("label_no").cast("int").alias("label_no"))
         .count()
         .groupBy("word")
         .agg(F.when(F.sum(uses) >= MIN_STORIES, chi_squared).otherwise(0.0).alias("chi_squared"))
-        .orderBy(F.desc("chi_squared"), "word")
     )
     freedom = len(label_sizes) - 1
-    significant = freedom + 4 * math.sqrt(2 * freedom)
-    best = ranked.limit(MAX_WEIGHTS // len(label_sizes)).collect()
-    words = [
-        row.word
-        for place, row in enumerate(best)
-        if place < MIN_WORDS or row.chi_squared > significant
-    ]
+    significant = scored.where(F.col("chi_squared") > freedom + 4 * math.sqrt(2 * freedom)).count()
+    size = min(max(significant, MIN_WORDS), MAX_WEIGHTS // len(label_sizes))
+    words = [row.word for row in scored.orderBy(F.desc("chi_squared"), "word").take(size)]
     # A vocabulary cannot be empty. No text has this word, so the commonest label is then predicted.
     return words or [""]

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.functions.stories import extracted_date
-from wirelake.functions.times import within_days
 from wirelake.lake import AppendTable, Lake
 from wirelake.lake.scratch import materialize
 from wirelake.operators.dedup import keep_first
 from wirelake.operators.enrich import with_publication_day
-from wirelake.operators.frames import distinct_days
+from wirelake.operators.frames import distinct_days, in_days
 from wirelake.operators.joins import join_nulls_equal, narrow_to_keys
 from wirelake.plans.catalogue import store_catalogue
 from wirelake.plans.quarantine import quarantine
@@ -68,20 +67,20 @@ def append_daily_batches(lake: Lake, responses: DataFrame, load: str) -> dict[da
     """Append the responses' records as one batch per UTC extraction day; return rows per day.
 
     Batches are named after `load` and their day, so a stopped load resumes with the days that are
-    missing, while late responses for the same day can come with another load. The day filter is
-    pushed down to the scan, so every body is parsed for its own batch only.
+    missing, while late responses for the same day can come with another load. The responses are
+    divided by day once, so the work does not grow with the number of days.
     """
 
-    def append_day(day: date) -> int:
-        of_day = within_days("extracted_at", F.lit(day), F.lit(day))
-        return lake.bronze_stories.append(stories.where(of_day), f"{load}-{day}")
+    def append_day(by_day: DataFrame, day: date) -> int:
+        of_day = by_day.where(in_days("extracted_date", [day]))
+        return lake.bronze_stories.append(story_records(of_day), f"{load}-{day}")
 
     def append_days() -> dict[date, int]:
-        days = distinct_days(responses, extracted_date())
-        counts = run_together(lake.spark, *[partial(append_day, day) for day in days])
+        by_day = materialize(responses.select("*", extracted_date()), "extracted_date")
+        days = distinct_days(by_day, "extracted_date")
+        counts = run_together(lake.spark, *[partial(append_day, by_day, day) for day in days])
         return dict(zip(days, counts, strict=True))
 
-    stories = story_records(responses)
     return _beside_quarantine(lake.rejected_stories, responses, append_days, load)
 
 

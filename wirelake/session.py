@@ -25,10 +25,14 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+# These take effect only when a session starts.
+_START_SETTINGS = {
     # A run is many short jobs, so what each costs to build and compile matters.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
@@ -44,7 +48,16 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_recommended_settings(spark)
+    return spark
+
+
+def apply_recommended_settings(spark: SparkSession) -> None:
+    """Make the `RECOMMENDED_SETTINGS` that nobody has set otherwise."""
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
