@@ -51,7 +51,7 @@ def test_a_query_reads_a_table_that_is_a_folder_and_writes_its_result(spark, lan
 
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
-    assert "Load story responses into bronze as they land" in capsys.readouterr().out
+    assert re.search(r"stream_bronze_ingest +Bronze without a nightly job", capsys.readouterr().out)
 
 
 def test_the_readme_example_runs(lake, landed):

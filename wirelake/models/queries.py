@@ -43,7 +43,7 @@ def category_classifier(
 
 
 def source_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sources in four segments, by their shares of short headlines and missing descriptions."""
+    """Four house styles, found by clustering how tersely the sources write."""
     habits = segments.editorial_habits(read_input(spark, data_dir, "story_archive"))
     return segments.segment_sources(habits)
 

@@ -221,7 +221,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_by_source_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stories matched to the catalogue by the feed's source id instead of by domain."""
+    """Silver rows under the other way of matching, which trusts the feed's id over the url."""
     enriched = enrich_stories(
         keep_first(read_input(spark, data_dir, "story_archive")),
         read_input(spark, data_dir, "source_catalogue"),
@@ -365,7 +365,7 @@ def multi_feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_lake_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the text-only bronze table to real types and UTC days; return its main columns."""
+    """Bring an older, text-only lake into today's types and UTC days; return its main columns."""
     legacy = read_input(spark, data_dir, "legacy_stories")
     migrated = exports.migrate_legacy_stories(Lake.scratch(spark), legacy).read()
     return lists_as_json(migrated, "categories").select(

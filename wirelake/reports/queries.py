@@ -20,42 +20,42 @@ from wirelake.sources.inputs import read_input
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types that the story feed sends, and since when."""
+    """An early warning of feed changes: every key and type in the records, new or conflicting."""
     return quality.record_fields(read_input(spark, data_dir, "story_responses"))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per extraction day, how many rows deduplication removes and how many were stored twice."""
+    """How repetitive each day's rows are, telling redelivered stories from plain copies."""
     return quality.duplicates_by_day(_archive(spark, data_dir))
 
 
 def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and range of every column of the story archive."""
+    """A health check of the archive, with one row of gaps, variety and extremes per column."""
     return profile_columns(_archive(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per publication day, how bronze rows turn into silver rows and gold counts."""
+    """A daily balance sheet that accounts for every row lost or gained from bronze to gold."""
     return quality.reconcile_layers(_archive(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def unmatched_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The domains behind the unknown source, each with the catalogue entry it probably means."""
+    """A to-do list for the catalogue: unlisted domains, with near misses in spelling."""
     return quality.unlisted_domains(_archive(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def catalogue_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains that the catalogue lists more than once, and the extra silver rows they cause."""
+    """Why silver has more rows than stories: the cost of each repeated catalogue listing."""
     return quality.repeated_listings(_archive(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def join_key_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where matching stories by domain and by source id agree and differ."""
+    """Whether a story's url and its source id lead to the same catalogue row, per source."""
     return quality.compare_match_keys(_archive(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per edition, how many days after publication stories first arrive."""
+    """Each edition's delays in days, cumulated, to choose the reach of a backfill."""
     return quality.arrival_delays(_archive(spark, data_dir))
 
 
@@ -63,17 +63,17 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily write figures per table and mode, from audit records."""
+    """The write load on many lakes: how often and how much each table is written per day."""
     return operations.daily_write_metrics(read_input(spark, data_dir, "write_log"))
 
 
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which runs finished, stopped early or built on stale tables, from audit records."""
+    """A verdict on every audited run, to find the lakes whose gold cannot be trusted."""
     return operations.run_statuses(read_input(spark, data_dir, "write_log"))
 
 
 def write_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrites that replaced a table with less than half its usual rows."""
+    """Likely data loss: overwrites with under half the rows of the table's recent ones."""
     return operations.sudden_drops(read_input(spark, data_dir, "write_log"))
 
 
@@ -83,7 +83,7 @@ def missed_extractions(
     first_day: date = date(2025, 4, 7),
     last_day: date = date(2025, 4, 13),
 ) -> DataFrame:
-    """The days on which a configured edition got no stories and should be fetched again."""
+    """Gaps in the extraction calendar, and whether each was never asked for, failed or empty."""
     responses = read_input(spark, data_dir, "story_responses")
     editions = read_input(spark, data_dir, "feed_editions")
     return operations.days_without_stories(responses, editions, first_day, last_day)
@@ -100,7 +100,7 @@ def undelivered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stories_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 20, tzinfo=UTC)
 ) -> DataFrame:
-    """The deduplicated stories as they were known at an earlier moment."""
+    """Time travel by extraction stamp: each story and its deliveries up to `moment`."""
     archive = _archive(spark, data_dir)
     return history.stories_known_at(archive, moment, "title", "url", "source", "extracted_at")
 
@@ -108,7 +108,7 @@ def stories_as_of(
 def catalogue_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 20, tzinfo=UTC)
 ) -> DataFrame:
-    """The catalogue as it stood at an earlier moment."""
+    """Time travel for the catalogue: the last reload at or before `moment`."""
     snapshot = lists_as_json(snapshot_as_of(_snapshots(spark, data_dir), moment), "categories")
     return snapshot.select(*SOURCE.names, F.col("extracted_at").alias("snapshot_at"))
 
@@ -119,18 +119,18 @@ def gold_version_diff(
     earlier: datetime = datetime(2025, 3, 15, tzinfo=UTC),
     later: datetime = datetime(2025, 3, 29, tzinfo=UTC),
 ) -> DataFrame:
-    """The per-source counts as they stood at two earlier moments."""
+    """How gold moved from `earlier` to `later`, through new stories or catalogue changes."""
     archive, snapshots = _archive(spark, data_dir), _snapshots(spark, data_dir)
     return history.counts_at_two_moments(archive, snapshots, earlier, later)
 
 
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sources that each catalogue reload added, removed or changed."""
+    """A change log of the catalogue, derived by comparing consecutive reloads."""
     return history.source_changes(_snapshots(spark, data_dir))
 
 
 def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a table with the validity periods of every version of a source, and return it."""
+    """Store the reloads as a slowly changing dimension, which is far smaller; return it."""
     snapshots = _snapshots(spark, data_dir)
     table = Table(Lake.scratch(spark), "silver/source_history")
     identified = snapshots.where(F.isnotnull("source_id"))
@@ -139,18 +139,18 @@ def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each story with the catalogue entry that was in force when it arrived."""
+    """Stories matched to the catalogue of their own time, so later changes rewrite no history."""
     matched = history.sources_at_arrival(_archive(spark, data_dir), _snapshots(spark, data_dir))
     return lists_as_json(matched, "source_categories")
 
 
 def story_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits between a story's deliveries, which keeping only the first one hides."""
+    """A change log of stories, since silver keeps only what was delivered first."""
     return history.revisions(_archive(spark, data_dir))
 
 
 def top_list_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long stories stay among an edition's top stories."""
+    """The staying power of stories: their unbroken runs of days in each edition."""
     return history.listing_spells(_archive(spark, data_dir))
 
 
@@ -164,32 +164,32 @@ def stories_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stories per source and publication day, with a seven-day total and the share of the day."""
+    """Gold as a time series: each source's daily stories, trailing week and market share."""
     return sources.daily_counts(_archive(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def top_sources_per_locale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sources with the most stories in each country."""
+    """A league table of listed sources for every country, down to tenth place."""
     return sources.top_by_locale(_archive(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Story volume and catalogue coverage by country and language, with all subtotals."""
+    """Where the catalogue is thin: the matched share in a cube of country and language."""
     return sources.catalogue_coverage(_archive(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def headline_profile_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's headline length, short-title share and missing descriptions."""
+    """How each source writes: its median title length, and how often it is terse."""
     return sources.headline_profiles(_archive(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each source's stories fit the categories that the catalogue declares for it."""
+    """Whether the catalogue describes sources truly, and which category it most often omits."""
     return sources.declared_category_fit(_archive(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue domains that have sent no new story for two weeks, or ever."""
+    """Candidates for removal from the catalogue: domains quiet for 14 days or more."""
     return sources.silent_domains(_archive(spark, data_dir), _catalogue(spark, data_dir))
 
 
@@ -197,22 +197,22 @@ def silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_weekly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's weekly story count, share and change."""
+    """What the news was about, week by week, and which categories gained or lost."""
     return content.weekly_categories(_archive(spark, data_dir))
 
 
 def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten keywords that rose most against the week before."""
+    """What is taking off: a daily top ten of keywords by lift over their recent level."""
     return content.rising_keywords(_archive(spark, data_dir))
 
 
 def latest_stories_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five newest stories per language and category, at most one per domain."""
+    """A front page for every language and category: five fresh stories from five domains."""
     return content.category_digest(_archive(spark, data_dir))
 
 
 def edition_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stories every two editions share, to find extractions that add little."""
+    """Which editions duplicate each other, by the Jaccard similarity of their stories."""
     return content.shared_stories(_archive(spark, data_dir))
 
 
@@ -228,12 +228,12 @@ def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each edition's estimated median and tail delay between publication and extraction."""
+    """How fresh the feed is: sketched 50th, 90th and 99th percentiles of delay per edition."""
     return estimates.lag_quantiles(_archive(spark, data_dir))
 
 
 def approx_heavy_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The domains with one percent or more of the raw feed, without counting every domain."""
+    """The hot keys of the catalogue join, from a sketch: domains with 1% of rows or more."""
     return estimates.heavy_domains(_archive(spark, data_dir))
 
 
@@ -241,19 +241,19 @@ def approx_heavy_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def story_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One article across reissued uuids, changed addresses and both feeds."""
+    """The uuids that are really one article, because urls connect them within or across feeds."""
     partner = read_input(spark, data_dir, "partner_stories")
     return networks.article_groups(_archive(spark, data_dir), partner)
 
 
 def publisher_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source ids that ever shared or handed over a domain, with the stories of each family."""
+    """The source ids that are really one publisher, because domains connect them over time."""
     listings = _snapshots(spark, data_dir).unionByName(_catalogue(spark, data_dir))
     return networks.source_families(listings, _archive(spark, data_dir))
 
 
 def source_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sources ranked by how much others, especially influential ones, take over their headlines."""
+    """Who sets the agenda: PageRank over the sources whose titles others repeat."""
     return networks.headline_influence(_archive(spark, data_dir))
 
 

@@ -14,7 +14,7 @@ from wirelake.streaming.monitors import FeedOutages, HourlyVolume, SourceBursts
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load story responses into bronze as they land, exactly once."""
+    """Bronze without a nightly job: responses are unnested and appended batch by batch."""
     lake = Lake.scratch(spark)
     BronzeIngest(lake).catch_up(stream_input(spark, data_dir, "story_responses"))
     return lake.bronze_stories.read().select(
@@ -23,7 +23,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_new_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each story once, cleaned and with its source, as soon as it first arrives."""
+    """A feed of new stories for alerts: one silver row per uuid, which never changes."""
     job = NewStories(Lake.scratch(spark), read_input(spark, data_dir, "source_catalogue"))
     job.catch_up(stream_input(spark, data_dir, "story_archive"))
     return job.table.read().select(
@@ -32,35 +32,35 @@ def stream_new_stories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the per-source counts current while stories stream in."""
+    """A live gold table, corrected whenever a late delivery changes a story's source."""
     job = GoldCounts(Lake.scratch(spark), read_input(spark, data_dir, "source_catalogue"))
     job.catch_up(stream_input(spark, data_dir, "story_archive"))
     return job.table.read()
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor each edition's deliveries per hour, with short titles and missing descriptions."""
+    """An hourly pulse of every edition, to notice when volume or quality falls."""
     job = HourlyVolume(Lake.scratch(spark))
     job.catch_up(stream_input(spark, data_dir, "story_archive"))
     return job.table.read().drop(*job.table.partition_by)
 
 
 def stream_source_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each source's deliveries into bursts of activity as they stream in."""
+    """When sources are active: sessions of deliveries that half an hour of silence ends."""
     job = SourceBursts(Lake.scratch(spark))
     job.catch_up(stream_input(spark, data_dir, "story_archive"))
     return job.table.read().drop(*job.table.partition_by)
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each edition's outages, from the first bad response to recovery."""
+    """An incident log of the feed service, with the incidents that are still open."""
     job = FeedOutages(Lake.scratch(spark))
     job.catch_up(stream_input(spark, data_dir, "story_responses"))
     return job.table.read().drop(*job.table.partition_by)
 
 
 def stream_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair deliveries of the same article on two live feeds, and tell which had it first."""
+    """Which feed is quicker: main and partner deliveries of one url within a day, in pairs."""
     main = stream_input(spark, data_dir, "story_archive")
     partner = stream_input(spark, data_dir, "partner_stories")
     job = FeedMatch(Lake.scratch(spark))
