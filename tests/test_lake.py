@@ -119,11 +119,22 @@ def test_a_batch_without_its_receipt_is_invisible_and_can_be_repeated(lake, date
     table.append(dated(a=1), "monday")
     table.append(dated(b=1, c=2), "tuesday")
     next(Path(table.location).glob("*tuesday/_receipt.json")).unlink()
+
+    table = AppendTable(lake.next_run(), "bronze/stories", BY_DAY)
     assert uuids(table.read()) == "a"
     table.append(dated(b=1, c=2), "tuesday")
     assert uuids(table.read()) == uuids(lake.spark.read.parquet(table.location)) == "abc"
 
 
+def test_an_open_table_sees_what_later_runs_do_to_it(lake, dated):
+    reader = AppendTable(lake, "bronze/stories", BY_DAY)
+    for first, second in (({"a": 1}, {"b": 2}), ({"c": 1}, {"d": 3})):
+        writer = AppendTable(lake.next_run(), reader.path, BY_DAY)
+        writer.overwrite(dated(**first))
+        writer.append(dated(**second), "monday")
+        assert uuids(reader.read(days=reader.days_from(date(2025, 3, 2)))) == "".join(second)
+
+
 def test_repeating_a_batch_restores_its_missing_audit_record(lake, dated):
     AppendTable(lake, "bronze/stories").append(dated(a=1), "monday")
     next(Path(lake.root, "logs").glob("stories_*.json")).unlink()

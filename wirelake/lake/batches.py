@@ -15,7 +15,14 @@ from pyspark.sql.types import StructType
 
 from wirelake.lake.audit import WriteRecord
 from wirelake.lake.evolution import widen
-from wirelake.lake.stored import SAFE_NAME, WHOLE_TABLE, StoredTable, TableNote, day_folder
+from wirelake.lake.stored import (
+    SAFE_NAME,
+    WHOLE_TABLE,
+    StoredTable,
+    TableNote,
+    day_folder,
+    folder_day,
+)
 from wirelake.schemas import TEXT, columns
 
 if TYPE_CHECKING:
@@ -26,6 +33,8 @@ BATCH = "lake_batch"
 
 _RECEIPT = "_receipt.json"
 
+Days = Collection[date | None]
+
 
 class _BatchedTable(StoredTable):
     """A table of numbered batch folders. A batch counts once its receipt is in its folder.
@@ -37,21 +46,44 @@ class _BatchedTable(StoredTable):
     def __init__(self, lake: Lake, path: str, partition_by: Sequence[str] = ()) -> None:
         super().__init__(lake, path, partition_by)
         self._lock = Lock()
+        # A completed batch never changes, so what its folder holds is listed only once.
+        self._contents: dict[str, list[str]] = {}
 
     def batches(self) -> list[str]:
         """The names of the completed batches, oldest first."""
         return list(self._completed())
 
+    def days_from(self, first_day: date) -> set[date]:
+        """The days from `first_day` on that have a folder, in a table stored by day."""
+        days = {day for day, _ in self._day_folders(None)}
+        return {day for day in days if day is not None and day >= first_day}
+
     def _completed(self) -> dict[str, str]:
-        receipts = self.lake.files.glob(f"{self.location}/{BATCH}=*/{_RECEIPT}")
-        folders = [receipt.split("/")[-2] for receipt in receipts]
-        return {folder.partition("-")[2]: f"{self.location}/{folder}" for folder in folders}
+        """Each completed batch's folder by its name, oldest first."""
+        with self._lock:
+            names = self.lake.files.names_in(self.location)
+            folders = {f"{self.location}/{name}": name for name in names if name.startswith(BATCH)}
+            if not self._contents.keys() <= folders.keys():
+                self._contents.clear()  # The table has been started afresh.
+            for folder in folders.keys() - self._contents.keys():
+                if _RECEIPT in (content := self.lake.files.names_in(folder)):
+                    self._contents[folder] = content
+            return {folders[folder].partition("-")[2]: folder for folder in sorted(self._contents)}
 
     def _completed_before(self, batch: str | None) -> list[str]:
         completed = self._completed()
         end = list(completed).index(batch) if batch in completed else None
         return list(completed.values())[:end]
 
+    def _day_folders(self, before: str | None) -> list[tuple[date | None, str]]:
+        """The day folders of the completed batches with their days, oldest batch first."""
+        return [
+            (folder_day(name), f"{folder}/{name}")
+            for folder in self._completed_before(before)
+            for name in self._contents[folder]
+            if name.startswith(f"{self.partition_by[0]}=")
+        ]
+
     def _write_batch(
         self,
         rows: DataFrame,
@@ -101,9 +133,15 @@ class _BatchedTable(StoredTable):
 class AppendTable(_BatchedTable):
     """A table that grows by batches and never changes a stored row."""
 
-    def read(self, *, before: str | None = None) -> DataFrame:
-        """All rows, or those that the table held `before` a batch."""
-        return self._scan(self._completed_before(before), self.schema())
+    def read(self, *, before: str | None = None, days: Days | None = None) -> DataFrame:
+        """All rows, or those that the table held `before` a batch.
+
+        With `days`, the folders of other days are not even listed.
+        """
+        if days is None:
+            return self._scan(self._completed_before(before), self.schema())
+        folders = [folder for day, folder in self._day_folders(before) if day in days]
+        return self._scan(folders, self.schema())
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows of one batch; none if it had no rows."""
@@ -147,16 +185,18 @@ class VersionedTable(_BatchedTable):
     table is stored by day, a version holds only the days that changed.
     """
 
-    def read(self, *, before: str | None = None) -> DataFrame:
-        """The current rows, or those that the table held `before` a batch."""
-        return self._scan(self._live_folders(before), self.schema())
+    def read(self, *, before: str | None = None, days: Days | None = None) -> DataFrame:
+        """The current rows or those from `before` a batch, of all days or the given `days`."""
+        newest = dict(self._parts(before))
+        folders = [folder for day, folder in newest.items() if days is None or day in days]
+        return self._scan(folders, self.schema())
 
     def publish(
         self,
         rows: DataFrame,
         batch: str | None = None,
         *,
-        days: Collection[date | None] = (),
+        days: Days = (),
         probe: DataFrame | None = None,
     ) -> int:
         """Make `rows` the content of the table, or of the days they fall on and of `days`.
@@ -169,24 +209,15 @@ class VersionedTable(_BatchedTable):
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions need, for a retention policy to expire."""
-        return sorted(set(self._all_folders(None)) - set(self._live_folders(None)))
-
-    def _all_folders(self, before: str | None) -> list[str]:
-        versions = self._completed_before(before)
-        if not self.partition_by:
-            return versions
-        return [
-            f"{version}/{path.split('/')[-1]}"
-            for version in versions
-            for path in self.lake.files.glob(f"{version}/{self.partition_by[0]}=*")
-        ]
-
-    def _live_folders(self, before: str | None) -> list[str]:
-        folders = self._all_folders(before)
-        if not self.partition_by:
-            return folders[-1:]
-        newest = {folder.split("/")[-1]: folder for folder in folders}
-        return list(newest.values())
+        parts = self._parts(None)
+        newest = dict(parts)
+        return [folder for day, folder in parts if folder != newest[day]]
+
+    def _parts(self, before: str | None) -> list[tuple[date | None, str]]:
+        """The folders that supersede one another, by day. An undivided version is one part."""
+        if self.partition_by:
+            return self._day_folders(before)
+        return [(None, version) for version in self._completed_before(before)]
 
 
 def in_batches(names: Collection[str]) -> Column:

@@ -12,16 +12,22 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match, sorted."""
-        matches = self._system.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of what a folder holds; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        paths = self._paths_of(self._system.listStatus(self._path(folder)))
+        # Joined in the JVM, since fetching each name would be a call of its own.
+        joined = self._as_sequence(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in joined.splitlines())
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

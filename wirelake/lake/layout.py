@@ -21,7 +21,7 @@ CATEGORY_LIST = "category_list"
 
 
 class Lake:
-    """One run's handle on a lake folder. It remembers nothing that the folder does not hold.
+    """One run's handle on a lake folder. It knows nothing that the folder does not hold.
 
     Tables lie at `<layer>/[<feed>/]<entity>`. Further ones are opened by path, as in
     `Table(lake, "gold/my_report")`.

@@ -75,7 +75,7 @@ class StoredTable:
         """Create the table, empty, if it is new. A folder with other files in it is refused."""
         if self.exists():
             return
-        if self.lake.files.glob(f"{self.location}/*"):
+        if self.lake.files.names_in(self.location):
             raise TableStateError(f"{self.location} holds files that this lake did not write")
         self._keep_note(TableNote(widen(StructType(), schema)))
 

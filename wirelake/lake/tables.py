@@ -69,16 +69,16 @@ class Table(StoredTable):
             return 0
         rows = rows.where(in_days(self.partition_by[0], days))
         with self._replacing(folders, after):
-            earlier_files = {folder: self._data_files(folder) for folder in folders}
+            earlier_files = {folder: self._files_in(folder) for folder in folders}
             row_count = self._save(rows, self.location, self.partition_by, replaced="dynamic")
             # A dynamic overwrite passes over days without rows, so these still have their files.
             no_rows = empty_frame(self.lake.spark, rows.drop(*self.partition_by).schema)
-            emptied = [f for f, old in earlier_files.items() if old and old == self._data_files(f)]
+            emptied = [f for f, old in earlier_files.items() if old and old == self._files_in(f)]
             for folder in emptied:
                 self._save(no_rows, f"{self.location}/{folder}", ())
             if row_count or emptied:
                 self.lake.audit.store(self._describe(write_no, "overwrite_days", row_count))
         return row_count
 
-    def _data_files(self, folder: str) -> list[str]:
-        return self.lake.files.glob(f"{self.location}/{folder}/part-*")
+    def _files_in(self, folder: str) -> list[str]:
+        return self.lake.files.names_in(f"{self.location}/{folder}")

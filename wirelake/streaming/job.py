@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from wirelake.functions.stories import extracted_date
 from wirelake.lake import AppendTable, Lake
-from wirelake.operators.frames import distinct_days, in_days
+from wirelake.operators.frames import distinct_days
 
 
 def watch_folder(
@@ -75,8 +75,7 @@ class ArrivalLog:
         dated = rows.withColumn("extracted_date", extracted_date())
         unseen = dated.distinct()
         if self.table.batches():
-            touched = in_days("extracted_date", distinct_days(dated, "extracted_date"))
-            seen = self.table.read(before=batch).where(touched)
+            seen = self.table.read(before=batch, days=distinct_days(dated, "extracted_date"))
             unseen = unseen.join(seen, self._keys, "left_anti")
         self.table.append(unseen, batch, probe=rows)
         return self.table.read_batch(batch)

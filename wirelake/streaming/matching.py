@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wirelake.functions.stories import extracted_date
 from wirelake.lake import AppendTable, Lake
-from wirelake.operators.frames import distinct_days, in_days, union_all
+from wirelake.operators.frames import distinct_days, union_all
 from wirelake.schemas import BIGINT, DELIVERY_KEY, INT, TEXT, TIME, columns
 from wirelake.session import run_together
 from wirelake.streaming.job import ArrivalLog, StreamJob
@@ -66,9 +66,8 @@ class FeedMatch(StreamJob):
             partial(distinct_days, rows, extracted_date()),
         )
         nearby = {day + timedelta(offset) for day in days for offset in self._day_offsets}
-        is_nearby = in_days("extracted_date", nearby)
-        all_main = self._main.table.read().where(is_nearby)
-        old_partner = self._partner.table.read(before=batch).where(is_nearby)
+        all_main = self._main.table.read(days=nearby)
+        old_partner = self._partner.table.read(before=batch, days=nearby)
         pairs = self._pairs(all_main, new_partner).union(self._pairs(new_main, old_partner))
         self.table.append(pairs, batch, probe=rows)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wirelake.functions.stories import is_short_title, lacks_description
 from wirelake.functions.times import MINUTE, hour_start, period_number, utc_date
 from wirelake.lake import Lake, VersionedTable
-from wirelake.operators.frames import distinct_days, in_days
+from wirelake.operators.frames import distinct_days
 from wirelake.operators.sequences import merge_intervals, with_running_total
 from wirelake.schemas import BIGINT, DATE, DELIVERY_KEY, EDITION_KEY, TEXT, TIME, columns
 from wirelake.sources.responses import triage
@@ -59,10 +59,8 @@ class HourlyVolume(StreamJob):
             "no_descriptions": F.col("lacks_description").cast("int"),
         }
         added = fresh.withColumns({"hour_start": hour_start("extracted_at"), **ones})
-        touched = in_days("extracted_date", distinct_days(fresh, "extracted_date"))
         totals = (
-            self.table.read(before=batch)
-            .where(touched)
+            self.table.read(before=batch, days=distinct_days(fresh, "extracted_date"))
             .unionByName(added.select(*HOURLY_VOLUME.names))
             .groupBy("hour_start", *EDITION_KEY, "extracted_date")
             .agg(*[F.sum(name).alias(name) for name in ones])
@@ -97,15 +95,14 @@ class SourceBursts(StreamJob):
         )
         reach = F.timestamp_seconds(F.unix_seconds(F.min("extracted_at")) - self._gap)
         (first_day,) = fresh.select(utc_date(reach)).first()
-        reachable = self.table.read(before=batch).where(F.col("ended_date") >= first_day)
+        if first_day is None:
+            return
+        days = self.table.days_from(first_day)
+        reachable = self.table.read(before=batch, days=days)
         intervals = reachable.unionByName(slots, allowMissingColumns=True)
         bursts = merge_intervals(intervals, "source", self._gap, "deliveries")
-        self.table.publish(
-            bursts.withColumn("ended_date", utc_date("ended_at")),
-            batch,
-            days=distinct_days(reachable, "ended_date"),
-            probe=fresh,
-        )
+        dated = bursts.withColumn("ended_date", utc_date("ended_at"))
+        self.table.publish(dated, batch, days=days, probe=fresh)
 
 
 class FeedOutages(StreamJob):
@@ -139,7 +136,7 @@ class FeedOutages(StreamJob):
         days = distinct_days(starts.union(fresh.select("extracted_date")), "started_date")
         if not days:
             return
-        responses = self._log.table.read().where(F.col("extracted_date") >= days[0])
+        responses = self._log.table.read(days=self._log.table.days_from(days[0]))
         reworked = with_earliest(find_outages(responses)).where(is_affected)
         untouched = stored.where(~is_affected & (F.col("started_date") >= days[0]))
         outages = untouched.unionByName(reworked).select(*OUTAGE.names)
