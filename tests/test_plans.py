@@ -23,7 +23,7 @@ from wirelake.operators.enrich import UNKNOWN_SOURCE, Enrichment, with_publicati
 from wirelake.plans import bronze, merges, runs, silver
 from wirelake.plans.catalogue import read_catalogue, sources_in_category, store_catalogue
 from wirelake.plans.gold import RunningCounts, read_gold, rebuild_gold
-from wirelake.plans.quarantine import validate_stories
+from wirelake.plans.quarantine import quarantine, validate_stories
 
 OUTAGE = {"http_status": 503, "body": "Back soon"}
 
@@ -136,6 +136,17 @@ def test_a_late_record_moves_its_story_and_can_empty_a_day(spark, lake):
     assert silver.refresh_silver(lake, sources) == set()
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_do_not_stop_a_refresh(spark, lake):
+    sources = catalogue(spark, "a.test")
+    bronze.import_stories(lake, deliveries(spark, story("a")))
+    silver.rebuild_silver(lake, sources)
+    times = ["0001-01-01T00:00:00+01:00", "0001-01-01T00:00:00+00:00", "9999-12-31T23:59:59-05:00"]
+    landed = responses(spark, answer(*[story(time, published_on=time) for time in times]))
+    bronze.append_stories(lake, landed, "placeholders")
+    assert silver.refresh_silver(lake, sources) == {None, date.min}
+    assert lake.silver.read().count() == 4
+
+
 def test_a_refresh_also_repairs_the_days_of_a_failed_backfill(spark, lake):
     sources = catalogue(spark, "a.test")
     bronze.import_stories(lake, deliveries(spark, story("a", day=1)))
@@ -206,6 +217,12 @@ def test_a_catalogue_without_categories_is_stored_undivided(spark, lake):
     assert_same_rows(read_catalogue(lake).select("domain"), [("a.test",)])
 
 
+def test_quarantine_tells_responses_with_a_reused_id_apart(spark, lake):
+    for day in ("2025-03-10", "2025-03-11", "2025-03-11"):
+        quarantine(lake.rejected_stories, responses(spark, {**OUTAGE, "extracted_at": at(day)}))
+    assert lake.rejected_stories.read().count() == 2
+
+
 def test_validation_divides_stories_between_two_tables(spark, lake):
     stories = deliveries(spark, story("a", title="\t"), {"uuid": "", "title": " ", "url": "a.test"})
     valid, invalid = validate_stories(lake, stories, "monday")

@@ -1,5 +1,6 @@
 """Each job is fed awkward rows in random order and several batches, and is stopped on the way."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,13 +14,14 @@ from tests.builders import (
     audit_trail,
     deliveries,
     delivery_rows,
+    response_rows,
     responses,
     spoil_files,
     story,
     write_rows,
 )
 from tests.comparison import assert_result_is, assert_same_rows, plain_rows, select
-from wirelake.schemas import DELIVERED_STORY
+from wirelake.schemas import DELIVERED_STORY, STORY_RESPONSE
 from wirelake.sources.inputs import INPUT_SCHEMAS, read_input
 from wirelake.streaming import queries
 from wirelake.streaming.job import watch_folder
@@ -82,6 +84,15 @@ def test_bronze_gets_every_record_once(lake, landing, awkward_dir):
     assert len(audit_trail(lake)) == 2 * BATCHES
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_loaded(spark, lake, tmp_path):
+    folder = tmp_path / "landing"
+    for uuid, modified in (("fresh", at("2025-03-10")), ("restored", at("2020-01-01"))):
+        write_rows(folder / f"{uuid}.parquet", STORY_RESPONSE, response_rows(answer(story(uuid))))
+        os.utime(folder / f"{uuid}.parquet", (modified.timestamp(), modified.timestamp()))
+        BronzeIngest(lake).catch_up(watch_folder(spark, str(folder), STORY_RESPONSE))
+    assert_same_rows(lake.bronze_stories.read().select("uuid"), [("fresh",), ("restored",)])
+
+
 def test_each_story_is_emitted_once_from_one_of_its_rows(spark, lake, landing, awkward_dir):
     sources = read_input(spark, awkward_dir, "source_catalogue")
     job = run_with_a_stop(lake, lambda run: NewStories(run, sources), landing("story_archive"))

@@ -10,7 +10,10 @@ DAY = 24 * HOUR
 PLAIN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
+# Year 0, and the calendar's first and last day with an offset that points beyond them. Such times
+# are placeholders, and their UTC day may be one that Python has no date for.
+_OFF_THE_CALENDAR = r"0000|(?:0001-01-01.*\+|9999-12-31.*-)(?!00:00)"
+_DATE = rf"(?!{_OFF_THE_CALENDAR})\d{{4}}-\d{{2}}-\d{{2}}"
 _CLOCK = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d{2}:\d{2})"
 

@@ -30,7 +30,7 @@ def set_aside(
 
 def quarantine(rejected: AppendTable, responses: DataFrame, batch: str | None = None) -> int:
     """Set the bad responses aside, with their outcome and body."""
-    return set_aside(rejected, bad_responses(responses), ["response_id"], batch)
+    return set_aside(rejected, bad_responses(responses), ["response_id", "extracted_at"], batch)
 
 
 def with_failed_rules(stories: DataFrame) -> DataFrame:

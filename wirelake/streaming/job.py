@@ -21,7 +21,8 @@ def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark passes over a file that is a week older than the newest, such as a restore.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
