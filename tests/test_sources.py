@@ -8,10 +8,16 @@ from tests.comparison import assert_same_rows, plain_rows, sample_dir
 from wirelake.errors import SchemaError
 from wirelake.schemas import INT, STORY, TEXT, columns
 from wirelake.settings import NO_LIMIT, FeedSettings
-from wirelake.sources.discovery import discover_record
+from wirelake.sources.discovery import discover_record, sent_values
 from wirelake.sources.feed import scan_edition, source_records, story_records
 from wirelake.sources.inputs import read_input
-from wirelake.sources.responses import read_response_files, record_count, triage, unnest_records
+from wirelake.sources.responses import (
+    body_with_text_marked,
+    read_response_files,
+    record_count,
+    triage,
+    unnest_records,
+)
 
 # The broken bodies are made up for the test.
 OUTCOMES = {
@@ -77,6 +83,8 @@ def test_every_small_corruption_is_judged_as_python_judges_it(spark):
     landed = responses(spark, *[{"body": body} for body in bodies])
     expected = [(body, outcome_in_python(body)) for body in bodies]
     assert_same_rows(triage(landed).select("body", "outcome"), expected)
+    marked = landed.withColumns({"sent": landed.body, "body": body_with_text_marked()})
+    assert_same_rows(triage(marked).select("sent", "outcome"), expected)
     loaded = unnest_records(landed, STORY, "body").select("body").distinct()
     assert_same_rows(loaded, [(body,) for body, outcome in expected if outcome == "ok"])
 
@@ -116,6 +124,23 @@ def test_the_story_schema_can_be_widened_or_narrowed(spark):
     assert_same_rows(undated.select("published_date"), [(None,), (None,)])
 
 
+def test_values_have_the_type_that_they_were_sent_with(spark):
+    body = r"""{"data": [{
+        "again": 1, "again": "2", "a:" : "b:", "quote\\": "\":\"", "word": "true", "flag": false,
+        "list": ["x:", ":"], "é": {"é": 1, "è": 2, "è": 3}, "huge": 1e400, "none": null, "": ""
+    }]}"""
+    found = sent_values(responses(spark, {"body": body})).select("field_name", "json_type")
+    strings = [(name, "string") for name in ("again", "a:", "quote\\", "word", "")]
+    others = {"flag": "boolean", "list": "array", "é": "object", "huge": "number", "none": "null"}
+    assert_same_rows(found, [*strings, *others.items()])
+
+
+def test_a_huge_text_full_of_quotes_is_read_whole_or_cut_off(spark):
+    body = answer({"description": 'é"' * 200_000})["body"]
+    found = sent_values(responses(spark, {"body": body}, {"body": body[:-5]}))
+    assert_same_rows(found.select("field_name", "json_type"), [("description", "string")])
+
+
 def test_undeclared_keys_get_a_type_that_loses_nothing(spark):
     first = {"uuid": 1, "a.count": 5, "flag": True, "geo": {"x": [1]}, "mixed": 5, "ratio": 1}
     second = {"a.count": None, "mixed": "six", "ratio": 0.5, "unset": None}

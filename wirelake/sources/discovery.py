@@ -3,34 +3,20 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DoubleType,
-    MapType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import BooleanType, DataType, DoubleType, MapType, StructField, StructType
 
 from wirelake.errors import SchemaError
 from wirelake.lake.batches import BATCH
 from wirelake.lake.layout import CATEGORY_LIST
 from wirelake.schemas import BIGINT, DELIVERED_STORY, STORY, TEXT, columns
-from wirelake.sources.responses import triage
+from wirelake.sources.responses import body_with_text_marked, triage
 
 logger = logging.getLogger(__name__)
 
-# How Spark's name for the type of a JSON value starts. Anything else is a number.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "ARRAY": "array",
-    "OBJECT": "object",
-    "VOID": "null",
-}
+# A value's type by its first character, once text is marked. Anything else starts a number.
+_JSON_TYPES = {":": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 # Columns that the lake adds to a record on its way to bronze and silver.
 _RESERVED_NAMES = {
     *DELIVERED_STORY.names[len(STORY) :],
@@ -48,14 +34,30 @@ _RESERVED_NAMES = {
 
 
 def sent_values(responses: DataFrame) -> DataFrame:
-    """One row per key of each record: `extracted_at`, `field_name`, `value` and `json_type`."""
-    json_names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
-    spark_name = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    """One row per key of each record: `extracted_at`, `field_name`, `json_type` and `is_integer`.
+
+    Of a key that a record repeats, the last value counts, as it does when the record is loaded.
+    """
+    value, keys, entries = F.col("value"), F.map_keys("record"), F.map_entries("record")
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    last_entries = F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+    json_type = F.when(value.isNull(), "null")
+    for start, name in _JSON_TYPES.items():
+        json_type = json_type.when(value.startswith(start), name)
     return (
-        triage(responses, MapType(TEXT, VariantType()))
+        triage(responses.withColumn("body", body_with_text_marked()), MapType(TEXT, TEXT))
         .select("extracted_at", F.explode("records").alias("record"))
-        .select("extracted_at", F.explode("record").alias("field_name", "value"))
-        .withColumn("json_type", F.coalesce(json_names[spark_name], F.lit("number")))
+        .select("extracted_at", F.inline(last_entries))
+        .select(
+            "extracted_at",
+            F.col("key").alias("field_name"),
+            json_type.otherwise("number").alias("json_type"),
+            value.try_cast("bigint").isNotNull().alias("is_integer"),
+        )
     )
 
 
@@ -71,13 +73,11 @@ def discover_record(
     one with only booleans, integers or numbers gets that type, and any other is kept as text, with
     nested values as JSON. A key whose name is taken, in any case, is logged and left out.
     """
-    text = F.col("value").cast("string")
-    is_integer = (F.col("json_type") == "number") & text.try_cast("bigint").isNotNull()
     keys = (
         sent_values(responses)
         .where(~F.col("field_name").isin(declared.names))
         .groupBy("field_name")
-        .agg(F.collect_set(F.when(is_integer, "integer").otherwise(F.col("json_type"))))
+        .agg(F.collect_set(F.when(F.col("is_integer"), "integer").otherwise(F.col("json_type"))))
         .take(max_keys + 1)
     )
     if len(keys) > max_keys:

@@ -14,7 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from wirelake.functions.times import parse_iso_time
 from wirelake.schemas import TEXT, TEXT_LIST, TIME, columns
@@ -25,6 +25,10 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 _ANY_RECORD = columns(uuid=TEXT)
+# A JSON string and, if it is the key of a text value, also the colon and that value. The closing
+# quote is optional, or a string that was cut off would be searched again from each quote inside it.
+_REST_OF_STRING = r'(?s:[^"\\]++|\\.)*+"?+'
+_STRING_AND_TEXT_VALUE = rf'("{_REST_OF_STRING})(?:[ \t\r\n]*(:)[ \t\r\n]*(")({_REST_OF_STRING}))?'
 
 
 def triage(responses: DataFrame, record_type: DataType = _ANY_RECORD) -> DataFrame:
@@ -76,13 +80,23 @@ def unnest_records(responses: DataFrame, record: StructType, *carried: str) -> D
     lists = [field.name for field in record if field.dataType == TEXT_LIST]
     records = (
         triage(responses, columns(**dict.fromkeys(record.names, TEXT)))
-        .withColumn("_as_sent", _lists_as_sent(lists))
-        .select(*carried, "_as_sent", F.posexplode("records").alias("position", "_record"))
+        .withColumn("_marked", _marked_fields(lists))
+        .select(*carried, "_marked", F.posexplode("records").alias("position", "_record"))
     )
     fields = [_typed_value(field).alias(field.name) for field in record]
     return records.select(*fields, *carried, "position")
 
 
+def body_with_text_marked() -> Column:
+    """The body with a colon put at the start of every key's text value.
+
+    Read as text, the JSON values `"7"` and `7` look the same. After this, a value's first character
+    tells its type. Spark's variant type would too, but it rejects repeated keys and garbles text
+    unless the JVM defaults to UTF-8.
+    """
+    return F.regexp_replace("body", _STRING_AND_TEXT_VALUE, "$1$2$3$2$4")
+
+
 def read_response_files(
     spark: SparkSession, path: str, extracted_at: datetime, locale: str, language: str
 ) -> DataFrame:
@@ -115,22 +129,20 @@ def _is_one_json_value() -> Column:
     return F.coalesce(sealed, F.lit(False))
 
 
-def _lists_as_sent(names: list[str]) -> Column:
-    """The named fields of all records as variants, to tell a list from text that spells one.
+def _marked_fields(names: list[str]) -> Column:
+    """The named fields of all records with text marked, to tell a list from text that spells one.
 
-    Only a body with text that starts with a bracket is parsed for this. Variants give no more than
-    the type: Spark decodes their text in the JVM's default charset, which need not be UTF-8.
+    Only a body in which some text may start with a bracket is parsed for this.
     """
-    fields = columns(**dict.fromkeys(names, VariantType()))
+    envelope = columns(data=ArrayType(columns(**dict.fromkeys(names, TEXT))))
     is_doubtful = F.col("body").contains('"[') | F.col("body").contains(r"\u005")
-    return F.when(is_doubtful, F.from_json("body", columns(data=ArrayType(fields)))["data"])
+    return F.when(is_doubtful, F.from_json(body_with_text_marked(), envelope)["data"])
 
 
 def _typed_value(field: StructField) -> Column:
     text = F.col("_record")[field.name]
     if field.dataType == TEXT_LIST:
-        sent_type = F.schema_of_variant(F.get("_as_sent", "position")[field.name])
-        is_list = text.startswith("[") & ~sent_type.eqNullSafe("STRING")
+        is_list = F.coalesce(F.get("_marked", "position")[field.name], text).startswith("[")
         return F.when(is_list, F.from_json(text, TEXT_LIST)).when(text.isNotNull(), F.array(text))
     if isinstance(field.dataType, ArrayType | MapType | StructType):
         return F.from_json(text, field.dataType)
