@@ -8,23 +8,24 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from wirelake.sources.inputs import INPUT_SCHEMAS
 from wirelake.statements import statement_of, with_definitions
 
 
 def sample_dir(name: str) -> str:
     """One of the sample data folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    if not (samples := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(samples) / name)
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -29,7 +29,7 @@ def connected_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
         .where(F.col("members") > 1)
     )
     edges = look_up(linked, shared, link, "inner").where(F.col("node") != F.col("parent"))
-    stars = _contract_to_stars(materialize(edges.select("node", "parent")))
+    stars = contract_to_stars(materialize(edges.select("node", "parent")))
 
     sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("size"))
     roots = sizes.withColumn("node", F.col("parent"))
@@ -46,7 +46,7 @@ def connected_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
     )
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
+def contract_to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from a `node` to a lesser `parent` until all lead to their group's least node.
 
     These are the alternating large-star and small-star steps of Kiveris et al., "Connected

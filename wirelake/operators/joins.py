@@ -26,6 +26,11 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
     return rows.join(per_key.hint("rebalance"), key, how)
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Stored rows of a few fixed-width columns, marked for broadcast only up to `max_rows`."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def narrow_to_keys(
     history: DataFrame, batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
