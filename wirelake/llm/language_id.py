@@ -30,7 +30,7 @@ _MULTIPLIER = 1_000_003
 
 _BEFORE_TEXT = 0
 _UNSEEN_CHARACTER = 2.0**-16
-_STEPS_PER_BIT = 100
+_STEPS_PER_BIT = 2000
 _CHUNK_BYTES = 2**21
 
 
