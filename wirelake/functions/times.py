@@ -10,12 +10,10 @@ DAY = 24 * HOUR
 PLAIN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# Year 0, and the calendar's first and last day with an offset that points beyond them. Such times
-# are placeholders, and their UTC day may be one that Python has no date for.
-_OFF_THE_CALENDAR = r"0000|(?:0001-01-01.*\+|9999-12-31.*-)(?!00:00)"
-_DATE = rf"(?!{_OFF_THE_CALENDAR})\d{{4}}-\d{{2}}-\d{{2}}"
+_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d{2}:\d{2})"
+_CALENDAR = ("0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z")
 
 
 def _has_form(text: Column, pattern: str) -> Column:
@@ -26,9 +24,14 @@ def parse_iso_time(text: Column) -> Column:
     """The instant that ISO text names, UTC unless it has an offset; null for any other text.
 
     The form is checked first because Spark's cast also accepts a bare year or a bare clock time.
+    An instant that its offset takes outside the years 1 to 9999 is a placeholder, and null too.
     """
+    has_offset = _has_form(text, _DATE + _CLOCK + _OFFSET)
+    near_an_end = text.startswith("0001") | text.startswith("9999")
+    ends = [F.lit(end).cast("timestamp") for end in _CALENDAR]
     with_offset = (
-        F.when(_has_form(text, _DATE + _CLOCK + _OFFSET), text)
+        F.when(near_an_end & has_offset & ~text.try_cast("timestamp").between(*ends), None)
+        .when(has_offset, text)
         .when(_has_form(text, _DATE + _CLOCK), F.concat(text, F.lit("Z")))
         .when(_has_form(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
     )
