@@ -4,7 +4,6 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.builders import at, deliveries, frame, story
@@ -41,7 +40,7 @@ def test_a_saved_model_scores_like_the_trained_one(spark, awkward_dir, tmp_path)
     result = queries.category_classifier(spark, awkward_dir, model_path=path)
     assert_same_rows(result.drop("predicted"), select(awkward_dir, LABELS))
     stories = distinct_stories(read_input(spark, awkward_dir, "story_archive"), story_text())
-    scored = categories.propose_categories(stories, PipelineModel.load(path))
+    scored = categories.propose_categories(stories, spark.read.parquet(path))
     shown = ["uuid", "predicted"]
     assert_same_rows(scored.select(*shown), plain_rows(result.select(*shown)))
 
@@ -52,8 +51,18 @@ def test_without_words_the_commonest_label_is_proposed(spark, labels, expected):
     model = categories.train_category_model(
         frame(spark, schema, [{"text": "", "label": label} for label in labels])
     )
-    proposed = categories.propose_categories(frame(spark, schema, [{"text": "unseen"}]), model)
-    assert proposed.first().predicted == expected
+    unseen = frame(spark, schema, [{"text": "unseen"}])
+    assert categories.propose_categories(unseen, model, key="text").first().predicted == expected
+
+
+def test_no_label_or_word_is_left_out_however_many_there_are(spark):
+    label = (F.col("id") % 1200).cast("string")
+    text = F.format_string("the a%s b%s c%s", label, label, label)
+    stories = spark.range(4800).select("id", label.alias("label"), text.alias("text"))
+    model = categories.train_category_model(stories)
+    assert model.select("word").distinct().count() == 3600 + 1
+    proposed = categories.propose_categories(stories, model, "id")
+    assert proposed.where("predicted = label").count() == 4800
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "sf0.1", None])
@@ -113,6 +122,23 @@ def test_a_stray_old_story_does_not_drag_a_forecast_down(spark):
     assert_same_rows(forecasts, [("us", 1.0), ("gb", 0.0)] * 7)
 
 
+def test_stories_of_months_ago_still_count_a_little(spark):
+    steady = [story(str(day), extracted_at=at(f"2025-03-{day}")) for day in range(10, 31)]
+    old = story("old", extracted_at=at("2024-12-01"), query_locale="gb")
+    daily = volume.new_stories_per_day(deliveries(spark, *steady, old))
+    forecasts = volume.forecast_volume(daily, date(2025, 3, 31)).where("query_locale = 'gb'")
+    assert [0 < row.forecast < 0.1 for row in forecasts.collect()] == [True] * 7
+
+
+def test_every_story_with_a_name_gets_a_topic_however_many_names_there_are(spark):
+    number = F.explode(F.sequence(F.lit(0), F.lit(2 * 51_000 - 1)))
+    stories = deliveries(spark, story("x")).withColumn("n", number)
+    name = F.format_string("name%d", F.col("n") % 51_000)
+    own = {"uuid": F.col("n").cast("string"), "keywords": name}
+    assigned = topics.assign_topics(topics.find_mentions(stories.withColumns(own)))
+    assert assigned.where(F.isnotnull("topic")).count() == 2 * 51_000
+
+
 def test_topics_follow_categories_rather_than_languages(spark):
     data_dir = sample_dir("sf0.1")
     known = "SELECT uuid, lower(categories[1]), coalesce(lower(language), '') FROM stories"

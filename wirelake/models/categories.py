@@ -1,24 +1,21 @@
-"""Proposing a category for a story from its text.
+"""Proposing a category for a story from its text, by naive Bayes.
 
-Most words tell a story's language, not its subject, and they swamp a plain naive Bayes model. So
-the vocabulary is first cut to the words whose use depends on the category, by a chi-squared test.
+Most words tell a story's language, not its subject, and they swamp a plain model. So only words
+whose use depends on the category count, by a chi-squared test. The model is a table and stories are
+scored by joining it, so it can have any number of labels and words.
 """
 
 import math
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirelake.lake.scratch import materialize
-from wirelake.models.words import word_splitter
+from wirelake.lake.scratch import materialize, materialize_measured
+from wirelake.models.words import distinct_words
+from wirelake.operators.frames import union_all
+from wirelake.operators.joins import look_up
 
-# The model holds one weight per label and word, and is sent to every task. These bound its size.
-MAX_LABELS = 1_000
-MAX_WEIGHTS = 2_000_000
-# With few stories hardly any word is significant, so the best ones are kept regardless.
+# With few stories hardly any word is significant, so this many of the best count regardless.
 MIN_WORDS = 200
 # The test says nothing about a word in fewer stories than this.
 MIN_STORIES = 3
@@ -29,48 +26,73 @@ def main_category() -> Column:
     return F.lower(F.get("categories", 0)).alias("label")
 
 
-def train_category_model(labelled: DataFrame) -> PipelineModel | None:
-    """A model that adds `predicted` to rows with a `text`, learned from `text` and `label`.
+def train_category_model(labelled: DataFrame) -> DataFrame:
+    """A model learned from `text` and `label`, as a table to store and reuse.
 
-    There is none without rows to learn from. `labelled` is read three times.
+    A row has the `weight` that a `word` adds to a `label`, the label's log `prior`, and the `cost`
+    to it of any known word. One further row, without a word, names the commonest label.
     """
-    label_sizes = labelled.groupBy("label").count().orderBy(F.desc("count"), "label")
-    sizes = dict(label_sizes.limit(MAX_LABELS).collect())
-    if not sizes:
-        return None
-    labels = list(sizes)
-    splitter = word_splitter("text", "words")
-    numberer = StringIndexerModel.from_labels(labels, "label", "label_no", handleInvalid="skip")
-    examples = splitter.transform(numberer.transform(labelled))
-    vocabulary = _telling_words(examples, list(sizes.values()))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    bayes = NaiveBayes(labelCol="label_no", probabilityCol="", rawPredictionCol="")
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([splitter, counter, bayes.fit(counter.transform(examples)), namer])
-
-
-def propose_categories(stories: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Stories with a `text`, plus the `predicted` category; null if there is no model."""
-    if model is None:
-        return stories.withColumn("predicted", F.lit(None).cast("string"))
-    return model.transform(stories).select(*stories.columns, "predicted")
-
-
-def _telling_words(examples: DataFrame, label_sizes: list[int]) -> list[str]:
-    """The words whose spread over the labels is four standard deviations from that of chance."""
-    share = F.get(F.lit([size / sum(label_sizes) for size in label_sizes]), F.col("label_no"))
-    uses = F.col("count")
-    chi_squared = F.sum(uses / share * uses) / F.sum(uses) - F.sum(uses)
-    scored = materialize(
-        examples.withColumn("word", F.explode(F.array_distinct("words")))
-        .groupBy("word", F.col("label_no").cast("int").alias("label_no"))
-        .count()
-        .groupBy("word")
-        .agg(F.when(F.sum(uses) >= MIN_STORIES, chi_squared).otherwise(0.0).alias("chi_squared"))
+    labels, found = materialize_measured(
+        labelled.groupBy("label").agg(F.count("*").alias("stories")),
+        labels=F.count("*"),
+        stories=F.sum("stories"),
+    )
+    uses = materialize(
+        labelled.select("label", F.explode(distinct_words("text")).alias("word"))
+        .groupBy("word", "label")
+        .agg(F.count("*").alias("uses"))
+        .join(labels, "label")
     )
-    freedom = len(label_sizes) - 1
-    significant = scored.where(F.col("chi_squared") > freedom + 4 * math.sqrt(2 * freedom)).count()
-    size = min(max(significant, MIN_WORDS), MAX_WEIGHTS // len(label_sizes))
-    words = [row.word for row in scored.orderBy(F.desc("chi_squared"), "word").take(size)]
-    # A vocabulary cannot be empty. No text has this word, so the commonest label is then predicted.
-    return words or [""]
+    vocabulary = materialize(_telling_words(uses, found["labels"], found["stories"]))
+    telling = uses.join(vocabulary, "word").drop("stories")
+    totals = labels.join(telling.groupBy("label").agg(F.sum("uses").alias("all")), "label", "left")
+    constants = totals.select(
+        "label",
+        _log(F.col("stories")).alias("prior"),
+        _log(F.zeroifnull("all") + vocabulary.count()).alias("cost"),
+    )
+    weights = telling.select("word", "label", _log(F.col("uses") + 1).alias("weight"))
+    commonest = labels.orderBy(F.desc("stories"), "label").limit(1).select("label")
+    return look_up(union_all([weights, commonest]), constants, "label")
+
+
+def propose_categories(stories: DataFrame, model: DataFrame, key: str = "uuid") -> DataFrame:
+    """Stories with a unique `key` and a `text`, plus the `predicted` category.
+
+    That is the likeliest of the labels that share a word with the story, or else the commonest. It
+    is null only if the model learned from no story.
+    """
+    weights = model.where(F.isnotnull("word"))
+    # Under the null label, a story's known words are counted.
+    counting = weights.select("word", F.lit(1).alias("weight")).distinct()
+    words = stories.select(key, F.explode(distinct_words("text")).alias("word"))
+    known = F.max(F.when(F.isnull("label"), F.col("weight"))).over(Window.partitionBy(key))
+    best = (
+        words.join(union_all([weights, counting]), "word")
+        .groupBy(key, "label", "prior", "cost")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("loss", known * F.col("cost") - F.col("prior") - F.col("weight"))
+        .where(F.isnotnull("label"))
+        .groupBy(key)
+        .agg(F.min_by("label", F.struct("loss", "label")).alias("predicted"))
+    )
+    commonest = model.where(F.isnull("word")).select(F.min("label")).scalar()
+    proposed = stories.join(best, key, "left")
+    return proposed.withColumn("predicted", F.coalesce("predicted", commonest))
+
+
+def _log(value: Column) -> Column:
+    """A logarithm in millionths. Whole numbers add up alike in any order, so ties stay ties."""
+    return F.round(F.log(value) * 10**6).cast("long")
+
+
+def _telling_words(uses: DataFrame, labels: int, stories: int | None) -> DataFrame:
+    """The words whose spread over the labels is four standard deviations from that of chance."""
+    count, share = F.col("uses"), F.col("stories") / F.lit(stories)
+    chi_squared = F.sum(count / share * count) / F.sum(count) - F.sum(count)
+    tested = F.when(F.sum(count) >= MIN_STORIES, F.round(chi_squared, 6)).otherwise(0.0)
+    scored = uses.groupBy("word").agg(tested.alias("chi_squared"))
+    freedom = max(labels - 1, 0)
+    significant = scored.where(F.col("chi_squared") > freedom + 4 * math.sqrt(2 * freedom))
+    best = scored.orderBy(F.desc("chi_squared"), "word").limit(MIN_WORDS)
+    return significant.union(best).select("word").distinct()

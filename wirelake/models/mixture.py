@@ -1,42 +1,81 @@
 """A mixture of unigrams (Nigam et al., 2000), fitted by expectation maximisation.
 
-Each text has one topic, which suits texts of a few names better than a blend of topics does. A
-model is a matrix of how often each term occurs in each topic. In every pass, tasks share their own
-texts out over the topics and Spark adds up their matrices, so the texts are never shuffled.
+Each text has one topic, which suits texts of a few names better than a blend of topics does. Every
+term is hashed to one of a fixed number of slots, and a model counts the mentions of each used slot
+in each topic. So its size has a bound, and yet no term is left out. In every pass, tasks share
+their own texts out over the topics and Spark adds up their counts; the texts are never shuffled.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.session import ship_with_tasks
 
+_SLOTS = 2**18
 _SMOOTHING = 0.5
 
 
-def fit_mixture(texts: DataFrame, frequencies: list[int], topics: int, passes: int) -> np.ndarray:
-    """The model of `texts`, whose `terms` are lists of places in the descending `frequencies`.
+def slots_of(terms: Column | str) -> Column:
+    """The `slots` of a list of terms."""
+    return F.transform(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(_SLOTS))).alias("slots")
 
-    Each topic starts out as the overall frequencies with one of the commonest terms emphasised, so
+
+@dataclass(frozen=True)
+class Mixture:
+    """The sorted `slots` in use, and their `counts` by topic."""
+
+    slots: np.ndarray
+    counts: np.ndarray
+
+    @cached_property
+    def _evidence(self) -> np.ndarray:
+        smoothed = self.counts + _SMOOTHING
+        return np.log(smoothed / smoothed.sum(axis=0))
+
+    def mentions(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The text, and the row of `counts`, of each mention in lists of slots."""
+        rows = np.searchsorted(self.slots, texts.flatten().to_numpy())
+        return texts.value_parent_indices().to_numpy(), rows
+
+    def chances(self, texts: pa.ListArray) -> np.ndarray:
+        """For each list of slots, the probability of each topic."""
+        text, row = self.mentions(texts)
+        evidence = _sum_by(text, self._evidence[row], len(texts))
+        evidence += np.log1p(self.counts.sum(axis=0))
+        chances = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        return chances / chances.sum(axis=1, keepdims=True)
+
+
+def fit_mixture(texts: DataFrame, topics: int, tolerance: float) -> Mixture:
+    """The model of `texts` with `slots`, once a pass moves at most `tolerance` of all mentions.
+
+    Each topic starts out as the overall frequencies with one of the commonest slots emphasised, so
     the result needs no seed.
     """
+    used = texts.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow()
+    slots, frequencies = (column.to_numpy() for column in used.sort_by("slot").columns)
     counts = np.outer(frequencies, np.full(topics, 1 / topics))
-    np.fill_diagonal(counts, frequencies[:topics])
-    for _ in range(passes):
-        counts = _expected_counts(texts.select("terms"), counts)
-    return counts
+    commonest = np.argsort(-frequencies, kind="stable")[:topics]
+    counts[commonest, np.arange(len(commonest))] = frequencies[commonest]
+    while True:
+        earlier, counts = counts, _expected_counts(texts.select("slots"), Mixture(slots, counts))
+        if np.abs(counts - earlier).sum() / 2 <= tolerance * frequencies.sum():
+            return Mixture(slots, counts)
 
 
-def likeliest_topics(texts: DataFrame, counts: np.ndarray) -> DataFrame:
+def likeliest_topics(texts: DataFrame, model: Mixture) -> DataFrame:
     """Each text's `uuid`, with its likeliest `topic` and its probability, `topic_weight`."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances = _topic_chances(batch["terms"], counts)
-            is_empty = batch["terms"].value_lengths().to_numpy() == 0
+            chances = model.chances(batch["slots"])
+            is_empty = batch["slots"].value_lengths().to_numpy() == 0
             yield pa.record_batch(
                 {
                     "uuid": batch["uuid"],
@@ -46,39 +85,25 @@ def likeliest_topics(texts: DataFrame, counts: np.ndarray) -> DataFrame:
             )
 
     schema = "uuid string, topic int, topic_weight double"
-    return texts.select("uuid", "terms").mapInArrow(assign, schema)
+    return texts.select("uuid", "slots").mapInArrow(assign, schema)
 
 
-def _expected_counts(texts: DataFrame, counts: np.ndarray) -> np.ndarray:
+def _expected_counts(texts: DataFrame, model: Mixture) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expected = np.zeros_like(counts)
+        expected = np.zeros_like(model.counts)
         for batch in batches:
-            text, term = _mentions(batch["terms"])
-            expected += _sum_by(term, _topic_chances(batch["terms"], counts)[text], len(counts))
+            text, row = model.mentions(batch["slots"])
+            expected += _sum_by(row, model.chances(batch["slots"])[text], len(expected))
         cells = np.flatnonzero(expected)
         yield pa.record_batch({"cell": cells, "expected": expected.flat[cells]})
 
     tallies = texts.mapInArrow(tally, "cell bigint, expected double")
     totals = tallies.groupBy("cell").agg(F.sum("expected").alias("expected")).toArrow()
-    updated = np.zeros_like(counts)
+    updated = np.zeros_like(model.counts)
     updated.flat[totals["cell"].to_numpy()] = totals["expected"].to_numpy()
     return updated
 
 
-def _topic_chances(terms: pa.ListArray, counts: np.ndarray) -> np.ndarray:
-    """For each text, the probability of each topic."""
-    smoothed = counts + _SMOOTHING
-    text, term = _mentions(terms)
-    evidence = _sum_by(text, np.log(smoothed[term] / smoothed.sum(axis=0)), len(terms))
-    evidence += np.log1p(counts.sum(axis=0))
-    chances = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-    return chances / chances.sum(axis=1, keepdims=True)
-
-
-def _mentions(terms: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
-
-
 def _sum_by(group: np.ndarray, rows: np.ndarray, groups: int) -> np.ndarray:
     sums = [np.bincount(group, column, groups) for column in rows.T]
     return np.stack(sums, axis=1, dtype=float)

@@ -23,7 +23,7 @@ def category_classifier(
     """Learn categories from the earlier stories and propose one for every story.
 
     Labelled stories from `train_before` on are held out as the `test` split. The model is saved
-    under the new `model_path`, or in scratch space, for `PipelineModel.load`.
+    under the new `model_path`, or in scratch space, as a Parquet table.
     """
     archive = read_input(spark, data_dir, "story_archive")
     split = (
@@ -36,9 +36,10 @@ def category_classifier(
             "uuid", split.alias("split"), "label", "text"
         )
     )
-    model = categories.train_category_model(stories.where(F.col("split") == "train"))
-    if model is not None:
-        model.save(model_path or scratch_path(spark, "category-model"))
+    model_path = model_path or scratch_path(spark, "category-model")
+    learned = categories.train_category_model(stories.where(F.col("split") == "train"))
+    learned.write.parquet(model_path)
+    model = spark.read.parquet(model_path)
     return categories.propose_categories(stories, model).drop("text")
 
 

@@ -5,91 +5,73 @@ itself says which words are names, by using them as keywords. So a story is desc
 of its whole text that are a keyword of at least two stories.
 """
 
-from dataclasses import dataclass
-
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirelake.functions.stories import extracted_date, story_text
 from wirelake.lake.scratch import materialize
-from wirelake.models.mixture import fit_mixture, likeliest_topics
-from wirelake.models.words import word_splitter
-from wirelake.operators.dedup import distinct_stories
+from wirelake.models.mixture import fit_mixture, likeliest_topics, slots_of
+from wirelake.models.words import distinct_words
+from wirelake.operators.dedup import distinct_stories, top_per_key
+from wirelake.operators.frames import union_all
 from wirelake.operators.joins import look_up
 
-# The model holds one weight per topic and name, and is sent to every task. This bounds its size.
-MAX_NAMES = 50_000
 TERMS_PER_TOPIC = 5
 # A flare needs this many times the usual mentions, and a log-likelihood ratio this high.
 MIN_FLARE_FACTOR = 3
 MIN_FLARE_EVIDENCE = 8
 
 
-@dataclass(frozen=True)
-class Mentions:
-    """The names in the stories. `stories` has `uuid`, `day` and `terms`: places in `names`."""
-
-    names: list[str]
-    frequencies: list[int]
-    stories: DataFrame
-
-
-def find_mentions(deliveries: DataFrame) -> Mentions:
-    """The names in each distinct story, as a compact stored table."""
+def find_mentions(deliveries: DataFrame) -> DataFrame:
+    """Each distinct story's `uuid`, `day`, `names` and their `slots`, as a compact stored table."""
     stories = materialize(distinct_stories(deliveries, "keywords", story_text()))
-    keywords = word_splitter("keywords", "words").transform(stories.where(F.isnotnull("keywords")))
-    common = (
-        keywords.select(F.explode(F.array_distinct("words")).alias("name"))
-        .groupBy("name")
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "name")
+    keywords = stories.select(F.explode(distinct_words("keywords")).alias("name"))
+    names = materialize(keywords.groupBy("name").count().where(F.col("count") > 1))
+    dated = stories.select("uuid", extracted_date().alias("day"), "text")
+    words = dated.select("uuid", "day", F.explode(distinct_words("text")).alias("name"))
+    return materialize(
+        union_all([words.join(names, "name", "left_semi"), dated.drop("text")])
+        .groupBy("uuid", "day")
+        .agg(F.sort_array(F.collect_list("name")).alias("names"))
+        .select("*", slots_of("names"))
     )
-    # A vocabulary cannot be empty, and no text has the empty word.
-    frequencies = dict(common.limit(MAX_NAMES).collect()) or {"": 1}
-    counter = CountVectorizerModel.from_vocabulary(list(frequencies), "words", "counts")
-    mentions = counter.transform(word_splitter("text", "words").transform(stories)).select(
-        "uuid", extracted_date().alias("day"), F.unwrap_udt("counts")["indices"].alias("terms")
-    )
-    return Mentions(list(frequencies), list(frequencies.values()), materialize(mentions))
 
 
-def assign_topics(mentions: Mentions, topics: int = 12, passes: int = 6) -> DataFrame:
+def assign_topics(mentions: DataFrame, topics: int = 12, tolerance: float = 0.005) -> DataFrame:
     """Each story's `topic`, the topic's leading names `topic_terms`, and the `topic_weight`.
 
     All three are null for a story that mentions no name.
     """
-    counts = fit_mixture(mentions.stories, mentions.frequencies, topics, passes)
-    leading = np.argsort(-counts.round(6), axis=0, kind="stable")[:TERMS_PER_TOPIC].T
-    labels = [", ".join(mentions.names[term] for term in terms) for terms in leading]
-    topic_terms = F.get(F.lit(labels), F.col("topic")).alias("topic_terms")
-    assigned = likeliest_topics(mentions.stories, counts)
-    return assigned.select("uuid", "topic", topic_terms, "topic_weight")
+    assigned = materialize(likeliest_topics(mentions, fit_mixture(mentions, topics, tolerance)))
+    uses = (
+        assigned.join(mentions, "uuid")
+        .select("topic", F.explode("names").alias("name"))
+        .groupBy("topic", "name")
+        .count()
+    )
+    leading = top_per_key(uses, ["topic"], [F.desc("count"), "name"], TERMS_PER_TOPIC, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "name")))["name"]
+    labels = leading.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_terms"))
+    labelled = assigned.join(F.broadcast(labels), "topic", "left")
+    return labelled.select("uuid", "topic", "topic_terms", "topic_weight")
 
 
-def assign_events(mentions: Mentions) -> DataFrame:
+def assign_events(mentions: DataFrame) -> DataFrame:
     """The stories that mention a name on a day when it flares up, with that name as their `event`.
 
     A name flares when it has far more than its usual share of a day's mentions, by a Poisson
     likelihood ratio. Of several flares in one story the strongest counts.
     """
-    mentioned = mentions.stories.select("uuid", "day", F.explode("terms").alias("term"))
-    daily = materialize(mentioned.groupBy("term", "day").count())
+    mentioned = mentions.select("uuid", "day", F.explode("names").alias("name"))
+    daily = materialize(mentioned.groupBy("name", "day").count())
     overall = daily.select(F.sum("count")).scalar()
     days = daily.groupBy("day").agg((F.sum("count") / overall).alias("day_share"))
     seen, usual = F.col("count"), F.col("usual")
     flares = materialize(
         look_up(daily, days, "day")
-        .withColumn("usual", F.sum(seen).over(Window.partitionBy("term")) * F.col("day_share"))
+        .withColumn("usual", F.sum(seen).over(Window.partitionBy("name")) * F.col("day_share"))
         .withColumn("evidence", seen * F.log(seen / usual) - seen + usual)
         .where((seen >= MIN_FLARE_FACTOR * usual) & (F.col("evidence") >= MIN_FLARE_EVIDENCE))
     )
-    strongest = (
-        mentioned.join(flares, ["term", "day"])
-        .groupBy("uuid")
-        .agg(F.max_by("term", F.struct("evidence", "term")).alias("term"))
-    )
-    namer = IndexToString(inputCol="term", outputCol="event", labels=mentions.names)
-    return namer.transform(strongest).drop("term")
+    strongest = F.max_by("name", F.struct("evidence", "name")).alias("event")
+    return mentioned.join(flares, ["name", "day"]).groupBy("uuid").agg(strongest)

@@ -16,9 +16,7 @@ from wirelake.lake.scratch import materialize
 from wirelake.operators.dedup import distinct_stories
 from wirelake.schemas import EDITION_KEY
 
-# The feed's size changes over the months, so days further back say nothing about next week.
-HISTORY_DAYS = 56
-# A day this long ago counts half as much as the latest one.
+# A day's weight halves with every such span that it lies further back.
 MEMORY_DAYS = 28
 
 
@@ -32,26 +30,33 @@ def new_stories_per_day(deliveries: DataFrame) -> DataFrame:
 def forecast_volume(daily: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """Each edition's `forecast` for `days` days, learned only from the days before `first_day`.
 
-    `actual_count` stands beside it, for days that have already happened.
+    `actual_count` stands beside it, for days that have already happened. Every earlier story
+    counts. A week in which no edition had any says nothing, since the feed was not being read.
     """
     daily = materialize(daily)
     is_past = F.col("day") < first_day
     past = daily.where(is_past)
-    recent = past.where(F.col("day") >= first_day - timedelta(HISTORY_DAYS))
-    since = F.coalesce(recent.select(F.min("day")).scalar(), F.lit(first_day))
+    weeks_back = F.ceil(F.datediff(F.lit(first_day), "day") / 7).cast("int")
+    week_start = F.date_sub(F.lit(first_day), 7 * weeks_back)
+    since, last_seen = (past.select(end("day")).scalar() for end in (F.min, F.max))
+    ahead = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
+    weeks = past.select(F.collect_set(week_start)).scalar()
+    covered = F.flatten(F.transform("weeks", lambda start: F.sequence(start, start + 6)))
     calendar = materialize(
-        past.select(*EDITION_KEY, since.alias("since"))
+        past.select(*EDITION_KEY)
         .distinct()
-        .withColumn("day", F.explode(F.sequence("since", F.lit(first_day + timedelta(days - 1)))))
+        .withColumn("weeks", weeks)
+        .select(*EDITION_KEY, F.explode(F.concat(covered, ahead)).alias("day"))
+        .where(F.col("day") >= since)
         .join(daily, [*EDITION_KEY, "day"], "left")
         .fillna(0, "stories")
         .withColumn("weekday", F.weekday("day"))
+        .withColumn("weight", F.pow(0.5, F.datediff(last_seen, "day") / MEMORY_DAYS))
     )
     history = calendar.where(is_past)
 
     def recent_mean(value: Column) -> Column:
-        weight = 1 / (F.datediff(F.lit(first_day), "day") + MEMORY_DAYS)
-        return F.sum(weight * value) / F.sum(weight)
+        return F.sum(F.col("weight") * value) / F.sum("weight")
 
     rhythm = history.groupBy("weekday").agg(recent_mean(F.col("stories")).alias("factor"))
     levels = (

@@ -1,8 +1,9 @@
 """Splitting text into words, the same way for every model."""
 
-from pyspark.ml.feature import RegexTokenizer
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def word_splitter(text: str, words: str) -> RegexTokenizer:
-    """Splits the column `text` into its lower-cased runs of letters and digits, in any script."""
-    return RegexTokenizer(inputCol=text, outputCol=words, pattern=r"(?U)\w+", gaps=False)
+def distinct_words(text: str) -> Column:
+    """The distinct lower-cased runs of letters and digits, in any script, of the column `text`."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0))
