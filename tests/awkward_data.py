@@ -179,6 +179,16 @@ class _Maker:
             for key, limit in limits.items()
         ]
 
+    def page_attempts(self) -> list[dict]:
+        rows = []
+        for endpoint, make_record in (("top_stories", self._story), ("sources", self._source)) * 40:
+            extraction = {**self._request(0, ["04-14", "04-15", "04-16"]), "query_limit": 8}
+            for page in self.pick([[1], [1, 1], [1, 2], [1, 1, 2, 2, 2], [1, 3], [2], [0, 2]]):
+                request = {"response_id": len(rows), "requested_at": self._time(["04-17"])}
+                place = {"origin_endpoint": endpoint, "page": page}
+                rows.append({**extraction, **request, **place, **self._answer(make_record)})
+        return rows
+
     def _time(self, days: list[str]) -> datetime:
         seconds = self.pick([0, 0, -1e-6, 1e-6, 1800, 3600, 3600.000001, 5400.000002])
         return at(f"2025-{self.pick(days)}") + timedelta(seconds=seconds)

@@ -8,6 +8,7 @@ from tests.builders import answer, response_rows, story, write_rows
 from tests.comparison import plain_rows
 from wirelake.cli import main
 from wirelake.errors import RunStopped
+from wirelake.operators.enrich import UNKNOWN_SOURCE
 from wirelake.plans.gold import read_gold
 from wirelake.schemas import SOURCE_RESPONSE, STORY_RESPONSE
 
@@ -15,7 +16,8 @@ from wirelake.schemas import SOURCE_RESPONSE, STORY_RESPONSE
 @pytest.fixture
 def landed(tmp_path) -> str:
     folder = tmp_path / "landed"
-    stories = response_rows(answer(story("a"), story("b")), answer(story("c"), query_locale="gb"))
+    extended = story("c", word_count=7)
+    stories = response_rows(answer(story("a"), story("b")), answer(extended, query_locale="gb"))
     write_rows(folder / "story_responses.parquet" / "0.parquet", STORY_RESPONSE, stories)
     sources = response_rows(answer({"domain": "a.test", "locale": "us", "language": "en"}))
     write_rows(folder / "source_responses.parquet", SOURCE_RESPONSE, sources)
@@ -39,9 +41,16 @@ def test_a_stopped_daily_load_is_finished_by_the_same_command(lake, landed):
     assert plain_rows(read_gold(lake)) == [("a.test", 3)]
 
 
-def test_ingest_streams_a_landing_folder(lake, landed):
+def test_an_ingested_folder_keeps_every_key_and_is_built_up_without_a_feed(lake, landed, capsys):
     main(["ingest", f"{landed}/story_responses.parquet", "--lake", lake.root])
-    assert lake.bronze_stories.read().count() == 3
+    extra_keys = dict(plain_rows(lake.bronze_stories.read().select("uuid", "extra_keys")))
+    assert extra_keys == {"a": None, "b": None, "c": '{"word_count":"7"}'}
+
+    for command in ("compact", "silver", "gold"):
+        main([command, "--lake", lake.root])
+    assert plain_rows(read_gold(lake)) == [(UNKNOWN_SOURCE, 3)]
+    main(["query", "unmatched_domains", lake.root])
+    assert re.search(r"a\.test\| +3\|", capsys.readouterr().out)
 
 
 def test_a_query_reads_a_table_that_is_a_folder_and_writes_its_result(spark, landed, tmp_path):

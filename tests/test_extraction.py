@@ -8,10 +8,13 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 import requests
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from wirelake.cli import main
+from wirelake.errors import IncompleteExtraction
+from wirelake.plans.catalogue import read_catalogue
 from wirelake.plans.extraction import extract_feed
 from wirelake.plans.runs import RunSummary, run_full_refresh
 from wirelake.schemas import EDITION
@@ -24,7 +27,10 @@ TOKEN = "made-up-token"
 
 
 class ScriptedTransport(requests.adapters.BaseAdapter):
-    """Three pages for `us`, always the same for `ie`, an error for `gb`, and otherwise silence."""
+    """Three pages for `us`, always the same for `ie`, an error for `gb`, and otherwise silence.
+
+    `ca` has twenty full pages, of which 3 to 8 fail while there is a file `outage` beside the log.
+    """
 
     def __init__(self, request_log: str) -> None:
         self.request_log = request_log
@@ -38,6 +44,11 @@ class ScriptedTransport(requests.adapters.BaseAdapter):
             page = query["page"]
             record = {"uuid": page, "url": f"//ñ{page}.test", "domain": f"ñ{page}.test"}
             response.status_code, body = 200, {"data": [record] if int(page) <= 3 else []}
+        elif query["locale"] == "ca":
+            page, size = int(query["page"]), int(query["limit"])
+            records = [{"uuid": f"{page:02d}-{n:02d}"} for n in range(size) if page <= 20]
+            is_down = 3 <= page <= 8 and Path(self.request_log).with_name("outage").exists()
+            response.status_code, body = 503 if is_down else 200, {"data": records}
         elif query["locale"] == "ie":
             response.status_code, body = 200, {"data": [{"uuid": "same"}]}
         elif query["locale"] == "gb":
@@ -77,7 +88,6 @@ def service(tmp_path, monkeypatch) -> ScriptedService:
         token_parameter="api_token",
         attempts=2,
         pause_seconds=0,
-        max_failed_pages=2,
         request_log=str(tmp_path / "requests.log"),
     )
 
@@ -99,7 +109,7 @@ def test_stories_stop_at_the_limit_and_the_catalogue_at_its_end(spark, lake, ser
 
 
 def test_a_batch_lands_once_and_ids_never_repeat(spark, lake, service):
-    wanted = editions(spark, us=None, gb=None)
+    wanted = editions(spark, us=None, ca=None)
     extract_feed(lake, wanted, service, "monday", limited=False)
     asked = service.requests_made()
     assert len(asked) == lake.landed_stories.read().count() + lake.landed_sources.read().count()
@@ -109,13 +119,14 @@ def test_a_batch_lands_once_and_ids_never_repeat(spark, lake, service):
 
     extract_feed(lake.next_run(), wanted, service, "tuesday")
     ids = [row.response_id for row in lake.landed_stories.read().collect()]
-    assert len(ids) == len(set(ids)) == 11
+    assert len(ids) == len(set(ids)) == 5 + 22 + 2
 
 
 def test_failures_land_without_the_token(spark, lake, service):
-    stories, _ = extract_feed(lake, editions(spark, gb=3, nz=3), service)
+    with pytest.raises(IncompleteExtraction, match="top_stories of gb-en, top_stories of nz-en"):
+        extract_feed(lake, editions(spark, gb=3, nz=3), service)
     assert_same_rows(
-        stories.select("query_locale", "http_status", "body"),
+        lake.landed_stories.read().select("query_locale", "http_status", "body"),
         [("gb", 401, '{"error": "[token] is not accepted"}'), ("nz", None, None)],
     )
     assert all(f"api_token={TOKEN} Bearer {TOKEN}" in line for line in service.requests_made())
@@ -126,12 +137,12 @@ def test_failures_land_without_the_token(spark, lake, service):
 @pytest.mark.parametrize(("locale", "requests_per_page"), [("gb", 1), ("nz", 2)])
 def test_only_passing_faults_are_retried(service, locale, requests_per_page):
     pages = list(service.pages("sources", {"locale": locale}, range(1, 100)))
-    assert [number for number, _, _ in pages] == [1, 2]
-    assert len(service.requests_made()) == 2 * requests_per_page
+    assert [page.page for page in pages] == [1, 2, 3]
+    assert len(service.requests_made()) == 3 * requests_per_page
 
 
 def test_a_service_that_ignores_the_page_is_not_asked_for_ever(service):
-    assert len(list(service.pages("sources", {"locale": "ie"}, range(1, 100)))) == 3
+    assert len(list(service.pages("sources", {"locale": "ie"}, range(1, 100)))) == 4
 
 
 def test_the_command_line_asks_for_the_story_limit_in_one_request(lake, service, monkeypatch):
@@ -143,10 +154,29 @@ def test_the_command_line_asks_for_the_story_limit_in_one_request(lake, service,
     assert lake.silver.read().count() == 1
 
 
-def test_the_command_line_fetches_every_configured_edition(lake, service, monkeypatch, tmp_path):
+def test_an_outage_keeps_the_stored_tables_and_a_rerun_fetches_only_what_is_missing(
+    lake, service, monkeypatch, tmp_path
+):
     monkeypatch.setattr("wirelake.cli.FeedService", lambda *_, **__: service)
     monkeypatch.setenv("API_BASE_URL", service.base_url)
-    editions(lake.spark, us=3, gb=3).write.parquet(str(tmp_path / "feed_editions.parquet"))
-    main(["daily", "monday", "--lake", lake.root, "--editions", str(tmp_path)])
-    assert_same_rows(lake.bronze_stories.read().select("query_locale"), [("us",)])
-    assert_same_rows(lake.rejected_stories.read().select("query_locale"), [("gb",)])
+    editions(lake.spark, us=3, ca=250).write.parquet(str(tmp_path / "feed_editions.parquet"))
+    refresh = ["refresh", "--lake", lake.root, "--editions", str(tmp_path), "--batch"]
+
+    def assert_lake_is_whole():
+        stories = lake.bronze_stories.read().groupBy("query_locale", "extracted_at")
+        loaded = stories.agg(F.count("*"), F.max("uuid")).drop("extracted_at")
+        assert_same_rows(loaded, [("us", 1, "1"), ("ca", 250, "03-49")])
+        assert read_catalogue(lake).count() == 3 + 2000
+
+    main([*refresh, "monday"])
+    (tmp_path / "outage").touch()
+    with pytest.raises(IncompleteExtraction, match="sources of ca-en"):
+        main([*refresh, "tuesday"])
+    assert_lake_is_whole()
+
+    (tmp_path / "outage").unlink()
+    asked = len(service.requests_made())
+    main([*refresh, "tuesday"])
+    assert_lake_is_whole()
+    again = "\n".join(service.requests_made()[asked:])
+    assert not any(landed in again for landed in ("locale=us", "page=1&", "page=2&"))

@@ -6,7 +6,7 @@ from pyspark import TaskContext
 
 from tests.builders import audit_trail, configured, data_files, deliveries, failing_on, story
 from tests.comparison import assert_same_rows
-from wirelake.errors import SchemaError, TableStateError
+from wirelake.errors import SchemaError, TableStateError, VerificationError
 from wirelake.lake import AppendTable, Lake, Table, VersionedTable
 from wirelake.lake.scratch import materialize, materialized_briefly, shared_folder
 from wirelake.operators.enrich import with_publication_day
@@ -50,21 +50,64 @@ def test_overwriting_days_touches_no_others(lake, dated):
     assert uuids(table.read()) == "ay"
     assert uuids(lake.spark.read.parquet(table.location)) == "ay"
     assert first_day <= data_files(table.location)
+    assert len([path for path in Path(table.location).iterdir() if path.is_dir()]) == 2
+
+
+def test_a_day_of_an_earlier_run_is_emptied_and_not_removed(lake, dated):
+    Table(lake, "silver/stories", BY_DAY).overwrite(dated(a=1, b=2))
+    table = Table(lake.next_run(), "silver/stories", BY_DAY)
+    table.overwrite_days(dated(), [date(2025, 3, 2)])
+    assert uuids(lake.spark.read.parquet(table.location)) == "a"
+    assert Path(table.location, "published_date=2025-03-02").exists()
 
 
 @pytest.mark.parametrize("kind", [Table, AppendTable])
-def test_a_failed_overwrite_is_not_read_as_complete(lake, dated, kind):
+def test_a_failed_overwrite_leaves_the_earlier_rows_readable(lake, dated, kind):
     table = kind(lake, "silver/stories", BY_DAY)
     table.overwrite(dated(a=1))
     with pytest.raises(Exception, match="planned failure"):
         table.overwrite(failing_on(dated(b=1, c=2), "c"))
-    with pytest.raises(TableStateError, match="half-written"):
-        kind(lake.next_run(), table.path).read()
+    assert uuids(kind(lake.next_run(), table.path).read()) == "a"
     table.overwrite(dated(b=1))
     assert uuids(table.read()) == "b"
     assert len(audit_trail(lake)) == 2
 
 
+def test_a_table_that_stopped_amid_its_files_is_not_read_as_complete(lake, dated, monkeypatch):
+    table = Table(lake, "silver/stories", BY_DAY)
+    table.overwrite(dated(a=1))
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(Table, "_save", None)
+        table.overwrite(dated(b=1))
+    with pytest.raises(TableStateError, match="half-written"):
+        Table(lake.next_run(), table.path).read()
+
+
+def test_a_fresh_start_has_its_own_schema_and_lists_what_earlier_runs_left(spark, lake):
+    AppendTable(lake, "bronze/stories").append(spark.sql("SELECT 1 AS size, 1 AS old"), "monday")
+    table = AppendTable(lake.next_run(), "bronze/stories")
+    table.overwrite(spark.sql("SELECT 'big' AS size"))
+    assert_same_rows(table.read(), [("big",)])
+    table.append(spark.sql("SELECT 2 AS new"), "monday")
+    assert_same_rows(table.read(), [("big", None), (None, 2)])
+    (left,) = table.superseded_folders()
+    assert left.endswith("00000001-monday") and data_files(left)
+
+
+def test_a_note_that_was_cut_off_is_read_from_its_spare(lake, dated):
+    Table(lake, "gold/counts").overwrite(dated(a=1))
+    lake.files.write_text(f"{lake.root}/gold/_counts.json", '{"schema": ')
+    assert uuids(Table(lake, "gold/counts").read()) == "a"
+
+
+def test_a_rewrite_that_would_change_rows_does_not_count(lake, dated):
+    table = AppendTable(lake, "bronze/stories", BY_DAY)
+    table.append(dated(a=1, b=1))
+    with pytest.raises(VerificationError):
+        table.rewrite_days([date(2025, 3, 1)], lambda rows: rows.replace("a", "c"))
+    assert uuids(table.read()) == "ab"
+
+
 def test_failed_days_must_be_written_again_before_others(lake, dated):
     table = Table(lake, "silver/stories", BY_DAY)
     table.overwrite(dated(a=1, b=2))
@@ -103,7 +146,7 @@ def test_tables_stay_inside_the_lake(lake, path):
         Table(lake, path)
 
 
-def test_a_named_batch_is_appended_once_and_an_unnamed_one_each_time(lake, dated):
+def test_a_named_batch_is_appended_once_and_an_unnamed_one_each_time(lake, dated, caplog):
     table = AppendTable(lake, "bronze/stories", BY_DAY)
     for _ in range(2):
         table.append(dated(a=1, b=None), "monday")
@@ -112,6 +155,7 @@ def test_a_named_batch_is_appended_once_and_an_unnamed_one_each_time(lake, dated
     assert uuids(table.read()) == "abcc"
     assert uuids(table.read(before=table.batches()[-1])) == "abc"
     assert [rows for _, _, rows in audit_trail(lake)] == [2, 1, 1]
+    assert "holds batch monday already" in caplog.text
 
 
 def test_a_batch_without_its_receipt_is_invisible_and_can_be_repeated(lake, dated):

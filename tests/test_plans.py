@@ -12,6 +12,8 @@ from tests.builders import (
     data_files,
     deliveries,
     failing_on,
+    frame,
+    response_rows,
     responses,
     spoil_files,
     story,
@@ -21,9 +23,12 @@ from wirelake.errors import RunStopped, SchemaError, TableStateError, Verificati
 from wirelake.lake import AppendTable, VersionedTable
 from wirelake.operators.enrich import UNKNOWN_SOURCE, Enrichment, with_publication_day
 from wirelake.plans import bronze, merges, runs, silver
+from wirelake.plans.attempts import load_complete_extractions
 from wirelake.plans.catalogue import read_catalogue, sources_in_category, store_catalogue
+from wirelake.plans.compaction import compact_days, files_per_day
 from wirelake.plans.gold import RunningCounts, read_gold, rebuild_gold
 from wirelake.plans.quarantine import quarantine, validate_stories
+from wirelake.schemas import PAGE_ATTEMPT
 
 OUTAGE = {"http_status": 503, "body": "Back soon"}
 
@@ -53,7 +58,7 @@ def test_a_full_refresh_can_be_repeated_without_changing_a_row(lake, two_stories
     rejected = lake.rejected_stories.read().select("outcome", "body")
     assert_same_rows(rejected, [("request_failed", "Back soon")])
     writes = lake.audit.read().groupBy("run_id").count()
-    assert_same_rows(writes, [(lake.audit.run_id, 5), (again.audit.run_id, 4)])
+    assert_same_rows(writes, [(lake.audit.run_id, 6), (again.audit.run_id, 5)])
 
     with pytest.raises(VerificationError, match="gold"), runs.leaving_rows_unchanged(lake):
         lake.gold.overwrite(lake.spark.sql("SELECT 'other' AS source_name, 1L AS story_count"))
@@ -114,6 +119,53 @@ def test_a_daily_load_survives_a_stop_and_a_failure(spark, lake):
     ]
 
 
+def test_a_daily_load_equals_a_rebuild_however_the_catalogue_changes(spark, lake):
+    domains = ["same", "added", "moved", "removed", "doubled"]
+    stored = [story(name, f"{name}.test", day) for day, name in enumerate(domains, 1)]
+    not_first = story("same", "moved.test", day=1)
+    listed = ["same.test", "moved.test", "removed.test", "doubled.test"]
+    bronze.import_bronze(lake, deliveries(spark, *stored, not_first), catalogue(spark, *listed))
+    silver.rebuild_silver(lake, read_catalogue(lake))
+    first_day = {name for name in data_files(lake.silver.location) if "03-01" in name}
+
+    owners = [("s", "same"), ("a", "added"), ("x", "moved"), ("d", "doubled"), ("d", "doubled")]
+    reload = answer(*[{"source_id": owner, "domain": f"{name}.test"} for owner, name in owners])
+    landed = responses(spark, answer(story("new", "added.test", day=9), story("same", day=8)))
+    options = {"source_responses": responses(spark, reload), "only_new": True}
+    runs.run_daily_load(lake.next_run(), landed, "tuesday", **options)
+
+    counts = {"same.test": 1, "added.test": 2, "moved.test": 1, "doubled.test": 2}
+    assert dict(plain_rows(read_gold(lake))) == {**counts, UNKNOWN_SOURCE: 1}
+    assert first_day <= data_files(lake.silver.location)
+    with runs.leaving_rows_unchanged(lake):
+        runs.run_daily_load(lake.next_run(), landed, "wednesday", **options)
+        silver.rebuild_silver(lake, read_catalogue(lake))
+        rebuild_gold(lake)
+
+
+def test_a_refresh_undoes_a_backfill_with_another_catalogue(spark, lake):
+    bronze.import_stories(lake, deliveries(spark, story("a", day=1), story("b", "b.test", day=2)))
+    silver.rebuild_silver(lake, catalogue(spark, "a.test"))
+    silver.backfill_silver(lake, catalogue(spark), march(1), march(1))
+    assert silver.refresh_silver(lake, catalogue(spark, "a.test")) == {march(1)}
+    assert lake.silver.read().where("source_name = 'a.test'").count() == 1
+
+
+@pytest.mark.parametrize(
+    "load", [bronze.reload_stories, bronze.reload_sources, bronze.append_new_stories]
+)
+def test_a_load_passes_over_the_bodies_once(spark, lake, two_stories, load):
+    bodies_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            bodies_read.add(batch.num_rows)
+            yield batch
+
+    assert load(lake, two_stories.mapInArrow(counting, two_stories.schema)) == 2
+    assert bodies_read.value == 2
+
+
 def test_a_late_record_moves_its_story_and_can_empty_a_day(spark, lake):
     sources = catalogue(spark, "a.test")
     stored = [story("tie", day=1), story("moves", day=2), story("stays", day=3), story(None, day=4)]
@@ -133,6 +185,7 @@ def test_a_late_record_moves_its_story_and_can_empty_a_day(spark, lake):
         [("tie", march(1)), ("moves", march(3)), ("stays", march(3)), (None, None)],
     )
     assert first_day <= data_files(lake.silver.location)
+    assert not Path(lake.silver.location, "published_date=2025-03-02").exists()
     assert silver.refresh_silver(lake, sources) == set()
 
 
@@ -193,6 +246,75 @@ def test_loading_the_same_responses_again_appends_nothing(spark, lake):
     assert len(audit_trail(lake)) == 2
 
 
+def test_an_extraction_is_loaded_once_when_a_late_retry_completes_it(spark, lake):
+    def attempts(*answers):
+        usual = dict(origin_endpoint="top_stories", query_limit=2, requested_at=at("2025-03-11"))
+        return frame(spark, PAGE_ATTEMPT, response_rows(*[usual | row for row in answers]))
+
+    cut = attempts(OUTAGE, answer(story("c"), page=2), answer(story("too late"), page=2))
+    retry = attempts(answer(story("a"), story("b"), response_id=7))
+    load_complete_extractions(lake, cut)
+    assert lake.bronze_stories.read().isEmpty()
+
+    for landed in (retry, retry, cut):
+        load_complete_extractions(lake.next_run(), landed)
+    assert_same_rows(lake.bronze_stories.read().select("uuid"), [("a",), ("b",), ("c",)])
+    assert_same_rows(lake.cut_extractions.read().select("reason"), [("page_not_delivered",)])
+    assert lake.rejected_stories.read().count() == 1
+
+
+def test_only_a_later_complete_reload_replaces_the_sources_of_an_edition(spark, lake):
+    def reload(day, *names):
+        sent = answer(*[{"source_id": name} for name in names], origin_endpoint="sources")
+        when = dict.fromkeys(["extracted_at", "requested_at"], at(f"2025-03-{day}"))
+        rows = response_rows({**sent, **when, "query_limit": 2, "response_id": day})
+        load_complete_extractions(lake.next_run(), frame(spark, PAGE_ATTEMPT, rows))
+        return sorted(row.source_id for row in read_catalogue(lake).collect())
+
+    editions = [{"source_id": name, "locale": name, "language": "en"} for name in ("us", "gb")]
+    store_catalogue(lake, catalogue(spark, *editions))
+    assert reload(20, "new") == ["gb", "new"]
+    assert reload(21, "cut", "off") == reload(22) == reload(19, "older") == ["gb", "new"]
+
+
+def test_compaction_changes_files_and_nothing_that_readers_see(spark, lake):
+    table, sources = lake.bronze_stories, catalogue(spark, "a.test")
+
+    def load(batch, *days):
+        stories = [story(f"{batch}{day}", day=day) for day in days]
+        bronze.append_stories(lake, responses(spark, answer(*stories)), batch)
+
+    load("monday", 1, 2, None)
+    silver.rebuild_silver(lake, sources)
+    load("tuesday", 2, None, None)
+    rows = plain_rows(table.read())
+    first_day = {name for name in data_files(table.location) if "03-01" in name}
+
+    assert compact_days(table) == {march(2), None}
+    assert compact_days(table) == set()
+    assert first_day <= data_files(table.location) and len(data_files(table.location)) == 3
+    assert_same_rows(table.read(), rows)
+    assert table.read_batch("monday").count() == table.read(before="tuesday").count() == 3
+    assert silver.refresh_silver(lake, sources) == {march(2), None}
+
+    load("tuesday", 2)
+    load("wednesday", 2)
+    later = lake.next_run().bronze_stories
+    assert compact_days(later) == {march(2)}
+    assert later.read().count() == 7 and len(later.superseded_folders()) == 2
+    assert [rows for _, mode, rows in audit_trail(lake) if mode == "compact"] == [5, 3]
+
+
+def test_a_large_day_is_compacted_to_several_files_of_the_target_size(spark, lake):
+    table = AppendTable(lake, "bronze/digests", ["day"])
+    for start in range(0, 8000, 1000):
+        numbers = spark.range(start, start + 1000)
+        table.append(numbers.selectExpr("md5(string(id)) AS digest", "DATE '2025-01-01' AS day"))
+    compact_days(table, target_bytes=100_000)
+    assert_same_rows(files_per_day(table).select("day", "files"), [(date(2025, 1, 1), 3)])
+    assert table.read().distinct().count() == 8000
+
+
 def test_a_date_range_opens_no_files_of_other_days(spark, lake):
     stories = [story(str(day), day=day) for day in (9, 10, 12, None)]
     bronze.import_stories(lake, deliveries(spark, *stories))

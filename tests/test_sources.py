@@ -5,10 +5,10 @@ import pytest
 
 from tests.builders import answer, at, executed_plan, responses, story
 from tests.comparison import assert_same_rows, plain_rows, sample_dir
-from wirelake.errors import SchemaError
+from wirelake.lake.scratch import materialize
 from wirelake.schemas import INT, STORY, TEXT, columns
 from wirelake.settings import NO_LIMIT, FeedSettings
-from wirelake.sources.discovery import discover_record, sent_values
+from wirelake.sources.discovery import discover_record, sent_values, stored_keys
 from wirelake.sources.feed import scan_edition, source_records, story_records
 from wirelake.sources.inputs import read_input
 from wirelake.sources.responses import (
@@ -149,13 +149,24 @@ def test_undeclared_keys_get_a_type_that_loses_nothing(spark):
     record = discover_record(landed, columns(uuid=TEXT))
     assert record.simpleString() == (
         "struct<uuid:string,Unset:string,a.count:bigint,flag:boolean,geo:string,mixed:string,"
-        "ratio:double>"
+        "ratio:double,extra_keys:string>"
     )
     rows = plain_rows(story_records(landed, FeedSettings(story_record=record)))
     assert rows[0][:7] == ("1", None, 5, True, '{"x":[1]}', "5", 1.0)
     assert discover_record(landed, STORY, columns(ratio=TEXT))["ratio"].dataType == TEXT
-    with pytest.raises(SchemaError, match="more than 3"):
-        discover_record(landed, STORY, max_keys=3)
+    assert rows[2][7] == '{"UUID":"x","page":"9","source_name":"x","":"1"}'
+
+
+def test_keys_beyond_the_column_limit_are_kept_and_reported_too(spark):
+    sent = {**{f"key{n:03d}": n for n in range(501)}, "position": 1, "Title": "x", "extra_keys": 2}
+    landed = responses(spark, answer(sent, {"key500": None}))
+    record = discover_record(landed, STORY)
+    stories = materialize(story_records(landed, FeedSettings(story_record=record)))
+    report = stored_keys(stories, record)
+    filled = {row.column_name: row.has_column for row in report.collect() if row.filled_rows == 1}
+    assert filled.keys() == sent.keys()
+    without_column = {name for name, has_column in filled.items() if not has_column}
+    assert without_column == {"key499", "position", "Title", "extra_keys"}
 
 
 def test_a_plain_string_is_a_list_of_one_category(spark):

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_matches_statement, sample_dir
+from tests.comparison import assert_matches_statement, assert_same_rows, sample_dir, select
 from wirelake.registry import named_queries
 from wirelake.statements import statement_of
 
@@ -39,3 +39,11 @@ def test_query_matches_its_statement(comparisons, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_query_without_a_statement_gives_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_compaction_keeps_every_row_and_leaves_a_small_day_one_file(spark, awkward_dir):
+    days = QUERIES["bronze_compaction"](spark, awkward_dir)
+    counts = "count(*), count(DISTINCT uuid), count(DISTINCT extracted_date)"
+    expected = select(awkward_dir, f"SELECT published_date, {counts}, 1 FROM archived GROUP BY 1")
+    assert_same_rows(days.drop("files_before", "bytes_after"), expected)
+    assert days.where("files_before < batch_count OR bytes_after <= 0").isEmpty()

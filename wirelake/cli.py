@@ -12,12 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wirelake.lake import Lake
-from wirelake.plans.bronze import reload_sources
+from wirelake.plans.attempts import load_complete_extractions
 from wirelake.plans.catalogue import read_catalogue
+from wirelake.plans.compaction import TARGET_FILE_BYTES, compact_days
 from wirelake.plans.extraction import extract_feed
 from wirelake.plans.gold import rebuild_gold
 from wirelake.plans.runs import Stage, run_daily_load, run_full_refresh
-from wirelake.plans.silver import backfill_silver
+from wirelake.plans.silver import backfill_silver, rebuild_silver, refresh_silver
 from wirelake.registry import named_queries
 from wirelake.schemas import STORY_RESPONSE
 from wirelake.session import build_session
@@ -42,16 +43,48 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def refresh(options: argparse.Namespace) -> None:
     """Replace bronze from the feed, rebuild silver and gold, and print the four row counts."""
     lake = _lake(options)
-    summary = run_full_refresh(lake, *_feed(lake, options))
+    summary = run_full_refresh(lake, *_feed(lake, options, appending=False))
     print(json.dumps({"lake": lake.root, "run_id": lake.audit.run_id, **asdict(summary)}))
 
 
 def daily(options: argparse.Namespace) -> None:
     """Reload the catalogue, append a batch of stories, and update silver and gold. Restartable."""
     lake = _lake(options)
-    stories, sources, settings = _feed(lake, options, options.batch)
-    reload_sources(lake, sources, settings)
-    run_daily_load(lake, stories, options.batch, settings, stop_after=options.stop_after)
+    stories, sources, settings = _feed(lake, options, appending=True)
+    run_daily_load(
+        lake,
+        stories,
+        options.batch,
+        settings,
+        source_responses=sources,
+        only_new=options.only_new,
+        stop_after=options.stop_after,
+    )
+
+
+def attempts(options: argparse.Namespace) -> None:
+    """Load the extractions that a folder's page_attempts complete into bronze."""
+    lake = _lake(options)
+    load_complete_extractions(lake, read_input(lake.spark, options.data_dir, "page_attempts"))
+
+
+def silver(options: argparse.Namespace) -> None:
+    """Bring silver up to date with the stored bronze tables, without asking the feed."""
+    lake = _lake(options)
+    build = rebuild_silver if options.rebuild else refresh_silver
+    build(lake, read_catalogue(lake))
+
+
+def gold(options: argparse.Namespace) -> None:
+    """Rebuild gold from the stored silver table."""
+    rebuild_gold(_lake(options))
+
+
+def compact(options: argparse.Namespace) -> None:
+    """Merge the small files of bronze, and print the folders that are no longer read."""
+    table = _lake(options).bronze_stories
+    compact_days(table, options.target_bytes)
+    print(*table.superseded_folders(), sep="\n")
 
 
 def backfill(options: argparse.Namespace) -> None:
@@ -69,7 +102,7 @@ def ingest(options: argparse.Namespace) -> None:
 
 
 def query(options: argparse.Namespace) -> None:
-    """Run a named query on a folder of input tables."""
+    """Run a named query on a folder of input tables, or on a lake."""
     result = named_queries()[options.name](_session(), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
@@ -100,12 +133,16 @@ def _parser() -> argparse.ArgumentParser:
         default=os.environ.get("API_BASE_URL"),
         help="the service's address (default: $API_BASE_URL); executors read $API_TOKEN",
     )
-    feed.add_argument("--token-parameter", help="also send the token as this query parameter")
+    feed.add_argument(
+        "--token-parameter",
+        default=os.environ.get("API_TOKEN_PARAMETER"),
+        help="also send the token as this query parameter (default: $API_TOKEN_PARAMETER)",
+    )
     feed.add_argument("--locale", help="default: $DEFAULT_COUNTRY, else us")
     feed.add_argument("--language", help="default: $DEFAULT_LANGUAGE, else en")
     feed.add_argument("--limit", type=int, help="0 for none (default: $DEFAULT_LIMIT, else 3)")
     feed.add_argument("--whole-feed", action="store_true", help="take every landed record")
-    feed.add_argument("--all-keys", action="store_true", help="also keep undeclared keys")
+    feed.add_argument("--all-keys", action="store_true", help="give undeclared keys columns too")
 
     parser = argparse.ArgumentParser(prog="wirelake", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -116,12 +153,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(refresh, feed)
+    command = add(refresh, feed)
+    command.add_argument("--batch", help="a name for this extraction; reuse it to resume")
 
     command = add(daily, feed)
     command.add_argument("batch", help="a name for this load, such as its date; reuse it to resume")
+    command.add_argument("--only-new", action="store_true", help="skip stories that bronze has")
     command.add_argument("--stop-after", type=Stage, choices=list(Stage))
 
+    add(attempts, lake).add_argument("data_dir")
+    add(silver, lake).add_argument("--rebuild", action="store_true", help="replace every day")
+    add(gold, lake)
+    add(compact, lake).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+
     command = add(backfill, lake)
     command.add_argument("first_day", type=date.fromisoformat)
     command.add_argument("last_day", type=date.fromisoformat)
@@ -150,7 +194,7 @@ def _lake(options: argparse.Namespace) -> Lake:
 
 
 def _feed(
-    lake: Lake, options: argparse.Namespace, batch: str | None = None
+    lake: Lake, options: argparse.Namespace, *, appending: bool
 ) -> tuple[DataFrame, DataFrame, FeedSettings]:
     """The story responses, source responses and settings that the options ask for."""
     settings = WHOLE_FEED
@@ -161,11 +205,10 @@ def _feed(
         stories = read_input(lake.spark, options.landed, "story_responses")
         sources = read_input(lake.spark, options.landed, "source_responses")
     else:
-        stories, sources = _extract(lake, options, settings, batch)
+        stories, sources = _extract(lake, options, settings, options.batch)
 
     if options.all_keys:
-        appending = batch is not None and lake.bronze_stories.exists()
-        stored = lake.bronze_stories.schema() if appending else ()
+        stored = lake.bronze_stories.schema() if appending and lake.bronze_stories.exists() else ()
         settings = replace(
             settings,
             story_record=discover_record(stories, settings.story_record, stored),

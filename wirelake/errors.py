@@ -17,5 +17,9 @@ class VerificationError(WirelakeError):
     """A job checked its own output, and the figures do not agree."""
 
 
+class IncompleteExtraction(WirelakeError):
+    """The feed did not deliver every page. Repeating the batch asks for the missing ones."""
+
+
 class RunStopped(WirelakeError):
     """A run ended before its last stage. Starting it again with the same input finishes it."""

@@ -3,7 +3,7 @@
 Plain files have no transactions, so each kind of table is written in the way that is safe for it:
 
 * `Table` is replaced in place, wholly or by day. It suits what can be rebuilt.
-* `AppendTable` gains one folder per batch and never changes an earlier one.
+* `AppendTable` gains one folder per batch, also for a reload or a compaction.
 * `VersionedTable` gains one folder per merge, which supersedes the days that it holds.
 
 One application at a time may write to a table.

@@ -70,8 +70,12 @@ class AuditLog:
             self._files.publish_text(path, record.to_json())
             logger.info("%s of %d rows to %s", record.mode, record.row_count, record.path)
 
+    def exists(self) -> bool:
+        """Whether any run has left a record."""
+        return self._files.exists(self._folder)
+
     def read(self) -> DataFrame:
         """The records of all runs."""
-        if not self._files.exists(self._folder):
+        if not self.exists():
             return empty_frame(self._spark, AUDIT_RECORD)
         return self._spark.read.schema(AUDIT_RECORD).json(self._folder)

@@ -3,35 +3,39 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from threading import Lock
+from threading import RLock
 from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wirelake.errors import VerificationError
 from wirelake.lake.audit import WriteRecord
 from wirelake.lake.evolution import widen
-from wirelake.lake.stored import (
-    SAFE_NAME,
-    WHOLE_TABLE,
-    StoredTable,
-    TableNote,
-    day_folder,
-    folder_day,
-)
+from wirelake.lake.stored import SAFE_NAME, StoredTable, TableNote, day_folder, folder_day
+from wirelake.operators.frames import fingerprint
 from wirelake.schemas import TEXT, columns
 
 if TYPE_CHECKING:
     from wirelake.lake.layout import Lake
 
+logger = logging.getLogger(__name__)
+
 # The partition column that names a row's batch. Its values sort in the order of writing.
 BATCH = "lake_batch"
+# In rewritten days, the column that keeps the `BATCH` with which a row first came.
+FIRST_BATCH = "lake_first_batch"
 
 _RECEIPT = "_receipt.json"
+# The schema of a batch that starts the table afresh. Earlier batches count no longer.
+_BASE_SCHEMA = "_base.json"
+# Starts the name of a batch that supersedes its days in all earlier ones, and no other name.
+_REWRITE = "_rewrite-"
 
 Days = Collection[date | None]
 
@@ -45,30 +49,37 @@ class _BatchedTable(StoredTable):
 
     def __init__(self, lake: Lake, path: str, partition_by: Sequence[str] = ()) -> None:
         super().__init__(lake, path, partition_by)
-        self._lock = Lock()
+        self._lock = RLock()
         # A completed batch never changes, so what its folder holds is listed only once.
         self._contents: dict[str, list[str]] = {}
 
     def batches(self) -> list[str]:
         """The names of the completed batches, oldest first."""
-        return list(self._completed())
+        return [name for name in self._completed() if not name.startswith(_REWRITE)]
 
     def days_from(self, first_day: date) -> set[date]:
         """The days from `first_day` on that have a folder, in a table stored by day."""
         days = {day for day, _ in self._day_folders(None)}
         return {day for day in days if day is not None and day >= first_day}
 
+    def _batch_folders(self) -> list[str]:
+        names = self.lake.files.names_in(self.location)
+        return [f"{self.location}/{name}" for name in names if name.startswith(BATCH)]
+
     def _completed(self) -> dict[str, str]:
-        """Each completed batch's folder by its name, oldest first."""
+        """Each completed batch's folder by its name, from the latest fresh start on."""
         with self._lock:
-            names = self.lake.files.names_in(self.location)
-            folders = {f"{self.location}/{name}": name for name in names if name.startswith(BATCH)}
-            if not self._contents.keys() <= folders.keys():
-                self._contents.clear()  # The table has been started afresh.
-            for folder in folders.keys() - self._contents.keys():
-                if _RECEIPT in (content := self.lake.files.names_in(folder)):
-                    self._contents[folder] = content
-            return {folders[folder].partition("-")[2]: folder for folder in sorted(self._contents)}
+            known = self._contents
+            listed = {f: known.get(f) or self.lake.files.names_in(f) for f in self._batch_folders()}
+            folders = [folder for folder, content in listed.items() if _RECEIPT in content]
+            known.update({folder: listed[folder] for folder in folders})
+        bases = [place for place, folder in enumerate(folders) if _BASE_SCHEMA in known[folder]]
+        return {_label(f).partition("-")[2]: f for f in folders[max(bases, default=0) :]}
+
+    def _base(self) -> list[str]:
+        """The label of the batch that last started the table afresh, if any did."""
+        oldest = list(self._completed().values())[:1]
+        return [_label(folder) for folder in oldest if _BASE_SCHEMA in self._contents[folder]]
 
     def _completed_before(self, batch: str | None) -> list[str]:
         completed = self._completed()
@@ -101,11 +112,12 @@ class _BatchedTable(StoredTable):
             widen(self.schema(), rows.schema)
         completed = self._completed()
         if batch in completed:
+            logger.warning("%s holds batch %s already, so nothing is added", self.path, batch)
             return self._confirm(completed[batch])
         if (rows if probe is None else probe).isEmpty():
             return 0
-        folder = f"{self.location}/{BATCH}={_batch_label(completed.values(), batch)}"
-        row_count = self._save(rows, folder, self.partition_by)
+        folder = self._next_folder(batch)
+        row_count = self._save(self._arranged(rows), folder, self.partition_by)
         if row_count:
             for subfolder in subfolders:
                 self.lake.files.make_folder(f"{folder}/{subfolder}")
@@ -113,11 +125,16 @@ class _BatchedTable(StoredTable):
             self._complete(folder, self._describe(write_no, mode, row_count))
         return row_count
 
+    def _next_folder(self, batch: str) -> str:
+        """A new batch's folder, whose number follows those of all completed batches."""
+        numbers = [int(_label(folder).partition("-")[0]) for folder in self._completed().values()]
+        return f"{self.location}/{BATCH}={max(numbers, default=0) + 1:08d}-{batch}"
+
     def _widen_schema(self, batch_schema: StructType) -> None:
         with self._lock:
             stored = self.schema()
             if (widened := widen(stored, batch_schema)) != stored:
-                self._keep_note(TableNote(widened))
+                self._keep_note(TableNote(widened, built_from=self._base()))
 
     def _complete(self, folder: str, record: WriteRecord) -> None:
         self.lake.files.publish_text(f"{folder}/{_RECEIPT}", record.to_json())
@@ -131,26 +148,68 @@ class _BatchedTable(StoredTable):
 
 
 class AppendTable(_BatchedTable):
-    """A table that grows by batches and never changes a stored row."""
+    """A table that grows by batches and never changes a stored row.
+
+    An overwrite or a rewrite supersedes folders. Those that the same run made are removed at once,
+    and `superseded_folders` names the others.
+    """
+
+    def schema(self) -> StructType:
+        """The table's columns. Raises `TableStateError` if it is missing."""
+        note, base = self._note(), self._base()
+        if note.built_from == base or not base:
+            return super().schema()
+        # The note is older than the latest fresh start, whose own schema is then the table's.
+        text = self.lake.files.read_text(f"{self.location}/{BATCH}={base[0]}/{_BASE_SCHEMA}")
+        return StructType.fromJson(json.loads(text))
 
     def read(self, *, before: str | None = None, days: Days | None = None) -> DataFrame:
         """All rows, or those that the table held `before` a batch.
 
         With `days`, the folders of other days are not even listed.
         """
-        if days is None:
-            return self._scan(self._completed_before(before), self.schema())
-        folders = [folder for day, folder in self._day_folders(before) if day in days]
-        return self._scan(folders, self.schema())
+        names = self.batches()
+        end = names.index(before) if before in names else None
+        return self.read_batches(names[:end], days).drop(BATCH)
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows of one batch; none if it had no rows."""
         return self.read_batches([name]).drop(BATCH)
 
-    def read_batches(self, names: Collection[str]) -> DataFrame:
-        """The rows of the named batches, with the `BATCH` column."""
-        folders = [folder for name, folder in self._completed().items() if name in names]
-        return self._scan(folders, columns(self.schema(), **{BATCH: TEXT}))
+    def read_batches(self, names: Collection[str], days: Days | None = None) -> DataFrame:
+        """The rows that came with the named batches, with the `BATCH` column."""
+        completed = self._completed()
+        named = {completed[name] for name in names if name in completed}
+        rewrites = {folder for name, folder in completed.items() if name.startswith(_REWRITE)}
+        rewrites = {folder for folder in rewrites if named and folder > min(named)}
+        schema = columns(self.schema(), **{BATCH: TEXT})
+        if days is None and not rewrites:
+            return self._scan(sorted(named), schema)
+
+        current = self.current_folders(days)
+        rows = self._scan([folder for folder in current if _parent(folder) in named], schema)
+        if rewritten := [folder for folder in current if _parent(folder) in rewrites]:
+            is_named = F.col(BATCH).isin([_label(folder) for folder in named])
+            rows = rows.union(self._scan_rewritten(rewritten).where(is_named))
+        return rows
+
+    def current_folders(self, days: Days | None = None) -> list[str]:
+        """The folders that now hold the rows of all or some `days`, in a table stored by day."""
+        by_day: dict[date | None, list[str]] = {}
+        for day, folder in self._day_folders(None):
+            if _label(_parent(folder)).partition("-")[2].startswith(_REWRITE):
+                by_day.pop(day, None)
+            by_day.setdefault(day, []).append(folder)
+        return [folder for day in by_day if days is None or day in days for folder in by_day[day]]
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no read opens any more, for a retention policy to expire."""
+        base = self._base()
+        replaced = [folder for folder in self._batch_folders() if base and _label(folder) < base[0]]
+        if len(self.batches()) == len(self._completed()):
+            return replaced
+        rewritten = {folder for _, folder in self._day_folders(None)} - {*self.current_folders()}
+        return replaced + sorted(filter(self.lake.files.exists, rewritten))
 
     def append(
         self, rows: DataFrame, batch: str | None = None, *, probe: DataFrame | None = None
@@ -164,19 +223,47 @@ class AppendTable(_BatchedTable):
         return self._write_batch(rows, batch, "append", probe)
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Start the table afresh with `rows` as its only batch. Without rows, nothing changes."""
+        """Start the table afresh with `rows` as its only batch. Without rows, nothing changes.
+
+        The earlier batches count until the new one is complete, so a failure loses nothing.
+        """
         write_no = self.lake.audit.next_write_no()
         self.declare(rows.schema)
         if rows.isEmpty():
             return 0
-        label = _batch_label([], f"{self.lake.audit.run_id}-{write_no}")
-        labelled = rows.withColumn(BATCH, F.lit(label))
-        with self._replacing([WHOLE_TABLE], TableNote(widen(StructType(), rows.schema))):
-            row_count = self._save(labelled, self.location, (BATCH, *self.partition_by))
-            record = self._describe(write_no, "overwrite", row_count)
-            self._complete(f"{self.location}/{BATCH}={label}", record)
+        folder = self._next_folder(f"{self.lake.audit.run_id}-{write_no}")
+        row_count = self._save(self._arranged(rows), folder, self.partition_by)
+        schema = widen(StructType(), rows.schema)
+        self.lake.files.write_text(f"{folder}/{_BASE_SCHEMA}", schema.json())
+        self._complete(folder, self._describe(write_no, "overwrite", row_count))
+        self._remove_own_superseded()
         return row_count
 
+    def rewrite_days(self, days: Days, arrange: Callable[[DataFrame], DataFrame]) -> int:
+        """Store the rows of `days` anew, with a file per day and partition that `arrange` makes.
+
+        The copy counts only once it has been read back and found equal; otherwise this raises
+        `VerificationError`. Rows stay in their batches, so no reader can tell the difference.
+        """
+        write_no = self.lake.audit.next_write_no()
+        rows = self.read_batches(self.batches(), days)
+        folder = self._next_folder(f"{_REWRITE}{self.lake.audit.run_id}-{write_no}")
+        copy = arrange(rows).withColumnRenamed(BATCH, FIRST_BATCH)
+        row_count = self._save(copy, folder, self.partition_by)
+        if fingerprint(self._scan_rewritten([folder])) != fingerprint(rows):
+            raise VerificationError(f"rewriting {self.path} would change its rows")
+        self._complete(folder, self._describe(write_no, "compact", row_count))
+        self._remove_own_superseded()
+        return row_count
+
+    def _scan_rewritten(self, folders: Sequence[str]) -> DataFrame:
+        schema = columns(self.schema(), **{FIRST_BATCH: TEXT})
+        return self._scan(folders, schema).withColumnRenamed(FIRST_BATCH, BATCH)
+
+    def _remove_own_superseded(self) -> None:
+        for folder in self.superseded_folders():
+            self.lake.files.remove_if_own(folder)
+
 
 class VersionedTable(_BatchedTable):
     """A table whose rows change. A merge reads the current version and publishes the next.
@@ -220,12 +307,10 @@ class VersionedTable(_BatchedTable):
         return [(None, version) for version in self._completed_before(before)]
 
 
-def in_batches(names: Collection[str]) -> Column:
-    """Whether a row of `AppendTable.read_batches` belongs to one of the named batches."""
-    return F.regexp_extract(BATCH, "-(.*)", 1).isin(list(names))
+def _label(batch_folder: str) -> str:
+    """A batch's number and name."""
+    return batch_folder.rpartition("=")[2]
 
 
-def _batch_label(earlier_folders: Collection[str], name: str) -> str:
-    """A batch's number and name. The number follows those of all completed batches."""
-    numbers = [int(folder.rpartition("=")[2].partition("-")[0]) for folder in earlier_folders]
-    return f"{max(numbers, default=0) + 1:08d}-{name}"
+def _parent(folder: str) -> str:
+    return folder.rpartition("/")[0]

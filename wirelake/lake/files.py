@@ -16,6 +16,7 @@ class Files:
         self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(settings)
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -54,6 +55,17 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def note_as_own(self, folder: str) -> None:
+        """Remember that this run made a folder and all that is in it."""
+        self._own_folders.add(folder)
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder that this run made, and say whether it was one. Others are left alone."""
+        if self._own_folders.isdisjoint({folder, folder.rpartition("/")[0]}):
+            return False
+        self._system.delete(self._path(folder), True)
+        return True
+
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a uniquely named folder that is removed when the application ends."""
         path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

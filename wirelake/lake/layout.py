@@ -39,13 +39,16 @@ class Lake:
 
         self.landed_stories = AppendTable(self, f"landing/{feed}/story_responses")
         self.landed_sources = AppendTable(self, f"landing/{feed}/source_responses")
+        self.landed_attempts = AppendTable(self, f"landing/{feed}/page_attempts")
         self.rejected_stories = AppendTable(self, f"quarantine/{feed}/rejected_story_responses")
         self.rejected_sources = AppendTable(self, f"quarantine/{feed}/rejected_source_responses")
+        self.cut_extractions = AppendTable(self, f"quarantine/{feed}/incomplete_extractions")
         self.bronze_stories = AppendTable(
             self, f"bronze/{feed}/{BRONZE_STORIES}", BY_PUBLICATION_DAY
         )
         self.bronze_sources = Table(self, f"bronze/{feed}/{BRONZE_SOURCES}", [CATEGORY_LIST])
         self.silver = Table(self, f"silver/{SILVER}", BY_PUBLICATION_DAY)
+        self.silver_listings = AppendTable(self, f"state/{SILVER}/listings")
         self.gold = Table(self, f"gold/{GOLD}")
 
     @classmethod

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wirelake.errors import TableStateError
 from wirelake.lake.audit import WriteRecord
 from wirelake.lake.evolution import widen
-from wirelake.operators.frames import arranged_for_writing, empty_frame, select_named
+from wirelake.operators.frames import empty_frame, select_named
 
 if TYPE_CHECKING:
     from wirelake.lake.layout import Lake
@@ -53,6 +53,7 @@ class StoredTable:
         self.location = f"{lake.root}/{path}"
         parent, _, name = self.location.rpartition("/")
         self._note_path = f"{parent}/_{name}.json"
+        self._spare_note_path = f"{self._note_path}.spare"
 
     def exists(self) -> bool:
         """Whether the table has a schema. It has one after any write, even one without rows."""
@@ -64,12 +65,17 @@ class StoredTable:
         try:
             stored = json.loads(self.lake.files.read_text(self._note_path))
         except json.JSONDecodeError:
-            return TableNote(StructType(), unfinished=[WHOLE_TABLE])
+            stored = json.loads(self.lake.files.read_text(self._spare_note_path))
         return TableNote(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def _keep_note(self, note: TableNote) -> None:
-        content = {**vars(note), "schema": note.schema.jsonValue()}
-        self.lake.files.write_text(self._note_path, json.dumps(content))
+        """Store the note. A changed one is written twice, so that a stop leaves one whole copy."""
+        content = json.dumps({**vars(note), "schema": note.schema.jsonValue()})
+        if self.exists():
+            self.lake.files.write_text(self._spare_note_path, content)
+            self.lake.files.write_text(self._note_path, content)
+        else:
+            self.lake.files.publish_text(self._note_path, content)
 
     def declare(self, schema: StructType) -> None:
         """Create the table, empty, if it is new. A folder with other files in it is refused."""
@@ -92,12 +98,14 @@ class StoredTable:
         reader = self.lake.spark.read.format(self.lake.file_format).schema(schema)
         return select_named(reader.load(list(folders), basePath=self.location), schema.names)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled so that each folder gets few files, and a hot one several tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def _save(
         self, rows: DataFrame, folder: str, partition_by: Sequence[str], replaced: str = "static"
     ) -> int:
         """Write rows and return their number, counted on the way out."""
-        if partition_by:
-            rows = arranged_for_writing(rows, partition_by)
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.save(
             folder,
@@ -106,6 +114,8 @@ class StoredTable:
             partitionBy=list(partition_by),
             partitionOverwriteMode=replaced,
         )
+        if replaced == "static":
+            self.lake.files.note_as_own(folder)
         return written.get["rows"]
 
     def _describe(self, write_no: int, mode: str, row_count: int) -> WriteRecord:

@@ -1,12 +1,14 @@
 """Tables that are replaced in place, which suits those that can be rebuilt."""
 
 from collections.abc import Collection
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from wirelake.errors import TableStateError
 from wirelake.lake.evolution import widen
+from wirelake.lake.scratch import materialized_briefly
 from wirelake.lake.stored import WHOLE_TABLE, StoredTable, TableNote, day_folder, folder_day
 from wirelake.operators.frames import empty_frame, in_days
 
@@ -36,15 +38,18 @@ class Table(StoredTable):
         """Replace the whole table and return the row count. Without rows, nothing changes.
 
         `probe` is a cheaper frame that is empty exactly when `rows` is, such as their input.
-        `built_from` names the inputs, for a later refresh to tell what is new. The old files go
-        first, so `rows` must not be read from this table: that is what `VersionedTable` is for.
+        `built_from` names the inputs, for a later refresh to tell what is new. Stored files go only
+        once all new rows lie in scratch space, so a failure in computing them costs nothing.
         """
         write_no = self.lake.audit.next_write_no()
         self.declare(rows.schema)
         if (rows if probe is None else probe).isEmpty():
             return 0
-        with self._replacing([WHOLE_TABLE], TableNote(rows.schema, built_from=sorted(built_from))):
-            row_count = self._save(rows, self.location, self.partition_by)
+        after = TableNote(rows.schema, built_from=sorted(built_from))
+        has_files = self.lake.files.exists(self.location)
+        staging = materialized_briefly(self.lake.spark, rows) if has_files else nullcontext(rows)
+        with staging as staged, self._replacing([WHOLE_TABLE], after):
+            row_count = self._save(self._arranged(staged), self.location, self.partition_by)
             self.lake.audit.store(self._describe(write_no, "overwrite", row_count))
         return row_count
 
@@ -53,8 +58,9 @@ class Table(StoredTable):
     ) -> int:
         """Replace `days` of a table stored by day with their part of `rows`.
 
-        The files of other days are not touched. A day that is listed but has no rows is emptied.
-        `built_from` names inputs that the table now reflects as well.
+        The files of other days are not touched. A day that is listed but has no rows loses its
+        folder if this run made it, and is overwritten by a file without rows otherwise.
+        `built_from`, if given, names the inputs that the table reflects from now on.
         """
         write_no = self.lake.audit.next_write_no()
         self.declare(rows.schema)
@@ -62,12 +68,12 @@ class Table(StoredTable):
         folders = sorted(day_folder(self.partition_by[0], day) for day in days)
         if not set(note.unfinished) <= set(folders):
             raise TableStateError(f"{self.path} is half-written outside the days to replace")
-        inputs = sorted({*note.built_from, *built_from})
+        inputs = sorted(built_from or note.built_from)
         after = TableNote(widen(note.schema, rows.schema), built_from=inputs)
         if not days:
             self._keep_note(after)
             return 0
-        rows = rows.where(in_days(self.partition_by[0], days))
+        rows = self._arranged(rows.where(in_days(self.partition_by[0], days)))
         with self._replacing(folders, after):
             earlier_files = {folder: self._files_in(folder) for folder in folders}
             row_count = self._save(rows, self.location, self.partition_by, replaced="dynamic")
@@ -75,7 +81,8 @@ class Table(StoredTable):
             no_rows = empty_frame(self.lake.spark, rows.drop(*self.partition_by).schema)
             emptied = [f for f, old in earlier_files.items() if old and old == self._files_in(f)]
             for folder in emptied:
-                self._save(no_rows, f"{self.location}/{folder}", ())
+                if not self.lake.files.remove_if_own(f"{self.location}/{folder}"):
+                    self._save(no_rows, f"{self.location}/{folder}", ())
             if row_count or emptied:
                 self.lake.audit.store(self._describe(write_no, "overwrite_days", row_count))
         return row_count

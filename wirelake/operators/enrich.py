@@ -83,13 +83,17 @@ def attach_sources(
     A story appears once per matching catalogue row, or once with nulls if there is none. Text
     compares exactly, and nulls never match.
     """
+    story_key, source_key = match_by.value
+    return stories.join(source_columns(catalogue), F.col(story_key) == F.col(source_key), "left")
+
+
+def source_columns(catalogue: DataFrame) -> DataFrame:
+    """What silver takes from the catalogue, under the names that it has there."""
     require_columns(catalogue, REQUIRED_SOURCE_COLUMNS, "the catalogue")
     names = {"source_id": "source_id", "domain": "source_name", "categories": "source_categories"}
-    sources = catalogue.select(
+    return catalogue.select(
         *[F.col(old).alias(new) for old, new in names.items() if old in catalogue.columns]
     )
-    story_key, source_key = match_by.value
-    return stories.join(sources, F.col(story_key) == F.col(source_key), "left")
 
 
 def enrich_stories(

@@ -14,8 +14,6 @@ from wirelake.functions.text import as_text, column_named, json_text, quoted
 # For rows of a few fixed-width columns, this keeps a broadcast under about 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
-_SMALL_INPUT_BYTES = 8 * 2**20
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimiser knows to be empty."""
@@ -52,19 +50,6 @@ def in_days(column: str, days: Collection[date | None]) -> Column:
     return F.when(F.isnull(column), None in days).otherwise(F.col(column).isin(dates))
 
 
-def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows shuffled so that each folder gets few, well-sized files.
-
-    A rebalance splits a hot folder over many tasks. But it gives a small input to a single task,
-    which then creates every folder in turn, so such an input is spread over all cores instead.
-    """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size()))
-    if input_bytes <= _SMALL_INPUT_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    return rows.hint("rebalance", *partition_by)
-
-
 def lists_as_json(rows: DataFrame, *names: str) -> DataFrame:
     """The frame with the named list columns as compact JSON text."""
     return rows.withColumns({name: json_text(name) for name in names})
@@ -82,11 +67,16 @@ def as_plain_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*map(plain, rows.columns))
 
 
+def hash_sum(schema: StructType) -> Column:
+    """An aggregate of the columns of `schema` that ignores the order of rows and columns."""
+    # The hash passes over nulls, so their places are hashed too, and nested values as JSON.
+    names = sorted(schema.names)
+    values = [as_text(column_named(name), schema[name].dataType) for name in names]
+    nulls = [column_named(name).isNull() for name in names]
+    return F.sum(F.xxhash64(*values, *nulls).cast("decimal(38, 0)"))
+
+
 def fingerprint(rows: DataFrame) -> tuple[int, int]:
     """Row count and a sum of row hashes: equal for frames with the same rows in any order."""
-    # The hash passes over nulls, so their places are hashed too, and nested values as JSON.
-    values = [as_text(column_named(field.name), field.dataType) for field in rows.schema]
-    nulls = [column_named(name).isNull() for name in rows.columns]
-    row_hash = F.xxhash64(*values, *nulls).cast("decimal(38, 0)")
-    row_count, hash_sum = rows.agg(F.count("*"), F.sum(row_hash)).first()
-    return row_count, int(hash_sum or 0)
+    row_count, total = rows.agg(F.count("*"), hash_sum(rows.schema)).first()
+    return row_count, int(total or 0)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.functions.stories import extracted_date
-from wirelake.lake import AppendTable, Lake
+from wirelake.lake import Lake
 from wirelake.lake.scratch import materialize
 from wirelake.operators.dedup import keep_first
 from wirelake.operators.enrich import with_publication_day
 from wirelake.operators.frames import distinct_days, in_days
 from wirelake.operators.joins import join_nulls_equal, narrow_to_keys
 from wirelake.plans.catalogue import store_catalogue
-from wirelake.plans.quarantine import quarantine
+from wirelake.plans.quarantine import load_beside_quarantine
 from wirelake.session import Result, run_together
 from wirelake.settings import WHOLE_FEED, FeedSettings
 from wirelake.sources.feed import responses_of_edition, source_records, story_records
@@ -37,70 +37,69 @@ def import_bronze(lake: Lake, deliveries: DataFrame, sources: DataFrame) -> None
 
 def reload_stories(lake: Lake, responses: DataFrame, settings: FeedSettings = WHOLE_FEED) -> int:
     """Replace bronze stories by the responses' records. If there are none, stored stories stay."""
-    responses = responses_of_edition(responses, settings)
-    stories = story_records(responses, settings)
-    return _beside_quarantine(
-        lake.rejected_stories, responses, partial(lake.bronze_stories.overwrite, stories)
-    )
+    return _load_stories(lake, responses, settings, lake.bronze_stories.overwrite)
 
 
 def reload_sources(lake: Lake, responses: DataFrame, settings: FeedSettings = WHOLE_FEED) -> int:
     """Replace the catalogue by the responses' records. If there are none, the stored one stays."""
-    sources = source_records(responses, settings)
-    return _beside_quarantine(
-        lake.rejected_sources, responses, partial(store_catalogue, lake, sources)
-    )
+
+    def store(parsed: DataFrame) -> int:
+        return store_catalogue(lake, source_records(parsed, settings))
+
+    return load_beside_quarantine(lake.rejected_sources, responses, settings.source_record, store)
 
 
 def append_stories(
     lake: Lake, responses: DataFrame, batch: str, settings: FeedSettings = WHOLE_FEED
 ) -> int:
     """Append all the responses' records as the named batch. Doing so again adds nothing."""
-    responses = responses_of_edition(responses, settings)
-    stories = story_records(responses, settings)
-    return _beside_quarantine(
-        lake.rejected_stories, responses, partial(lake.bronze_stories.append, stories, batch), batch
-    )
+    append = partial(lake.bronze_stories.append, batch=batch)
+    return _load_stories(lake, responses, settings, append, batch)
 
 
 def append_daily_batches(lake: Lake, responses: DataFrame, load: str) -> dict[date, int]:
-    """Append the responses' records as one batch per UTC extraction day; return rows per day.
+    """Append the responses' records by `append_by_extraction_day`; return rows per day."""
+    append = partial(append_by_extraction_day, lake, load=load)
+    nothing = dict.fromkeys(distinct_days(responses, extracted_date()), 0)
+    return nothing | _load_stories(lake, responses, WHOLE_FEED, append, load)
+
+
+def append_by_extraction_day(lake: Lake, stories: DataFrame, load: str) -> dict[date, int]:
+    """Append dated stories as one batch per UTC extraction day; return rows per day.
 
     Batches are named after `load` and their day, so a stopped load resumes with the days that are
-    missing, while late responses for the same day can come with another load. The responses are
+    missing, while late stories for the same day can come with another load. The stories are
     divided by day once, so the work does not grow with the number of days.
     """
+    by_day = materialize(stories.withColumn("batch_day", extracted_date()), "batch_day")
 
-    def append_day(by_day: DataFrame, day: date) -> int:
-        of_day = by_day.where(in_days("extracted_date", [day]))
-        return lake.bronze_stories.append(story_records(of_day), f"{load}-{day}")
-
-    def append_days() -> dict[date, int]:
-        by_day = materialize(responses.select("*", extracted_date()), "extracted_date")
-        days = distinct_days(by_day, "extracted_date")
-        counts = run_together(lake.spark, *[partial(append_day, by_day, day) for day in days])
-        return dict(zip(days, counts, strict=True))
+    def append_day(day: date) -> int:
+        of_day = by_day.where(in_days("batch_day", [day])).drop("batch_day")
+        return lake.bronze_stories.append(of_day, f"{load}-{day}")
 
-    return _beside_quarantine(lake.rejected_stories, responses, append_days, load)
+    lake.bronze_stories.declare(stories.schema)
+    days = distinct_days(by_day, "batch_day")
+    counts = run_together(lake.spark, *[partial(append_day, day) for day in days])
+    return dict(zip(days, counts, strict=True))
 
 
-def append_new_stories(lake: Lake, responses: DataFrame, batch: str | None = None) -> int:
+def append_new_stories(
+    lake: Lake, responses: DataFrame, batch: str | None = None, settings: FeedSettings = WHOLE_FEED
+) -> int:
     """Append the first record of each uuid that bronze lacks, null being one uuid.
 
     Only the uuid decides, not a high-water mark, so a response that lands late still adds its
     stories. Of the stored table only the uuid column is read.
     """
 
-    def append_unseen() -> int:
-        bronze = lake.bronze_stories
-        candidates = materialize(keep_first(story_records(responses)))
-        if not bronze.exists():
-            return bronze.append(candidates, batch)
-        seen = narrow_to_keys(bronze.read().select("uuid"), candidates, "uuid").distinct()
-        unseen = join_nulls_equal(candidates, seen, ["uuid"], "left_anti")
-        return bronze.append(unseen, batch, probe=candidates)
+    def append_unseen(stories: DataFrame) -> int:
+        bronze, unseen = lake.bronze_stories, keep_first(stories)
+        if bronze.exists():
+            seen = narrow_to_keys(bronze.read().select("uuid"), stories, "uuid").distinct()
+            unseen = join_nulls_equal(unseen, seen, ["uuid"], "left_anti")
+        return bronze.append(unseen, batch, probe=stories)
 
-    return _beside_quarantine(lake.rejected_stories, responses, append_unseen, batch)
+    return _load_stories(lake, responses, settings, append_unseen, batch)
 
 
 def stories_published(lake: Lake, first_day: date, last_day: date) -> DataFrame:
@@ -108,12 +107,18 @@ def stories_published(lake: Lake, first_day: date, last_day: date) -> DataFrame:
     return lake.bronze_stories.read().where(F.col("published_date").between(first_day, last_day))
 
 
-def _beside_quarantine(
-    rejected: AppendTable,
+def _load_stories(
+    lake: Lake,
     responses: DataFrame,
-    load: Callable[[], Result],
+    settings: FeedSettings,
+    write: Callable[[DataFrame], Result],
     batch: str | None = None,
 ) -> Result:
-    """Run `load` while the bad responses are being set aside."""
-    set_aside = partial(quarantine, rejected, responses, batch)
-    return run_together(responses.sparkSession, load, set_aside)[0]
+    """Give the stories that the settings ask for to `write`, and set the bad responses aside."""
+    return load_beside_quarantine(
+        lake.rejected_stories,
+        responses_of_edition(responses, settings),
+        settings.story_record,
+        lambda parsed: write(story_records(parsed, settings)),
+        batch,
+    )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wirelake.lake import Lake, Table
 from wirelake.lake.layout import CATEGORY_LIST
-from wirelake.schemas import TEXT_LIST
+from wirelake.operators.frames import empty_frame
+from wirelake.schemas import LISTED_SOURCE, TEXT_LIST
 
 # File systems allow 255 bytes per name, and Spark writes punctuation as three.
 _MAX_FOLDER_NAME = 220
@@ -24,7 +25,9 @@ def store_catalogue(lake: Lake, sources: DataFrame) -> int:
 
 
 def read_catalogue(lake: Lake) -> DataFrame:
-    """The stored catalogue."""
+    """The stored catalogue, which is empty until one has been loaded."""
+    if not lake.bronze_sources.exists():
+        return empty_frame(lake.spark, LISTED_SOURCE)
     return lake.bronze_sources.read().drop(CATEGORY_LIST)
 
 

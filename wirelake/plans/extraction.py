@@ -3,15 +3,25 @@
 from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wirelake.errors import IncompleteExtraction
 from wirelake.lake import AppendTable, Lake
-from wirelake.schemas import SOURCES_ENDPOINT, STORIES_ENDPOINT, STORY_RESPONSE
+from wirelake.schemas import (
+    EDITION_KEY,
+    INT,
+    SOURCES_ENDPOINT,
+    STORIES_ENDPOINT,
+    STORY_RESPONSE,
+    columns,
+)
 from wirelake.settings import DEFAULT_STORY_LIMIT
-from wirelake.sources.live import STANDARD_PAGING, Paging, fetch_responses
+from wirelake.sources.live import STANDARD_PAGING, Paging, fetch_responses, missing_pages
 from wirelake.sources.service import FeedService
 
+_LANDED = columns(STORY_RESPONSE, records_sent=INT)
+
 
 def extract_feed(
     lake: Lake,
@@ -24,25 +34,51 @@ def extract_feed(
 ) -> tuple[DataFrame, DataFrame]:
     """Land each edition's top stories and whole catalogue; return the responses of both.
 
-    Stories are fetched up to the page that reaches the edition's `story_limit`, or to their end if
-    `limited` is off. Repeating a named `batch` asks only for an endpoint that has not landed yet. A
-    task that is retried asks again, but only one attempt's answers are kept.
+    Stories are wanted up to the edition's `story_limit`, or to their end if `limited` is off. If a
+    page is missing, all answers still land, but `IncompleteExtraction` is raised, so that a part is
+    never loaded as the whole. Repeating the `batch` asks only for what is missing. A task that is
+    retried asks again, but only one attempt's answers are kept.
     """
     batch = batch or uuid4().hex
-    extracted_at = datetime.now(UTC)
+    now, cut = datetime.now(UTC), []
 
-    def land(table: AppendTable, endpoint: str, record_limit: Column) -> DataFrame:
-        table.declare(STORY_RESPONSE)
+    def land(table: AppendTable, endpoint: str, wanted: DataFrame) -> DataFrame:
+        table.declare(_LANDED)
+        earlier, attempts = _landed(table, batch), len(_attempts(table, batch))
+        missing = missing_pages(wanted, earlier, paging)
         (last_id,) = table.read().select(F.max("response_id")).first()
-        wanted = editions.withColumn("record_limit", record_limit)
-        responses = fetch_responses(wanted, service, endpoint, paging, (last_id or 0) + 1)
-        stamped = responses.withColumn("extracted_at", F.lit(extracted_at))
-        table.append(stamped, batch, probe=editions)
-        return table.read_batch(batch)
-
-    unlimited = F.lit(None).cast("int")
-    story_limit = F.coalesce("story_limit", F.lit(DEFAULT_STORY_LIMIT)) if limited else unlimited
-    return (
-        land(lake.landed_stories, STORIES_ENDPOINT, story_limit),
-        land(lake.landed_sources, SOURCES_ENDPOINT, unlimited),
-    )
+        started = F.coalesce(earlier.select(F.min("extracted_at")).scalar(), F.lit(now))
+        responses = fetch_responses(missing, service, endpoint, paging, (last_id or 0) + 1)
+        name = f"{batch}.retry{attempts}" if attempts else batch
+        table.append(responses.withColumn("extracted_at", started), name, probe=missing)
+
+        landed = _landed(table, batch)
+        lacking = missing_pages(wanted, landed, paging).select(*EDITION_KEY).collect()
+        cut.extend(f"{endpoint} of {locale}-{language}" for locale, language in lacking)
+        return landed
+
+    everything = editions.withColumn("record_limit", F.lit(None).cast("int"))
+    top = editions.withColumn("record_limit", F.coalesce("story_limit", F.lit(DEFAULT_STORY_LIMIT)))
+    stories = land(lake.landed_stories, STORIES_ENDPOINT, top if limited else everything)
+    sources = land(lake.landed_sources, SOURCES_ENDPOINT, everything)
+    if cut:
+        raise IncompleteExtraction(f"batch {batch} lacks pages for {', '.join(sorted(cut))}")
+    return _with_records_wanted(stories, top) if limited else stories, sources
+
+
+def _attempts(table: AppendTable, batch: str) -> list[str]:
+    return [name for name in table.batches() if batch in (name, name.rpartition(".retry")[0])]
+
+
+def _landed(table: AppendTable, batch: str) -> DataFrame:
+    return table.read_batches(_attempts(table, batch)).to(_LANDED)
+
+
+def _with_records_wanted(responses: DataFrame, editions: DataFrame) -> DataFrame:
+    """Add `records_wanted`: what the earlier pages leave of the edition's `record_limit`."""
+    # The limit bounds an edition's pages, and so this window.
+    earlier = Window.partitionBy(*EDITION_KEY).orderBy("page")
+    taken = F.sum("records_sent").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
+    left = (F.col("record_limit") - F.zeroifnull(taken)).alias("records_wanted")
+    wanted = responses.join(editions, list(EDITION_KEY)).select("response_id", left)
+    return responses.join(wanted, "response_id")

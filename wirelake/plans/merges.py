@@ -13,9 +13,8 @@ from wirelake.lake.scratch import materialize
 from wirelake.operators.dedup import keep_last
 from wirelake.operators.frames import distinct_days, in_days, union_all
 from wirelake.operators.joins import look_up, narrow_to_keys
-from wirelake.plans.quarantine import quarantine, set_aside
-from wirelake.schemas import DELIVERY_KEY
-from wirelake.session import run_together
+from wirelake.plans.quarantine import load_beside_quarantine, set_aside
+from wirelake.schemas import DELIVERY_KEY, WHOLE_SOURCE
 from wirelake.sources.feed import source_records
 
 
@@ -64,9 +63,11 @@ def upsert_sources(lake: Lake, responses: DataFrame) -> DataFrame:
     without an id, go to quarantine.
     """
     table = known_sources(lake)
-    records = source_records(responses)
+    nameless = AppendTable(lake, f"quarantine/{lake.feed}/sources_without_id")
 
-    def merge() -> DataFrame:
+    def merge(parsed: DataFrame) -> DataFrame:
+        records = source_records(parsed)
+        set_aside(nameless, records.where(F.isnull("source_id")), DELIVERY_KEY)
         identified = records.where(F.isnotnull("source_id"))
         batch = materialize(keep_last(identified, ["source_id"]).drop(*DELIVERY_KEY))
         table.declare(batch.schema)
@@ -76,13 +77,7 @@ def upsert_sources(lake: Lake, responses: DataFrame) -> DataFrame:
         matched = batch.join(stored_ids, "source_id", "left")
         return matched.select("source_id", _action(F.isnotnull("_stored")))
 
-    nameless = AppendTable(lake, f"quarantine/{lake.feed}/sources_without_id")
-    return run_together(
-        lake.spark,
-        merge,
-        lambda: quarantine(lake.rejected_sources, responses),
-        lambda: set_aside(nameless, records.where(F.isnull("source_id")), DELIVERY_KEY),
-    )[0]
+    return load_beside_quarantine(lake.rejected_sources, responses, WHOLE_SOURCE, merge)
 
 
 def with_actions(merged: DataFrame, actions: DataFrame, key: str) -> DataFrame:

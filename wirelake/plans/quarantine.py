@@ -1,19 +1,21 @@
 """Setting aside what cannot be loaded, with the reason, instead of stopping or dropping it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wirelake.errors import VerificationError
 from wirelake.functions.stories import published_time, source_domain
 from wirelake.functions.text import is_blank, names_that_hold
 from wirelake.lake import AppendTable, Lake
-from wirelake.lake.scratch import materialize
+from wirelake.lake.scratch import materialize, materialized_briefly
 from wirelake.operators.enrich import REQUIRED_STORY_COLUMNS
 from wirelake.operators.frames import require_columns
-from wirelake.session import run_together
-from wirelake.sources.responses import bad_responses
+from wirelake.session import Result, run_together
+from wirelake.sources.responses import bad_responses, parse_responses
 
 
 def set_aside(
@@ -33,6 +35,20 @@ def quarantine(rejected: AppendTable, responses: DataFrame, batch: str | None =
     return set_aside(rejected, bad_responses(responses), ["response_id", "extracted_at"], batch)
 
 
+def load_beside_quarantine(
+    rejected: AppendTable,
+    responses: DataFrame,
+    record: StructType,
+    load: Callable[[DataFrame], Result],
+    batch: str | None = None,
+) -> Result:
+    """Parse the responses in one pass, and `load` the result while the bad ones are set aside."""
+    spark = rejected.lake.spark
+    with materialized_briefly(spark, parse_responses(responses, record)) as parsed:
+        steps = partial(load, parsed), partial(quarantine, rejected, parsed, batch)
+        return run_together(spark, *steps)[0]
+
+
 def with_failed_rules(stories: DataFrame) -> DataFrame:
     """Add `reasons`: what silver needs and the story lacks, by commas; empty for a valid story."""
 

@@ -17,29 +17,40 @@ from wirelake.lake import AppendTable, Lake
 from wirelake.lake.scratch import materialize
 from wirelake.operators.counts import compare_counts
 from wirelake.operators.dedup import keep_first
-from wirelake.operators.enrich import Enrichment, MatchBy, enrich_stories, with_publication_day
-from wirelake.operators.frames import in_days, lists_as_json, select_named, union_all
+from wirelake.operators.enrich import (
+    UNKNOWN_SOURCE,
+    Enrichment,
+    MatchBy,
+    enrich_stories,
+    with_publication_day,
+)
+from wirelake.operators.frames import in_days, lists_as_json, union_all
+from wirelake.operators.joins import join_nulls_equal
 from wirelake.operators.profile import fill_counts
 from wirelake.operators.snapshots import earliest_snapshot
 from wirelake.plans import bronze, catalogue, exports, gold, merges, runs, silver
-from wirelake.plans.quarantine import quarantine, validate_stories
+from wirelake.plans.attempts import load_complete_extractions
+from wirelake.plans.compaction import TARGET_FILE_BYTES, compact_days, files_per_day
+from wirelake.plans.quarantine import load_beside_quarantine, quarantine, validate_stories
 from wirelake.schemas import (
     DELIVERY_KEY,
     EDITION_KEY,
+    EXTRACTION_KEY,
     LISTED_SOURCE,
     SOURCE,
     SOURCES_ENDPOINT,
     STORIES_ENDPOINT,
     STORY,
     TEXT,
+    WHOLE_STORY,
     columns,
 )
 from wirelake.session import run_together
 from wirelake.settings import WHOLE_FEED, FeedSettings
-from wirelake.sources.discovery import discover_record
+from wirelake.sources.discovery import discover_record, stored_keys
 from wirelake.sources.feed import scan_editions, story_records
 from wirelake.sources.inputs import read_input
-from wirelake.sources.responses import record_count, triage
+from wirelake.sources.responses import outcomes
 
 logger = logging.getLogger(__name__)
 
@@ -101,6 +112,24 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_gold(lake).withColumn("bronze_rows", bronze_rows)
 
 
+def daily_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a day's new stories and catalogue to a built lake; return silver with gold's counts."""
+    lake = Lake.scratch(spark)
+    archive = read_input(spark, data_dir, "story_archive")
+    bronze.import_bronze(lake, archive, read_input(spark, data_dir, "source_catalogue"))
+    silver.rebuild_silver(lake, catalogue.read_catalogue(lake))
+    gold.rebuild_gold(lake)
+
+    stories, sources = _landed_responses(spark, data_dir)
+    runs.run_daily_load(lake.next_run(), stories, "landed", source_responses=sources, only_new=True)
+    counts = lake.gold.read().toDF("gold_name", "gold_count")
+    is_own = F.coalesce("source_name", F.lit(UNKNOWN_SOURCE)) == F.col("gold_name")
+    counted = lists_as_json(lake.silver.read(), "source_categories").join(counts, is_own, "left")
+    return counted.select(
+        "uuid", "response_id", "source_id", "source_name", "source_categories", "gold_count"
+    )
+
+
 # Bronze
 
 
@@ -121,12 +150,12 @@ def bronze_stories_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discovered_keys_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze with a column for every key that the feed sends; return how full each one is."""
+    """Load bronze with every key that the feed sends; return how often each one has a value."""
     lake = Lake.scratch(spark)
     responses = read_input(spark, data_dir, "story_responses")
     record = discover_record(responses, STORY)
     bronze.reload_stories(lake, responses, FeedSettings(story_record=record))
-    counts = fill_counts(select_named(lake.bronze_stories.read(), record.names))
+    counts = stored_keys(lake.bronze_stories.read(), record)
     return counts.withColumn("is_discovered", ~F.col("column_name").isin(STORY.names))
 
 
@@ -160,6 +189,20 @@ def incremental_story_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def complete_extraction_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the extractions that have all their pages; return what bronze holds of each."""
+    lake = Lake.scratch(spark)
+    states = load_complete_extractions(lake, read_input(spark, data_dir, "page_attempts"))
+    stories = lake.bronze_stories.read().select(*EXTRACTION_KEY, F.col("uuid").alias("key"))
+    stored = (
+        stories.union(lake.bronze_sources.read().select(*EXTRACTION_KEY, "source_id"))
+        .groupBy(*EXTRACTION_KEY)
+        .agg(F.count("*").alias("stored_rows"), F.count_distinct("key").alias("stored_keys"))
+    )
+    shown = states.select(*EXTRACTION_KEY, "last_page", F.isnull("reason").alias("is_complete"))
+    return shown.join(stored, list(EXTRACTION_KEY), "left").fillna(0)
+
+
 def configured_feed_scan(spark: SparkSession, data_dir: str, limited: bool = True) -> DataFrame:
     """The top stories of every extraction of each configured edition, up to its story limit."""
     stories = scan_editions(
@@ -176,16 +219,19 @@ def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed responses that cannot be loaded; return every response's outcome."""
     lake = Lake.scratch(spark)
     stories, sources = _landed_responses(spark, data_dir)
-    run_together(
-        spark,
-        partial(quarantine, lake.rejected_stories, stories),
-        partial(quarantine, lake.rejected_sources, sources),
-    )
+
+    def sort_out(endpoint: str, responses: DataFrame, rejected: AppendTable) -> DataFrame:
+        judged = materialize(outcomes(responses))
+        quarantine(rejected, judged)
+        origin = F.lit(endpoint).alias("origin_endpoint")
+        return judged.select(origin, "response_id", "outcome", "record_count")
+
     return union_all(
-        triage(responses).select(
-            F.lit(endpoint).alias("origin_endpoint"), "response_id", "outcome", record_count()
+        run_together(
+            spark,
+            partial(sort_out, STORIES_ENDPOINT, stories, lake.rejected_stories),
+            partial(sort_out, SOURCES_ENDPOINT, sources, lake.rejected_sources),
         )
-        for endpoint, responses in ((STORIES_ENDPOINT, stories), (SOURCES_ENDPOINT, sources))
     )
 
 
@@ -302,12 +348,12 @@ def story_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     responses = read_input(spark, data_dir, "story_responses")
     archive = with_publication_day(read_input(spark, data_dir, "story_archive"))
-    run_together(
-        spark,
-        partial(merges.upsert_stories, lake, archive),
-        partial(quarantine, lake.rejected_stories, responses),
-    )
-    actions = merges.upsert_stories(lake, story_records(responses))
+    merges.upsert_stories(lake, archive)
+
+    def merge(parsed: DataFrame) -> DataFrame:
+        return merges.upsert_stories(lake, story_records(parsed))
+
+    actions = load_beside_quarantine(lake.rejected_stories, responses, WHOLE_STORY, merge)
     return merges.with_actions(merges.latest_stories(lake).read(), actions, "uuid").select(
         "uuid", "title", "description", "url", "extracted_at", "action"
     )
@@ -406,6 +452,25 @@ def hourly_partition_write(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Append the archive day by day and merge the small files; return each day's rows and files."""
+    lake = Lake.scratch(spark)
+    archive = with_publication_day(read_input(spark, data_dir, "story_archive"))
+    bronze.append_by_extraction_day(lake, archive, "archive")
+    table, day = lake.bronze_stories, "published_date"
+    before = materialize(files_per_day(table).select(day, F.col("files").alias("files_before")))
+    compact_days(table, target_bytes)
+    rows = table.read().groupBy(day).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("uuid").alias("story_count"),
+        F.count_distinct(extracted_date()).alias("batch_count"),
+    )
+    after = files_per_day(table).toDF(day, "files_after", "bytes_after")
+    return join_nulls_equal(join_nulls_equal(rows, before, [day]), after, [day])
+
+
 def date_range_read(
     spark: SparkSession,
     data_dir: str,

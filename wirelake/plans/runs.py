@@ -14,7 +14,7 @@ from wirelake.errors import RunStopped, VerificationError
 from wirelake.lake import AppendTable, Lake, Table
 from wirelake.operators.enrich import STANDARD_ENRICHMENT, Enrichment
 from wirelake.operators.frames import fingerprint
-from wirelake.plans.bronze import append_stories, reload_sources, reload_stories
+from wirelake.plans.bronze import append_new_stories, append_stories, reload_sources, reload_stories
 from wirelake.plans.catalogue import read_catalogue
 from wirelake.plans.gold import rebuild_gold
 from wirelake.plans.silver import rebuild_silver, refresh_silver
@@ -79,16 +79,25 @@ def run_daily_load(
     settings: FeedSettings = WHOLE_FEED,
     rules: Enrichment = STANDARD_ENRICHMENT,
     *,
+    source_responses: DataFrame | None = None,
+    only_new: bool = False,
     stop_after: Stage | None = None,
 ) -> None:
     """Append a named batch to bronze, replace the silver days that it changes, and rebuild gold.
 
+    `source_responses` replace the catalogue, and `only_new` skips stories that bronze has seen.
+    Either way, silver and gold end as a rebuild from bronze would leave them.
+
     However a run ends, starting it again under the same batch name finishes it and stores nothing
     twice: each stage finds out from the lake what is left to do. `stop_after` ends the run early
     with `RunStopped`, for instance to inspect a batch before it reaches silver.
     """
+    append = append_new_stories if only_new else append_stories
+    loads = [partial(append, lake, story_responses, batch, settings)]
+    if source_responses is not None:
+        loads.append(partial(reload_sources, lake, source_responses, settings))
     steps = {
-        Stage.BRONZE: lambda: append_stories(lake, story_responses, batch, settings),
+        Stage.BRONZE: lambda: run_together(lake.spark, *loads),
         Stage.SILVER: lambda: refresh_silver(lake, read_catalogue(lake), rules),
         Stage.GOLD: lambda: rebuild_gold(lake, rules.unknown_source),
     }

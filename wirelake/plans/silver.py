@@ -1,19 +1,36 @@
-"""Silver: each story's first delivery, cleaned and matched to its source, by publication day."""
+"""Silver: each story's first delivery, cleaned and matched to its source, by publication day.
+
+Silver records what it was built from: the bronze batches, and for each catalogue that some of its
+days used, a batch of `listings`. That has a digest of the catalogue's rows per matching key, so a
+refresh can tell which stories a new catalogue affects.
+"""
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.errors import TableStateError
 from wirelake.lake import Lake
-from wirelake.lake.batches import BATCH, in_batches
+from wirelake.lake.batches import BATCH
+from wirelake.lake.scratch import materialize
 from wirelake.operators.dedup import keep_first, new_firsts
-from wirelake.operators.enrich import STANDARD_ENRICHMENT, Enrichment, enrich_stories
-from wirelake.operators.frames import distinct_days, in_days, union_all
+from wirelake.operators.enrich import (
+    STANDARD_ENRICHMENT,
+    Enrichment,
+    clean_stories,
+    enrich_stories,
+    source_columns,
+)
+from wirelake.operators.frames import distinct_days, hash_sum, in_days, union_all
 from wirelake.operators.joins import narrow_to_keys
 from wirelake.schemas import ARRIVAL_ORDER
+from wirelake.session import run_together
+
+_LISTINGS = "listings."
 
 # Of two deliveries that tie in arrival order, the one stored first wins.
 _STORED_ORDER = (*ARRIVAL_ORDER, BATCH)
@@ -26,17 +43,17 @@ def write_silver(
     bronze: DataFrame,
     catalogue: DataFrame,
     rules: Enrichment = STANDARD_ENRICHMENT,
-    batches: Collection[str] = (),
+    built_from: Collection[str] = (),
 ) -> int:
     """Replace silver from a frame of bronze stories. If it is empty, silver stays as it is.
 
-    `batches` names the lake's bronze batches that the frame holds, if it was read from there.
+    `built_from` names the lake's batches that stand for the two frames, if there are any.
     """
     order = _STORED_ORDER if BATCH in bronze.columns else ARRIVAL_ORDER
     silver = enrich_stories(keep_first(bronze, order=order).drop(BATCH), catalogue, rules)
     # Only a step of the caller's can leave nothing of stories that exist.
     probe = silver if rules.extra_steps else bronze
-    return lake.silver.overwrite(silver, probe=probe, built_from=batches)
+    return lake.silver.overwrite(silver, probe=probe, built_from=built_from)
 
 
 def rebuild_silver(
@@ -44,29 +61,34 @@ def rebuild_silver(
 ) -> int:
     """Replace silver from all stored bronze stories, and return the rows written."""
     batches = lake.bronze_stories.batches()
-    return write_silver(lake, lake.bronze_stories.read_batches(batches), catalogue, rules, batches)
+    inputs = [*batches, _keep_listings(lake, catalogue, rules)]
+    return write_silver(lake, lake.bronze_stories.read_batches(batches), catalogue, rules, inputs)
 
 
 def refresh_silver(
     lake: Lake, catalogue: DataFrame, rules: Enrichment = STANDARD_ENRICHMENT
 ) -> set[date | None] | None:
-    """Bring silver up to date with bronze by replacing only the days that change; return them.
+    """Bring silver up to date by replacing only the days that change; return them.
 
-    Silver records which bronze batches it reflects, and the changed days are worked out from bronze
-    alone, so a refresh that was stopped can be repeated. If silver is missing, half-built or older
-    than a bronze reload, all of it is rebuilt and `None` is returned.
+    A day changes if new bronze batches alter its stories, or if the catalogue lists one of them
+    otherwise than before. Silver's own rows play no part in that, so a refresh that was stopped can
+    be repeated. If silver is missing, half-built or older than a bronze reload, all of it is
+    rebuilt and `None` is returned.
     """
-    batches = lake.bronze_stories.batches()
-    covered = _reflected_batches(lake, batches)
+    bronze, batches = lake.bronze_stories, lake.bronze_stories.batches()
+    covered, listings = _inputs(lake, batches)
     if not covered:
         rebuild_silver(lake, catalogue, rules)
         return None
-    bronze = lake.bronze_stories.read_batches(batches)
-    is_covered = in_batches(covered)
-    days = _changed_days(bronze.where(is_covered), bronze.where(~is_covered))
-    days |= lake.silver.unfinished_days()
-    rows = _silver_of_days(bronze, days, catalogue, rules)
-    lake.silver.overwrite_days(rows, days, built_from=batches)
+    stored, days = bronze.read_batches(covered), lake.silver.unfinished_days()
+    if added := set(batches) - covered:
+        days |= _changed_days(stored, bronze.read_batches(added))
+    relisted = _relisted_keys(lake, listings, catalogue, rules)
+    if not relisted.isEmpty():
+        days |= _days_with_keys(stored, relisted, rules)
+        listings = {_keep_listings(lake, catalogue, rules)}
+    rows = _silver_of_days(bronze.read_batches(batches), days, catalogue, rules)
+    lake.silver.overwrite_days(rows, days, built_from={*batches, *listings})
     return days
 
 
@@ -82,20 +104,55 @@ def backfill_silver(
     It uses the bronze batches that silver already reflects, so the other days stay consistent.
     """
     batches = lake.bronze_stories.batches()
-    covered = _reflected_batches(lake, batches)
+    covered, listings = _inputs(lake, batches)
     if not batches:
         return 0
     if not covered:
         raise TableStateError("silver was not built from the stored bronze; rebuild it first")
     days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]
-    bronze = lake.bronze_stories.read_batches(covered)
-    return lake.silver.overwrite_days(_silver_of_days(bronze, days, catalogue, rules), days)
+    rows = _silver_of_days(lake.bronze_stories.read_batches(covered), days, catalogue, rules)
+    listings.add(_keep_listings(lake, catalogue, rules))
+    return lake.silver.overwrite_days(rows, days, built_from=covered | listings)
+
+
+def _inputs(lake: Lake, batches: Collection[str]) -> tuple[set[str], set[str]]:
+    """Which of bronze's `batches`, and which listings, silver reflects; none if not just those."""
+    inputs = lake.silver.built_from()
+    covered = inputs & set(batches)
+    listings = inputs - covered
+    is_known = listings and all(name.startswith(_LISTINGS) for name in listings)
+    return (covered, listings) if is_known else (set(), set())
 
 
-def _reflected_batches(lake: Lake, batches: Collection[str]) -> set[str]:
-    """Those of bronze's `batches` that silver was built from; none if it has other rows too."""
-    covered = lake.silver.built_from()
-    return covered if covered <= set(batches) else set()
+def _listings(catalogue: DataFrame, rules: Enrichment) -> DataFrame:
+    sources, (_, source_key) = source_columns(catalogue), rules.match_by.value
+    by_key = sources.where(F.isnotnull(source_key)).groupBy(F.col(source_key).alias("key"))
+    return by_key.agg(hash_sum(sources.schema).alias("digest"))
+
+
+def _keep_listings(lake: Lake, catalogue: DataFrame, rules: Enrichment) -> str:
+    """Store the catalogue's listings as a new batch, and return its name."""
+    name = f"{_LISTINGS}{uuid4().hex}"
+    lake.silver_listings.append(_listings(catalogue, rules), name, probe=catalogue)
+    return name
+
+
+def _relisted_keys(
+    lake: Lake, listings: Collection[str], catalogue: DataFrame, rules: Enrichment
+) -> DataFrame:
+    """The keys on which the catalogue and all the named listings do not agree."""
+    versions = union_all([lake.silver_listings.read_batches(listings), _listings(catalogue, rules)])
+    disputed = versions.groupBy("key", "digest").count().where(F.col("count") <= len(listings))
+    return materialize(disputed.select("key"))
+
+
+def _days_with_keys(bronze: DataFrame, keys: DataFrame, rules: Enrichment) -> set[date | None]:
+    """The days that hold a first delivery which is matched by one of the `keys`."""
+    story_key, _ = rules.match_by.value
+    keyed = clean_stories(bronze, rules).select("uuid", *_PLACE, F.col(story_key).alias("key"))
+    affected = materialize(keyed.join(keys, "key", "left_semi").select("uuid"))
+    firsts = keep_first(narrow_to_keys(keyed, affected, "uuid"), order=_STORED_ORDER)
+    return set(distinct_days(firsts.join(keys, "key", "left_semi"), "published_date"))
 
 
 def _changed_days(stored: DataFrame, added: DataFrame) -> set[date | None]:

@@ -12,10 +12,10 @@ sent AS (
 kept AS (
     SELECT column_name, false AS is_discovered FROM declared
     UNION
-    SELECT column_name, true FROM sent WHERE lower(column_name) NOT IN (FROM declared)
+    SELECT column_name, true FROM sent WHERE column_name NOT IN (FROM declared)
 )
 SELECT column_name, count(*) FILTER (kind <> 'NULL') AS filled_rows,
     (SELECT count(*) FROM landed_stories) - count(*) FILTER (kind <> 'NULL') AS null_rows,
-    is_discovered
+    NOT is_discovered OR lower(column_name) NOT IN (FROM declared) AS has_column, is_discovered
 FROM kept LEFT JOIN sent USING (column_name)
 GROUP BY column_name, is_discovered

@@ -27,6 +27,10 @@ ARRIVAL_ORDER = ("extracted_at", "response_id", "position")
 DELIVERY_KEY = ("response_id", "position")
 # The country and language that were asked for.
 EDITION_KEY = ("query_locale", "query_language")
+# One pass over the pages of an endpoint for an edition, retries included.
+EXTRACTION_KEY = ("origin_endpoint", *EDITION_KEY, "extracted_at")
+# The field of a record schema that takes all keys without a field of their own, as a JSON object.
+EXTRA_KEYS = "extra_keys"
 
 STORIES_ENDPOINT = "top_stories"
 SOURCES_ENDPOINT = "sources"
@@ -60,6 +64,9 @@ STORY = columns(
 
 SOURCE = columns(source_id=TEXT, domain=TEXT, language=TEXT, locale=TEXT, categories=TEXT_LIST)
 
+WHOLE_STORY = columns(STORY, **{EXTRA_KEYS: TEXT})
+WHOLE_SOURCE = columns(SOURCE, **{EXTRA_KEYS: TEXT})
+
 STORY_RESPONSE = columns(
     response_id=BIGINT,
     extracted_at=TIME,
@@ -75,6 +82,8 @@ SOURCE_RESPONSE = columns(
     response_id=BIGINT, extracted_at=TIME, page=INT, http_status=INT, body=TEXT
 )
 
+PAGE_ATTEMPT = columns(STORY_RESPONSE, origin_endpoint=TEXT, requested_at=TIME)
+
 DELIVERED_STORY = columns(
     STORY,
     extracted_at=TIME,

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
-from wirelake.schemas import SOURCE, STORY
+from wirelake.schemas import WHOLE_SOURCE, WHOLE_STORY
 
 # What is asked of the feed when nothing else is configured.
 DEFAULT_LOCALE = "us"
@@ -21,14 +21,14 @@ NO_LIMIT = 0
 class FeedSettings:
     """Which part of the feed a job takes. `None` turns a restriction off.
 
-    The two record schemas say which keys become columns. Widen one to keep keys the feed has added.
+    The two record schemas say which keys become columns. By default, all others go to `extra_keys`.
     """
 
     locale: str | None = None
     language: str | None = None
     limit: int | None = None
-    story_record: StructType = field(default_factory=lambda: STORY, repr=False)
-    source_record: StructType = field(default_factory=lambda: SOURCE, repr=False)
+    story_record: StructType = field(default_factory=lambda: WHOLE_STORY, repr=False)
+    source_record: StructType = field(default_factory=lambda: WHOLE_SOURCE, repr=False)
 
     def __post_init__(self) -> None:
         if self.limit is not None and self.limit < 1:

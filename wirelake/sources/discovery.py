@@ -1,26 +1,26 @@
 """Finding out which keys the feed's records have, without knowing them in advance."""
 
-import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, MapType, StructField, StructType
 
-from wirelake.errors import SchemaError
-from wirelake.lake.batches import BATCH
+from wirelake.lake.batches import BATCH, FIRST_BATCH
 from wirelake.lake.layout import CATEGORY_LIST
-from wirelake.schemas import BIGINT, DELIVERED_STORY, STORY, TEXT, columns
+from wirelake.operators.frames import select_named
+from wirelake.operators.profile import fill_counts
+from wirelake.schemas import BIGINT, DELIVERED_STORY, EXTRA_KEYS, STORY, TEXT, columns
 from wirelake.sources.responses import body_with_text_marked, triage
 
-logger = logging.getLogger(__name__)
-
 # A value's type by its first character, once text is marked. Anything else starts a number.
 _JSON_TYPES = {":": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 # Columns that the lake adds to a record on its way to bronze and silver.
 _RESERVED_NAMES = {
     *DELIVERED_STORY.names[len(STORY) :],
     BATCH,
+    FIRST_BATCH,
+    EXTRA_KEYS,
     CATEGORY_LIST,
     "published_ts",
     "published_date",
@@ -65,36 +65,52 @@ def discover_record(
     responses: DataFrame,
     declared: StructType,
     stored: Iterable[StructField] = (),
-    max_keys: int = 500,
+    max_columns: int = 500,
 ) -> StructType:
-    """The `declared` record, widened by every other key that the responses hold.
+    """The `declared` record, widened so that it keeps every key that the responses hold.
 
-    A key that is a column of the `stored` table keeps that type, so that it can be appended. A new
-    one with only booleans, integers or numbers gets that type, and any other is kept as text, with
-    nested values as JSON. A key whose name is taken, in any case, is logged and left out.
+    The `max_columns` commonest other keys get a field. The rest go to `EXTRA_KEYS`, and so does a
+    key whose name is taken, in any case. A key that is a column of the `stored` table keeps that
+    type, so that it can be appended. A new one with only booleans, integers or numbers gets that
+    type, and any other is kept as text, with nested values as JSON.
     """
-    keys = (
+    taken = {"", *_RESERVED_NAMES, *map(str.lower, declared.names)}
+    kind = F.when(F.col("is_integer"), "integer").otherwise(F.col("json_type"))
+    commonest = (
         sent_values(responses)
-        .where(~F.col("field_name").isin(declared.names))
+        .where(~F.lower("field_name").isin(*taken))
         .groupBy("field_name")
-        .agg(F.collect_set(F.when(F.col("is_integer"), "integer").otherwise(F.col("json_type"))))
-        .take(max_keys + 1)
+        .agg(F.collect_set(kind), F.count("*").alias("records"))
+        .orderBy(F.desc("records"), "field_name")
+        .take(max_columns)
     )
-    if len(keys) > max_keys:
-        raise SchemaError(f"the records have more than {max_keys} undeclared keys")
-
-    taken = {"", *_RESERVED_NAMES, *map(str.lower, declared.names)}
     stored_types = {field.name.lower(): field.dataType for field in stored}
     added = {}
-    for name, kinds in sorted(keys):
-        if name.lower() in taken:
-            logger.warning("the key %r cannot become a column, since its name is taken", name)
-        else:
+    for name, kinds, _ in sorted(commonest):
+        if name.lower() not in taken:
             taken.add(name.lower())
             added[name] = stored_types.get(name.lower(), _column_type(set(kinds) - {"null"}))
+    if EXTRA_KEYS not in declared.names:
+        added[EXTRA_KEYS] = TEXT
     return columns(declared, **added)
 
 
+def stored_keys(rows: DataFrame, record: StructType) -> DataFrame:
+    """For each key of loaded records: `filled_rows`, `null_rows`, and whether it `has_column`."""
+    own = select_named(rows, [name for name in record.names if name != EXTRA_KEYS])
+    others = F.from_json(EXTRA_KEYS, MapType(TEXT, TEXT))
+    filled = F.count(F.col("others")[F.col("column_name")])
+    extra = (
+        rows.select(others.alias("others"))
+        .withColumn("column_name", F.explode(F.array_distinct(F.map_keys("others"))))
+        .groupBy("column_name")
+        .agg(filled.alias("filled_rows"))
+        .withColumn("null_rows", rows.select(F.count("*")).scalar() - F.col("filled_rows"))
+        .withColumn("has_column", F.lit(False))
+    )
+    return fill_counts(own).withColumn("has_column", F.lit(True)).unionByName(extra)
+
+
 def _column_type(kinds: set[str]) -> DataType:
     if kinds == {"boolean"}:
         return BooleanType()

@@ -9,7 +9,7 @@ from wirelake.operators.enrich import with_publication_day
 from wirelake.operators.sequences import with_running_total
 from wirelake.schemas import EDITION_KEY, SOURCES_ENDPOINT, STORIES_ENDPOINT, STORY
 from wirelake.settings import DEFAULT_STORY_LIMIT, WHOLE_FEED, FeedSettings
-from wirelake.sources.responses import unnest_records
+from wirelake.sources.responses import parse_responses, unnest_records
 
 _RESPONSES_PER_CHUNK = 1024
 
@@ -23,9 +23,11 @@ def story_records(responses: DataFrame, settings: FeedSettings = WHOLE_FEED) ->
     """Bronze stories: one row per record, repeats included, with lineage and publication day.
 
     The settings pick the responses that asked for a locale and language, and the first `limit`
-    records of each.
+    records of each. A response with a `records_wanted` gives no more than that.
     """
-    asked_for = responses_of_edition(responses, settings)
+    asked_for = parse_responses(responses_of_edition(responses, settings), settings.story_record)
+    if "records_wanted" in responses.columns:
+        asked_for = asked_for.where(F.col("position") < F.col("records_wanted"))
     lineage = ["extracted_at", *EDITION_KEY, "response_id", "page"]
     stories = unnest_records(asked_for, settings.story_record, *lineage)
     if settings.limit is not None:

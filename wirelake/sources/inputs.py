@@ -1,8 +1,16 @@
-"""The input tables of a data folder, each a Parquet file or folder called `NAME.parquet`."""
+"""The input tables of a data folder, each a Parquet file or folder called `NAME.parquet`.
+
+A lake can stand in for a data folder, with the inputs that it has a table for.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wirelake import schemas
+from wirelake.lake import Lake
+from wirelake.operators.frames import empty_frame, union_all
+
+# A backlog is worked off in micro-batches of this size, each of which is saved as progress.
+BYTES_PER_BATCH = 32 * 2**30
 
 INPUT_SCHEMAS = {
     "story_responses": schemas.STORY_RESPONSE,
@@ -14,15 +22,30 @@ INPUT_SCHEMAS = {
     "legacy_stories": schemas.LEGACY_STORY,
     "write_log": schemas.WRITE_RECORD,
     "feed_editions": schemas.EDITION,
+    "page_attempts": schemas.PAGE_ATTEMPT,
 }
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema, lake = INPUT_SCHEMAS[name], Lake(spark, data_dir)
+    in_lake = {
+        "story_responses": lake.landed_stories,
+        "source_responses": lake.landed_sources,
+        "page_attempts": lake.landed_attempts,
+        "story_archive": lake.bronze_stories,
+        "source_catalogue": lake.bronze_sources,
+        "write_log": lake.audit,
+    }
+    if name in in_lake and lake.bronze_stories.exists():
+        stored = [in_lake[name].read()] if in_lake[name].exists() else []
+        return union_all([empty_frame(spark, schema), *stored]).select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     # A stream refuses the path of a single file, but takes a pattern that matches only that path.
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)

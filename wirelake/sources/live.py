@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,6 +22,7 @@ _FETCHED = columns(
     page=INT,
     http_status=INT,
     body=TEXT,
+    records_sent=INT,
 )
 
 
@@ -41,37 +42,64 @@ class Paging:
 STANDARD_PAGING = Paging()
 
 
+def missing_pages(editions: DataFrame, landed: DataFrame, paging: Paging) -> DataFrame:
+    """The editions that the `landed` responses do not cover, with the pages that they lack.
+
+    An edition needs its pages up to the first empty one, or up to its `record_limit` if that is not
+    null. It lacks its `holes`, and the pages from `next_page` to `last_page`.
+    """
+    delivered = (
+        landed.where(F.isnotnull("records_sent"))
+        .groupBy(*EDITION_KEY)
+        .agg(
+            F.collect_set("page").alias("pages"),
+            F.min(F.when(F.col("records_sent") == 0, F.col("page"))).alias("empty_page"),
+        )
+    )
+    limit_page = F.ceil(F.col("record_limit") / paging.page_size)
+    last_page = F.least(limit_page, "empty_page", F.lit(_LAST_POSSIBLE_PAGE)).cast("int")
+    reached = F.least(F.zeroifnull(F.array_max("pages")), last_page)
+    holes = F.when(reached > 0, F.array_except(F.sequence(F.lit(1), reached), "pages"))
+    return (
+        editions.join(delivered, list(EDITION_KEY), "left")
+        .select(
+            *EDITION_KEY,
+            F.least("record_limit", F.lit(paging.page_size)).alias("query_limit"),
+            F.coalesce(holes, F.array()).alias("holes"),
+            (reached + 1).alias("next_page"),
+            last_page.alias("last_page"),
+        )
+        .where((F.size("holes") > 0) | (F.col("next_page") <= F.col("last_page")))
+    )
+
+
 def fetch_responses(
-    editions: DataFrame, service: FeedService, endpoint: str, paging: Paging, first_id: int = 1
+    missing: DataFrame, service: FeedService, endpoint: str, paging: Paging, first_id: int = 1
 ) -> DataFrame:
-    """An endpoint's pages for every edition, up to its `record_limit`, or all if that is null.
+    """An endpoint's answers for the `missing_pages`.
 
     A failed request is a row too. `response_id` counts from `first_id` in order of page, with gaps.
     Every action on the frame asks the service again, so write it once and work from the copy.
     """
-    edition_count = editions.count()
+    edition_count = missing.count()
     answer_schema = to_arrow_schema(_FETCHED)
     lane_count = paging.lanes
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lane in (lane for batch in batches for lane in batch.to_pylist()):
             query = {name: lane[f"query_{name}"] for name in ("locale", "language", "limit")}
-            numbers = range(lane["first_page"], lane["last_page"] + 1, lane_count)
-            for answers in batched(service.pages(endpoint, query, numbers), _RESPONSES_PER_BATCH):
-                rows = [
-                    {**lane, "page": page, "http_status": status, "body": body}
-                    for page, status, body in answers
-                ]
+            own = slice(lane["lane_no"], None, lane_count)
+            further = range(lane["next_page"], lane["last_page"] + 1)
+            pages = service.pages(endpoint, query, chain(lane["holes"][own], further[own]))
+            for some in batched(pages, _RESPONSES_PER_BATCH):
+                rows = [lane | page._asdict() for page in some]
                 yield pa.RecordBatch.from_pylist(rows, answer_schema)
 
-    last_page = F.ceil(F.col("record_limit") / paging.page_size)
     # Editions are configuration, a handful of rows, so one task can number them.
-    lanes = editions.select(
-        (F.row_number().over(Window.orderBy(*EDITION_KEY)) - 1).alias("edition_no"),
-        *EDITION_KEY,
-        F.least("record_limit", F.lit(paging.page_size)).alias("query_limit"),
-        F.coalesce(last_page, F.lit(_LAST_POSSIBLE_PAGE)).alias("last_page"),
-    ).withColumn("first_page", F.explode(F.sequence(F.lit(1), F.lit(paging.lanes))))
+    edition_no = F.row_number().over(Window.orderBy(*EDITION_KEY)) - 1
+    lanes = missing.withColumn("edition_no", edition_no).withColumn(
+        "lane_no", F.explode(F.sequence(F.lit(0), F.lit(paging.lanes - 1)))
+    )
     fetched = lanes.repartition(paging.max_requests).mapInArrow(fetch, _FETCHED)
     number = (F.col("page").cast("long") - 1) * edition_count + F.col("edition_no")
     return fetched.withColumn("response_id", first_id + number).drop("edition_no")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from wirelake.functions.times import parse_iso_time
-from wirelake.schemas import TEXT, TEXT_LIST, TIME, columns
+from wirelake.schemas import EXTRA_KEYS, TEXT, TEXT_LIST, TIME, columns
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -44,19 +44,19 @@ def triage(responses: DataFrame, record_type: DataType = _ANY_RECORD) -> DataFra
 
     values = F.col("_parsed.values")
     data = F.get(values, 0)["data"]
-    is_good = (
+    good = (
         F.isnull("_parsed.unreadable")
         & (F.get(values, 1)["seal"] == F.col("_seal"))
         & F.forall(data, lambda record: record.isNotNull())
     )
     outcome = (
         F.when(~answered, "request_failed")
-        .when(is_good, F.when(F.size(data) > 0, "ok").otherwise("empty"))
+        .when(good, F.when(F.size(data) > 0, "ok").otherwise("empty"))
         .when(~_is_one_json_value(), "bad_json")
         .when(F.array_contains(F.json_object_keys("body"), "data"), "bad_data")
         .otherwise("no_data")
     )
-    added = {"outcome": outcome, "records": F.when(is_good, data)}
+    added = {"outcome": outcome, "records": F.when(good, data)}
     return with_parse.withColumns(added).drop("_seal", "_parsed")
 
 
@@ -65,26 +65,64 @@ def record_count() -> Column:
     return F.coalesce(F.array_size("records"), F.lit(0)).alias("record_count")
 
 
-def bad_responses(responses: DataFrame) -> DataFrame:
-    """The responses that give no records through some fault, whole and with their `outcome`."""
-    return triage(responses).where(F.isnull("records")).drop("records")
-
+def parse_responses(
+    responses: DataFrame, record: StructType, *, all_bodies: bool = False
+) -> DataFrame:
+    """Responses with their `outcome` and `record_count`, once per `record` at its `position`.
 
-def unnest_records(responses: DataFrame, record: StructType, *carried: str) -> DataFrame:
-    """One row per record of a good response: its fields, the `carried` columns and `position`.
+    A response without records comes once. Only a bad one keeps its body, unless `all_bodies` are
+    wanted. The functions below take a stored copy of this in place of responses, so that a job
+    parses each body only once.
 
-    Absent keys give null, and undeclared keys are ignored. A value of the wrong type never costs
-    its record: every value is read as text and then converted, to null if it cannot be. Where a
-    list of text is declared, a single value counts as a list of one.
+    Absent keys give null, and of a repeated key the last value counts. Undeclared keys go to the
+    field `EXTRA_KEYS` as text, or are ignored if `record` lacks it. A value of the wrong type never
+    costs its record: every value is read as text and then converted, to null if it cannot be. Where
+    a list of text is declared, a single value counts as a list of one.
     """
+    if _is_parsed(responses):
+        return responses
     lists = [field.name for field in record if field.dataType == TEXT_LIST]
-    records = (
-        triage(responses, columns(**dict.fromkeys(record.names, TEXT)))
-        .withColumn("_marked", _marked_fields(lists))
-        .select(*carried, "_marked", F.posexplode("records").alias("position", "_record"))
+    fields = [_typed_value(field, record.names).alias(field.name) for field in record]
+    return (
+        triage(responses, MapType(TEXT, TEXT))
+        .withColumns(
+            {
+                "_marked": _marked_fields(lists),
+                "body": F.when(F.isnull("records") | all_bodies, F.col("body")),
+                "record_count": record_count(),
+            }
+        )
+        .select("*", F.posexplode_outer("records").alias("position", "_sent"))
+        .withColumn("_keys", F.reverse(F.map_keys("_sent")))
+        .withColumn("record", F.struct(*fields))
+        .drop("records", "_marked", "_sent", "_keys")
     )
-    fields = [_typed_value(field).alias(field.name) for field in record]
-    return records.select(*fields, *carried, "position")
+
+
+def outcomes(responses: DataFrame) -> DataFrame:
+    """Each response once, with its `outcome` and `record_count`. Only a bad one keeps its body."""
+    if _is_parsed(responses):
+        return responses.where(F.zeroifnull("position") == 0).drop("position", "record")
+    if "outcome" in responses.columns:
+        return responses
+    judged = {"body": F.when(F.isnull("records"), F.col("body")), "record_count": record_count()}
+    return triage(responses).withColumns(judged).drop("records")
+
+
+def is_good() -> Column:
+    """Whether an `outcome` is that of a good response."""
+    return F.col("outcome").isin("ok", "empty")
+
+
+def bad_responses(responses: DataFrame) -> DataFrame:
+    """The responses that give no records through some fault, whole and with their `outcome`."""
+    return outcomes(responses).where(~is_good()).drop("record_count")
+
+
+def unnest_records(responses: DataFrame, record: StructType, *carried: str) -> DataFrame:
+    """One row per record of a good response: its fields, the `carried` columns and `position`."""
+    parsed = parse_responses(responses, record, all_bodies="body" in carried)
+    return parsed.where(F.isnotnull("position")).select("record.*", *carried, "position")
 
 
 def body_with_text_marked() -> Column:
@@ -113,6 +151,10 @@ def read_response_files(
     )
 
 
+def _is_parsed(responses: DataFrame) -> bool:
+    return "record" in responses.columns
+
+
 def _parse_sealed(value_type: DataType) -> Column:
     """Parse the body as the first of two `values`, the second being its hash, `_seal`.
 
@@ -139,8 +181,14 @@ def _marked_fields(names: list[str]) -> Column:
     return F.when(is_doubtful, F.from_json(body_with_text_marked(), envelope)["data"])
 
 
-def _typed_value(field: StructField) -> Column:
-    text = F.col("_record")[field.name]
+def _typed_value(field: StructField, declared: list[str]) -> Column:
+    if field.name == EXTRA_KEYS:
+        own = [name for name in declared if name != EXTRA_KEYS]
+        has_others = F.exists("_keys", lambda key: ~key.isin(own))
+        return F.when(has_others, F.to_json(F.map_filter("_sent", lambda key, _: ~key.isin(own))))
+    # The keys are searched from the end. An absent one is at 0, which points past the values.
+    place = F.size("_keys") - F.array_position("_keys", field.name).cast("int")
+    text = F.get(F.map_values("_sent"), place)
     if field.dataType == TEXT_LIST:
         is_list = F.coalesce(F.get("_marked", "position")[field.name], text).startswith("[")
         return F.when(is_list, F.from_json(text, TEXT_LIST)).when(text.isNotNull(), F.array(text))

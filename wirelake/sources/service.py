@@ -3,8 +3,9 @@
 import json
 import os
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import requests
 
@@ -18,6 +19,15 @@ _WORTH_RETRYING = (None, 408, 429, 500, 502, 503, 504)
 Answer = tuple[int | None, str | None]
 
 
+class Page(NamedTuple):
+    """One answer. `records_sent` is `None` unless it is a good response."""
+
+    page: int
+    http_status: int | None
+    body: str | None
+    records_sent: int | None
+
+
 @dataclass(frozen=True)
 class FeedService:
     """Where the service is and how patiently to ask it.
@@ -40,19 +50,19 @@ class FeedService:
         return requests.Session()
 
     def pages(
-        self, endpoint: str, query: dict[str, object], numbers: range
-    ) -> Iterator[tuple[int, int | None, str | None]]:
-        """Each page's number, status and body, until one is empty or too many fail in a row.
+        self, endpoint: str, query: dict[str, object], numbers: Iterable[int]
+    ) -> Iterator[Page]:
+        """The pages with these numbers, until one is empty or too many fail in a row.
 
-        A page that only repeats the one before counts as failed, or a service that ignores the page
-        number would be asked for ever.
+        Giving up does not end the feed: only an empty page does. A page that merely repeats the one
+        before counts towards giving up, or a service that ignores the number would never be left.
         """
         failures, previous = 0, None
         with self.connect() as session:
             for number in numbers:
                 status, body = self._get(session, endpoint, {**query, "page": number})
-                yield number, status, body
                 records = _records(status, body)
+                yield Page(number, status, body, None if records is None else len(records))
                 failures = failures + 1 if records in (None, previous) else 0
                 if records == [] or failures >= self.max_failed_pages:
                     return
@@ -86,10 +96,12 @@ def _records(status: int | None, body: str | None) -> list | None:
     if status is None or status >= 400:
         return None
     try:
-        data = json.loads(body)["data"]
+        # NaN and Infinity are no JSON, and `int` refuses them.
+        data = json.loads(body, parse_constant=int)["data"]
     except (ValueError, LookupError, TypeError, RecursionError):
         return None
-    return data if isinstance(data, list) else None
+    is_good = isinstance(data, list) and all(isinstance(record, dict) for record in data)
+    return data if is_good else None
 
 
 ship_with_tasks(__name__)
