@@ -9,7 +9,7 @@ from tests.builders import configured, data_files, executed_plan
 from tests.comparison import sample_dir
 from wirelake.lake import Table
 from wirelake.operators.enrich import attach_sources
-from wirelake.operators.joins import look_up
+from wirelake.operators.joins import look_up, many_to_many
 from wirelake.reports import queries
 
 # Thresholds low enough for a test's rows to count as large and skewed.
@@ -49,6 +49,15 @@ def test_a_hot_key_is_split_when_looking_up_its_own_aggregate(with_a_hot_domain)
     assert "skew=true" in executed_plan(joined.agg(F.sum("id"), F.sum("count")))
 
 
+def test_the_pairs_of_a_hot_key_are_made_by_many_tasks(spark):
+    url = F.when(F.col("id") < 2000, "hot").otherwise(F.col("id").cast("string")).alias("url")
+    left, right = (spark.range(3000).select(url, F.col("id").alias(name)) for name in "ab")
+    pairs = many_to_many(left, right, ["url"], rows_per_cell=250)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 * 2000 + 1000
+    assert max(per_task) < 0.3 * sum(per_task)
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, lake):
     table = Table(lake, "bronze/skewed", ["day"])
     day = F.when(F.col("id") < 5, F.col("id")).otherwise(9)

@@ -1,7 +1,9 @@
 """Each job is fed awkward rows in random order and several batches, and is stopped on the way."""
 
 import os
+import shutil
 from datetime import timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from tests.builders import (
     answer,
     at,
     audit_trail,
+    catalogue,
     deliveries,
     delivery_rows,
     response_rows,
@@ -46,6 +49,20 @@ def landing(spark, awkward_dir, tmp_path):
     return stream
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Land one more file of stories, and let a job catch up with it."""
+    folder, numbers = tmp_path / "delivered", count()
+
+    def run(job, *stories):
+        write_rows(folder / f"{next(numbers)}.parquet", DELIVERED_STORY, delivery_rows(*stories))
+        query = job.start(watch_folder(spark, str(folder), DELIVERED_STORY))
+        query.awaitTermination()
+        return query
+
+    return run
+
+
 def run_with_a_stop(lake, make_job, stream):
     """Stop a job when its second batch is written but not yet noted as done, then start it anew."""
     stopping = make_job(lake)
@@ -129,12 +146,38 @@ def test_streamed_counts_end_equal_to_gold(spark, lake, landing, awkward_dir):
     assert len(job.table.batches()) == BATCHES
 
 
-def test_a_source_disappears_when_a_late_row_takes_its_only_story(spark, lake):
-    sources = spark.sql("SELECT explode(array('a.test', 'b.test', 'c.test')) AS domain")
-    first = deliveries(spark, story("x", "a.test"), story(None, "c.test"))
-    late = deliveries(spark, story("x", "b.test", extracted_at=at("2025-03-01")))
-    counts = fold_in(GoldCounts(lake, sources), first, late, first)
-    assert_same_rows(counts, [("b.test", 1), ("c.test", 0)])
+def test_a_source_disappears_when_a_late_row_takes_its_only_story(spark, lake, deliver):
+    job = GoldCounts(lake, catalogue(spark, "a.test", "b.test", "c.test"))
+    first = [story("x", "a.test"), story(None, "c.test")]
+    for rows in (first, [story("x", "b.test", extracted_at=at("2025-03-01"))], first):
+        deliver(job, *rows)
+    assert_same_rows(job.table.read(), [("b.test", 1), ("c.test", 0)])
+
+
+def test_new_and_repeated_stories_are_counted_without_reading_history(spark, lake, deliver):
+    job = GoldCounts(lake, catalogue(spark, "a.test"))
+    deliver(job, story("old"))
+    spoil_files(f"{lake.root}/state/{job.name}/first_deliveries", except_in="no folder")
+    deliver(job, story("old", "b.test", response_id=2), story("new", response_id=2))
+    assert_same_rows(job.table.read(), [("a.test", 2)])
+
+
+@pytest.mark.parametrize("make_job", [NewStories, GoldCounts])
+def test_state_is_one_entry_per_story_on_disk(spark, lake, deliver, make_job):
+    job = make_job(lake, catalogue(spark, "a.test"))
+    for _ in range(2):
+        query = deliver(job, *[story("hot")] * 50, story("other"))
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 2
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, lake, deliver):
+    job = NewStories(lake, catalogue(spark))
+    deliver(job, story("a"))
+    shutil.rmtree(Path(lake.root, "checkpoints"))
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        deliver(job, story("b"))
 
 
 @pytest.mark.parametrize(

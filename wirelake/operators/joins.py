@@ -17,7 +17,9 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "left"
+) -> DataFrame:
     """Join rows, among which one key may be hot, to an aggregate with one row per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
@@ -26,6 +28,34 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
     return rows.join(per_key.hint("rebalance"), key, how)
 
 
+def many_to_many(
+    left: DataFrame, right: DataFrame, keys: list[str], rows_per_cell: int = 1000
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both are read twice.
+
+    Adaptive execution goes by the size of a join's input, so it misses a key whose few rows make a
+    great many pairs. Here each key's pairs are cut into a grid of cells, with about `rows_per_cell`
+    rows of either side, and the cells are spread over all partitions.
+    """
+
+    def stripes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_cell).alias(name))
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            look_up(rows, grids, keys, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(partitions, *cell)
+        )
+
+    grids = stripes(left, "_row").join(stripes(right, "_column"), keys)
+    cell = [*keys, "_row", "_column"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), cell)
+    return pairs.drop("_row", "_column")
+
+
 def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Stored rows of a few fixed-width columns, marked for broadcast only up to `max_rows`."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows

@@ -1,8 +1,10 @@
 """Starting a Spark session, and sharing one between independent steps."""
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -10,6 +12,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Stream state holds a key per story, which outgrows the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results never depend on these. They decide how well the jobs cope with size and skew.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,11 +30,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A response body can be 100 KB, so the default of 4096 rows at a time takes too much memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Stream state holds a key per story, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -38,6 +43,8 @@ _START_SETTINGS = {
 
 MAX_CONCURRENT_STEPS = 6
 
+_STARTING_A_STREAM = Lock()
+
 
 def build_session(
     app_name: str = "wirelake",
@@ -60,6 +67,20 @@ def apply_recommended_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, unless a store was chosen."""
+    with _STARTING_A_STREAM:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine alone."""
     for_one_machine = {

@@ -5,16 +5,21 @@ named after that id, and tables take a named batch only once, so a job can be st
 and resumed without losing or repeating output.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wirelake.errors import TableStateError
 from wirelake.functions.stories import extracted_date
 from wirelake.lake import AppendTable, Lake
-from wirelake.operators.frames import distinct_days
+from wirelake.operators.frames import distinct_days, union_all
+from wirelake.session import state_on_disk
+from wirelake.sources.inputs import BYTES_PER_BATCH
 
 
 def watch_folder(
@@ -23,9 +28,19 @@ def watch_folder(
     """The Parquet files that land in a folder, as a stream."""
     # By default Spark passes over a file that is a week older than the newest, such as a restore.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def with_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Each micro-batch's rows, and one more for each of their keys, with its `_total` so far.
+
+    That row counts the key's rows in all batches, and holds the `aggregates` of them. Spark keeps
+    one narrow state entry per key for this, and sums up a hot key before the shuffle. Comparing the
+    totals with the batch's own rows tells what the batch has changed.
+    """
+    return union_all([rows, rows.groupBy(key).agg(F.count("*").alias("_total"), *aggregates)])
 
 
 class StreamJob(ABC):
@@ -34,6 +49,7 @@ class StreamJob(ABC):
     def __init__(self, lake: Lake, name: str) -> None:
         self.lake = lake
         self.name = name
+        self._checkpoint = f"{lake.root}/checkpoints/{name}"
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -46,18 +62,26 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as `"1 minute"`, or else until no input is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(lambda rows, n: self.apply(rows, f"{self.name}-{n}"))
-            .option("checkpointLocation", f"{self.lake.root}/checkpoints/{self.name}")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.prepare(stream).writeStream.foreachBatch(self._apply_numbered)
+        with state_on_disk(stream.sparkSession):
+            return writer.trigger(**trigger).start(
+                outputMode="update", checkpointLocation=self._checkpoint
+            )
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all input that has not been processed yet, then return."""
         self.start(stream).awaitTermination()
 
+    def _apply_numbered(self, rows: DataFrame, number: int) -> None:
+        """Refuse a new checkpoint: it numbers batches afresh, and they would pass for stored."""
+        files, owner = self.lake.files, f"{self.lake.root}/state/{self.name}/_query_id"
+        query_id = json.loads(files.read_text(f"{self._checkpoint}/metadata"))["id"]
+        if not files.exists(owner):
+            files.publish_text(owner, query_id)
+        if files.read_text(owner) != query_id:
+            raise TableStateError(f"{self.name} lost its checkpoint; restore it or rename the job")
+        self.apply(rows, f"{self.name}-{number}")
+
 
 class ArrivalLog:
     """The distinct rows that a stream has delivered, in a table by extraction day.

@@ -1,24 +1,26 @@
 """Bronze, silver and gold, kept up to date as stories stream in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirelake.functions.stories import source_domain
+from wirelake.functions.stories import extracted_date, source_domain
 from wirelake.lake import AppendTable, Lake, VersionedTable
 from wirelake.lake.layout import BY_PUBLICATION_DAY
 from wirelake.lake.scratch import materialized_briefly
 from wirelake.operators.counts import domain_counts_to_sources
-from wirelake.operators.dedup import new_firsts
+from wirelake.operators.dedup import keep_first, new_firsts
 from wirelake.operators.enrich import clean_stories, domain_listings, with_publication_day
-from wirelake.operators.frames import empty_frame, union_all
+from wirelake.operators.frames import distinct_days, empty_frame, union_all
 from wirelake.operators.joins import look_up
 from wirelake.plans.bronze import append_stories
 from wirelake.schemas import ARRIVAL_ORDER, BIGINT, SOURCE_COUNT, TEXT, columns
 from wirelake.settings import WHOLE_FEED, FeedSettings
 from wirelake.sources.feed import story_records
-from wirelake.streaming.job import StreamJob
+from wirelake.streaming.job import StreamJob, with_totals
 
-_SALTS = 32
+_DELIVERY = (*ARRIVAL_ORDER, "source_domain")
 
 
 class BronzeIngest(StreamJob):
@@ -41,7 +43,7 @@ class BronzeIngest(StreamJob):
 class NewStories(StreamJob):
     """Appends each story to `table` once, cleaned and with its source, as soon as it arrives.
 
-    Spark's state holds the uuids seen so far. By default it keeps them for good, so that a story is
+    Spark's state holds one entry per uuid. By default it keeps them for good, so that a story is
     never emitted twice. A `horizon` such as `"7 days"` bounds the state instead, at a price: a
     story that returns after that long is emitted again, and a delivery that late is dropped.
     """
@@ -63,21 +65,21 @@ class NewStories(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         self.table.declare(self._enrich(empty_frame(self.lake.spark, stream.schema)).schema)
         stories = stream.where(F.isnotnull("uuid"))
-        stories = stories.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        if self._horizon:
-            stories = stories.withWatermark("extracted_at", self._horizon)
-        # Streams deduplicate only after the shuffle, so a salted pass thins out a hot uuid first.
-        for keys in (["uuid", "_salt"], ["uuid"]):
-            if self._horizon:
-                stories = stories.dropDuplicatesWithinWatermark(keys)
-            else:
-                stories = stories.dropDuplicates(keys)
-        return stories.drop("_salt")
+        if self._horizon is None:
+            return with_totals(stories, "uuid")
+        recent = stories.select("uuid", "extracted_at").withWatermark("extracted_at", self._horizon)
+        unseen = recent.dropDuplicatesWithinWatermark(["uuid"])
+        return union_all([stories, unseen.select("uuid", F.lit(0).alias("_total"))])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        # Computed once and in full: that saves the state, and fixes which delivery it chose.
-        with materialized_briefly(self.lake.spark, rows) as stories:
-            self.table.append(self._enrich(stories), batch, probe=stories)
+        # Computed once and in full, which is what saves the state.
+        with materialized_briefly(self.lake.spark, rows) as rows:
+            is_delivery = F.isnull("_total")
+            is_new = (F.max("_total") <= F.count_if(is_delivery)).alias("is_new")
+            new_uuids = rows.groupBy("uuid").agg(is_new).where("is_new")
+            firsts = keep_first(rows.where(is_delivery).drop("_total"))
+            stories = firsts.join(new_uuids, "uuid", "left_semi")
+            self.table.append(self._enrich(stories), batch, probe=new_uuids)
 
     def _enrich(self, stories: DataFrame) -> DataFrame:
         return look_up(clean_stories(with_publication_day(stories)), self._listed, "source_domain")
@@ -89,27 +91,38 @@ class GoldCounts(StreamJob):
     A late delivery can precede the one that was counted, and name another domain. So each batch
     logs the stories whose first delivery it changes, adds one to the new domain and takes one from
     the old. The per-domain totals are then matched to the catalogue.
+
+    Spark's state holds each story's first delivery, so new and repeated stories need no history.
+    Only for a story that a late delivery displaces is the log read, and only on that story's days.
     """
 
     def __init__(self, lake: Lake, catalogue: DataFrame, name: str = "live_source_counts") -> None:
         super().__init__(lake, name)
         self.table = VersionedTable(lake, f"gold/{name}")
-        self._firsts = AppendTable(lake, f"state/{name}/first_deliveries")
+        self._firsts = AppendTable(lake, f"state/{name}/first_deliveries", ["extracted_date"])
         self._by_domain = VersionedTable(lake, f"state/{name}/count_by_domain")
         self._catalogue = catalogue
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        deliveries = stream.select("uuid", *ARRIVAL_ORDER, source_domain())
+        deliveries = stream.select("uuid", *ARRIVAL_ORDER, source_domain(), extracted_date())
         self._firsts.declare(deliveries.schema)
         self._by_domain.declare(columns(source_domain=TEXT, kept_rows=BIGINT, story_count=BIGINT))
         self.table.declare(SOURCE_COUNT)
-        return deliveries
+        first = F.min(F.struct(*_DELIVERY)).alias("first")
+        return with_totals(deliveries, "uuid", first, F.collect_set("extracted_date").alias("days"))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        earlier = self._firsts.read(before=batch)
-        changes = new_firsts(earlier, rows, [*ARRIVAL_ORDER, "source_domain"])
-        if not self._firsts.append(changes.select("uuid", "new.*", "old"), batch, probe=rows):
-            return
+        by_story = rows.groupBy("uuid").agg(
+            F.min(F.when(F.isnull("_total"), F.struct(*_DELIVERY))).alias("earliest_here"),
+            F.min("first").alias("first"),
+            F.when(F.max("_total") > F.count_if(F.isnull("_total")), F.max("days")).alias("days"),
+        )
+        leading = by_story.where("earliest_here = first").select("uuid", "first.*", "days")
+        with materialized_briefly(self.lake.spark, leading) as new:
+            earlier = self._firsts.read(before=batch, days=self._earlier_days(new))
+            changes = new_firsts(earlier, new, _DELIVERY).select("uuid", "new.*", "old")
+            if not self._firsts.append(changes.select("*", extracted_date()), batch, probe=new):
+                return
         logged = self._firsts.read_batch(batch)
 
         def movements(changed: DataFrame, domain: str, step: int) -> DataFrame:
@@ -130,3 +143,8 @@ class GoldCounts(StreamJob):
         self._by_domain.publish(by_domain, batch, probe=logged)
         counts = domain_counts_to_sources(self._by_domain.read(), self._catalogue)
         self.table.publish(counts, batch, probe=logged)
+
+    def _earlier_days(self, stories: DataFrame) -> list[date | None]:
+        if not self._firsts.batches():
+            return []
+        return distinct_days(stories.select(F.explode("days").alias("day")), "day")

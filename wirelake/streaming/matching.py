@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wirelake.functions.stories import extracted_date
 from wirelake.lake import AppendTable, Lake
 from wirelake.operators.frames import distinct_days, union_all
+from wirelake.operators.joins import many_to_many
 from wirelake.schemas import BIGINT, DELIVERY_KEY, INT, TEXT, TIME, columns
 from wirelake.session import run_together
 from wirelake.streaming.job import ArrivalLog, StreamJob
@@ -39,7 +40,8 @@ class FeedMatch(StreamJob):
     """Appends to `table` each pair of deliveries with the same url, at most `window` apart.
 
     A pair is emitted by the batch that brings its second half, however late that is. The join is on
-    url and day, so only deliveries of neighbouring days meet, and only those days are read.
+    url and day, so only deliveries of neighbouring days meet, and only those days are read. The
+    pairs of a hot url are made by many tasks.
     """
 
     def __init__(
@@ -73,7 +75,8 @@ class FeedMatch(StreamJob):
 
     def _pairs(self, main: DataFrame, partner: DataFrame) -> DataFrame:
         days = F.array(*[F.date_add("extracted_date", offset) for offset in self._day_offsets])
-        candidates = main.withColumnRenamed("extracted_at", "main_at").join(
+        candidates = many_to_many(
+            main.withColumnRenamed("extracted_at", "main_at"),
             partner.withColumnRenamed("extracted_at", "partner_at").withColumn(
                 "extracted_date", F.explode(days)
             ),
