@@ -5,13 +5,15 @@ bytes bounds a task's working memory by the chunk size or the longest text, whic
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wirelake.llm.arrays import offsets_of
+from wirelake.llm.arrays import offsets_of, run_starts
 from wirelake.llm.corpus import doc_id, whole_text
 
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -33,6 +35,23 @@ def chunks_of(
             start = end
 
 
+def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of each value of an integer column by which the batches are sorted.
+
+    For many tiny groups this takes far less memory than `applyInArrow`, which sets up buffers for
+    each group.
+    """
+
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            for start, end in pairwise([*run_starts(keys), len(keys)]):
+                yield keys[start], batch.slice(start, end - start)
+
+    for _, parts in groupby(slices(), itemgetter(0)):
+        yield pa.concat_batches([part for _, part in parts])
+
+
 def map_chunks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],

@@ -13,6 +13,7 @@ large the bucket is, and yet no list of pairs is ever made:
    different classes in one bucket. The blocks of a bucket's main class never meet each other.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from wirelake.lake.scratch import materialize
 from wirelake.llm.arrays import offsets_of, owners_of
 from wirelake.llm.bag_minhash import Bags, band_keys, signatures
-from wirelake.llm.chunks import Columns, map_chunks
+from wirelake.llm.chunks import Columns, groups_of, map_chunks
 from wirelake.llm.corpus import ROW_KEY, kept_rows, one_row_per, row_key, whole_text
 from wirelake.operators.graph import contract_to_stars
 from wirelake.operators.joins import broadcast_if_few, look_up
@@ -222,23 +223,26 @@ def _remaining_cells(unsettled: DataFrame, texts: DataFrame, settings: NearDupli
         present.where("stray")
         .select("bucket", F.col("block").alias("visitor"))
         .join(present, "bucket")
-        .select(F.array_sort(F.array_distinct(F.array("visitor", "block"))).alias("cell"))
+        .select(F.array_sort(F.array_distinct(F.array("visitor", "block"))).alias("pair"))
         .distinct()
     )
-    return meetings.withColumn("block", F.explode("cell")).join(blocks, "block")
+    cells = meetings.select(F.xxhash64("pair").alias("cell"), F.explode("pair").alias("block"))
+    return cells.join(blocks, "block")
 
 
 def _verify(cells: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
     """Edges from a class (`node`) to a lesser `parent` that span all links within the cells."""
 
-    def verify(cell: pa.Table) -> pa.Table:
-        bags = Bags.of(cell["text"].combine_chunks(), settings.shingle_words)
-        before = cell["class"].to_numpy()
-        after = _merge_classes(bags, before, cell["block"].to_numpy(), settings.least_share)
-        return pa.table({"node": before[after != before], "parent": after[after != before]})
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in groups_of(batches, "cell"):
+            bags, before = Bags.of(cell["text"], settings.shingle_words), cell["class"].to_numpy()
+            after = _merge_classes(bags, before, cell["block"].to_numpy(), settings.least_share)
+            if (moved := after != before).any():
+                yield pa.record_batch({"node": before[moved], "parent": after[moved]})
 
     filled = cells.join(texts, "node").select("cell", "block", "class", "text")
-    return materialize(filled.groupBy("cell").applyInArrow(verify, "node long, parent long"))
+    by_cell = filled.repartition("cell").sortWithinPartitions("cell")
+    return materialize(by_cell.mapInArrow(verify, "node long, parent long"))
 
 
 def _merge_classes(
