@@ -7,6 +7,7 @@ averages what they add to it. The model has a fixed width, however many words th
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.lake.scratch import materialize_measured
-from wirelake.llm.arrays import GOLDEN, Words, owners_of, pack, run_starts, scramble, unpack
-from wirelake.llm.chunks import Columns, map_chunks, map_texts
+from wirelake.llm.arrays import GOLDEN, Words, owners_of, run_starts, scramble
+from wirelake.llm.chunks import chunks_of, map_texts
 from wirelake.llm.corpus import labelled_sample, one_row_per
 
 _BIAS = 0
@@ -127,38 +128,31 @@ def fit_quality_model(
     Each shard makes `epochs` passes over its examples before each of the `mixings`. A repeated id
     is one example. Without examples, every text scores 0.5.
     """
-
-    def featurise(chunk: pa.RecordBatch) -> Columns:
-        slots, values, offsets = features.of(chunk["text"])
-        sparse = {"slots": pack(slots, offsets), "values": pack(values, offsets)}
-        return {"doc_id": chunk["doc_id"], "label": chunk["label"], **sparse}
-
     sample = one_row_per(labelled_sample(docs, labels, label, max_rows), "doc_id")
-    examples, found = materialize_measured(
-        map_chunks(sample, featurise, "doc_id long, label int, slots binary, values binary"),
-        examples=F.count("*"),
-    )
+    examples, found = materialize_measured(sample, examples=F.count("*"))
     shards = math.ceil(found["examples"] / rows_per_shard)
     state = np.zeros((2, 2**features.bits))
     for mixing in range(mixings if shards else 0):
         turn = F.xxhash64("doc_id", F.lit(mixing))
         dealt = examples.withColumns({"turn": turn, "shard": F.pmod(turn, F.lit(shards))})
-        state = state + _summed_progress(dealt, state, learner, epochs) / shards
+        state = state + _summed_progress(dealt, state, features, learner, epochs) / shards
     return QualityModel(features, learner.weights(*state))
 
 
 def _summed_progress(
-    examples: DataFrame, start: np.ndarray, learner: Ftrl, epochs: int
+    examples: DataFrame, start: np.ndarray, features: HashedNgrams, learner: Ftrl, epochs: int
 ) -> np.ndarray:
     """What all shards together add to the state, each learning on its own from `start`."""
 
     def train(shard: pa.Table) -> pa.Table:
-        slots, offsets = unpack(shard["slots"].combine_chunks(), np.int32)
-        values, _ = unpack(shard["values"].combine_chunks(), np.float32)
+        # Texts are a third the size of their features, so it is they that are shuffled.
+        rows = []
+        for chunk in chunks_of(shard.to_batches()):
+            slots, values, offsets = features.of(chunk["text"])
+            rows += [(slots[a:b], values[a:b]) for a, b in pairwise(offsets)]
         labels, state = shard["label"].to_pylist(), start.copy()
         for row in np.tile(np.argsort(shard["turn"].to_numpy()), epochs):
-            own = slice(offsets[row], offsets[row + 1])
-            learner.learn(state, slots[own], values[own], labels[row])
+            learner.learn(state, *rows[row], labels[row])
         z, n = state - start
         changed = np.flatnonzero(z)
         return pa.table({"slot": changed, "z": z[changed], "n": n[changed]})
