@@ -14,7 +14,7 @@ from wirelake.llm.corpus import tokenizer_file
 from wirelake.llm.grammar import compress
 from wirelake.llm.recipe import STORE_TOKENS
 from wirelake.llm.token_shards import read_token_range, read_token_shards, write_token_shards
-from wirelake.llm.tokenizing import RememberingTokenizer
+from wirelake.llm.tokenizing import BulkTokenizer
 
 RUNS = st.lists(st.tuples(st.sampled_from([0, 1, 2, 70_000]), st.integers(1, 9)), max_size=120)
 
@@ -38,16 +38,17 @@ def test_repetition_is_compressed_by_nested_rules(period):
 
 
 @pytest.mark.parametrize("name", [STORE_TOKENS, "word_bpe_49k.json"])
-def test_remembering_pieces_changes_no_id(name):
+def test_encoding_distinct_pieces_once_changes_no_id(name):
     rng, path = random.Random(0), tokenizer_file(name)
     parts = [*"ab1 é'.\n\t  \x85\x1c\x00日", "  ", "'s", "'ll", " the", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
     texts += [text or "" for text in ODD_TEXTS]
-    library, own = Tokenizer.from_file(str(path)), RememberingTokenizer(path.read_text("utf-8"))
-    for some in (texts, texts[::-3], [""]):
-        ids, offsets = own.encode(pa.array(some))
-        expected = [library.encode(text, add_special_tokens=False).ids for text in some]
-        assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == expected
+    library, own = Tokenizer.from_file(str(path)), BulkTokenizer(path.read_text("utf-8"))
+    for chunks in ([texts, [""], texts[::-3]], [[""]]):
+        encoded = own.encode(list(map(pa.array, chunks)))
+        for some, (ids, offsets) in zip(chunks, encoded, strict=True):
+            expected = [library.encode(text, add_special_tokens=False).ids for text in some]
+            assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == expected
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,7 @@ def store(spark, tmp_path_factory):
     """A store of many shards, and the id and token ids of its documents in order."""
     texts = [*ODD_TEXTS, *(prose(n % 70) for n in range(300))]
     rows = [(None, "no id"), (-9, "twice"), (-9, "twice"), *enumerate(texts), (2**40, "last")]
-    path, vocabulary = str(tmp_path_factory.mktemp("tokens") / "store"), tokenizer_file(STORE_TOKENS)
+    path, vocabulary = str(tmp_path_factory.mktemp("tokens")), tokenizer_file(STORE_TOKENS)
     write_token_shards(documents(spark, rows[::-1]), path, vocabulary, shard_bytes=9000)
     library = Tokenizer.from_file(str(vocabulary))
     return path, [(n, [*library.encode(text or "").ids, 0]) for n, text in rows]

@@ -12,6 +12,7 @@ which Spark commits, so it can lie on any file system and a retried task leaves
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import fields
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from wirelake.llm.arrays import offsets_of, pack
 from wirelake.llm.chunks import chunks_of
 from wirelake.llm.corpus import doc_id, whole_text
 from wirelake.llm.grammar import Grammar, compress
-from wirelake.llm.tokenizing import RememberingTokenizer
+from wirelake.llm.tokenizing import BulkTokenizer
 from wirelake.operators.joins import broadcast_if_few
 from wirelake.operators.sequences import with_running_total
 
@@ -33,6 +34,7 @@ _SHARDS = "part int, offset long, n_tokens long, doc_ids array<long>, doc_length
 )
 _PARTS = "part int, start long"
 _PARTS_PER_TASK = 10_000
+_SHARDS_AT_ONCE = 40
 # A reader holds a whole row group, and a row is a whole shard.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 2**23, "parquet.page.size.row.check.min": 1}
 
@@ -54,10 +56,15 @@ def write_token_shards(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        tokenizer = BulkTokenizer(definition)
+        for chunks in batched(chunks_of(batches, chunk_bytes=shard_bytes), _SHARDS_AT_ONCE):
+            texts = [chunk["text"] for chunk in chunks]
+            yield from zip(chunks, tokenizer.encode(texts), strict=True)
+
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, offset = RememberingTokenizer(definition), 0
-        for chunk in chunks_of(batches, chunk_bytes=shard_bytes):
-            ids, offsets = tokenizer.encode(chunk["text"])
+        offset = 0
+        for chunk, (ids, offsets) in encoded(batches):
             ids = np.insert(ids, offsets[1:], end_id)
             arrays = {"doc_lengths": np.diff(offsets) + 1, **vars(compress(ids))}
             yield pa.RecordBatch.from_pydict(

@@ -2,6 +2,9 @@
 
 import json
 import os
+from collections.abc import Iterator, Sequence
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +13,25 @@ from tokenizers import Tokenizer
 
 from wirelake.llm.arrays import SPACE, concatenated, offsets_of, pack, unpack
 
-_PIECES_PER_CALL = 128
-_MAX_REMEMBERED = 750_000
+_PIECES_PER_CALL = 256
+# A word of Latin letters, which the splitter would leave whole, can go straight to the model.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+
+# The model spells a byte as its Latin-1 character, and those that do not print from U+0100 on.
+_UNPRINTED = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_UNPRINTED] = 256 + np.arange(len(_UNPRINTED))
 
 _ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 # No white space starts with these bytes. In UTF-8, the wider spaces start with C2 or E1 to E3.
 _VISIBLE = bytes(byte > SPACE and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 
 
-class RememberingTokenizer:
+class BulkTokenizer:
     """Gives the library's ids without special tokens, but encodes a repeated word only once.
 
     A plain byte-level tokenizer never lets a token cross the end of a word, so texts are cut there
-    and the ids of recent pieces are kept. Any other kind of tokenizer is given whole texts.
+    and only the distinct pieces are encoded. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -32,7 +41,6 @@ class RememberingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = _is_plain_byte_level(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
 
         vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
         self._added = [token.content for token in added.values()]
@@ -40,25 +48,23 @@ class RememberingTokenizer:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._token_bytes[list(added)] = [len(content.encode()) for content in self._added]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts, and their offsets."""
+    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of each chunk of texts, with offsets. The more chunks, the more is saved."""
         if not self._can_cut:
-            encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            ids = [np.array(encoding.ids, "<u4") for encoding in encoded]
-            return np.concatenate(ids), offsets_of(np.array(list(map(len, ids))))
-
-        pieces, offsets = self._cut(texts)
-        pieces = pieces.dictionary_encode()
-        if len(self._remembered) > _MAX_REMEMBERED:
-            self._remembered.clear()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self._remembered.get, distinct)), object)
-        new = np.flatnonzero(~packed.astype(bool))
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            some = new[start : start + _PIECES_PER_CALL]
-            packed[some] = np.array(self._encode_pieces(distinct[some]), object)
-        self._remembered.update(zip(distinct[new], packed[new], strict=True))
-        return unpack(concatenated(pa.array(packed, pa.binary()), pieces.indices, offsets), "<u4")
+            yield from map(self._encode_whole, chunks)
+            return
+        cut = [(pieces.dictionary_encode(), offsets) for pieces, offsets in map(self._cut, chunks)]
+        shared = pa.concat_arrays([pieces.dictionary for pieces, _ in cut]).dictionary_encode()
+        packed, start = self._encode_pieces(shared.dictionary.cast(pa.string())), 0
+        for pieces, offsets in cut:
+            own = packed.take(shared.indices.slice(start, len(pieces.dictionary)))
+            yield unpack(concatenated(own, pieces.indices, offsets), "<u4")
+            start += len(own)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = [np.array(encoding.ids, "<u4") for encoding in encoded]
+        return np.concatenate(ids), offsets_of(np.array(list(map(len, ids))))
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Pieces that can be encoded apart, and their offsets by text.
@@ -79,15 +85,32 @@ class RememberingTokenizer:
         edges = np.flatnonzero(cuts)
         return pack(data, edges), np.searchsorted(edges, offsets)
 
-    def _encode_pieces(self, pieces: np.ndarray) -> list[bytes]:
-        """The packed ids of each piece. One call encodes all, and byte counts tell them apart."""
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece. They come as one stream, which byte counts divide."""
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = pieces.filter(is_plain), pieces.filter(~is_plain)
+        calls = chain(map(self._merge, _in_calls(plain)), map(self._split, _in_calls(others)))
+        ids = np.fromiter(chain.from_iterable(calls), "<u4")
+        order = np.argsort(~is_plain, kind="stable")
+        edges = offsets_of(pc.binary_length(pieces).to_numpy()[order])
+        packed = pack(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), edges))
+        return packed.take(np.argsort(order))
+
+    def _merge(self, words: pa.Array) -> Iterator[int]:
+        data, offsets = unpack(words)
+        spelled = np.insert(_SPELLING[data], offsets[1:-1], SPACE).tobytes().decode("utf-16-le")
+        tokens = map(self._tokenizer.model.tokenize, spelled.split(" "))
+        return map(attrgetter("id"), chain.from_iterable(tokens))
+
+    def _split(self, pieces: pa.Array) -> list[int]:
         (encoding,) = self._tokenizer.encode_batch_fast(
-            [list(map(bytes.decode, pieces))], is_pretokenized=True, add_special_tokens=False
+            [pieces.to_pylist()], is_pretokenized=True, add_special_tokens=False
         )
-        ids = np.array(encoding.ids, "<u4")
-        edges = offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-        ends = (np.searchsorted(offsets_of(self._token_bytes[ids]), edges) * ids.itemsize).tolist()
-        return list(map(ids.tobytes().__getitem__, map(slice, ends, ends[1:])))
+        return encoding.ids
+
+
+def _in_calls(pieces: pa.Array) -> Iterator[pa.Array]:
+    return (pieces.slice(at, _PIECES_PER_CALL) for at in range(0, len(pieces), _PIECES_PER_CALL))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
