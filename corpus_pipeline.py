@@ -1,9 +1,14 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to the token ids of a training mix.
 
 A stage takes all that the one before it kept. Its result is written as Parquet to the shared
 checkpoint folder and read again, so a lost executor costs only part of one stage.
+
+Every stage reads whole texts, takes a null text as empty, and gives no rows for an empty table. All
+but the last return their input's columns unchanged, whatever these are called or hold.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wirelake.lake.scratch import materialize
@@ -13,30 +18,47 @@ from wirelake.llm.curriculum import mix_sources, training_order
 from wirelake.llm.exact_dedup import drop_exact_duplicates
 from wirelake.llm.near_dedup import drop_near_duplicates
 from wirelake.llm.toxicity import drop_toxic
+from wirelake.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the lexicon, as learned from the folder's labels, finds toxic."""
+    """Drop the documents that the lexicon, as learned from the folder's labels, finds toxic.
+
+    Each row is judged by its text alone, so repeated rows share a fate, and empty texts stay.
+    """
     return drop_toxic(docs, recipe.lexicon(spark, sf_dir), recipe.TOXIC_FROM)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of texts that differ in white space at most."""
+    """Keep one row, that with the least id, of texts that differ in white space at most.
+
+    That goes for repeated rows and empty texts too. A null id loses to any other.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each class of near duplicates."""
+    """Keep one row, that with the least id, of each class of near duplicates.
+
+    That goes for repeated rows and texts without words too. A null id loses to any other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the curriculum uses it, from never to thrice, in its order."""
+    """Give each document as often as the curriculum uses it, from never to thrice.
+
+    The files of the result are in training order. Null is a source like any other, repeated rows
+    are documents of their own, and texts without words are never used.
+    """
     return training_order(mix_sources(docs, recipe.curriculum()))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row to packed `ids`, and decode these again for a digest of the text."""
+    """Encode every row to packed `ids`, and decode these again for a digest of the text.
+
+    A document comes once per use, in no particular order. An empty text has no ids.
+    """
     return recipe.verified_tokens(docs)
 
 
@@ -55,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
