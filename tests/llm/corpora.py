@@ -21,8 +21,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "  leading and trailing  ",
-    "no break and　other\x85spaces \x1c\x1f   x",
-    "nul\x00byte and emoji \U0001f600\U0001f600 é İstanbul ﬁne",
+    "no\u00a0break\u2003and\u3000other\x85spaces \x1c\x1f \u00a0 x",
+    "nul\x00byte and emoji \U0001f600\U0001f600 e\u0301 İstanbul ﬁne",
     "日本語の文章には空白がありません。",
     "it's 12,345.67 they'll we'VE '' 's\n\n\n  x\r\n\r\n",
     "1234 5678 !!! ###",
@@ -41,8 +41,8 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(seed: object, words: int = 120, lang: str = "aa") -> str:
     """Text in an invented language; the same for the same seed."""
-    rng = random.Random(str(seed))
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    rng, syllables = random.Random(str(seed)), SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def edited(text: str, seed: object, changes: int) -> str:
@@ -55,7 +55,8 @@ def edited(text: str, seed: object, changes: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """A frame of ids and texts, in several partitions."""
-    return spark.createDataFrame(_table(list(rows), doc_id=pa.int64(), text=pa.string())).repartition(3)
+    table = _table(list(rows), doc_id=pa.int64(), text=pa.string())
+    return spark.createDataFrame(table).repartition(3)
 
 
 def by_id(rows: DataFrame) -> dict:
@@ -74,4 +75,5 @@ def write_corpus(folder: Path, docs: Sequence[tuple], labels: Sequence[tuple]) -
 
 
 def _table(rows: Sequence[tuple], **types: pa.DataType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], pa.schema(types))
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))

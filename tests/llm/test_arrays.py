@@ -7,7 +7,7 @@ from tests.llm.corpora import words_of
 from wirelake.llm.arrays import PairTable, Words, pack, unpack
 from wirelake.llm.chunks import chunks_of
 
-TEXTS = st.lists(st.text("ab \t\né\x00 ", max_size=40), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("ab \t\né\x00\u00a0", max_size=40), min_size=1, max_size=6)
 
 
 @given(TEXTS)

@@ -15,7 +15,7 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_for(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def ids_of(codec, texts):
@@ -43,7 +43,7 @@ def test_documents_get_the_ids_of_the_library_and_decode_to_themselves(spark, co
 
 def test_random_signs_are_split_and_merged_as_by_the_library(codec, library):
     rng = random.Random(0)
-    parts = [*"ab1 é'.\n\t\v ᠎ ﻿\x85\x1c\x1f\x00日½Ⅷ", "  ", "'s", "'LL", " the"]
+    parts = [*"ab1 é'.\n\t\v\u00a0\u180e\u2028\ufeff\x85\x1c\x1f\x00日½Ⅷ", "  ", "'s", "'LL", " the"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(8000)]
     assert ids_of(codec, texts) == list(map(library.encode_ordinary, texts))
 
@@ -55,7 +55,8 @@ def test_ties_and_ranks_in_any_order_merge_alike_at_every_length(seed):
     ranks = SINGLE_BYTES | {token: 256 + place for place, token in enumerate(tokens)}
     lengths = [*range(70), 511, 512, 513, 3000]
     texts = ["".join(rng.choices(signs, k=n)) for n in lengths for signs in ("a", "ab", "aab")]
-    assert ids_of(BytePairCodec(ranks), texts) == list(map(library_for(ranks).encode_ordinary, texts))
+    expected = list(map(library_for(ranks).encode_ordinary, texts))
+    assert ids_of(BytePairCodec(ranks), texts) == expected
 
 
 def test_a_piece_that_is_a_token_needs_no_merges():

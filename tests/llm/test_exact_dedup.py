@@ -11,7 +11,7 @@ from wirelake.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicate
 
 SAME_HEAD = "these texts differ only after their first bytes "
 ROWS = [
-    *enumerate([*ODD_TEXTS, "a b", "a\t\r\n b", " a b", "A b", "a b"]),
+    *enumerate([*ODD_TEXTS, "a b", "a\t\r\n b", " a b", "A b", "a\u00a0b"]),
     *[(1000 + n, "a third of" + " " * (n % 3 + 1) + "all rows") for n in range(300)],
     *[(2000 + n, f"{SAME_HEAD}{n % 170}") for n in range(500)],
     *[(-1, "repeated")] * 3,

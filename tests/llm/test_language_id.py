@@ -9,7 +9,8 @@ from wirelake.llm.language_id import fit_language_identifier, identify_languages
 
 
 def fit(spark, rows, **settings):
-    return fit_language_identifier(spark.createDataFrame(rows, "text string, lang string"), **settings)
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    return fit_language_identifier(docs, **settings)
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +72,7 @@ def test_an_unknown_language_is_rejected(spark, identifier):
 
 
 def test_exactly_the_texts_without_a_letter_are_undetermined(spark, identifier):
-    texts = [*ODD_TEXTS, "́"]
+    texts = [*ODD_TEXTS, "\u0301"]
     for n, row in by_id(identify_languages(documents(spark, enumerate(texts)), identifier)).items():
         if any(map(str.isalpha, texts[n] or "")):
             assert row.language in identifier.models and 0 < row.score <= 1

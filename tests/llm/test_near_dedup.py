@@ -35,14 +35,20 @@ def classes_of(spark, texts, **settings):
 
 @pytest.mark.parametrize(
     ("one", "other"),
-    [([1] * 40, [1] * 30), ([3], [7]), ([1, 5, 1000, 37], [2, 5, 611, 90]), ([10**6, 9], [600_000])],
+    [
+        ([1] * 40, [1] * 30),
+        ([3], [7]),
+        ([1, 5, 1000, 37], [2, 5, 611, 90]),
+        ([10**6, 9], [600_000]),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(one, other):
     shingles = scramble(np.array([*range(len(one)), *range(len(other))], np.uint64) + 1)
     bags = Bags(shingles, np.array(one + other), offsets_of(np.array([len(one), len(other)])))
     first, second = signatures(bags, 20_000)
     common = sum(map(min, one, other))
-    assert (first == second).mean() == pytest.approx(common / (sum(one + other) - common), abs=0.012)
+    similarity = common / (sum(one + other) - common)
+    assert (first == second).mean() == pytest.approx(similarity, abs=0.012)
 
 
 def test_a_signature_does_not_depend_on_the_other_texts():
@@ -82,7 +88,8 @@ def test_a_huge_class_and_a_popular_quote_need_no_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_verify", counting)
     copies = [edited(prose("original", 200), n, 1) for n in range(1500)]
     quoting = [f"{prose('quote', 70)} {prose(n, 25, 'bb')}" for n in range(1500)]
-    assert [row[1] for row in classes_of(spark, copies + quoting)] == [0] * 1500 + [*range(1500, 3000)]
+    classes = [row[1] for row in classes_of(spark, copies + quoting)]
+    assert classes == [0] * 1500 + [*range(1500, 3000)]
     assert verified[0] <= 2 * 3000 and sum(verified[1:]) == 0
 
 

@@ -17,14 +17,19 @@ from wirelake.llm.secret_scan import (
     scan_secrets,
 )
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+NAME = "(?ai)(password|passwd|secret|token|api_?key)"
+# A kind, its pattern, and which group must have how many characters.
+RULES = [
+    ("assign", NAME + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 
 def spans_without_a_prefilter(text):
-    rules = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
         (kind, *match.span())
-        for kind, pattern, group, least in rules
+        for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
     ]
@@ -32,7 +37,8 @@ def spans_without_a_prefilter(text):
 
 
 def digits(number, alphabet, count):
-    return "".join(alphabet[number // len(alphabet) ** n % len(alphabet)] for n in range(count))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**place % base] for place in reversed(range(count)))
 
 
 def test_the_prefilter_loses_nothing(spark):
@@ -41,7 +47,7 @@ def test_the_prefilter_loses_nothing(spark):
     parts += ["=", " = ", ":", '"', " ", "\n", "deadbeef", "0123456", "x", "\U0001f600", "İ"]
     texts = [*ODD_TEXTS, "f" * 100_000, *("".join(rng.choices(parts, k=60)) for _ in range(3000))]
     found = by_id(scan_secrets(documents(spark, enumerate(texts)), BASE_DETECTORS))
-    assert {span.kind for row in found.values() for span in row.secrets} == {"assign", "access", "hex"}
+    assert len({span.kind for row in found.values() for span in row.secrets}) == len(RULES)
     for place, text in enumerate(texts):
         assert list(map(tuple, found[place].secrets)) == spans_without_a_prefilter(text)
 

@@ -20,8 +20,8 @@ def terms_found(spark, texts, lexicon=DEFAULT_LEXICON):
 
 
 def test_disguises_are_seen_through(spark):
-    texts = ["IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "id​iot", "id!ot$$$"]
-    texts += ["a$$hole", "1oser", "l0s3r.", "go  to\nhell", "i̶d̶i̶o̶t", "idiots"]
+    texts = ["IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "id!ot$$$"]
+    texts += ["a$$hole", "1oser", "l0s3r.", "go  to\nhell", "i\u0336d\u0336iot", "idiots"]
     assert terms_found(spark, texts) == [1] * len(texts)
 
 

@@ -32,7 +32,7 @@ class Grammar:
     sequence: np.ndarray
 
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """The ids from `start` up to `stop`. Only symbols that reach into that span are expanded."""
+        """The ids from `start` up to `stop`. Only symbols that reach in there are expanded."""
         first_rule = len(self.terminals)
         lengths = np.concatenate([np.ones(first_rule, np.int64), self.lengths])
         offsets = offsets_of(lengths.take(self.sequence))

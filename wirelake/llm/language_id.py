@@ -166,7 +166,8 @@ def fit_language_identifier(
     """Learn from the whole `text` of every document that has a letter and a non-null `lang`.
 
     One text in `calibrate_one_in` calibrates rejection instead of being counted, unless its
-    language has no others.
+    language has no others. A model takes 16 bytes per distinct n-gram and history, and none of its
+    arrays can have more than about four million entries.
     """
     if order < 2:
         raise ValueError("a model needs an order of 2 or more")

@@ -132,7 +132,8 @@ CHECKED_DETECTORS = (
         "pem",
         ("-----BEGIN ",),
         re.compile(
-            r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----(?P<body>[A-Za-z0-9+/=\s]++)-----END \1-----",
+            r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----"
+            r"(?P<body>[A-Za-z0-9+/=\s]++)-----END \1-----",
             re.ASCII,
         ),
         _holds_a_key,

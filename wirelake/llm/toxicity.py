@@ -72,6 +72,7 @@ HARMLESS_PHRASES = (
 )
 
 _DROPPED = 0
+_COMBINING_MARKS = range(0x300, 0x370)
 _LONGEST_RUN_OF_SIGNS = 3
 _STEM_LENGTHS = (5, 6, 7)
 _EVERY_DOCUMENT = "*"
@@ -83,7 +84,7 @@ _PRIOR, _PRIOR_IF_LISTED = 0.001, 0.95
 
 
 def _folded(character: str) -> int:
-    if unicodedata.category(character) == "Cf" or "̀" <= character <= "ͯ":
+    if unicodedata.category(character) == "Cf" or ord(character) in _COMBINING_MARKS:
         return _DROPPED
     plain = unicodedata.normalize("NFKC", character)[0].lower()[0]
     plain = LOOK_ALIKES.get(plain, plain)
@@ -156,7 +157,7 @@ class _Matcher:
     def _weights(self, text: str) -> list[float]:
         """The weight of each term outside harmless phrases; the greatest of those at one word."""
         hits = self._automaton.iter(text) if len(self._automaton) else ()
-        spans = [(last - length, weight is not None, last, weight) for last, (length, weight) in hits]
+        spans = [(last - size, weight is not None, last, weight) for last, (size, weight) in hits]
         weight_at, excused_to = {}, -1
         for start, is_term, last, weight in sorted(spans):
             if not is_term:
@@ -174,7 +175,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataF
 def drop_toxic(
     docs: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, threshold: float = 0.5
 ) -> DataFrame:
-    """The rows that score below `threshold`, with all their columns unchanged."""
+    """The rows that score below `threshold`, null and empty texts too, with all their columns."""
     matcher = _Matcher(lexicon)
 
     @F.arrow_udf("double")
@@ -241,7 +242,8 @@ def _count_terms(chunk: pa.RecordBatch) -> Columns:
 def _term_occurrences(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """For each kind of term: the distinct terms, and the term and text of every occurrence."""
     yield pa.array([_EVERY_DOCUMENT]), np.zeros(len(texts), np.int64), np.arange(len(texts))
-    split = pc.split_pattern(pa.array([text.strip(" ") or None for text in fold(texts)], "str"), " ")
+    folded = pa.array([text.strip(" ") or None for text in fold(texts)], pa.string())
+    split = pc.split_pattern(folded, " ")
     words = split.flatten().dictionary_encode()
     codes, owners = words.indices.to_numpy(), split.value_parent_indices().to_numpy()
     yield words.dictionary, codes, owners
