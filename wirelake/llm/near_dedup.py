@@ -7,8 +7,8 @@ large the bucket is, and yet no list of pairs is ever made:
 1. Rows with equal bags become one node.
 2. Each node meets its likeliest partners in one or two small cells. A task verifies a cell and
    returns only a spanning forest. That unites nearly every class, however large, in linear time.
-3. Buckets that still hold several classes are left. A node is cleared at once if all other classes
-   together have too few of its shingles, as when it only quotes a popular passage.
+3. Buckets that still hold several classes are left. A node leaves a bucket if all other classes
+   together have too few of its shingles for a link there, as when it only quotes a popular passage.
 4. The remaining nodes are cut into blocks, and two blocks meet in a cell if they have nodes of
    different classes in one bucket. The blocks of a bucket's main class never meet each other.
 """
@@ -125,9 +125,9 @@ def _link_nodes(nodes: DataFrame, keyed: DataFrame, settings: NearDuplicates) ->
     likely = _likely_cells(members, texts, settings).withColumn("class", F.col("node"))
     stars = contract_to_stars(_verify(likely, texts, settings))
 
-    unsettled = _in_mixed_buckets(_with_class(members, stars))
-    cleared = _cleared_nodes(unsettled, texts, settings)
-    unsettled = _in_mixed_buckets(unsettled.join(cleared, "node", "left_anti"))
+    sized = members.join(candidates.select("node", "size"), "node")
+    unsettled = _in_mixed_buckets(_with_class(sized, stars))
+    unsettled = _in_mixed_buckets(_with_a_chance(unsettled, texts, settings))
     further = _verify(_remaining_cells(unsettled, texts, settings), texts, settings)
     return stars if further.isEmpty() else contract_to_stars(stars.unionByName(further))
 
@@ -163,21 +163,22 @@ def _likely_cells(members: DataFrame, texts: DataFrame, settings: NearDuplicates
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several classes. A `stray` is not of the commonest one."""
-    members = members.select("bucket", "node", "class")
+    members = members.select("bucket", "node", "class", "size")
     mixed = (
         members.groupBy("bucket", "class")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
         .groupBy("bucket")
         .agg(
             F.count("*").alias("classes"),
             F.min("class").alias("leader"),
+            F.min("size").alias("least_size"),
             F.max(F.struct("count", "class"))["class"].alias("main"),
         )
         .where(F.col("classes") > 1)
     )
     stray = (F.col("class") != F.col("main")).alias("stray")
     found = look_up(members, mixed, "bucket", "inner")
-    return materialize(found.select(*members.columns, "leader", stray))
+    return materialize(found.select(*members.columns, "leader", "least_size", stray))
 
 
 def _by_node(unsettled: DataFrame) -> DataFrame:
@@ -186,8 +187,11 @@ def _by_node(unsettled: DataFrame) -> DataFrame:
     )
 
 
-def _cleared_nodes(unsettled: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """The strays that cannot be linked to another class, as too much of them occurs in none."""
+def _with_a_chance(unsettled: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """The memberships that may still give a link.
+
+    At best, a stray has all its `shared` units in common with the smallest member of the bucket.
+    """
 
     def list_units(chunk: pa.RecordBatch) -> Columns:
         units, offsets = Bags.of(chunk["text"], settings.shingle_words).units()
@@ -198,16 +202,17 @@ def _cleared_nodes(unsettled: DataFrame, texts: DataFrame, settings: NearDuplica
         return map_chunks(owned, list_units, "owner long, unit long").toDF(owner, "unit")
 
     nodes = materialize(texts.join(_by_node(unsettled), "node"))
-    strays = nodes.where("stray")
     in_several = (
         units_by(nodes, "class")
         .groupBy("unit")
         .agg((F.min("class") < F.max("class")).alias("several"))
         .where("several")
     )
-    shared = look_up(units_by(strays, "node"), in_several, "unit", "inner").groupBy("node").count()
-    too_few = F.zeroifnull("count") < settings.least_share * F.col("size")
-    return materialize(strays.join(shared, "node", "left").where(too_few).select("node"))
+    of_strays = look_up(units_by(nodes.where("stray"), "node"), in_several, "unit")
+    shared = materialize(of_strays.groupBy("node").agg(F.count("several").alias("shared")))
+    least_union = F.col("size") + F.greatest(F.col("least_size") - F.col("shared"), F.lit(0))
+    has_a_chance = F.isnull("shared") | (F.col("shared") >= settings.least_share * least_union)
+    return unsettled.join(shared, "node", "left").where(has_a_chance)
 
 
 def _remaining_cells(unsettled: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
