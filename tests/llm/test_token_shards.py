@@ -40,12 +40,12 @@ def test_repetition_is_compressed_by_nested_rules(period):
 @pytest.mark.parametrize("name", [STORE_TOKENS, "word_bpe_49k.json"])
 def test_encoding_distinct_pieces_once_changes_no_id(name):
     rng, path = random.Random(0), tokenizer_file(name)
-    parts = [*"ab1 é'.\n\t  \x85\x1c\x00日", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+    parts = [*"ab1 é'.\n\t\u00a0\u2003\x85\x1c\x00日", "  ", "'s", "'ll", " the", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
     texts += [text or "" for text in ODD_TEXTS]
     library, own = Tokenizer.from_file(str(path)), BulkTokenizer(path.read_text("utf-8"))
     for chunks in ([texts, [""], texts[::-3]], [[""]]):
-        encoded = own.encode(list(map(pa.array, chunks)))
+        encoded = own.encode([own.cut(pa.array(some)) for some in chunks])
         for some, (ids, offsets) in zip(chunks, encoded, strict=True):
             expected = [library.encode(text, add_special_tokens=False).ids for text in some]
             assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == expected

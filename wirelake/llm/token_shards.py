@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,27 +57,16 @@ def write_token_shards(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
-    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        tokenizer = BulkTokenizer(definition)
-        for chunks in batched(chunks_of(batches, chunk_bytes=shard_bytes), _SHARDS_AT_ONCE):
-            texts = [chunk["text"] for chunk in chunks]
-            yield from zip(chunks, tokenizer.encode(texts), strict=True)
-
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offset = 0
-        for chunk, (ids, offsets) in encoded(batches):
-            ids = np.insert(ids, offsets[1:], end_id)
-            arrays = {"doc_lengths": np.diff(offsets) + 1, **vars(compress(ids))}
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "part": chunk["part"][:1],
-                    "offset": [offset],
-                    "n_tokens": [len(ids)],
-                    "doc_ids": pa.ListArray.from_arrays([0, chunk.num_rows], chunk["doc_id"]),
-                    **{name: [_to_bytes(array)] for name, array in arrays.items()},
-                }
-            )
-            offset += len(ids)
+        tokenizer, offset = BulkTokenizer(definition), 0
+        chunks = chunks_of(batches, chunk_bytes=shard_bytes)
+        cut = ((chunk["doc_id"].to_pylist(), tokenizer.cut(chunk["text"])) for chunk in chunks)
+        for some in batched(cut, _SHARDS_AT_ONCE):
+            doc_ids, pieces = zip(*some, strict=True)
+            for own_ids, (ids, offsets) in zip(doc_ids, tokenizer.encode(pieces), strict=True):
+                closed = np.insert(ids, offsets[1:], end_id)
+                yield _shard(offset, own_ids, np.diff(offsets) + 1, closed)
+                offset += len(closed)
 
     spark = docs.sparkSession
     (corpus_bytes,) = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
@@ -85,7 +75,6 @@ def write_token_shards(
         docs.select(doc_id(), whole_text())
         .repartitionByRange(parts, "doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
-        .withColumn("part", F.spark_partition_id())
     )
     in_order.mapInArrow(build, _SHARDS).write.options(**_SMALL_ROW_GROUPS).parquet(f"{path}/shards")
 
@@ -139,6 +128,21 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     return shards.where(overlaps).mapInArrow(pieces, "start long, ids binary")
 
 
+def _shard(
+    offset: int, doc_ids: list[int | None], doc_lengths: np.ndarray, ids: np.ndarray
+) -> pa.RecordBatch:
+    arrays = {"doc_lengths": doc_lengths, **vars(compress(ids))}
+    return pa.RecordBatch.from_pydict(
+        {
+            "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
+            "offset": [offset],
+            "n_tokens": [len(ids)],
+            "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+            **{name: [_to_bytes(array)] for name, array in arrays.items()},
+        }
+    )
+
+
 def _stored_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SHARDS).parquet(f"{path}/shards")
 

@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from wirelake.llm.arrays import SPACE, concatenated, offsets_of, pack, unpack
 
+_PIECES_AT_ONCE = 2**14
 _PIECES_PER_CALL = 256
 # A word of Latin letters, which the splitter would leave whole, can go straight to the model.
 _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
@@ -27,6 +29,14 @@ _ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 _VISIBLE = bytes(byte > SPACE and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 
 
+class Pieces(NamedTuple):
+    """Texts as their `distinct` pieces, the `indices` of these in turn, and `offsets` by text."""
+
+    distinct: pa.Array
+    indices: pa.Array
+    offsets: np.ndarray
+
+
 class BulkTokenizer:
     """Gives the library's ids without special tokens, but encodes a repeated word only once.
 
@@ -48,49 +58,49 @@ class BulkTokenizer:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._token_bytes[list(added)] = [len(content.encode()) for content in self._added]
 
-    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids of each chunk of texts, with offsets. The more chunks, the more is saved."""
-        if not self._can_cut:
-            yield from map(self._encode_whole, chunks)
-            return
-        cut = [(pieces.dictionary_encode(), offsets) for pieces, offsets in map(self._cut, chunks)]
-        shared = pa.concat_arrays([pieces.dictionary for pieces, _ in cut]).dictionary_encode()
-        packed, start = self._encode_pieces(shared.dictionary.cast(pa.string())), 0
-        for pieces, offsets in cut:
-            own = packed.take(shared.indices.slice(start, len(pieces.dictionary)))
-            yield unpack(concatenated(own, pieces.indices, offsets), "<u4")
-            start += len(own)
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids = [np.array(encoding.ids, "<u4") for encoding in encoded]
-        return np.concatenate(ids), offsets_of(np.array(list(map(len, ids))))
-
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Pieces that can be encoded apart, and their offsets by text.
+    def cut(self, texts: pa.Array) -> Pieces:
+        """The texts in pieces that can be encoded apart.
 
         A cut follows a letter or digit that comes before another ASCII sign, or precedes the last
         space before something visible. A text that spells out an added token stays in one piece.
         """
         data, offsets = unpack(texts)
-        alphanumeric = np.frombuffer(data.tobytes().translate(_ALPHANUMERIC), bool)
-        visible = np.frombuffer(data.tobytes().translate(_VISIBLE), bool)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
-        cuts[:-2] |= (data[:-1] == SPACE) & visible[1:]
+        if self._can_cut:
+            alphanumeric = np.frombuffer(data.tobytes().translate(_ALPHANUMERIC), bool)
+            visible = np.frombuffer(data.tobytes().translate(_VISIBLE), bool)
+            cuts[1:-1] = alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
+            cuts[:-2] |= (data[:-1] == SPACE) & visible[1:]
         for content in self._added:
             for text in pc.indices_nonzero(pc.match_substring(texts, content)).to_pylist():
                 cuts[offsets[text] : offsets[text + 1]] = False
         cuts[offsets] = True
         edges = np.flatnonzero(cuts)
-        return pack(data, edges), np.searchsorted(edges, offsets)
+        encoded = pack(data, edges).dictionary_encode()
+        return Pieces(encoded.dictionary, encoded.indices, np.searchsorted(edges, offsets))
+
+    def encode(self, chunks: Sequence[Pieces]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of each chunk of cut texts, with offsets. The more chunks, the more is saved."""
+        shared = pa.concat_arrays([pieces.distinct for pieces in chunks]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        encode = self._encode_pieces if self._can_cut else self._encode_whole
+        encoded = map(encode, _slices(shared.dictionary.cast(pa.string()), _PIECES_AT_ONCE))
+        packed, start = pa.chunked_array(list(encoded), pa.binary()).combine_chunks(), 0
+        for pieces in chunks:
+            own = packed.take(shared.indices.slice(start, len(pieces.distinct)))
+            yield unpack(concatenated(own, pieces.indices, pieces.offsets), "<u4")
+            start += len(own)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(each.ids, "<u4").tobytes() for each in encoded], pa.binary())
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each piece. They come as one stream, which byte counts divide."""
         is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain, others = pieces.filter(is_plain), pieces.filter(~is_plain)
-        calls = chain(map(self._merge, _in_calls(plain)), map(self._split, _in_calls(others)))
-        ids = np.fromiter(chain.from_iterable(calls), "<u4")
+        split = map(self._split, _slices(others, _PIECES_PER_CALL))
+        ids = np.fromiter(chain(self._merge(plain), chain.from_iterable(split)), "<u4")
         order = np.argsort(~is_plain, kind="stable")
         edges = offsets_of(pc.binary_length(pieces).to_numpy()[order])
         packed = pack(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), edges))
@@ -109,8 +119,8 @@ class BulkTokenizer:
         return encoding.ids
 
 
-def _in_calls(pieces: pa.Array) -> Iterator[pa.Array]:
-    return (pieces.slice(at, _PIECES_PER_CALL) for at in range(0, len(pieces), _PIECES_PER_CALL))
+def _slices(pieces: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (pieces.slice(start, size) for start in range(0, len(pieces), size))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
