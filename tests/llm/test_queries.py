@@ -53,6 +53,13 @@ def test_exact_duplicates_match_their_statement(spark):
     assert_matches_statement(spark, queries.exact_duplicates, sample_dir("sf0.01"))
 
 
+def test_tokens_decode_to_the_text(spark, odd_dir):
+    found = by_id(queries.byte_pair_tokens(spark, odd_dir))
+    for doc_id, text, *_ in (*ODD, *PLANTED):
+        assert found[doc_id].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+        assert (found[doc_id].n_tokens > 0) == bool(text)
+
+
 def test_secret_spans_are_counted_and_listed(spark, odd_dir):
     found, spans = by_id(queries.leaked_secrets(spark, odd_dir)), "assign:2:27,hex:11:27"
     assert found[203][1:] == (1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)

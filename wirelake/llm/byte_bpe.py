@@ -164,3 +164,13 @@ def decode_ids(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     rows = encoded.select(doc_id(), F.coalesce("ids", F.lit(b"")).alias("ids"))
     return map_chunks(rows, decode, "doc_id long, ids binary, decoded binary", sized_by="ids")
+
+
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """`decode_ids` of `encode_texts`, with one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> Columns:
+        ids = codec.encode(texts)
+        return {"ids": ids, "decoded": codec.decode(ids)}
+
+    return map_texts(docs, both, "ids binary, decoded binary", _CHUNK_BYTES)

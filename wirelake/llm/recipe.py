@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.llm.byte_bpe import BytePairCodec, decode_ids, encode_texts
+from wirelake.llm.byte_bpe import BytePairCodec, encode_and_decode
 from wirelake.llm.corpus import in_fold, read_documents, read_labels, tokenizer_file
 from wirelake.llm.curriculum import Scheduler, schedules_in_turn
 from wirelake.llm.toxicity import Lexicon, learn_lexicon
@@ -37,7 +37,7 @@ def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 def verified_tokens(docs: DataFrame) -> DataFrame:
     """Each row's `n_tokens`, the digests of its ids and of what they decode to, and the `ids`."""
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_PAIR_RANKS))
-    return decode_ids(encode_texts(docs, codec), codec).select(
+    return encode_and_decode(docs, codec).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
