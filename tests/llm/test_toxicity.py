@@ -57,6 +57,13 @@ def test_terms_and_stems_are_learned_from_labels(spark):
     assert set(by_id(drop_toxic(docs, lexicon))) == {n for n in range(400) if n % 8}
 
 
+def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
+    copied = f"{prose('copied')} quixotic {prose('on')} idiot"
+    docs = documents(spark, [(n, prose(n) if n % 8 else copied) for n in range(400)])
+    lexicon = learn_lexicon(docs, docs.selectExpr("doc_id", "int(doc_id % 8 = 0) AS toxic"))
+    assert terms_found(spark, ["quixotic", copied], lexicon) == [0, 1]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0)]])
 def test_labels_of_one_kind_teach_nothing(spark, labels):
     labels = spark.createDataFrame(labels, "doc_id long, toxic int")

@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from wirelake.lake.scratch import materialize
 from wirelake.llm.arrays import (
+    GOLDEN,
     SPACE,
+    Words,
     code_points,
     filtered,
     per_character,
     run_starts,
+    scramble,
     single_spaced,
 )
 from wirelake.llm.chunks import Columns, chunks_of, map_chunks, map_texts
@@ -76,6 +79,8 @@ _COMBINING_MARKS = range(0x300, 0x370)
 _LONGEST_RUN_OF_SIGNS = 3
 _STEM_LENGTHS = (5, 6, 7)
 _EVERY_DOCUMENT = "*"
+_CONTEXT_BITS = 64
+_CONTEXT_DISTANCE = 8
 
 # Learning weighs two accounts of a term: that the documents with it are toxic as often as any, or
 # as often as this. Beforehand, these shares of all terms and of listed ones are taken to be abuse.
@@ -199,15 +204,20 @@ def learn_lexicon(
     """Extend `start` by the words and stems that mark `label` in up to `max_rows` documents.
 
     A term weighs the probability that it is abuse, times the share of its documents that are toxic.
-    Listed terms are weighed anew if they occur. Unless both labels occur, `start` is returned.
+    It is credited with no more toxic documents than it has different contexts in them, or all the
+    rare words of a much-copied toxic text would be learned. Listed terms are weighed anew if they
+    occur. Unless both labels occur, `start` is returned.
     """
     listed = {_pattern(term).strip() + "*" * term.endswith("*"): term for term in start.terms}
     term, toxic, clean = F.col("term"), F.col("toxic"), F.col("clean")
     sample = labelled_sample(docs, labels, label, max_rows)
+    # Linear counting: about how many different contexts it takes to set these bits.
+    contexts = F.round(-_CONTEXT_BITS * F.log(1 - F.bit_count(F.bit_or("seen")) / _CONTEXT_BITS))
+    schema = "term string, toxic long, clean long, seen long"
     counts = materialize(
-        map_chunks(sample, _count_terms, "term string, toxic long, clean long", chunk_bytes=2**22)
+        map_chunks(sample, _count_terms, schema, chunk_bytes=2**22)
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .agg(F.least(F.sum(toxic), contexts).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic > clean) | term.isin(_EVERY_DOCUMENT, *listed))
     )
     everything = counts.where(term == _EVERY_DOCUMENT).first()
@@ -227,26 +237,39 @@ def learn_lexicon(
 
 
 def _count_terms(chunk: pa.RecordBatch) -> Columns:
-    """In how many toxic and clean texts of the chunk each term occurs."""
-    is_toxic = chunk["label"].to_numpy()
-    terms, counts = [], []
-    for names, codes, texts in _term_occurrences(chunk["text"]):
-        pairs = np.sort(codes.astype(np.int64) * chunk.num_rows + texts)
-        codes, texts = np.divmod(pairs[run_starts(pairs)], chunk.num_rows)
+    """Each term's `toxic` and `clean` texts, and a bit set of the contexts `seen` when toxic."""
+    folded = pa.array([text.strip(" ") or None for text in fold(chunk["text"])], pa.string())
+    words, labels = pc.split_pattern(folded, " "), chunk["label"].to_numpy()
+    owners = words.value_parent_indices().to_numpy()
+    bits = labels[owners].astype(np.int64) << _contexts(Words(folded), owners)
+
+    terms, counts, seen = [pa.array([_EVERY_DOCUMENT])], [np.bincount(labels, minlength=2)], [[-1]]
+    for names, codes, places in _term_occurrences(words.flatten()):
         terms.append(names)
-        counts.append(np.bincount(2 * codes + is_toxic[texts], minlength=2 * len(names)))
-    counts = np.concatenate(counts)
-    return {"term": pa.concat_arrays(terms), "toxic": counts[1::2], "clean": counts[::2]}
-
-
-def _term_occurrences(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For each kind of term: the distinct terms, and the term and text of every occurrence."""
-    yield pa.array([_EVERY_DOCUMENT]), np.zeros(len(texts), np.int64), np.arange(len(texts))
-    folded = pa.array([text.strip(" ") or None for text in fold(texts)], pa.string())
-    split = pc.split_pattern(folded, " ")
-    words = split.flatten().dictionary_encode()
-    codes, owners = words.indices.to_numpy(), split.value_parent_indices().to_numpy()
-    yield words.dictionary, codes, owners
+        seen.append(np.zeros(len(names), np.int64))
+        in_toxic = np.flatnonzero(bits[places])
+        np.bitwise_or.at(seen[-1], codes[in_toxic], bits[places[in_toxic]])
+        pairs = np.sort(codes.astype(np.int64) * chunk.num_rows + owners[places])
+        codes, texts = np.divmod(pairs[run_starts(pairs)], chunk.num_rows)
+        counts.append(np.bincount(2 * codes + labels[texts], minlength=2 * len(names)))
+    clean, toxic = np.concatenate(counts).reshape(-1, 2).T
+    counted = {"toxic": toxic, "clean": clean, "seen": np.concatenate(seen)}
+    return {"term": pa.concat_arrays(terms), **counted}
+
+
+def _contexts(words: Words, owners: np.ndarray) -> np.ndarray:
+    """For each word, a small hash of two words of its text that lie beyond any set phrase."""
+    hashes, places = words.hashes(), np.arange(len(owners))
+    before = np.maximum(places - _CONTEXT_DISTANCE, words.offsets[owners])
+    after = np.minimum(places + _CONTEXT_DISTANCE, words.offsets[owners + 1] - 1)
+    return (scramble(hashes[before] * GOLDEN + hashes[after]) % _CONTEXT_BITS).view(np.int64)
+
+
+def _term_occurrences(words: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For words and each length of stem: the distinct terms, and which occurs at which word."""
+    words = words.dictionary_encode()
+    codes = words.indices.to_numpy()
+    yield words.dictionary, codes, np.arange(len(codes))
     for length in _STEM_LENGTHS:
         stems = pc.binary_join_element_wise(
             pc.utf8_slice_codeunits(words.dictionary, 0, length), "*", ""
@@ -254,4 +277,4 @@ def _term_occurrences(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, n
         long_enough = pc.greater_equal(pc.utf8_length(words.dictionary), length)
         stems = pc.if_else(long_enough, stems, None).dictionary_encode()
         stem_codes = stems.indices.fill_null(-1).to_numpy().take(codes)
-        yield stems.dictionary, stem_codes[stem_codes >= 0], owners[stem_codes >= 0]
+        yield stems.dictionary, stem_codes[stem_codes >= 0], np.flatnonzero(stem_codes >= 0)
