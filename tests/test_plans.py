@@ -143,6 +143,15 @@ def test_a_daily_load_equals_a_rebuild_however_the_catalogue_changes(spark, lake
         rebuild_gold(lake)
 
 
+def test_a_daily_load_opens_no_silver_files_of_days_that_it_leaves_alone(spark, lake):
+    store_catalogue(lake, catalogue(spark, "a.test"))
+    runs.run_daily_load(lake, responses(spark, answer(story("a", day=1), story("b", day=2))), "one")
+    spoil_files(lake.silver.location, except_in="no folder")
+    moved = answer(story("b", "b.test", day=3), extracted_at=at("2025-03-01"))
+    runs.run_daily_load(lake.next_run(), responses(spark, moved), "two")
+    assert_same_rows(read_gold(lake), [("a.test", 1), (UNKNOWN_SOURCE, 1)])
+
+
 def test_a_refresh_undoes_a_backfill_with_another_catalogue(spark, lake):
     bronze.import_stories(lake, deliveries(spark, story("a", day=1), story("b", "b.test", day=2)))
     silver.rebuild_silver(lake, catalogue(spark, "a.test"))

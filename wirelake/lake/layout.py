@@ -50,6 +50,7 @@ class Lake:
         self.silver = Table(self, f"silver/{SILVER}", BY_PUBLICATION_DAY)
         self.silver_listings = AppendTable(self, f"state/{SILVER}/listings")
         self.gold = Table(self, f"gold/{GOLD}")
+        self.gold_by_day = Table(self, f"state/{GOLD}/count_by_day")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:

@@ -32,6 +32,12 @@ class Table(StoredTable):
         """The days that an interrupted `overwrite_days` may have left half-written."""
         return {folder_day(part) for part in self._note().unfinished if part != WHOLE_TABLE}
 
+    def day_versions(self) -> dict[str, date | None]:
+        """The stored days, each under a name that changes whenever the day is written."""
+        names = self.lake.files.names_in(self.location)
+        folders = [name for name in names if name.startswith(f"{self.partition_by[0]}=")]
+        return {f"{f}/{max(self._files_in(f), default='')}": folder_day(f) for f in folders}
+
     def overwrite(
         self, rows: DataFrame, *, probe: DataFrame | None = None, built_from: Collection[str] = ()
     ) -> int:

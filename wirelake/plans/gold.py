@@ -9,6 +9,7 @@ from wirelake.lake.scratch import materialize
 from wirelake.operators.counts import count_by_domain, count_by_source, domain_counts_to_sources
 from wirelake.operators.dedup import distinct_stories
 from wirelake.operators.enrich import UNKNOWN_SOURCE
+from wirelake.operators.frames import in_days
 from wirelake.operators.joins import narrow_to_keys
 from wirelake.schemas import SOURCE_COUNT
 
@@ -19,6 +20,22 @@ def rebuild_gold(lake: Lake, unknown_source: str = UNKNOWN_SOURCE) -> int:
     return lake.gold.overwrite(count_by_source(silver, unknown_source), probe=silver)
 
 
+def refresh_gold(lake: Lake, unknown_source: str = UNKNOWN_SOURCE) -> int:
+    """Like `rebuild_gold`, but sum up stored daily counts, and recount only days written since."""
+    by_day, versions = lake.gold_by_day, lake.silver.day_versions()
+    counted = [versions[name] for name in by_day.built_from() if name in versions]
+    is_counted = in_days("published_date", counted)
+    fresh = lake.silver.read().where(~is_counted)
+    counts = fresh.groupBy("published_date", "source_name").agg(F.count("uuid").alias("stories"))
+    if counted:
+        counts = counts.unionByName(by_day.read().where(is_counted))
+    if not by_day.overwrite(counts, built_from=versions):
+        return rebuild_gold(lake, unknown_source)
+    name = F.coalesce("source_name", F.lit(unknown_source)).alias("source_name")
+    totals = by_day.read().groupBy(name).agg(F.sum("stories").alias("story_count"))
+    return lake.gold.overwrite(totals, probe=by_day.read())
+
+
 def read_gold(lake: Lake) -> DataFrame:
     """The stored counts, in order of source name."""
     return lake.gold.read().orderBy("source_name")

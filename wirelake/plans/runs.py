@@ -16,7 +16,7 @@ from wirelake.operators.enrich import STANDARD_ENRICHMENT, Enrichment
 from wirelake.operators.frames import fingerprint
 from wirelake.plans.bronze import append_new_stories, append_stories, reload_sources, reload_stories
 from wirelake.plans.catalogue import read_catalogue
-from wirelake.plans.gold import rebuild_gold
+from wirelake.plans.gold import rebuild_gold, refresh_gold
 from wirelake.plans.silver import rebuild_silver, refresh_silver
 from wirelake.session import run_together
 from wirelake.settings import WHOLE_FEED, FeedSettings
@@ -83,7 +83,7 @@ def run_daily_load(
     only_new: bool = False,
     stop_after: Stage | None = None,
 ) -> None:
-    """Append a named batch to bronze, replace the silver days that it changes, and rebuild gold.
+    """Append a named batch to bronze, replace the silver days that it changes, and update gold.
 
     `source_responses` replace the catalogue, and `only_new` skips stories that bronze has seen.
     Either way, silver and gold end as a rebuild from bronze would leave them.
@@ -99,7 +99,7 @@ def run_daily_load(
     steps = {
         Stage.BRONZE: lambda: run_together(lake.spark, *loads),
         Stage.SILVER: lambda: refresh_silver(lake, read_catalogue(lake), rules),
-        Stage.GOLD: lambda: rebuild_gold(lake, rules.unknown_source),
+        Stage.GOLD: lambda: refresh_gold(lake, rules.unknown_source),
     }
     for stage, step in steps.items():
         with _stage(lake, stage):

@@ -30,8 +30,6 @@ from wirelake.operators.joins import narrow_to_keys
 from wirelake.schemas import ARRIVAL_ORDER
 from wirelake.session import run_together
 
-_LISTINGS = "listings."
-
 # Of two deliveries that tie in arrival order, the one stored first wins.
 _STORED_ORDER = (*ARRIVAL_ORDER, BATCH)
 # All that is needed to tell which delivery of a story is first, and on which day it lies.
@@ -60,9 +58,13 @@ def rebuild_silver(
     lake: Lake, catalogue: DataFrame, rules: Enrichment = STANDARD_ENRICHMENT
 ) -> int:
     """Replace silver from all stored bronze stories, and return the rows written."""
-    batches = lake.bronze_stories.batches()
-    inputs = [*batches, _keep_listings(lake, catalogue, rules)]
-    return write_silver(lake, lake.bronze_stories.read_batches(batches), catalogue, rules, inputs)
+    batches, listings = lake.bronze_stories.batches(), uuid4().hex
+    bronze = lake.bronze_stories.read_batches(batches)
+    return run_together(
+        lake.spark,
+        partial(write_silver, lake, bronze, catalogue, rules, [*batches, listings]),
+        partial(_keep_listings, lake, catalogue, rules, listings),
+    )[0]
 
 
 def refresh_silver(
@@ -86,7 +88,7 @@ def refresh_silver(
     relisted = _relisted_keys(lake, listings, catalogue, rules)
     if not relisted.isEmpty():
         days |= _days_with_keys(stored, relisted, rules)
-        listings = {_keep_listings(lake, catalogue, rules)}
+        listings = {_keep_listings(lake, catalogue, rules, uuid4().hex)}
     rows = _silver_of_days(bronze.read_batches(batches), days, catalogue, rules)
     lake.silver.overwrite_days(rows, days, built_from={*batches, *listings})
     return days
@@ -111,29 +113,28 @@ def backfill_silver(
         raise TableStateError("silver was not built from the stored bronze; rebuild it first")
     days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]
     rows = _silver_of_days(lake.bronze_stories.read_batches(covered), days, catalogue, rules)
-    listings.add(_keep_listings(lake, catalogue, rules))
+    listings.add(_keep_listings(lake, catalogue, rules, uuid4().hex))
     return lake.silver.overwrite_days(rows, days, built_from=covered | listings)
 
 
 def _inputs(lake: Lake, batches: Collection[str]) -> tuple[set[str], set[str]]:
     """Which of bronze's `batches`, and which listings, silver reflects; none if not just those."""
     inputs = lake.silver.built_from()
-    covered = inputs & set(batches)
-    listings = inputs - covered
-    is_known = listings and all(name.startswith(_LISTINGS) for name in listings)
-    return (covered, listings) if is_known else (set(), set())
+    covered, listings = inputs & set(batches), inputs & set(lake.silver_listings.batches())
+    return (covered, listings) if listings and covered | listings == inputs else (set(), set())
 
 
 def _listings(catalogue: DataFrame, rules: Enrichment) -> DataFrame:
     sources, (_, source_key) = source_columns(catalogue), rules.match_by.value
-    by_key = sources.where(F.isnotnull(source_key)).groupBy(F.col(source_key).alias("key"))
+    by_key = sources.groupBy(F.col(source_key).alias("key"))
     return by_key.agg(hash_sum(sources.schema).alias("digest"))
 
 
-def _keep_listings(lake: Lake, catalogue: DataFrame, rules: Enrichment) -> str:
-    """Store the catalogue's listings as a new batch, and return its name."""
-    name = f"{_LISTINGS}{uuid4().hex}"
-    lake.silver_listings.append(_listings(catalogue, rules), name, probe=catalogue)
+def _keep_listings(lake: Lake, catalogue: DataFrame, rules: Enrichment, name: str) -> str:
+    # A row without a key matches nothing, but makes a batch even of an empty catalogue.
+    keyless = lake.spark.sql("SELECT CAST(NULL AS STRING) AS key")
+    rows = union_all([_listings(catalogue, rules), keyless])
+    lake.silver_listings.append(rows, name, probe=keyless)
     return name
 
 
@@ -143,7 +144,7 @@ def _relisted_keys(
     """The keys on which the catalogue and all the named listings do not agree."""
     versions = union_all([lake.silver_listings.read_batches(listings), _listings(catalogue, rules)])
     disputed = versions.groupBy("key", "digest").count().where(F.col("count") <= len(listings))
-    return materialize(disputed.select("key"))
+    return materialize(disputed.select("key").dropna())
 
 
 def _days_with_keys(bronze: DataFrame, keys: DataFrame, rules: Enrichment) -> set[date | None]:
