@@ -56,7 +56,7 @@ def forecast_volume(daily: DataFrame, first_day: date, days: int = 7) -> DataFra
     history = calendar.where(is_past)
 
     def recent_mean(value: Column) -> Column:
-        return F.sum(F.col("weight") * value) / F.sum("weight")
+        return F.try_divide(F.sum(F.col("weight") * value), F.sum("weight"))
 
     rhythm = history.groupBy("weekday").agg(recent_mean(F.col("stories")).alias("factor"))
     levels = (
