@@ -85,6 +85,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session on this machine alone."""
     for_one_machine = {
         "spark.sql.shuffle.partitions": str(cores),
+        # Creating a local folder costs more than filling it, so even a small write uses all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # Listing local folders is quicker than starting a job to list them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         # With one user there is nothing to isolate, and generated code loads much sooner.
