@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents
+from wirelake.lake.scratch import materialize
 from wirelake.llm import exact_dedup
 from wirelake.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 
@@ -45,6 +46,19 @@ def test_groups_across_batches_and_tasks_equal_brute_force(in_small_batches):
     assert Counter(map(tuple, found)) == verdicts_by_brute_force(ROWS)
 
 
+def test_a_huge_group_is_sorted_by_several_tasks(in_small_batches, monkeypatch):
+    tasks = []
+
+    def noting_tasks(rows):
+        tasks.append(rows.select(F.spark_partition_id()).distinct().count())
+        return materialize(rows)
+
+    monkeypatch.setattr(exact_dedup, "materialize", noting_tasks)
+    found = find_exact_duplicates(documents(in_small_batches, [(n, "same") for n in range(800)]))
+    assert found.select("keep_id", "group_size").distinct().collect() == [(0, 800)]
+    assert tasks[0] >= 8
+
+
 def test_clashing_hashes_change_nothing(in_small_batches, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_content_hash", lambda: F.xxhash64("content") % 2)
     found = find_exact_duplicates(documents(in_small_batches, ROWS)).collect()

@@ -65,10 +65,19 @@ def test_classes_equal_brute_force_however_the_work_is_cut(spark, loads):
         chain.append(edited(chain[-1], step, 2))
     borderline = [edited(prose(n % 3), n, 1 + n % 4) for n in range(150)]
     quoting = [f"{prose('quote', 60)} {prose(n, 3 + n % 20)}" for n in range(80)]
+    borderline += [text.rsplit(" ", 2 * n)[0] for n, text in enumerate(borderline[:14])]
     texts = [*borderline, *chain[::2], *quoting, *chain[1::2], *ODD_TEXTS, *borderline[:20]]
     assert classes_of(spark, texts, **loads) == classes_by_brute_force(texts)
 
 
+def test_the_blocks_alone_lose_no_link(spark, monkeypatch):
+    likely = near_dedup._likely_cells
+    monkeypatch.setattr(near_dedup, "_likely_cells", lambda *given: likely(*given).limit(0))
+    variants = [edited(prose(n % 8), n, n % 5) for n in range(160)]
+    texts = [text.rsplit(" ", n % 7 * 3)[0] for n, text in enumerate(variants)]
+    assert classes_of(spark, texts, block_load=2000) == classes_by_brute_force(texts)
+
+
 def test_the_threshold_is_inclusive_and_repeats_count(spark):
     def numbered(name, count):
         return " ".join(f"{name}{n}" for n in range(count))

@@ -78,6 +78,22 @@ def test_both_classes_of_held_out_labels_are_predicted(spark, query, label):
         assert predictions.count(value) >= 0.9 * len(predictions) > 0
 
 
+@pytest.mark.parametrize(
+    "query", [queries.quality_scores, queries.toxicity_scores, queries.document_languages]
+)
+def test_nothing_is_learned_from_held_out_rows(spark, tmp_path_factory, query):
+    def results(spoiled):
+        docs, labels = [], []
+        for n in range(120):
+            crc, lang = zlib.crc32(b"%d" % n), "aa" if n % 4 else "bb"
+            label = int((lang == "bb") != (spoiled and crc % 5 == 0))
+            docs.append((n, prose(n, lang=lang), "zz" if spoiled and crc % 4 == 2 else lang, "s"))
+            labels.append((n, label, label))
+        return by_id(query(spark, write_corpus(tmp_path_factory.mktemp("folds"), docs, labels)))
+
+    assert results(spoiled=True) == results(spoiled=False)
+
+
 def test_held_out_languages_are_predicted(spark):
     folder = sample_dir("sf0.01")
     held_out = queries.document_languages(spark, folder).where("held_out")

@@ -6,10 +6,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose
+from wirelake.llm import token_shards
 from wirelake.llm.corpus import tokenizer_file
 from wirelake.llm.grammar import compress
 from wirelake.llm.recipe import STORE_TOKENS
@@ -78,6 +80,21 @@ def test_a_range_of_the_stream_is_read_across_shards(spark, store, span):
     assert found == [token for _, ids in stored for token in ids][slice(*span)]
 
 
+def test_a_task_that_dies_while_writing_leaves_no_trace(spark, tmp_path, monkeypatch):
+    def dying_on_its_second_shard(offset, *rest):
+        if offset and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("planned failure")
+        return make_shard(offset, *rest)
+
+    make_shard, docs = token_shards._shard, documents(spark, [(n, prose(n)) for n in range(80)])
+    vocabulary = tokenizer_file(STORE_TOKENS)
+    write_token_shards(docs, str(tmp_path / "calm"), vocabulary, shard_bytes=2000)
+    monkeypatch.setattr(token_shards, "_shard", dying_on_its_second_shard)
+    write_token_shards(docs, str(tmp_path / "retried"), vocabulary, shard_bytes=2000)
+    calm, retried = (read_token_shards(spark, str(tmp_path / name)) for name in ("calm", "retried"))
+    assert sorted(retried.collect()) == sorted(calm.collect())
+
+
 def test_a_store_is_never_overwritten(spark, store):
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_shards(documents(spark, [(1, "a")]), store[0], tokenizer_file(STORE_TOKENS))

@@ -11,6 +11,9 @@ large the bucket is, and yet no list of pairs is ever made:
    together have too few of its shingles for a link there, as when it only quotes a popular passage.
 4. The remaining nodes are cut into blocks, and two blocks meet in a cell if they have nodes of
    different classes in one bucket. The blocks of a bucket's main class never meet each other.
+
+Only step 4 can grow faster than the corpus: with the product of a bucket's members and its strays
+that lie just short of a link. Its cells stay small all the same, so more machines shorten it.
 """
 
 from collections.abc import Iterable, Iterator
