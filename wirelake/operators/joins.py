@@ -56,8 +56,8 @@ def many_to_many(
     return pairs.drop("_row", "_column")
 
 
-def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Stored rows of a few fixed-width columns, marked for broadcast only up to `max_rows`."""
+def broadcast_if_few(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Stored rows of up to about 100 bytes, marked for broadcast only up to `max_rows`."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
