@@ -198,7 +198,8 @@ def test_trending_keywords(report):
 def test_undelivered_pages(report):
     failed, cut_off = {"http_status": 503}, {"body": '{"data":['}
     attempts = [failed, answer(), failed | {"page": 2}, cut_off | {"page": 2}]
-    attempts += [answer(story("a"), page=3), failed | {"page": 3}, answer(page=2, query_locale="gb")]
+    attempts += [answer(story("a"), page=3), failed | {"page": 3}]
+    attempts += [answer(page=2, query_locale="gb")]
     found = report(queries.undelivered_pages, story_responses=response_rows(*attempts))
     assert_same_rows(found.drop("query_language", "extracted_at"), [("us", 2, 2, 200, "bad_json")])
 
