@@ -167,11 +167,19 @@ def test_page_rank_solves_its_equations_with_salted_links(spark):
     assert dict(scores.collect()) == pytest.approx(dict(enumerate(expected)), abs=1e-9)
 
 
-@pytest.mark.parametrize(("max_keys", "kept"), [(2, ["a", "a", None]), (1, ["a", "a", "b", None])])
-def test_history_is_narrowed_only_for_a_small_batch(spark, max_keys, kept):
+def test_history_is_narrowed_to_the_keys_of_a_batch(spark):
     history = deliveries(spark, story("a"), story("a"), story("b"), story(None))
-    narrowed = narrow_to_keys(history, deliveries(spark, story("a"), story(None)), "uuid", max_keys)
-    assert_same_rows(narrowed.select("uuid"), [(uuid,) for uuid in kept])
+    narrowed = narrow_to_keys(history, deliveries(spark, story("a"), story(None)), "uuid")
+    assert_same_rows(narrowed.select("uuid"), [("a",), ("a",), (None,)])
+
+
+@pytest.mark.parametrize(("keys_per_word", "share"), [(5, 0.015), (25, 0.34), (10_000, 1)])
+def test_a_crowded_filter_lets_more_rows_through_and_loses_no_key(spark, keys_per_word, share):
+    history, batch = spark.range(110_000), spark.range(10_000)
+    narrowed = narrow_to_keys(history, batch, "id", max_words=10_000 // keys_per_word)
+    wanted, total = narrowed.agg(F.count_if(F.col("id") < 10_000), F.count("*")).first()
+    assert wanted == 10_000
+    assert (total - wanted) / 100_000 == pytest.approx(share, rel=0.15)
 
 
 def test_nothing_is_in_force_before_the_first_snapshot(spark):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.operators.frames import MAX_BROADCAST_ROWS
@@ -62,15 +62,23 @@ def broadcast_if_few(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
 
 
 def narrow_to_keys(
-    history: DataFrame, batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_ROWS
+    history: DataFrame, batch: DataFrame, key: str, max_words: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """A part of `history` that has every row whose key occurs in `batch`, and maybe others.
 
-    It spares a small batch the shuffle of a large table. Up to `max_keys` batch rows, their 8-byte
-    key hashes are broadcast to filter the scan. A larger batch leaves `history` whole. `batch` is
-    counted, so it should be stored rather than computed.
+    It spares a large table most of a shuffle. The scan is filtered by a Bloom filter, in which a
+    key sets three bits of one of `max_words` 64-bit words. Only words with a set bit are broadcast,
+    so no batch makes that larger than `max_words` rows. By default, about 1.5% of the other rows
+    get through for 10 million keys, and a third for 50 million.
     """
-    if batch.count() > max_keys:
-        return history
-    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_key_hash")))
-    return history.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+    hashed = F.xxhash64(key)
+    word = F.shiftrightunsigned(hashed, 18) % max_words
+
+    def bit(shift: int) -> Column:
+        place = F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    bits = bit(0).bitwiseOR(bit(6)).bitwiseOR(bit(12))
+    words = batch.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset"))
+    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_unset")) == 0)
+    return history.join(F.broadcast(words), all_set, "left_semi")
