@@ -294,6 +294,13 @@ class VersionedTable(_BatchedTable):
         superseded = [day_folder(self.partition_by[0], day) for day in days]
         return self._write_batch(rows, batch, "merge", probe, superseded)
 
+    def days_written_after(self, batch: str | None) -> set[date | None]:
+        """The days that the versions after the named one replaced; with `None`, any version."""
+        completed = self._completed()
+        versions = list(completed.values())
+        later = set(versions if batch is None else versions[versions.index(completed[batch]) + 1 :])
+        return {day for day, folder in self._day_folders(None) if _parent(folder) in later}
+
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions need, for a retention policy to expire."""
         parts = self._parts(None)

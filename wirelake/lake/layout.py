@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from wirelake.lake.audit import AuditLog
-from wirelake.lake.batches import AppendTable
+from wirelake.lake.batches import AppendTable, VersionedTable
 from wirelake.lake.files import Files
 from wirelake.lake.scratch import scratch_path
 from wirelake.lake.tables import Table
@@ -49,6 +49,7 @@ class Lake:
         self.bronze_sources = Table(self, f"bronze/{feed}/{BRONZE_SOURCES}", [CATEGORY_LIST])
         self.silver = Table(self, f"silver/{SILVER}", BY_PUBLICATION_DAY)
         self.silver_listings = AppendTable(self, f"state/{SILVER}/listings")
+        self.silver_firsts = VersionedTable(self, f"state/{SILVER}/firsts", BY_PUBLICATION_DAY)
         self.gold = Table(self, f"gold/{GOLD}")
         self.gold_by_day = Table(self, f"state/{GOLD}/count_by_day")
 

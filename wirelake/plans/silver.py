@@ -2,10 +2,11 @@
 
 Silver records what it was built from: the bronze batches, and for each catalogue that some of its
 days used, a batch of `listings`. That has a digest of the catalogue's rows per matching key, so a
-refresh can tell which stories a new catalogue affects.
+refresh can tell which stories a new catalogue affects. It looks these up in the narrow table of
+`firsts`, and opens bronze only for the new batches and the days that it replaces.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from functools import partial
 from uuid import uuid4
@@ -17,24 +18,18 @@ from wirelake.errors import TableStateError
 from wirelake.lake import Lake
 from wirelake.lake.batches import BATCH
 from wirelake.lake.scratch import materialize
-from wirelake.operators.dedup import keep_first, new_firsts
+from wirelake.operators.dedup import keep_first
 from wirelake.operators.enrich import (
     STANDARD_ENRICHMENT,
     Enrichment,
-    clean_stories,
     enrich_stories,
     source_columns,
 )
-from wirelake.operators.frames import distinct_days, hash_sum, in_days, union_all
-from wirelake.operators.joins import narrow_to_keys
+from wirelake.operators.frames import distinct_days, hash_sum, union_all
+from wirelake.plans.firsts import STORED_ORDER, track_first_deliveries
 from wirelake.schemas import ARRIVAL_ORDER
 from wirelake.session import run_together
 
-# Of two deliveries that tie in arrival order, the one stored first wins.
-_STORED_ORDER = (*ARRIVAL_ORDER, BATCH)
-# All that is needed to tell which delivery of a story is first, and on which day it lies.
-_PLACE = (*_STORED_ORDER, "published_date")
-
 
 def write_silver(
     lake: Lake,
@@ -47,7 +42,7 @@ def write_silver(
 
     `built_from` names the lake's batches that stand for the two frames, if there are any.
     """
-    order = _STORED_ORDER if BATCH in bronze.columns else ARRIVAL_ORDER
+    order = STORED_ORDER if BATCH in bronze.columns else ARRIVAL_ORDER
     silver = enrich_stories(keep_first(bronze, order=order).drop(BATCH), catalogue, rules)
     # Only a step of the caller's can leave nothing of stories that exist.
     probe = silver if rules.extra_steps else bronze
@@ -77,19 +72,19 @@ def refresh_silver(
     be repeated. If silver is missing, half-built or older than a bronze reload, all of it is
     rebuilt and `None` is returned.
     """
-    bronze, batches = lake.bronze_stories, lake.bronze_stories.batches()
+    batches = lake.bronze_stories.batches()
     covered, listings = _inputs(lake, batches)
     if not covered:
         rebuild_silver(lake, catalogue, rules)
         return None
-    stored, days = bronze.read_batches(covered), lake.silver.unfinished_days()
-    if added := set(batches) - covered:
-        days |= _changed_days(stored, bronze.read_batches(added))
+    reflected = track_first_deliveries(lake, covered)
+    firsts = track_first_deliveries(lake, batches)
+    days = lake.silver.unfinished_days() | reflected.days_changed_since()
     relisted = _relisted_keys(lake, listings, catalogue, rules)
     if not relisted.isEmpty():
-        days |= _days_with_keys(stored, relisted, rules)
+        days |= _days_with_keys(firsts.read(), relisted, rules)
         listings = {_keep_listings(lake, catalogue, rules, uuid4().hex)}
-    rows = _silver_of_days(bronze.read_batches(batches), days, catalogue, rules)
+    rows = enrich_stories(firsts.stories(days), catalogue, rules)
     lake.silver.overwrite_days(rows, days, built_from={*batches, *listings})
     return days
 
@@ -112,16 +107,17 @@ def backfill_silver(
     if not covered:
         raise TableStateError("silver was not built from the stored bronze; rebuild it first")
     days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]
-    rows = _silver_of_days(lake.bronze_stories.read_batches(covered), days, catalogue, rules)
+    rows = enrich_stories(track_first_deliveries(lake, covered).stories(days), catalogue, rules)
     listings.add(_keep_listings(lake, catalogue, rules, uuid4().hex))
-    return lake.silver.overwrite_days(rows, days, built_from=covered | listings)
+    return lake.silver.overwrite_days(rows, days, built_from={*covered, *listings})
 
 
-def _inputs(lake: Lake, batches: Collection[str]) -> tuple[set[str], set[str]]:
+def _inputs(lake: Lake, batches: Sequence[str]) -> tuple[list[str], set[str]]:
     """Which of bronze's `batches`, and which listings, silver reflects; none if not just those."""
     inputs = lake.silver.built_from()
-    covered, listings = inputs & set(batches), inputs & set(lake.silver_listings.batches())
-    return (covered, listings) if listings and covered | listings == inputs else (set(), set())
+    covered = [batch for batch in batches if batch in inputs]
+    listings = inputs & set(lake.silver_listings.batches())
+    return (covered, listings) if listings and {*covered, *listings} == inputs else ([], set())
 
 
 def _listings(catalogue: DataFrame, rules: Enrichment) -> DataFrame:
@@ -147,32 +143,8 @@ def _relisted_keys(
     return materialize(disputed.select("key").dropna())
 
 
-def _days_with_keys(bronze: DataFrame, keys: DataFrame, rules: Enrichment) -> set[date | None]:
+def _days_with_keys(firsts: DataFrame, keys: DataFrame, rules: Enrichment) -> set[date | None]:
     """The days that hold a first delivery which is matched by one of the `keys`."""
     story_key, _ = rules.match_by.value
-    keyed = clean_stories(bronze, rules).select("uuid", *_PLACE, F.col(story_key).alias("key"))
-    affected = materialize(keyed.join(keys, "key", "left_semi").select("uuid"))
-    firsts = keep_first(narrow_to_keys(keyed, affected, "uuid"), order=_STORED_ORDER)
-    return set(distinct_days(firsts.join(keys, "key", "left_semi"), "published_date"))
-
-
-def _changed_days(stored: DataFrame, added: DataFrame) -> set[date | None]:
-    """The days that gain a story's first delivery from `added`, or lose one to it."""
-    changed = new_firsts(stored, added, _PLACE)
-    left_day = F.coalesce("old", "new")["published_date"]
-    return set(distinct_days(changed, "new.published_date", left_day))
-
-
-def _silver_of_days(
-    bronze: DataFrame, days: Collection[date | None], catalogue: DataFrame, rules: Enrichment
-) -> DataFrame:
-    """The silver rows of `days`. Whole stories are read for those days only.
-
-    A story may have come earlier under another date, so the other days take part in the choice of
-    first deliveries, with their key columns alone.
-    """
-    is_wanted = in_days("published_date", days)
-    inside = bronze.where(is_wanted)
-    rivals = narrow_to_keys(bronze.where(~is_wanted).select("uuid", *_PLACE), inside, "uuid")
-    firsts = keep_first(union_all([inside, rivals]), order=_STORED_ORDER)
-    return enrich_stories(firsts.where(is_wanted).drop(BATCH), catalogue, rules)
+    used = firsts.select(F.col(story_key).alias("key"), "published_date").distinct()
+    return set(distinct_days(used.join(keys, "key", "left_semi"), "published_date"))
