@@ -5,10 +5,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.builders import configured, executed_plan
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
+from wirelake.lake.scratch import materialize
 from wirelake.llm import near_dedup
 from wirelake.llm.arrays import offsets_of, scramble
 from wirelake.llm.bag_minhash import Bags, signatures
+from wirelake.llm.corpus import row_key, whole_text
 from wirelake.llm.near_dedup import NearDuplicates, drop_near_duplicates, find_near_duplicates
 
 
@@ -102,6 +105,16 @@ def test_a_huge_class_and_a_popular_quote_need_no_blocks(spark, monkeypatch):
     assert verified[0] <= 2 * 3000 and sum(verified[1:]) == 0
 
 
+def test_texts_are_shuffled_once_for_candidates_too_many_to_broadcast(spark):
+    docs = materialize(documents(spark, [(n % 40, prose(n % 40)) for n in range(60)]))
+    candidates = materialize(docs.where("doc_id < 30").select(row_key(), "doc_id").distinct())
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        texts = near_dedup._with_texts(candidates, docs.select(row_key(), whole_text()))
+        one_for_each_side = 2
+        assert executed_plan(texts).count("Exchange hashpartitioning(key") == one_for_each_side
+    assert sorted(texts.select("doc_id", "text").collect()) == [(n, prose(n)) for n in range(30)]
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     text = prose(1)
     rows = [(4, text), (4, text), (9, edited(text, 1, 1)), (None, edited(text, 2, 1))]

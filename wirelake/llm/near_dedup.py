@@ -31,7 +31,7 @@ from wirelake.llm.bag_minhash import Bags, band_keys, signatures
 from wirelake.llm.chunks import Columns, groups_of, map_chunks
 from wirelake.llm.corpus import ROW_KEY, kept_rows, one_row_per, row_key, whole_text
 from wirelake.operators.graph import contract_to_stars
-from wirelake.operators.joins import broadcast_if_few, look_up
+from wirelake.operators.joins import look_up, narrow_to_keys
 
 # A short text loads a cell as if it had this many shingles, which bounds a cell's rows too.
 _LEAST_LOAD = 512
@@ -122,8 +122,7 @@ def _link_nodes(nodes: DataFrame, keyed: DataFrame, settings: NearDuplicates) ->
     candidates = materialize(
         nodes.select("node", "key", "size").join(members.select("node").distinct(), "node")
     )
-    texts = keyed.join(broadcast_if_few(candidates), "key").drop("key")
-    texts = materialize(one_row_per(texts, "node"))
+    texts = materialize(_with_texts(candidates, keyed))
 
     likely = _likely_cells(members, texts, settings).withColumn("class", F.col("node"))
     stars = contract_to_stars(_verify(likely, texts, settings))
@@ -135,6 +134,12 @@ def _link_nodes(nodes: DataFrame, keyed: DataFrame, settings: NearDuplicates) ->
     return stars if further.isEmpty() else contract_to_stars(stars.unionByName(further))
 
 
+def _with_texts(candidates: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Swap each `key` for its text. Dropping repeated rows and the join share one shuffle."""
+    likely = one_row_per(narrow_to_keys(keyed, candidates, "key"), "key")
+    return likely.join(candidates, "key").drop("key")
+
+
 def _with_class(rows: DataFrame, stars: DataFrame) -> DataFrame:
     classed = rows.join(stars, "node", "left")
     return classed.withColumn("class", F.coalesce("parent", "node")).drop("parent")
