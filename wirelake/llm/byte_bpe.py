@@ -10,7 +10,7 @@ Ids are held as binary values of little-endian unsigned 32-bit integers, which
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -166,11 +166,11 @@ def decode_ids(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     return map_chunks(rows, decode, "doc_id long, ids binary, decoded binary", sized_by="ids")
 
 
-def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """`decode_ids` of `encode_texts`, with one Python worker per task instead of two."""
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ()) -> DataFrame:
+    """`decode_ids` of `encode_texts` in one Python worker per task, with the columns to `keep`."""
 
     def both(texts: pa.Array) -> Columns:
         ids = codec.encode(texts)
         return {"ids": ids, "decoded": codec.decode(ids)}
 
-    return map_texts(docs, both, "ids binary, decoded binary", _CHUNK_BYTES)
+    return map_texts(docs, both, "ids binary, decoded binary", _CHUNK_BYTES, keep)

@@ -4,7 +4,7 @@ Spark's Arrow batches count rows, and texts differ a thousandfold in length. Cut
 bytes bounds a task's working memory by the chunk size or the longest text, whichever is larger.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -73,11 +73,14 @@ def map_texts(
     work: Callable[[pa.Array], Columns],
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Each row's `doc_id`, and the columns that `work` computes from the texts alone."""
+    """Each row's `doc_id`, the columns to `keep`, and those that `work` computes from the texts."""
+    rows = docs.select(doc_id(), *keep, whole_text())
+    kept = dict(rows.drop("text").dtypes)
     return map_chunks(
-        docs.select(doc_id(), whole_text()),
-        lambda chunk: {"doc_id": chunk["doc_id"], **work(chunk["text"])},
-        f"doc_id long, {schema}",
+        rows,
+        lambda chunk: {**{name: chunk[name] for name in kept}, **work(chunk["text"])},
+        ", ".join([*(f"{name} {kind}" for name, kind in kept.items()), schema]),
         chunk_bytes=chunk_bytes,
     )

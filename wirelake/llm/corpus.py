@@ -3,16 +3,20 @@
 import os
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirelake.errors import WirelakeError
 from wirelake.lake.scratch import materialize
 from wirelake.operators.joins import broadcast_if_few
+from wirelake.operators.sequences import with_running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = "key struct<doc_id: long, text_hash: long>"
 
+_PARTS_PER_TASK = 10_000
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: `doc_id`, `text`, `lang`, `source` and whatever else it has."""
@@ -92,3 +96,34 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     untouched = keyed.join(broadcast_if_few(losses), "key", "left_anti")
     repeated = keyed.join(broadcast_if_few(losses.where("one_stays")), "key", "left_semi")
     return untouched.unionByName(one_row_per(repeated, "key")).select("row.*")
+
+
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """Each row's `doc_id`, `text` and `row_no`: its place from 0 in the Parquet table it is from.
+
+    A scan packs files into tasks by size, and so loses the order in which a table was written. This
+    recovers it from the files' part numbers and row counts; up to half a million files, no text is
+    shuffled. Rows that come from no such table are stored first, in their present order.
+    """
+    try:
+        rows = _with_file_places(docs)
+    except AnalysisException:
+        rows = _with_file_places(materialize(docs))
+    part = F.zeroifnull(F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("long"))
+    files = with_running_total(
+        rows.groupBy("file").agg((F.max("index") + 1).alias("rows")).withColumn("part", part),
+        "start",
+        F.col("rows"),
+        keys=[],
+        order=["part", "file"],
+        chunk=F.floor(F.col("part") / _PARTS_PER_TASK),
+    )
+    starts = materialize(files.select(F.md5("file").alias("file_key"), "start"))
+    placed = rows.join(broadcast_if_few(starts), F.md5("file") == F.col("file_key"))
+    return placed.select("doc_id", "text", (F.col("start") + F.col("index")).alias("row_no"))
+
+
+def _with_file_places(docs: DataFrame) -> DataFrame:
+    stored = docs.metadataColumn("_metadata")
+    places = stored["file_path"].alias("file"), stored["row_index"].alias("index")
+    return docs.select("doc_id", "text", *places)

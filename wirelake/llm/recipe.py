@@ -34,13 +34,14 @@ def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return learn_lexicon(read_documents(spark, data_dir), training_labels(spark, data_dir))
 
 
-def verified_tokens(docs: DataFrame) -> DataFrame:
-    """Each row's `n_tokens`, the digests of its ids and of what they decode to, and the `ids`."""
+def verified_tokens(docs: DataFrame, *keep: str) -> DataFrame:
+    """Each row's `n_tokens`, digests of its ids and their text, `ids`, and columns to `keep`."""
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_PAIR_RANKS))
-    return encode_and_decode(docs, codec).select(
+    return encode_and_decode(docs, codec, keep).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
+        *keep,
     )
