@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wirelake.lake.scratch import materialize
 from wirelake.llm import recipe
-from wirelake.llm.corpus import read_documents
+from wirelake.llm.corpus import numbered_texts, read_documents
 from wirelake.llm.curriculum import mix_sources, training_order
 from wirelake.llm.exact_dedup import drop_exact_duplicates
 from wirelake.llm.near_dedup import drop_near_duplicates
@@ -57,9 +57,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row to packed `ids`, and decode these again for a digest of the text.
 
-    A document comes once per use, in no particular order. An empty text has no ids.
+    A document comes once per use, and `row_no` is that use's place in the training order, from 0.
+    An empty text has no ids.
     """
-    return recipe.verified_tokens(docs)
+    return recipe.verified_tokens(numbered_texts(docs), "row_no")
 
 
 STAGES = [
