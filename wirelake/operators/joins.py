@@ -64,12 +64,19 @@ def broadcast_if_few(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
 def narrow_to_keys(
     history: DataFrame, batch: DataFrame, key: str, max_words: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """A part of `history` that has every row whose key occurs in `batch`, and maybe others.
+    """A part of `history` that has every row whose key occurs in `batch`, and maybe others."""
+    return split_by_keys(history, batch, key, max_words)[0]
+
+
+def split_by_keys(
+    rows: DataFrame, batch: DataFrame, key: str, max_words: int = MAX_BROADCAST_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in `batch`, and the rest, whose key certainly does not.
 
     It spares a large table most of a shuffle. The scan is filtered by a Bloom filter, in which a
     key sets three bits of one of `max_words` 64-bit words. Only words with a set bit are broadcast,
     so no batch makes that larger than `max_words` rows. By default, about 1.5% of the other rows
-    get through for 10 million keys, and a third for 50 million.
+    land in the first part for 10 million keys, and a third for 50 million.
     """
     hashed = F.xxhash64(key)
     word = F.shiftrightunsigned(hashed, 18) % max_words
@@ -81,4 +88,5 @@ def narrow_to_keys(
     bits = bit(0).bitwiseOR(bit(6)).bitwiseOR(bit(12))
     words = batch.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset"))
     all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_unset")) == 0)
-    return history.join(F.broadcast(words), all_set, "left_semi")
+    bloom = F.broadcast(words)
+    return rows.join(bloom, all_set, "left_semi"), rows.join(bloom, all_set, "left_anti")
