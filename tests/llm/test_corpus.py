@@ -1,10 +1,14 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.builders import configured
+from tests.builders import configured, executed_plan
 from wirelake.lake.scratch import materialize
-from wirelake.llm.corpus import numbered_texts
+from wirelake.llm import corpus
+from wirelake.llm.corpus import kept_rows, numbered_texts, row_key
+from wirelake.operators.joins import split_by_keys
 
 
 @pytest.fixture
@@ -29,3 +33,17 @@ def test_rows_from_no_file_are_numbered_as_they_come(in_order):
 
 def test_an_empty_table_has_no_rows_to_number(in_order):
     assert numbered_texts(materialize(in_order.limit(0))).collect() == []
+
+
+@pytest.mark.parametrize("max_words", [1, 8, 2**20])
+def test_the_same_rows_are_kept_however_full_the_filter_is(spark, monkeypatch, max_words):
+    monkeypatch.setattr(corpus, "split_by_keys", partial(split_by_keys, max_words=max_words))
+    number = F.col("id") % 500
+    kept = ((F.col("id") < 500) & (number % 3 > 0)).alias("kept")
+    text = number.cast("string").alias("text")
+    judged = materialize(spark.range(700).select(number.alias("doc_id"), text, kept))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = kept_rows(judged.drop("kept"), judged.select(row_key(), "kept"))
+        one_for_each_side = 2
+        assert executed_plan(rows).count("Exchange hashpartitioning(key") == one_for_each_side
+    assert sorted(rows.collect()) == [(n, str(n)) for n in range(500) if n % 3]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wirelake.errors import WirelakeError
 from wirelake.lake.scratch import materialize
-from wirelake.operators.joins import broadcast_if_few
+from wirelake.operators.joins import broadcast_if_few, split_by_keys
 from wirelake.operators.sequences import with_running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -86,6 +86,7 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that `verdicts` (`key`, `kept`) keeps.
 
     There is a verdict per row, under its `row_key`. Of rows that share a key, one stays at most.
+    Only the rows that a Bloom filter of the losing keys suspects are shuffled, and these once.
     """
     losses = materialize(
         verdicts.groupBy("key")
@@ -93,9 +94,10 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .where(~F.col("all_stay"))
     )
     keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    untouched = keyed.join(broadcast_if_few(losses), "key", "left_anti")
-    repeated = keyed.join(broadcast_if_few(losses.where("one_stays")), "key", "left_semi")
-    return untouched.unionByName(one_row_per(repeated, "key")).select("row.*")
+    suspects, untouched = split_by_keys(keyed, losses, "key")
+    gone = losses.where(~F.col("one_stays"))
+    spared = one_row_per(suspects, "key").join(gone, "key", "left_anti")
+    return untouched.unionByName(spared).select("row.*")
 
 
 def numbered_texts(docs: DataFrame) -> DataFrame:
