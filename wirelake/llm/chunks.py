@@ -4,6 +4,8 @@ Spark's Arrow batches count rows, and texts differ a thousandfold in length. Cut
 bytes bounds a task's working memory by the chunk size or the longest text, whichever is larger.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -19,6 +21,9 @@ from wirelake.llm.corpus import doc_id, whole_text
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 CHUNK_BYTES = 2**20
+BATCH_BYTES = 2**22
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def chunks_of(
@@ -52,6 +57,34 @@ def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Record
         yield pa.concat_batches([part for _, part in parts])
 
 
+def map_batches(
+    rows: DataFrame,
+    work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """`mapInArrow` that leaves little behind in an executor that runs many steps in a row.
+
+    A batch is copied several times outside the JVM's heap, and allocators hold on to that space. So
+    this limits the session's batches to `BATCH_BYTES`, unless it has a limit of its own, and a
+    worker returns its free memory before it waits for the next task.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def _return_free_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def map_chunks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],
@@ -65,7 +98,7 @@ def map_chunks(
         for chunk in chunks_of(batches, sized_by, chunk_bytes):
             yield pa.RecordBatch.from_pydict(work(chunk))
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def map_texts(

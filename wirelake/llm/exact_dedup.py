@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.lake.scratch import materialize
+from wirelake.llm.chunks import map_batches
 from wirelake.llm.corpus import ROW_KEY, kept_rows, row_key, whole_text
 from wirelake.operators.joins import look_up
 
@@ -66,7 +67,7 @@ def _verdicts(docs: DataFrame) -> DataFrame:
         .withColumn("place", F.monotonically_increasing_id())
         .withColumn("text_sha256", F.sha2("content", 256))
     )
-    runs = materialize(in_order.mapInArrow(_mark_runs, _RUNS))
+    runs = materialize(map_batches(in_order, _mark_runs, _RUNS))
     columns = ["key", "keep_id", "group_size", "kept", "text_sha256"]
     whole = runs.where(~F.col("at_edge")).select(columns)
     return whole.unionByName(_unite(runs.where("at_edge")).select(columns))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from wirelake.lake.scratch import materialize
 from wirelake.llm.arrays import offsets_of, owners_of
 from wirelake.llm.bag_minhash import Bags, band_keys, signatures
-from wirelake.llm.chunks import Columns, groups_of, map_chunks
+from wirelake.llm.chunks import Columns, groups_of, map_batches, map_chunks
 from wirelake.llm.corpus import ROW_KEY, kept_rows, one_row_per, row_key, whole_text
 from wirelake.operators.graph import contract_to_stars
 from wirelake.operators.joins import look_up, narrow_to_keys
@@ -255,7 +255,7 @@ def _verify(cells: DataFrame, texts: DataFrame, settings: NearDuplicates) -> Dat
 
     filled = cells.join(texts, "node").select("cell", "block", "class", "text")
     by_cell = filled.repartition("cell").sortWithinPartitions("cell")
-    return materialize(by_cell.mapInArrow(verify, "node long, parent long"))
+    return materialize(map_batches(by_cell, verify, "node long, parent long"))
 
 
 def _merge_classes(
