@@ -1,10 +1,12 @@
 import math
+import random
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from wirelake.llm import language_id
 from wirelake.llm.language_id import fit_language_identifier, identify_languages
 
 
@@ -51,6 +53,29 @@ def test_cross_entropy_equals_textbook_kneser_ney(spark, order):
     assert found == pytest.approx([entropy_by_brute_force(training, text, order) for text in texts])
 
 
+def ideographs(seed, length):
+    # Made up for the test: random characters of a script that has 5,000.
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x4E00 + 5000), k=length)))
+
+
+def test_ngrams_of_a_large_alphabet_do_not_share_counts(spark):
+    training = [ideographs(0, 60_000)]
+    texts = [ideographs(1, 30), training[0][:30], prose(2, 5)]
+    fitted = fit(spark, [(text, "zz") for text in training])
+    found = by_id(identify_languages(documents(spark, enumerate(texts)), fitted))
+    expected = [entropy_by_brute_force(training, text, 4) for text in texts]
+    assert [found[n].cross_entropy for n in range(len(texts))] == pytest.approx(expected)
+
+
+def test_results_do_not_depend_on_how_texts_fall_into_blocks(spark, identifier, monkeypatch):
+    rows = [(n % 5 or None, prose(n, 50, ("aa", "bb", "cc")[n % 3]) * 1000) for n in range(15)]
+    docs = documents(spark, rows + rows[:2]).coalesce(1)
+    in_one_block = Counter(identify_languages(docs, identifier).collect())
+    monkeypatch.setattr(language_id, "_BLOCK_COUNTS", 1)
+    assert Counter(identify_languages(docs, identifier).collect()) == in_one_block
+    assert in_one_block.total() == 17
+
+
 def test_unseen_texts_get_their_language_whatever_their_case_and_signs(spark, identifier):
     texts = [prose(("new", n), 40, ("aa", "bb")[n % 2]) for n in range(200)]
     texts += [texts[0].upper().replace(" ", " | 7 ")]

@@ -1,38 +1,48 @@
 """Language identification with one character language model per language.
 
 The models use interpolated Kneser-Ney smoothing (Chen and Goodman, 1998). Spark counts the n-grams
-of all training texts and derives the continuation counts. These are stored in sorted arrays under a
-hash of fixed range, so no n-gram is left out and yet a model's size has a bound. A text gets the
-language with the least cross-entropy per character, and is rejected if that is higher than for
-nearly all texts of the language that the model had not seen.
+of all training texts and derives the continuation counts. These stay in a Spark table under 64-bit
+hashes, so a model grows with its corpus and no process has to hold it: each block of texts is
+joined to the counts of its own distinct n-grams. A text gets the language with the least
+cross-entropy per character, and is rejected if that is higher than for nearly all texts of the
+language that the model had not seen.
 """
 
 import unicodedata
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.lake.scratch import materialize
-from wirelake.llm.arrays import GOLDEN, SPACE, code_points, per_character, single_spaced
-from wirelake.llm.chunks import Columns, map_chunks, map_texts
-from wirelake.llm.corpus import whole_text
+from wirelake.llm.arrays import (
+    GOLDEN,
+    SPACE,
+    code_points,
+    per_character,
+    scramble,
+    single_spaced,
+)
+from wirelake.llm.chunks import Columns, chunks_of, groups_of, map_batches, map_chunks
+from wirelake.llm.corpus import doc_id, whole_text
 
 UNDETERMINED = "und"
 
-# Two primes: the range of the hash, which bounds each stored array, and its multiplier.
-_SLOTS = 4_194_301
-_MULTIPLIER = 1_000_003
-
 _BEFORE_TEXT = 0
 _UNSEEN_CHARACTER = 2.0**-16
 _STEPS_PER_BIT = 2000
 _CHUNK_BYTES = 2**21
 
+# The chunks of a block share one look-up. A new block starts where a chunk would take it beyond so
+# many bytes of text, or so many rows of counts if every language knew all its n-grams.
+_BLOCK_BYTES = 2**25
+_BLOCK_COUNTS = 2**21
+
 
 def _folded(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else SPACE
@@ -76,84 +86,106 @@ class _Ngrams:
         return sums / np.maximum(self.lengths, 1)
 
 
-def _slots(grams: np.ndarray) -> np.ndarray:
-    slots = np.zeros(len(grams), np.int64)
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of code points."""
+    keys = np.zeros(len(grams), np.uint64)
     for points in grams.T:
-        slots = (slots * _MULTIPLIER + points) % _SLOTS
-    return slots.astype(np.int32)
-
+        keys = scramble(keys + GOLDEN + points.astype(np.uint64))
+    return keys.view(np.int64)
 
-def _slot(gram: Column) -> Column:
-    def step(slot: Column, point: Column) -> Column:
-        return (slot * _MULTIPLIER + point) % _SLOTS
 
-    return F.aggregate(gram, F.lit(0).cast("long"), step).cast("int")
+def _needed_keys(ngrams: _Ngrams) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys that scoring needs, and by order where each n-gram and its history are."""
+    grams, order = ngrams.distinct, ngrams.distinct.shape[1]
+    parts = [_keys(grams[:, first:stop]) for stop in range(1, order + 1) for first in (0, 1)]
+    keys, places = np.unique(np.concatenate(parts), return_inverse=True)
+    return keys, places.reshape(order, 2, len(grams))
 
 
 @dataclass(frozen=True)
 class SortedCounts:
-    """Sorted hashes, each with the sum of the `counts` under it and their number of `types`."""
+    """Sorted keys, each with its `count` as an n-gram, and its `total` and `types` as a history."""
 
-    slots: np.ndarray
-    counts: np.ndarray
+    key: np.ndarray
+    count: np.ndarray
+    total: np.ndarray
     types: np.ndarray
 
-    def get(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.slots, slots), len(self.slots) - 1)
-        found = self.slots[at] == slots
-        return self.counts[at] * found, self.types[at] * found
+    def get(self, keys: np.ndarray) -> list[np.ndarray]:
+        if not len(self.key):
+            return [np.zeros(len(keys), np.int64)] * 3
+        at = np.minimum(np.searchsorted(self.key, keys), len(self.key) - 1)
+        found = self.key[at] == keys
+        return [values[at] * found for values in (self.count, self.total, self.types)]
 
 
+def _by_model(rows: pa.Table | pa.RecordBatch, models: int) -> list[SortedCounts]:
+    names = ["key", "count", "total", "types"]
+    rows = rows.select(["model", *names]).drop_null()
+    rows = rows.sort_by([("model", "ascending"), ("key", "ascending")])
+    starts = np.searchsorted(rows["model"].to_numpy(), np.arange(models))
+    parts = [np.split(rows[name].to_numpy(), starts)[1:] for name in names]
+    return [SortedCounts(*columns) for columns in zip(*parts, strict=True)]
+
+
+@dataclass(frozen=True)
 class KneserNey:
-    """One language's model: the counts of its n-grams and histories, for each order from 1."""
+    """One language's smoothing: its discount for each order from 1."""
 
-    def __init__(self, grams: Sequence[SortedCounts], histories: Sequence[SortedCounts]) -> None:
-        self.grams, self.histories = grams, histories
-        self.discounts = [_discount(table.counts) for table in grams]
+    discounts: Sequence[float]
 
-    def probabilities(self, slots: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The probability of characters, from the slots of their n-gram and history by order."""
+    def probabilities(self, known: Sequence[np.ndarray], places: np.ndarray) -> np.ndarray:
+        """The probability of characters, from the places of their n-gram and history by order."""
+        counts, totals, followers = known
         probability = _UNSEEN_CHARACTER
-        for level, (gram_slots, history_slots) in enumerate(slots):
-            count, _ = self.grams[level].get(gram_slots)
-            total, types = self.histories[level].get(history_slots)
-            discount = self.discounts[level]
-            # Only a clash of hashes can make a count exceed what its history leaves for it.
-            own = np.maximum(np.minimum(count, total - types + 1) - discount, 0)
+        for discount, (gram, history) in zip(self.discounts, places, strict=True):
+            total, types = totals[history], followers[history]
+            own = np.maximum(counts[gram] - discount, 0)
             mixed = (own + discount * types * probability) / np.maximum(total, 1)
             probability = np.where(total > 0, mixed, probability)
         return probability
 
 
-def _discount(counts: np.ndarray) -> float:
-    once, twice = np.count_nonzero(counts == 1) + 1, np.count_nonzero(counts == 2) + 1
-    return once / (once + 2 * twice)
+def _cross_entropies(
+    ngrams: _Ngrams, models: Mapping[str, KneserNey], counts: Sequence[SortedCounts]
+) -> tuple[np.ndarray, np.ndarray]:
+    keys, places = _needed_keys(ngrams)
+    entropies = np.zeros((len(models), len(ngrams.lengths)))
+    for row, model in enumerate(models.values()):
+        probabilities = model.probabilities(counts[row].get(keys), places)
+        entropies[row] = ngrams.mean_per_text(-np.log2(probabilities))
+    return entropies.round(9), ngrams.lengths * ngrams.has_letter
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language. `calibration` counts its unseen texts by their cross-entropy."""
+    """A model per language. `calibration` counts its unseen texts by their cross-entropy.
+
+    `counts` has the columns of `SortedCounts`, and as `model` the language's place in `models`. It
+    lies in scratch space, which lasts until the application ends.
+    """
 
     order: int
     models: Mapping[str, KneserNey]
+    counts: DataFrame
     calibration: Mapping[str, np.ndarray] = field(default_factory=dict)
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character by model and text, and each text's length: 0 without a letter."""
+        """Bits per character by model and text, and each text's length: 0 without a letter.
+
+        This is for a few texts at hand. It fetches only the counts of their n-grams.
+        """
         ngrams = _Ngrams(texts, self.order)
-        slots = [
-            (_slots(ngrams.distinct[:, :order]), _slots(ngrams.distinct[:, 1:order]))
-            for order in range(1, self.order + 1)
-        ]
-        entropies = np.zeros((len(self.models), len(texts)))
-        for row, model in enumerate(self.models.values()):
-            entropies[row] = ngrams.mean_per_text(-np.log2(model.probabilities(slots)))
-        return entropies.round(9), ngrams.lengths * ngrams.has_letter
+        keys, _ = _needed_keys(ngrams)
+        needed = self.counts.sparkSession.createDataFrame(pa.table({"key": keys}))
+        found = self.counts.join(needed, "key", "left_semi").toArrow()
+        return _cross_entropies(ngrams, self.models, _by_model(found, len(self.models)))
 
-    def typicality(self, language: str, entropies: np.ndarray) -> np.ndarray:
-        """The conformal p-value: the share of the language's own texts that fit no better."""
-        at_least = np.cumsum(np.append(self.calibration.get(language, []), 0)[::-1])[::-1]
-        return (at_least.take(_steps(entropies), mode="clip") + 1) / (at_least[0] + 1)
+
+def _typicality(histogram: Sequence[float], entropies: np.ndarray) -> np.ndarray:
+    """The conformal p-value: the share of a language's own texts that fit no better."""
+    at_least = np.cumsum(np.append(histogram, 0)[::-1])[::-1]
+    return (at_least.take(_steps(entropies), mode="clip") + 1) / (at_least[0] + 1)
 
 
 def _steps(entropies: np.ndarray) -> np.ndarray:
@@ -166,8 +198,7 @@ def fit_language_identifier(
     """Learn from the whole `text` of every document that has a letter and a non-null `lang`.
 
     One text in `calibrate_one_in` calibrates rejection instead of being counted, unless its
-    language has no others. A model takes 16 bytes per distinct n-gram and history, and none of its
-    arrays can have more than about four million entries.
+    language has no others. A model has a stored row per distinct n-gram or history, however many.
     """
     if order < 2:
         raise ValueError("a model needs an order of 2 or more")
@@ -178,7 +209,7 @@ def fit_language_identifier(
     counts = materialize(_count_ngrams(texts, order))
     with_others = counts.where(~F.col("aside")).select("lang").distinct().collect()
     calibrates = F.col("aside") & F.col("lang").isin([row.lang for row in with_others])
-    identifier = LanguageIdentifier(order, _models(counts.where(~calibrates), order))
+    identifier = _uncalibrated(counts.where(~calibrates), order)
     return replace(identifier, calibration=_calibrate(identifier, texts.where(calibrates)))
 
 
@@ -207,7 +238,7 @@ def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _models(counts: DataFrame, order: int) -> dict[str, KneserNey]:
+def _smoothing_counts(counts: DataFrame, order: int) -> DataFrame:
     """The longest n-grams keep their counts; a shorter one counts the characters seen before it."""
     gram, length = F.col("gram"), F.size("gram")
     extensions = F.explode(F.array(*[F.slice(gram, 1, n) for n in range(2, order + 1)]))
@@ -216,43 +247,112 @@ def _models(counts: DataFrame, order: int) -> dict[str, KneserNey]:
         .distinct()
         .select("lang", F.slice(gram, 1, length - 1).alias("gram"), F.lit(1).alias("count"))
     )
-    gram_and_history = F.posexplode(F.array(_slot(gram), _slot(F.slice(gram, 2, length - 1))))
-    stored = (
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    as_gram = gram, F.col("count"), zero, zero
+    as_history = F.slice(gram, 2, length - 1), zero, F.col("count"), one
+    numbers = ("count", "total", "types")
+    return (
         counts.drop("aside")
         .unionByName(continuations)
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .select("lang", length.alias("order"), "count", gram_and_history.alias("table", "slot"))
-        .groupBy("lang", "table", "order", "slot")
-        .agg(F.sum("count").alias("count"), F.count("*").cast("int").alias("types"))
-        .toArrow()
-        .sort_by("slot")
+        .select("lang", F.stack(F.lit(2), *as_gram, *as_history).alias("gram", *numbers))
+        .groupBy("lang", "gram")
+        .agg(*[F.sum(name).alias(name) for name in numbers])
     )
 
-    def tables(rows: pa.Table, table: int) -> list[SortedCounts]:
-        rows = rows.filter(pc.field("table") == table)
-        levels = [rows.filter(pc.field("order") == n) for n in range(1, order + 1)]
-        columns = ("slot", "count", "types")
-        return [SortedCounts(*(level[name].to_numpy() for name in columns)) for level in levels]
 
-    def model(lang: str) -> KneserNey:
-        rows = stored.filter(pc.field("lang") == lang)
-        return KneserNey(tables(rows, 0), tables(rows, 1))
+def _uncalibrated(counts: DataFrame, order: int) -> LanguageIdentifier:
+    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+
+    def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["gram"]).to_numpy()
+            keys = np.zeros(len(lengths), np.int64)
+            for length in np.unique(lengths):
+                grams = batch["gram"].filter(own := lengths == length)
+                keys[own] = _keys(grams.flatten().to_numpy().reshape(len(grams), length))
+            model = pc.index_in(batch["lang"], pa.array(languages, pa.string()))
+            numbers = {name: batch[name] for name in ("count", "total", "types")}
+            yield pa.record_batch({"model": model, "length": lengths, "key": keys, **numbers})
+
+    schema = "model int, length int, key long, count long, total long, types long"
+    stored = materialize(map_batches(_smoothing_counts(counts, order), keyed, schema))
+    once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
+    levels = stored.groupBy("model", "length").agg(once / (once + 2 * twice)).collect()
+    discounts = {(model, length): discount for model, length, discount in levels}
+    models = {
+        lang: KneserNey([discounts[model, length] for length in range(1, order + 1)])
+        for model, lang in enumerate(languages)
+    }
+    return LanguageIdentifier(order, models, stored.drop("length"))
+
+
+def _packed(chunk: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 7))
+    with pa.ipc.new_stream(sink, chunk.schema, options=options) as stream:
+        stream.write_batch(chunk)
+    return sink.getvalue().to_pybytes()
+
+
+def _blocks(texts: DataFrame, order: int, max_keys: int) -> DataFrame:
+    """For each `block`, a row per packed `chunk` of its texts and a row per `key` that they need.
+
+    The rows are stored, because a second pass over `texts` might be cut at other places.
+    """
+
+    def rows(block: int, keys: Sequence[int | None], chunks: pa.Array) -> pa.RecordBatch:
+        columns = [pa.repeat(block, len(keys)), pa.array(keys, pa.int64()), chunks]
+        return pa.record_batch(columns, ["block", "key", "chunk"])
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size, known = TaskContext.get().partitionId() << 32, 0, np.zeros(0, np.int64)
+        for chunk in chunks_of(batches, chunk_bytes=_CHUNK_BYTES):
+            keys, _ = _needed_keys(_Ngrams(chunk["text"], order))
+            new = np.setdiff1d(keys, known, assume_unique=True)
+            size, known = size + chunk.nbytes, np.concatenate([known, new])
+            if size > _BLOCK_BYTES or len(known) > max_keys:
+                block, size, known, new = block + 1, chunk.nbytes, keys, keys
+            yield rows(block, new, pa.nulls(len(new), pa.binary()))
+            yield rows(block, [None], pa.array([_packed(chunk)]))
+
+    return materialize(map_batches(texts, cut, "block long, key long, chunk binary"))
+
+
+def _map_entropies(
+    texts: DataFrame,
+    identifier: LanguageIdentifier,
+    work: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """The rows that `work` makes of each chunk of `texts`, its cross-entropies and its lengths."""
+    order, models = identifier.order, identifier.models
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in groups_of(batches, "block"):
+            counts = _by_model(block, len(models))
+            for packed in block["chunk"].drop_null():
+                chunk = pa.ipc.open_stream(packed.as_py()).read_next_batch()
+                scored = _cross_entropies(_Ngrams(chunk["text"], order), models, counts)
+                yield pa.RecordBatch.from_pydict(work(chunk, *scored))
 
-    return {lang: model(lang) for lang in sorted(stored["lang"].unique().to_pylist())}
+    blocks = _blocks(texts, order, _BLOCK_COUNTS // max(len(models), 1))
+    found = blocks.select("block", "key").join(identifier.counts, "key")
+    chunks = blocks.select("block", "chunk").where(F.isnotnull("chunk"))
+    together = chunks.unionByName(found, allowMissingColumns=True)
+    return map_batches(together.repartition("block").sortWithinPartitions("block"), score, schema)
 
 
 def _calibrate(identifier: LanguageIdentifier, texts: DataFrame) -> dict[str, np.ndarray]:
     """For each language, how many of its `texts` have each cross-entropy under its model."""
     languages = list(identifier.models)
 
-    def own_entropy(chunk: pa.RecordBatch) -> Columns:
-        entropies, lengths = identifier.cross_entropies(chunk["text"])
+    def own_entropy(chunk: pa.RecordBatch, entropies: np.ndarray, lengths: np.ndarray) -> Columns:
         own = [languages.index(lang) for lang in chunk["lang"].to_pylist()]
         steps = _steps(entropies[own, np.arange(len(own))])
         return {"lang": chunk["lang"].filter(lengths > 0), "step": steps[lengths > 0]}
 
-    steps = map_chunks(texts, own_entropy, "lang string, step long", chunk_bytes=_CHUNK_BYTES)
+    steps = _map_entropies(texts, identifier, own_entropy, "lang string, step long")
     histograms = {}
     for lang, step, count in sorted(steps.groupBy("lang", "step").count().collect(), reverse=True):
         histograms.setdefault(lang, np.zeros(step + 1))[step] = count
@@ -269,23 +369,23 @@ def identify_languages(
     down for a rejected text. A text without a letter, or any if nothing was learned, is `und`: it
     is rejected, scores 0 and has no cross-entropy.
     """
-    languages = [*identifier.models, UNDETERMINED]
+    learned, calibration = list(identifier.models), identifier.calibration
 
-    def identify(texts: pa.Array) -> Columns:
-        entropies, lengths = identifier.cross_entropies(texts)
-        undetermined = (lengths == 0) | (not identifier.models)
+    def identify(chunk: pa.RecordBatch, entropies: np.ndarray, lengths: np.ndarray) -> Columns:
+        undetermined = (lengths == 0) | (not learned)
         with_last_resort = np.vstack([entropies, np.where(undetermined, -1, np.inf)])
         best, least = with_last_resort.argmin(axis=0), with_last_resort.min(axis=0)
         posterior = 1 / np.maximum(np.exp2((least - entropies) * lengths).sum(axis=0), 1)
-        typicality = np.zeros(len(texts))
-        for row, language in enumerate(identifier.models):
-            typicality[best == row] = identifier.typicality(language, least[best == row])
+        typicality = np.zeros(len(lengths))
+        for row, language in enumerate(learned):
+            typicality[best == row] = _typicality(calibration.get(language, []), least[best == row])
         return {
-            "language": pa.array(languages).take(best),
+            "doc_id": chunk["doc_id"],
+            "language": pa.array([*learned, UNDETERMINED]).take(best),
             "cross_entropy": pa.array(least, mask=undetermined),
             "score": posterior * np.minimum(typicality / rejection_rate, 1),
             "rejected": typicality < rejection_rate,
         }
 
-    schema = "language string, cross_entropy double, score double, rejected boolean"
-    return map_texts(docs, identify, schema, _CHUNK_BYTES)
+    schema = "doc_id long, language string, cross_entropy double, score double, rejected boolean"
+    return _map_entropies(docs.select(doc_id(), whole_text()), identifier, identify, schema)
