@@ -1,5 +1,5 @@
 import random
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from wirelake.llm import token_shards
 from wirelake.llm.corpus import tokenizer_file
-from wirelake.llm.grammar import compress
+from wirelake.llm.grammar import MIN_USES, compress
 from wirelake.llm.recipe import STORE_TOKENS
 from wirelake.llm.token_shards import read_token_range, read_token_shards, write_token_shards
 from wirelake.llm.tokenizing import BulkTokenizer
@@ -39,6 +39,23 @@ def test_repetition_is_compressed_by_nested_rules(period):
     assert np.array_equal(grammar.expand(), ids)
 
 
+def test_a_passage_that_recurs_in_a_small_part_of_a_shard_becomes_one_rule():
+    passage, others = np.arange(500), np.split(np.arange(500, 100_500), MIN_USES)
+    ids = np.concatenate([part for other in others for part in (passage, other)])
+    grammar = compress(ids)
+    assert grammar.lengths.max() == len(passage)
+    assert len(grammar.sequence) == 100_000 + MIN_USES
+    assert np.array_equal(grammar.expand(), ids)
+
+
+@settings(deadline=None)
+@given(RUNS)
+def test_no_pair_that_would_pay_is_left(runs):
+    ids = np.array([value for value, count in runs for _ in range(count)], np.uint32)
+    symbols = "".join(map(chr, compress(ids).sequence))
+    assert all(symbols.count(left + right) < MIN_USES for left, right in pairwise(symbols))
+
+
 @pytest.mark.parametrize("name", [STORE_TOKENS, "word_bpe_49k.json"])
 def test_encoding_distinct_pieces_once_changes_no_id(name):
     rng, path = random.Random(0), tokenizer_file(name)

@@ -14,7 +14,7 @@ from wirelake.llm.arrays import PairTable, offsets_of, pair_keys, ranges, run_st
 # A rule is stored as three numbers and saves one for each use.
 MIN_USES = 4
 _TIER_RATIO = 32
-_LEAST_GAIN = 0.05
+_ABSORBED = -1
 
 
 @dataclass(frozen=True)
@@ -54,30 +54,45 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace ever rarer pairs, until a pass over all that pay hardly shortens the sequence."""
+    """Replace ever rarer pairs, until none is left that has `MIN_USES` uses without overlap.
+
+    Where a pair is too rare, so is any that later rules could form across the same place. So a
+    symbol between two such places is settled, and later passes work only on the others.
+    """
     occurs = np.bincount(ids) > 0
     sequence = (np.cumsum(occurs, dtype=np.int32) - 1).take(ids)
     terminals = np.flatnonzero(occurs)
     left, right = np.zeros((2, 0), np.int64)
     lengths = np.ones(len(terminals), np.int64)
     least_count = len(ids)
-    while len(sequence) > MIN_USES:
-        keys = pair_keys(sequence[:-1], sequence[1:])
-        pairs, least_count = _next_tier(keys, least_count)
+    unsettled = np.arange(len(ids))
+    may_pair = unsettled < len(ids) - 1
+    while len(unsettled) > MIN_USES:
+        symbols = sequence.take(unsettled)
+        keys = pair_keys(symbols[:-1], symbols[1:])
+        counted = may_pair[:-1].copy()
+        counted[_every_other(counted[1:] & counted[:-1] & (keys[1:] == keys[:-1]))] = False
+        pairs, least_count = _next_tier(keys[counted], least_count)
         ranks = PairTable(pairs, np.arange(len(pairs))).get(keys)
+        ranks[~may_pair[:-1]] = PairTable.MISSING
         at = _without_overlaps(ranks)
         pays = np.bincount(ranks.take(at), minlength=len(pairs)) >= MIN_USES
         at = at[pays.take(ranks.take(at))]
 
-        sequence[at] = (len(lengths) - 1 + np.cumsum(pays)).take(ranks.take(at))
-        stays = np.ones(len(sequence), bool)
-        stays[at + 1] = False
-        sequence = sequence.take(np.flatnonzero(stays))
+        sequence[unsettled.take(at)] = (len(lengths) - 1 + np.cumsum(pays)).take(ranks.take(at))
+        sequence[unsettled.take(at + 1)] = _ABSORBED
         new_left, new_right = np.divmod(pairs[pays].view(np.int64), 2**32)
         left, right = np.append(left, new_left), np.append(right, new_right)
         lengths = np.append(lengths, lengths[new_left] + lengths[new_right])
-        if least_count == MIN_USES and len(at) <= _LEAST_GAIN * len(sequence):
-            break
+
+        if least_count == MIN_USES:
+            may_pair[:-1] = ranks != PairTable.MISSING
+        may_pair[at] = may_pair.take(at + 1)
+        stays = may_pair | np.roll(may_pair, 1)
+        stays[at + 1] = False
+        kept = np.flatnonzero(stays)
+        unsettled, may_pair = unsettled.take(kept), may_pair.take(kept)
+    sequence = sequence[sequence != _ABSORBED]
     return Grammar(terminals, left, right, lengths[len(terminals) :], sequence)
 
 
@@ -99,7 +114,12 @@ def _without_overlaps(ranks: np.ndarray) -> np.ndarray:
     best = ranks != PairTable.MISSING
     best[1:] &= ranks[1:] <= ranks[:-1]
     best[:-1] &= ranks[:-1] <= ranks[1:]
-    followers = np.flatnonzero(best[1:] & best[:-1]) + 1
-    runs = run_starts(followers - np.arange(len(followers)))
-    best[followers[ranges(0, np.diff(runs, append=len(followers))) % 2 == 0]] = False
+    best[_every_other(best[1:] & best[:-1])] = False
     return np.flatnonzero(best)
+
+
+def _every_other(same_as_next: np.ndarray) -> np.ndarray:
+    """The second, fourth and further even places in each run of one pair."""
+    followers = np.flatnonzero(same_as_next) + 1
+    runs = run_starts(followers - np.arange(len(followers)))
+    return followers[ranges(0, np.diff(runs, append=len(followers))) % 2 == 0]
