@@ -176,21 +176,23 @@ class AppendTable(_BatchedTable):
         """The rows of one batch; none if it had no rows."""
         return self.read_batches([name]).drop(BATCH)
 
-    def read_batches(self, names: Collection[str], days: Days | None = None) -> DataFrame:
-        """The rows that came with the named batches, with the `BATCH` column."""
+    def read_batches(
+        self, names: Collection[str], days: Days | None = None, *, placed: bool = False
+    ) -> DataFrame:
+        """The rows of the named batches, with `BATCH`, and if `placed` with `FILE` and `INDEX`."""
         completed = self._completed()
         named = {completed[name] for name in names if name in completed}
         rewrites = {folder for name, folder in completed.items() if name.startswith(_REWRITE)}
         rewrites = {folder for folder in rewrites if named and folder > min(named)}
         schema = columns(self.schema(), **{BATCH: TEXT})
         if days is None and not rewrites:
-            return self._scan(sorted(named), schema)
+            return self._scan(sorted(named), schema, placed)
 
         current = self.current_folders(days)
-        rows = self._scan([folder for folder in current if _parent(folder) in named], schema)
+        rows = self._scan([f for f in current if _parent(f) in named], schema, placed)
         if rewritten := [folder for folder in current if _parent(folder) in rewrites]:
             is_named = F.col(BATCH).isin([_label(folder) for folder in named])
-            rows = rows.union(self._scan_rewritten(rewritten).where(is_named))
+            rows = rows.union(self._scan_rewritten(rewritten, placed).where(is_named))
         return rows
 
     def current_folders(self, days: Days | None = None) -> list[str]:
@@ -256,9 +258,9 @@ class AppendTable(_BatchedTable):
         self._remove_own_superseded()
         return row_count
 
-    def _scan_rewritten(self, folders: Sequence[str]) -> DataFrame:
+    def _scan_rewritten(self, folders: Sequence[str], placed: bool = False) -> DataFrame:
         schema = columns(self.schema(), **{FIRST_BATCH: TEXT})
-        return self._scan(folders, schema).withColumnRenamed(FIRST_BATCH, BATCH)
+        return self._scan(folders, schema, placed).withColumnRenamed(FIRST_BATCH, BATCH)
 
     def _remove_own_superseded(self) -> None:
         for folder in self.superseded_folders():

@@ -22,12 +22,15 @@ from wirelake.errors import TableStateError
 from wirelake.lake.audit import WriteRecord
 from wirelake.lake.evolution import widen
 from wirelake.operators.frames import empty_frame, select_named
+from wirelake.schemas import BIGINT, columns
 
 if TYPE_CHECKING:
     from wirelake.lake.layout import Lake
 
 SAFE_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
 WHOLE_TABLE = "*"
+# Where a row lies in a Parquet table: a hash of its file's path, and its index in that file.
+FILE, INDEX = "lake_file", "lake_index"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -92,11 +95,16 @@ class StoredTable:
             raise TableStateError(f"{self.path} is half-written; run the job that writes it again")
         return note.schema
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType, placed: bool = False) -> DataFrame:
+        wanted = columns(schema, **{FILE: BIGINT, INDEX: BIGINT}) if placed else schema
         if not folders:
-            return empty_frame(self.lake.spark, schema)
+            return empty_frame(self.lake.spark, wanted)
         reader = self.lake.spark.read.format(self.lake.file_format).schema(schema)
-        return select_named(reader.load(list(folders), basePath=self.location), schema.names)
+        rows = reader.load(list(folders), basePath=self.location)
+        if placed:
+            at = rows.metadataColumn("_metadata")
+            rows = rows.withColumns({FILE: F.xxhash64(at["file_path"]), INDEX: at["row_index"]})
+        return select_named(rows, wanted.names)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows shuffled so that each folder gets few files, and a hot one several tasks."""

@@ -39,13 +39,19 @@ class Table(StoredTable):
         return {f"{f}/{max(self._files_in(f), default='')}": folder_day(f) for f in folders}
 
     def overwrite(
-        self, rows: DataFrame, *, probe: DataFrame | None = None, built_from: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        *,
+        probe: DataFrame | None = None,
+        built_from: Collection[str] = (),
+        arranged: bool = False,
     ) -> int:
         """Replace the whole table and return the row count. Without rows, nothing changes.
 
         `probe` is a cheaper frame that is empty exactly when `rows` is, such as their input.
         `built_from` names the inputs, for a later refresh to tell what is new. Stored files go only
         once all new rows lie in scratch space, so a failure in computing them costs nothing.
+        Rows that come `arranged`, with each folder's in few tasks, are written without a shuffle.
         """
         write_no = self.lake.audit.next_write_no()
         self.declare(rows.schema)
@@ -55,18 +61,25 @@ class Table(StoredTable):
         has_files = self.lake.files.exists(self.location)
         staging = materialized_briefly(self.lake.spark, rows) if has_files else nullcontext(rows)
         with staging as staged, self._replacing([WHOLE_TABLE], after):
-            row_count = self._save(self._arranged(staged), self.location, self.partition_by)
+            by_folder = staged if arranged else self._arranged(staged)
+            row_count = self._save(by_folder, self.location, self.partition_by)
             self.lake.audit.store(self._describe(write_no, "overwrite", row_count))
         return row_count
 
     def overwrite_days(
-        self, rows: DataFrame, days: Collection[date | None], *, built_from: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        days: Collection[date | None],
+        *,
+        built_from: Collection[str] = (),
+        arranged: bool = False,
     ) -> int:
         """Replace `days` of a table stored by day with their part of `rows`.
 
         The files of other days are not touched. A day that is listed but has no rows loses its
         folder if this run made it, and is overwritten by a file without rows otherwise.
         `built_from`, if given, names the inputs that the table reflects from now on.
+        Rows that come `arranged`, with each day's in few tasks, are written without a shuffle.
         """
         write_no = self.lake.audit.next_write_no()
         self.declare(rows.schema)
@@ -79,7 +92,8 @@ class Table(StoredTable):
         if not days:
             self._keep_note(after)
             return 0
-        rows = self._arranged(rows.where(in_days(self.partition_by[0], days)))
+        rows = rows.where(in_days(self.partition_by[0], days))
+        rows = rows if arranged else self._arranged(rows)
         with self._replacing(folders, after):
             earlier_files = {folder: self._files_in(folder) for folder in folders}
             row_count = self._save(rows, self.location, self.partition_by, replaced="dynamic")

@@ -97,10 +97,16 @@ def source_columns(catalogue: DataFrame) -> DataFrame:
 
 
 def enrich_stories(
-    stories: DataFrame, catalogue: DataFrame, rules: Enrichment = STANDARD_ENRICHMENT
+    stories: DataFrame,
+    catalogue: DataFrame,
+    rules: Enrichment = STANDARD_ENRICHMENT,
+    attach: Callable[[DataFrame, DataFrame, MatchBy], DataFrame] = attach_sources,
 ) -> DataFrame:
-    """The silver rows of stories that are already deduplicated."""
-    enriched = attach_sources(clean_stories(stories, rules), catalogue, rules.match_by)
+    """The silver rows of stories that are already deduplicated.
+
+    `attach` may be another plan for the rows of `attach_sources`.
+    """
+    enriched = attach(clean_stories(stories, rules), catalogue, rules.match_by)
     for step in rules.extra_steps:
         enriched = enriched.transform(step)
     return enriched

@@ -1,6 +1,7 @@
 """Joins that need care at scale."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,19 @@ def broadcast_if_few(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def busiest_keys(per_key: DataFrame, max_rows: int) -> DataFrame:
+    """The keys most worth a broadcast: those with most `uses` per row, up to `max_rows` in all.
+
+    `per_key` is stored, and gives each `key` of a table its `uses` and `rows`, both at least 1.
+    Keys are taken in tiers of like worth, of which there are 500 at most, so nothing is sorted.
+    """
+    tier = F.floor(4 * F.log2(F.col("uses") / F.col("rows")))
+    tiers = dict(sorted(per_key.groupBy(tier).agg(F.sum("rows")).collect(), reverse=True))
+    totals = zip(tiers, accumulate(tiers.values()), strict=True)
+    fitting = [number for number, total in totals if total <= max_rows]
+    return per_key.where(tier.isin(fitting)).select("key")
+
+
 def narrow_to_keys(
     history: DataFrame, batch: DataFrame, key: str, max_words: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from wirelake.lake.scratch import materialize
 from wirelake.operators.dedup import keep_first, new_firsts, top_per_key
 from wirelake.operators.enrich import MatchBy, clean_stories
 from wirelake.operators.frames import distinct_days, union_all
+from wirelake.plans.in_place import read_chosen
 from wirelake.schemas import ARRIVAL_ORDER, TEXT
 
 # Of two deliveries that tie in arrival order, the one stored first wins.
@@ -47,16 +48,19 @@ class FirstDeliveries:
 
     def stories(self, days: Days) -> DataFrame:
         """The whole bronze rows of the first deliveries on `days`. No other day is opened."""
-        # A bare uuid sorts before all deliveries, and marks the one after it as a true first.
-        deliveries = self._bronze.read_batches(self._batches, days)
-        marked = union_all([deliveries, self.read(days).select("uuid")])
-        in_story = Window.partitionBy("uuid").orderBy(*STORED_ORDER)
-        return (
-            top_per_key(marked, ["uuid"], STORED_ORDER, 2, "_rank")
-            .withColumn("_marked", F.isnull(F.first(BATCH).over(in_story)))
-            .where(F.col("_marked") & (F.col("_rank") == 2))
-            .drop("_rank", "_marked", BATCH)
-        )
+
+        def true_firsts(deliveries: DataFrame) -> DataFrame:
+            # A bare uuid sorts before all deliveries, and marks the one after it as a true first.
+            marked = union_all([deliveries, self.read(days).select("uuid")])
+            in_story = Window.partitionBy("uuid").orderBy(*STORED_ORDER)
+            return (
+                top_per_key(marked, ["uuid"], STORED_ORDER, 2, "_rank")
+                .withColumn("_marked", F.isnull(F.first(BATCH).over(in_story)))
+                .where(F.col("_marked") & (F.col("_rank") == 2))
+                .drop("_rank", "_marked")
+            )
+
+        return read_chosen(self._bronze, true_firsts, self._batches, days).drop(BATCH)
 
 
 def track_first_deliveries(lake: Lake, batches: Sequence[str]) -> FirstDeliveries:

@@ -4,6 +4,9 @@ Silver records what it was built from: the bronze batches, and for each catalogu
 days used, a batch of `listings`. That has a digest of the catalogue's rows per matching key, so a
 refresh can tell which stories a new catalogue affects. It looks these up in the narrow table of
 `firsts`, and opens bronze only for the new batches and the days that it replaces.
+
+Stories from stored bronze stay arranged by day, and are written as they come. Only after extra
+steps of the caller's, which may have moved them, are they arranged again.
 """
 
 from collections.abc import Collection, Sequence
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wirelake.errors import TableStateError
 from wirelake.lake import Lake
-from wirelake.lake.batches import BATCH
+from wirelake.lake.batches import BATCH, Days
 from wirelake.lake.scratch import materialize
 from wirelake.operators.dedup import keep_first
 from wirelake.operators.enrich import (
@@ -26,27 +29,35 @@ from wirelake.operators.enrich import (
     source_columns,
 )
 from wirelake.operators.frames import distinct_days, hash_sum, union_all
-from wirelake.plans.firsts import STORED_ORDER, track_first_deliveries
+from wirelake.plans.firsts import STORED_ORDER, FirstDeliveries, track_first_deliveries
+from wirelake.plans.in_place import attach_in_place, read_chosen
 from wirelake.schemas import ARRIVAL_ORDER
 from wirelake.session import run_together
 
 
 def write_silver(
     lake: Lake,
-    bronze: DataFrame,
+    bronze: DataFrame | Sequence[str],
     catalogue: DataFrame,
     rules: Enrichment = STANDARD_ENRICHMENT,
     built_from: Collection[str] = (),
 ) -> int:
-    """Replace silver from a frame of bronze stories. If it is empty, silver stays as it is.
+    """Replace silver from bronze stories: a frame, or the names of stored batches.
 
-    `built_from` names the lake's batches that stand for the two frames, if there are any.
+    Without stories, silver stays as it is. `built_from` names the lake's batches that stand for
+    the stories and the catalogue, if there are any.
     """
-    order = STORED_ORDER if BATCH in bronze.columns else ARRIVAL_ORDER
-    silver = enrich_stories(keep_first(bronze, order=order).drop(BATCH), catalogue, rules)
+    if isinstance(bronze, DataFrame):
+        order = STORED_ORDER if BATCH in bronze.columns else ARRIVAL_ORDER
+        silver = enrich_stories(keep_first(bronze, order=order).drop(BATCH), catalogue, rules)
+        deliveries, arranged = bronze, False
+    else:
+        firsts = read_chosen(lake.bronze_stories, partial(keep_first, order=STORED_ORDER), bronze)
+        silver = enrich_stories(firsts.drop(BATCH), catalogue, rules, attach_in_place)
+        deliveries, arranged = lake.bronze_stories.read_batches(bronze), not rules.extra_steps
     # Only a step of the caller's can leave nothing of stories that exist.
-    probe = silver if rules.extra_steps else bronze
-    return lake.silver.overwrite(silver, probe=probe, built_from=built_from)
+    probe = silver if rules.extra_steps else deliveries
+    return lake.silver.overwrite(silver, probe=probe, built_from=built_from, arranged=arranged)
 
 
 def rebuild_silver(
@@ -54,10 +65,9 @@ def rebuild_silver(
 ) -> int:
     """Replace silver from all stored bronze stories, and return the rows written."""
     batches, listings = lake.bronze_stories.batches(), uuid4().hex
-    bronze = lake.bronze_stories.read_batches(batches)
     return run_together(
         lake.spark,
-        partial(write_silver, lake, bronze, catalogue, rules, [*batches, listings]),
+        partial(write_silver, lake, batches, catalogue, rules, [*batches, listings]),
         partial(_keep_listings, lake, catalogue, rules, listings),
     )[0]
 
@@ -84,8 +94,7 @@ def refresh_silver(
     if not relisted.isEmpty():
         days |= _days_with_keys(firsts.read(), relisted, rules)
         listings = {_keep_listings(lake, catalogue, rules, uuid4().hex)}
-    rows = enrich_stories(firsts.stories(days), catalogue, rules)
-    lake.silver.overwrite_days(rows, days, built_from={*batches, *listings})
+    _replace_days(lake, firsts, days, catalogue, rules, {*batches, *listings})
     return days
 
 
@@ -107,9 +116,21 @@ def backfill_silver(
     if not covered:
         raise TableStateError("silver was not built from the stored bronze; rebuild it first")
     days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]
-    rows = enrich_stories(track_first_deliveries(lake, covered).stories(days), catalogue, rules)
+    firsts = track_first_deliveries(lake, covered)
     listings.add(_keep_listings(lake, catalogue, rules, uuid4().hex))
-    return lake.silver.overwrite_days(rows, days, built_from={*covered, *listings})
+    return _replace_days(lake, firsts, days, catalogue, rules, {*covered, *listings})
+
+
+def _replace_days(
+    lake: Lake,
+    firsts: FirstDeliveries,
+    days: Days,
+    catalogue: DataFrame,
+    rules: Enrichment,
+    inputs: Collection[str],
+) -> int:
+    rows = enrich_stories(firsts.stories(days), catalogue, rules, attach_in_place)
+    return lake.silver.overwrite_days(rows, days, built_from=inputs, arranged=not rules.extra_steps)
 
 
 def _inputs(lake: Lake, batches: Sequence[str]) -> tuple[list[str], set[str]]:
