@@ -76,6 +76,40 @@ def test_results_do_not_depend_on_how_texts_fall_into_blocks(spark, identifier,
     assert in_one_block.total() == 17
 
 
+@pytest.fixture
+def stored_ids(monkeypatch):
+    """The ids of the texts that are copied to scratch space, on their way to a shuffle."""
+    ids, materialize = [], language_id.materialize
+
+    def noting(rows):
+        stored = materialize(rows)
+        if "chunk" in stored.columns:
+            for (packed,) in stored.select("chunk").dropna().collect():
+                ids.extend(pa.ipc.open_stream(packed).read_all()["doc_id"].to_pylist())
+        return stored
+
+    monkeypatch.setattr(language_id, "materialize", noting)
+    return ids
+
+
+def test_no_text_is_copied_for_a_model_that_can_be_broadcast(spark, identifier, stored_ids):
+    docs = documents(spark, enumerate(prose(1, 40, lang) for lang in ("aa", "bb", "cc")))
+    assert len(identify_languages(docs, identifier).collect()) == 3
+    assert stored_ids == []
+
+
+def test_of_a_larger_model_only_texts_with_rare_ngrams_move(spark, monkeypatch, request):
+    usual, rare = "the same few words", ideographs(0, 2000)
+    fitted = fit(spark, [(f"{usual} " * 50, "aa"), (rare, "zz")], order=2)
+    docs = documents(spark, enumerate([usual, rare[:50], None, f"{usual} {ideographs(1, 9)}"]))
+    with_whole_model = sorted(identify_languages(docs, fitted).collect())
+
+    stored_ids = request.getfixturevalue("stored_ids")
+    monkeypatch.setattr(language_id, "_BLOCK_COUNTS", 400)
+    assert sorted(identify_languages(docs, fitted).collect()) == with_whole_model
+    assert sorted(stored_ids) == [1, 3]
+
+
 def test_unseen_texts_get_their_language_whatever_their_case_and_signs(spark, identifier):
     texts = [prose(("new", n), 40, ("aa", "bb")[n % 2]) for n in range(200)]
     texts += [texts[0].upper().replace(" ", " | 7 ")]

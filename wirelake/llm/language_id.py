@@ -2,10 +2,11 @@
 
 The models use interpolated Kneser-Ney smoothing (Chen and Goodman, 1998). Spark counts the n-grams
 of all training texts and derives the continuation counts. These stay in a Spark table under 64-bit
-hashes, so a model grows with its corpus and no process has to hold it: each block of texts is
-joined to the counts of its own distinct n-grams. A text gets the language with the least
-cross-entropy per character, and is rejected if that is higher than for nearly all texts of the
-language that the model had not seen.
+hashes, so a model grows with its corpus and no process has to hold it. A bounded number of the
+commonest counts is broadcast, and a text that needs no others is scored where it is read. The other
+texts are joined, block by block, to the counts that they lack. A text gets the language with the
+least cross-entropy per character, and is rejected if that is higher than for nearly all texts of
+the language that the model had not seen.
 """
 
 import unicodedata
@@ -15,7 +16,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from wirelake.llm.arrays import (
 )
 from wirelake.llm.chunks import Columns, chunks_of, groups_of, map_batches, map_chunks
 from wirelake.llm.corpus import doc_id, whole_text
+from wirelake.operators.joins import busiest_keys
 
 UNDETERMINED = "und"
 
@@ -39,7 +41,8 @@ _STEPS_PER_BIT = 2000
 _CHUNK_BYTES = 2**21
 
 # The chunks of a block share one look-up. A new block starts where a chunk would take it beyond so
-# many bytes of text, or so many rows of counts if every language knew all its n-grams.
+# many bytes of text, or so many rows of counts if every language knew all its n-grams. Half as
+# many rows at most are broadcast.
 _BLOCK_BYTES = 2**25
 _BLOCK_COUNTS = 2**21
 
@@ -147,12 +150,14 @@ class KneserNey:
 
 
 def _cross_entropies(
-    ngrams: _Ngrams, models: Mapping[str, KneserNey], counts: Sequence[SortedCounts]
+    ngrams: _Ngrams, models: Mapping[str, KneserNey], *parts: Sequence[SortedCounts]
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The counts may come in several `parts`, which have no key in common."""
     keys, places = _needed_keys(ngrams)
     entropies = np.zeros((len(models), len(ngrams.lengths)))
     for row, model in enumerate(models.values()):
-        probabilities = model.probabilities(counts[row].get(keys), places)
+        known = sum(np.array(counts[row].get(keys)) for counts in parts)
+        probabilities = model.probabilities(known, places)
         entropies[row] = ngrams.mean_per_text(-np.log2(probabilities))
     return entropies.round(9), ngrams.lengths * ngrams.has_letter
 
@@ -295,10 +300,27 @@ def _packed(chunk: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _blocks(texts: DataFrame, order: int, max_keys: int) -> DataFrame:
-    """For each `block`, a row per packed `chunk` of its texts and a row per `key` that they need.
+def _commonest(counts: DataFrame, max_rows: int) -> DataFrame:
+    """Up to `max_rows` counts of the most frequent keys. A key has all its rows there, or none."""
+    uses = F.sum(F.col("count") + F.col("total")).alias("uses")
+    per_key = materialize(counts.groupBy("key").agg(uses, F.count("*").alias("rows")))
+    return counts.join(F.broadcast(busiest_keys(per_key, max_rows)), "key", "left_semi")
 
-    The rows are stored, because a second pass over `texts` might be cut at other places.
+
+def _lacking(ngrams: _Ngrams, common: Sequence[SortedCounts]) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each text needs a key that `common` has for no model, and the keys that it lacks."""
+    keys, places = _needed_keys(ngrams)
+    absent = np.ones(len(keys), bool)
+    for counts in common:
+        absent &= ~np.any(counts.get(keys), axis=0)
+    return ngrams.mean_per_text(absent[places].any(axis=(0, 1))) > 0, keys[absent]
+
+
+def _blocks(texts: DataFrame, order: int, max_keys: int, common: Broadcast) -> DataFrame:
+    """The texts that need more than the `common` counts, in blocks.
+
+    Each `block` has a row per packed `chunk` of its texts and a row per `key` that they lack. The
+    rows are stored, because a second pass over `texts` might be cut at other places.
     """
 
     def rows(block: int, keys: Sequence[int | None], chunks: pa.Array) -> pa.RecordBatch:
@@ -307,8 +329,11 @@ def _blocks(texts: DataFrame, order: int, max_keys: int) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size, known = TaskContext.get().partitionId() << 32, 0, np.zeros(0, np.int64)
-        for chunk in chunks_of(batches, chunk_bytes=_CHUNK_BYTES):
-            keys, _ = _needed_keys(_Ngrams(chunk["text"], order))
+        for whole in chunks_of(batches, chunk_bytes=_CHUNK_BYTES):
+            needs_more, keys = _lacking(_Ngrams(whole["text"], order), common.value)
+            if not needs_more.any():
+                continue
+            chunk = whole.filter(needs_more)
             new = np.setdiff1d(keys, known, assume_unique=True)
             size, known = size + chunk.nbytes, np.concatenate([known, new])
             if size > _BLOCK_BYTES or len(known) > max_keys:
@@ -326,21 +351,38 @@ def _map_entropies(
     schema: str,
 ) -> DataFrame:
     """The rows that `work` makes of each chunk of `texts`, its cross-entropies and its lengths."""
-    order, models = identifier.order, identifier.models
+    order, models, max_rows = identifier.order, identifier.models, _BLOCK_COUNTS // 2
+    all_fit = identifier.counts.count() <= max_rows
+    commonest = identifier.counts if all_fit else _commonest(identifier.counts, max_rows)
+    common = texts.sparkSession.sparkContext.broadcast(_by_model(commonest.toArrow(), len(models)))
+
+    def score_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks_of(batches, chunk_bytes=_CHUNK_BYTES):
+            ngrams = _Ngrams(chunk["text"], order)
+            ready = np.ones(len(chunk), bool) if all_fit else ~_lacking(ngrams, common.value)[0]
+            if ready.any():
+                entropies, lengths = _cross_entropies(ngrams, models, common.value)
+                scored = work(chunk.filter(ready), entropies[:, ready], lengths[ready])
+                yield pa.RecordBatch.from_pydict(scored)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in groups_of(batches, "block"):
             counts = _by_model(block, len(models))
             for packed in block["chunk"].drop_null():
                 chunk = pa.ipc.open_stream(packed.as_py()).read_next_batch()
-                scored = _cross_entropies(_Ngrams(chunk["text"], order), models, counts)
+                ngrams = _Ngrams(chunk["text"], order)
+                scored = _cross_entropies(ngrams, models, common.value, counts)
                 yield pa.RecordBatch.from_pydict(work(chunk, *scored))
 
-    blocks = _blocks(texts, order, _BLOCK_COUNTS // max(len(models), 1))
+    in_place = map_batches(texts, score_in_place, schema)
+    if all_fit:
+        return in_place
+    blocks = _blocks(texts, order, _BLOCK_COUNTS // max(len(models), 1), common)
     found = blocks.select("block", "key").join(identifier.counts, "key")
     chunks = blocks.select("block", "chunk").where(F.isnotnull("chunk"))
     together = chunks.unionByName(found, allowMissingColumns=True)
-    return map_batches(together.repartition("block").sortWithinPartitions("block"), score, schema)
+    by_block = together.repartition("block").sortWithinPartitions("block")
+    return in_place.unionByName(map_batches(by_block, score, schema))
 
 
 def _calibrate(identifier: LanguageIdentifier, texts: DataFrame) -> dict[str, np.ndarray]:
