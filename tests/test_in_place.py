@@ -44,6 +44,19 @@ def test_a_rebuild_shuffles_keys_but_no_texts(spark, lake, shuffled_columns):
     assert lake.silver.read().count() == len(data_files(lake.silver.location)) == 2
 
 
+def test_replacing_days_shuffles_keys_but_no_texts(spark, lake, shuffled_columns):
+    sources = catalogue(spark, "a.test")
+    bronze.import_stories(lake, deliveries(spark, story("stays", day=1), story("moves", day=2)))
+    silver.rebuild_silver(lake, sources)
+    late = story("moves", day=1, extracted_at=at("2025-03-01"))
+    lake.bronze_stories.append(with_publication_day(deliveries(spark, late, story("new", day=3))))
+
+    moved = shuffled_columns(silver.refresh_silver, lake, sources)
+    assert "uuid" in moved and moved.isdisjoint({"title", "description", "snippet", "url"})
+    placed = lake.silver.read().select("uuid", F.day("published_date"))
+    assert_same_rows(placed, [("stays", 1), ("moves", 1), ("new", 3)])
+
+
 @pytest.mark.parametrize(
     ("file_format", "bounds", "match_by"),
     [
