@@ -12,6 +12,9 @@ from wirelake.lake import Lake
 from wirelake.operators.dedup import keep_first
 from wirelake.operators.enrich import Enrichment, MatchBy, enrich_stories, with_publication_day
 from wirelake.plans import bronze, in_place, silver
+from wirelake.plans.firsts import track_first_deliveries
+
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -37,6 +40,31 @@ def shuffled_columns(spark, monkeypatch, capsys):
     return run
 
 
+@pytest.fixture
+def saves(spark, monkeypatch):
+    """The rows last saved to each folder, with the split size that held at the time."""
+    seen, save = {}, DataFrameWriter.save
+
+    def note_and_save(writer, folder, **options):
+        seen[folder] = writer._df, spark.conf.get(SPLIT_SIZE, None)
+        save(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    return seen
+
+
+def shuffled_row_count(rows):
+    def count(node):
+        name, children = node.nodeName(), node.children()
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(count(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_a_rebuild_shuffles_keys_but_no_texts(spark, lake, shuffled_columns):
     bronze.import_stories(lake, deliveries(spark, story("a"), story("a"), story("b", day=2)))
     moved = shuffled_columns(silver.rebuild_silver, lake, catalogue(spark, "a.test"))
@@ -94,3 +122,47 @@ def test_stories_of_busy_sources_stay_in_their_tasks(spark, monkeypatch):
     rows = in_place.attach_in_place(stories, catalogue(spark, "a.test", "b.test"), MatchBy.DOMAIN)
     tasks = rows.select("source_id", F.spark_partition_id()).distinct().groupBy("source_id").count()
     assert_same_rows(tasks, [("a", 4), ("b", 1)])
+
+
+def test_first_deliveries_are_listed_by_the_tasks_that_read_them(spark, lake, shuffled_columns):
+    bronze.import_stories(lake, deliveries(spark, story("a"), story("a"), story("b", "b.test")))
+    moved = shuffled_columns(track_first_deliveries, lake, lake.bronze_stories.batches())
+    assert "uuid" in moved and moved.isdisjoint({"url", "source_domain", "story_source_id"})
+    listed = lake.silver_firsts.read().select("uuid", "source_domain")
+    assert_same_rows(listed, [("a", "a.test"), ("b", "b.test")])
+
+
+def test_a_batch_shuffles_only_the_first_deliveries_that_it_changes(spark, lake, saves):
+    settled = [(str(n), 1 + n % 2) for n in range(500)]
+    stored = [story(uuid, day=day) for uuid, day in [*settled, ("moves", 1), (None, 3)]]
+    bronze.import_stories(lake, deliveries(spark, *stored))
+    track_first_deliveries(lake, lake.bronze_stories.batches())
+    changed = [("moves", 2), (None, 1), ("new", 1)]
+    late = [story(uuid, day=day, extracted_at=at("2025-03-01")) for uuid, day in changed]
+    lake.bronze_stories.append(with_publication_day(deliveries(spark, *late)))
+
+    saves.clear()
+    firsts = track_first_deliveries(lake, lake.bronze_stories.batches())
+    [(written, _)] = saves.values()
+    assert 0 < shuffled_row_count(written) < 20
+    assert_same_rows(firsts.read().select("uuid", F.day("published_date")), settled + changed)
+
+
+@pytest.mark.parametrize(
+    ("chosen", "split_size", "codec"),
+    [
+        ({}, "32m", "zstd"),
+        ({SPLIT_SIZE: "1g"}, "1g", "zstd"),
+        ({"spark.sql.parquet.compression.codec": "snappy"}, "32m", "snappy"),
+    ],
+)
+def test_silver_is_written_densely_from_small_splits_unless_the_session_chooses(
+    spark, lake, saves, chosen, split_size, codec
+):
+    with configured(spark, chosen):
+        for uuid, build in (("a", silver.rebuild_silver), ("b", silver.refresh_silver)):
+            lake.bronze_stories.append(with_publication_day(deliveries(spark, story(uuid))))
+            build(lake, catalogue(spark, "a.test"))
+            assert saves.pop(lake.silver.location)[1] == split_size
+            assert {name.split(".")[-2] for name in data_files(lake.silver.location)} == {codec}
+            assert spark.conf.get(SPLIT_SIZE, None) == chosen.get(SPLIT_SIZE)

@@ -47,8 +47,10 @@ class _BatchedTable(StoredTable):
     can simply be started again, and readers never see a batch that it left half-written.
     """
 
-    def __init__(self, lake: Lake, path: str, partition_by: Sequence[str] = ()) -> None:
-        super().__init__(lake, path, partition_by)
+    def __init__(
+        self, lake: Lake, path: str, partition_by: Sequence[str] = (), codec: str | None = None
+    ) -> None:
+        super().__init__(lake, path, partition_by, codec)
         self._lock = RLock()
         # A completed batch never changes, so what its folder holds is listed only once.
         self._contents: dict[str, list[str]] = {}
@@ -102,6 +104,7 @@ class _BatchedTable(StoredTable):
         mode: str,
         probe: DataFrame | None,
         subfolders: Collection[str] = (),
+        arranged: bool = False,
     ) -> int:
         write_no = self.lake.audit.next_write_no()
         batch = batch or f"{self.lake.audit.run_id}-{write_no}"
@@ -117,7 +120,7 @@ class _BatchedTable(StoredTable):
         if (rows if probe is None else probe).isEmpty():
             return 0
         folder = self._next_folder(batch)
-        row_count = self._save(self._arranged(rows), folder, self.partition_by)
+        row_count = self._save_by_folder(rows, folder, arranged)
         if row_count:
             for subfolder in subfolders:
                 self.lake.files.make_folder(f"{folder}/{subfolder}")
@@ -287,14 +290,16 @@ class VersionedTable(_BatchedTable):
         *,
         days: Days = (),
         probe: DataFrame | None = None,
+        arranged: bool = False,
     ) -> int:
         """Make `rows` the content of the table, or of the days they fall on and of `days`.
 
         Publishing a named batch again changes nothing, and neither does a batch without rows;
-        `probe` is a cheaper frame to test for that.
+        `probe` is a cheaper frame to test for that. Rows that come `arranged`, with each day's in
+        few tasks, are written without a shuffle.
         """
         superseded = [day_folder(self.partition_by[0], day) for day in days]
-        return self._write_batch(rows, batch, "merge", probe, superseded)
+        return self._write_batch(rows, batch, "merge", probe, superseded, arranged)
 
     def days_written_after(self, batch: str | None) -> set[date | None]:
         """The days that the versions after the named one replaced; with `None`, any version."""

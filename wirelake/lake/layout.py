@@ -19,6 +19,9 @@ GOLD = "news_count_by_source"
 BY_PUBLICATION_DAY = ("published_date",)
 CATEGORY_LIST = "category_list"
 
+# For tables whose days are written again by every refresh that touches them.
+_DENSE = "zstd"
+
 
 class Lake:
     """One run's handle on a lake folder. It knows nothing that the folder does not hold.
@@ -47,9 +50,11 @@ class Lake:
             self, f"bronze/{feed}/{BRONZE_STORIES}", BY_PUBLICATION_DAY
         )
         self.bronze_sources = Table(self, f"bronze/{feed}/{BRONZE_SOURCES}", [CATEGORY_LIST])
-        self.silver = Table(self, f"silver/{SILVER}", BY_PUBLICATION_DAY)
+        self.silver = Table(self, f"silver/{SILVER}", BY_PUBLICATION_DAY, _DENSE)
         self.silver_listings = AppendTable(self, f"state/{SILVER}/listings")
-        self.silver_firsts = VersionedTable(self, f"state/{SILVER}/firsts", BY_PUBLICATION_DAY)
+        self.silver_firsts = VersionedTable(
+            self, f"state/{SILVER}/firsts", BY_PUBLICATION_DAY, _DENSE
+        )
         self.gold = Table(self, f"gold/{GOLD}")
         self.gold_by_day = Table(self, f"state/{GOLD}/count_by_day")
 

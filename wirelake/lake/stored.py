@@ -23,6 +23,7 @@ from wirelake.lake.audit import WriteRecord
 from wirelake.lake.evolution import widen
 from wirelake.operators.frames import empty_frame, select_named
 from wirelake.schemas import BIGINT, columns
+from wirelake.session import sortable_splits
 
 if TYPE_CHECKING:
     from wirelake.lake.layout import Lake
@@ -45,14 +46,20 @@ class TableNote:
 
 
 class StoredTable:
-    """A folder in the lake, with its note and with counted, audited writes."""
+    """A folder in the lake, with its note and with counted, audited writes.
 
-    def __init__(self, lake: Lake, path: str, partition_by: Sequence[str] = ()) -> None:
+    `codec` compresses its Parquet files, unless the session has chosen one.
+    """
+
+    def __init__(
+        self, lake: Lake, path: str, partition_by: Sequence[str] = (), codec: str | None = None
+    ) -> None:
         if not re.fullmatch(f"{SAFE_NAME}(/{SAFE_NAME})*", path):
             raise ValueError(f"{path!r} is not a plain path inside the lake")
         self.lake = lake
         self.path = path
         self.partition_by = tuple(partition_by)
+        self._codec = codec if lake.file_format == "parquet" else None
         self.location = f"{lake.root}/{path}"
         parent, _, name = self.location.rpartition("/")
         self._note_path = f"{parent}/_{name}.json"
@@ -110,17 +117,30 @@ class StoredTable:
         """Rows shuffled so that each folder gets few files, and a hot one several tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def _save_by_folder(
+        self, rows: DataFrame, folder: str, arranged: bool, replaced: str = "static"
+    ) -> int:
+        """`_save` into the table's partitions, after a shuffle unless the rows come `arranged`."""
+        if not arranged:
+            return self._save(self._arranged(rows), folder, self.partition_by, replaced)
+        # Spark sorts each task's rows by folder, and a sort that spills writes them all twice.
+        with sortable_splits(rows.sparkSession):
+            return self._save(rows, folder, self.partition_by, replaced)
+
     def _save(
         self, rows: DataFrame, folder: str, partition_by: Sequence[str], replaced: str = "static"
     ) -> int:
         """Write rows and return their number, counted on the way out."""
         written = Observation()
+        chosen = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+        options = {"compression": self._codec} if self._codec and not chosen else {}
         rows.observe(written, F.count("*").alias("rows")).write.save(
             folder,
             format=self.lake.file_format,
             mode="overwrite",
             partitionBy=list(partition_by),
             partitionOverwriteMode=replaced,
+            **options,
         )
         if replaced == "static":
             self.lake.files.note_as_own(folder)

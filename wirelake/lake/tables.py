@@ -61,8 +61,7 @@ class Table(StoredTable):
         has_files = self.lake.files.exists(self.location)
         staging = materialized_briefly(self.lake.spark, rows) if has_files else nullcontext(rows)
         with staging as staged, self._replacing([WHOLE_TABLE], after):
-            by_folder = staged if arranged else self._arranged(staged)
-            row_count = self._save(by_folder, self.location, self.partition_by)
+            row_count = self._save_by_folder(staged, self.location, arranged)
             self.lake.audit.store(self._describe(write_no, "overwrite", row_count))
         return row_count
 
@@ -93,10 +92,9 @@ class Table(StoredTable):
             self._keep_note(after)
             return 0
         rows = rows.where(in_days(self.partition_by[0], days))
-        rows = rows if arranged else self._arranged(rows)
         with self._replacing(folders, after):
             earlier_files = {folder: self._files_in(folder) for folder in folders}
-            row_count = self._save(rows, self.location, self.partition_by, replaced="dynamic")
+            row_count = self._save_by_folder(rows, self.location, arranged, replaced="dynamic")
             # A dynamic overwrite passes over days without rows, so these still have their files.
             no_rows = empty_frame(self.lake.spark, rows.drop(*self.partition_by).schema)
             emptied = [f for f, old in earlier_files.items() if old and old == self._files_in(f)]

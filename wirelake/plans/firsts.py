@@ -6,6 +6,7 @@ holds only the days that these changed, so a stopped run can always tell what is
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from hashlib import sha256
 from itertools import accumulate
 
@@ -18,7 +19,8 @@ from wirelake.lake.scratch import materialize
 from wirelake.operators.dedup import keep_first, new_firsts, top_per_key
 from wirelake.operators.enrich import MatchBy, clean_stories
 from wirelake.operators.frames import distinct_days, union_all
-from wirelake.plans.in_place import read_chosen
+from wirelake.operators.joins import split_by_keys
+from wirelake.plans.in_place import arrange_by_day, read_chosen
 from wirelake.schemas import ARRIVAL_ORDER, TEXT
 
 # Of two deliveries that tie in arrival order, the one stored first wins.
@@ -72,9 +74,10 @@ def track_first_deliveries(lake: Lake, batches: Sequence[str]) -> FirstDeliverie
     stored = table.batches()
     known = max((count for count, name in enumerate(names, 1) if name in stored), default=0)
     if not known:
-        deliveries, outdated = _narrow_deliveries(lake, batches), table.days_written_after(None)
-        firsts = keep_first(deliveries, order=_ORDER)
-        table.publish(firsts, names[-1], days=outdated, probe=deliveries)
+        bronze, outdated = lake.bronze_stories, table.days_written_after(None)
+        firsts = _narrow(read_chosen(bronze, partial(keep_first, order=STORED_ORDER), batches))
+        deliveries = bronze.read_batches(batches)
+        table.publish(firsts, names[-1], days=outdated, probe=deliveries, arranged=True)
         return FirstDeliveries(lake, batches, names[-1])
     # Batches that change nothing leave no version. If a later version exists, these were such.
     version, missing = names[known - 1], batches[known:]
@@ -87,17 +90,24 @@ def _next_version(version: str, batch: str) -> str:
     return sha256(f"{version}/{batch}".encode()).hexdigest()[:32]
 
 
-def _narrow_deliveries(lake: Lake, batches: Sequence[str]) -> DataFrame:
-    stories = clean_stories(lake.bronze_stories.read_batches(batches))
+def _narrow(deliveries: DataFrame) -> DataFrame:
+    stories = clean_stories(deliveries)
     absent = {key: F.lit(None).cast(TEXT) for key in _MATCH_KEYS if key not in stories.columns}
     return stories.withColumns({"bronze_batch": F.col(BATCH), **absent}).select("uuid", *_FIELDS)
 
 
 def _merge(lake: Lake, batches: Sequence[str], version: str) -> int:
-    """Publish the days that the batches change, and return their rows. That may be none."""
-    table = lake.silver_firsts
-    changes = materialize(new_firsts(table.read(), _narrow_deliveries(lake, batches), _FIELDS))
+    """Publish the days that the batches change, and return their rows. That may be none.
+
+    Only the changes and the stored rows that they may displace are shuffled. The other rows of
+    those days are written by the tasks that read them.
+    """
+    table, added = lake.silver_firsts, _narrow(lake.bronze_stories.read_batches(batches))
+    changes = materialize(new_firsts(table.read(), added, _FIELDS))
     left_day = F.coalesce("old", "new")["published_date"]
     days = distinct_days(changes, "new.published_date", left_day)
-    rivals = table.read(days=days).unionByName(changes.select("uuid", "new.*"))
-    return table.publish(keep_first(rivals, order=_ORDER), version, days=days, probe=changes)
+    displacing = changes.where(F.isnotnull("old"))
+    rivals, settled = split_by_keys(table.read(days=days), displacing, "uuid")
+    winners = keep_first(rivals.unionByName(changes.select("uuid", "new.*")), order=_ORDER)
+    rows = settled.unionByName(arrange_by_day(winners))
+    return table.publish(rows, version, days=days, probe=changes, arranged=True)

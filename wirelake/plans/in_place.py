@@ -37,7 +37,7 @@ def read_chosen(
     word, then filter a scan of whole rows. Only Parquet tells where a row lies.
     """
     if table.lake.file_format != "parquet":
-        return _by_day(choose(table.read_batches(batches, days)))
+        return arrange_by_day(choose(table.read_batches(batches, days)))
     rows = table.read_batches(batches, days, placed=True)
     word = F.shiftright(INDEX, 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col(INDEX) % 64).cast("int"))
@@ -46,7 +46,7 @@ def read_chosen(
     in_word = (F.col(FILE) == F.col("_file")) & (word == F.col("_word"))
     is_chosen = in_word & (bit.bitwiseAND(F.col("_bits")) != 0)
     if words.count() > MAX_BROADCAST_ROWS:
-        return _by_day(rows.join(words, is_chosen, "left_semi").drop(FILE, INDEX))
+        return arrange_by_day(rows.join(words, is_chosen, "left_semi").drop(FILE, INDEX))
     return rows.join(F.broadcast(words), is_chosen, "left_semi").drop(FILE, INDEX)
 
 
@@ -66,9 +66,10 @@ def attach_in_place(stories: DataFrame, catalogue: DataFrame, match_by: MatchBy)
     busy_sources = catalogue.join(busy, source_key == F.col("_busy"), "left_semi")
     is_busy = story_key == F.col("_busy")
     staying, moving = (stories.join(busy, is_busy, how) for how in ("left_semi", "left_anti"))
-    moved = _by_day(attach_sources(moving, catalogue, match_by))
+    moved = arrange_by_day(attach_sources(moving, catalogue, match_by))
     return attach_sources(staying, F.broadcast(busy_sources), match_by).unionByName(moved)
 
 
-def _by_day(stories: DataFrame) -> DataFrame:
+def arrange_by_day(stories: DataFrame) -> DataFrame:
+    """Stories shuffled so that each day's are in few tasks, and a hot day's in several."""
     return stories.hint("rebalance", *BY_PUBLICATION_DAY)

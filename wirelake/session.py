@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 from typing import TypeVar
 
@@ -20,6 +20,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Stories take about six times their stored size in a sort, so this much needs some 200 MB.
+_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 # Results never depend on these. They decide how well the jobs cope with size and skew.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -70,15 +73,25 @@ def apply_recommended_settings(spark: SparkSession) -> None:
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in the block keep their state in RocksDB, unless a store was chosen."""
-    with _STARTING_A_STREAM:
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    with _STARTING_A_STREAM, _unless_chosen(spark, _STATE_ON_DISK):
+        yield
+
+
+def sortable_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Tasks in the block read no more than they can sort in memory, unless a size was chosen."""
+    return _unless_chosen(spark, _SORTABLE_SPLITS)
+
+
+@contextmanager
+def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
         for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+            spark.conf.unset(name)
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
